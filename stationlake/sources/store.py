@@ -55,6 +55,11 @@ class Store:
         own = self.dated_observations().where(F.col("location_id") == location_id)
         return self.values().join(F.broadcast(own), "metric_id")
 
+    def create_views(self) -> None:
+        """Make the four tables and ``readings`` known to ``spark.sql`` under those names."""
+        for name, rows in {**self.tables(), "readings": self.readings()}.items():
+            rows.createOrReplaceTempView(name)
+
 
 def read_store(spark: SparkSession, folder: str) -> Store:
     """The store as it stands now. Releases published later do not change what it reads."""
