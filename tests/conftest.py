@@ -2,13 +2,22 @@ import os
 
 import pytest
 
+from stationlake.schema import SCHEMAS
 from stationlake.session import get_session
+from tests import awkward
+from tests.builders import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "6g"}
-    session = get_session(cores=4, settings=settings)
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "3",
+        # A zone far from UTC shows any result that depends on it.
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
+    session = get_session(cores=os.cpu_count(), settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -18,3 +27,21 @@ def spark(tmp_path_factory):
 def sample_dir():
     """About a hundred stations with the usual dirt."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """About twenty stations with every oddity that the tables allow."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """All input tables without a row."""
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture
+def output(tmp_path):
+    """A folder for a job to publish to."""
+    return str(tmp_path / "output")
