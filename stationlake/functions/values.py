@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\v\f\r"
 
 # An ASCII decimal with optional sign and exponent. Spark's cast alone would also take "1.5d" or "NaN".
-NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 
 def finite(name: str) -> Column:

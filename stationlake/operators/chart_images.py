@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.periods import MONTH_NAMES
 from stationlake.operators import chart_series
 from stationlake.operators.canvas import CHARACTER_WIDTH, Canvas
+from stationlake.operators.shapes import spread_over_tasks
 
 WIDTH, HEIGHT = 900, 450
 _LEFT, _TOP, _RIGHT, _BOTTOM = 80, 105, 860, 410
@@ -147,9 +148,6 @@ def images(readings: DataFrame, locations: DataFrame) -> DataFrame:
         series = series_of(readings)
         points = F.sort_array(F.collect_list(F.struct(*series.drop("location_id").columns)))
         stations = stations.join(series.groupBy("location_id").agg(points.alias(chart)), "location_id", "left")
-    # Drawing is slow for its size, so adaptive execution must not merge these small partitions.
-    spark = readings.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return stations.repartition(n_tasks, F.xxhash64("location_id")).mapInArrow(
+    return spread_over_tasks(stations, F.xxhash64("location_id")).mapInArrow(
         _draw_batches, "location_id bigint, name string, chart string, n_points int, png binary"
     )

@@ -7,6 +7,7 @@ from stationlake.functions import exact
 from stationlake.functions.periods import NORMAL_PERIOD, decade, season
 from stationlake.operators.reports import DECADE_MEANS
 from stationlake.operators.shapes import aggregate_per_metric, by_station, calendar_months
+from stationlake.schema import METRICS
 
 SUMMARY_LEVELS = {
     "station_decade": ("location_id", "decade"),
@@ -74,11 +75,16 @@ def summary_levels(readings: DataFrame) -> DataFrame:
 def normals(readings: DataFrame, period: tuple[int, int] = NORMAL_PERIOD) -> DataFrame:
     """Centre, spread and extremes per station, calendar month and metric over the period's years."""
 
+    def median(metric: str) -> Column:
+        # One list of the group's few years serves all metrics, at a fraction of the cost of five percentiles.
+        ordered = f"sort_array(collect_list(struct({', '.join(METRICS)})).{metric}, false)"
+        return F.expr(f"(get({ordered}, int((count({metric}) - 1) / 2)) + get({ordered}, int(count({metric}) / 2))) / 2")
+
     def aggregates(metric: str) -> dict[str, Column]:
         return {
             "n_years": F.count(metric).cast("int"),
             "mean": F.avg(metric),
-            "median": F.median(metric),
+            "median": median(metric),
             "std_dev": F.stddev_samp(metric),
             "lowest": F.min(metric),
             "highest": F.max(metric),

@@ -1,18 +1,20 @@
 """What the raw files contain, file by file, and what is wrong with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.hashing import group_fingerprint, row_fingerprint
 from stationlake.functions.periods import decade, decade_label
 from stationlake.functions.values import finite
 from stationlake.operators import hot_keys, parsing
 from stationlake.operators.shapes import row_per_metric
 from stationlake.schema import FILE_KEY, LINE_KEY, STATION_FACTS
+from stationlake.sources.scratch import checkpointed
 
 # The passage of a header that gives latitude, longitude and, optionally, height.
 _SITE = r"Lat (-?\d+\.\d+) Lon (-?\d+\.\d+)(?:, (-?\d+) ?m)?"
 
-_LINES_PER_BLOCK = 16384
+_LINES_PER_BLOCK = 4096
 _YEARS = 10_000
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -59,7 +61,7 @@ def file_summaries(lines: DataFrame) -> DataFrame:
 def unreadable_cells(lines: DataFrame) -> DataFrame:
     """The cell texts other than the missing mark that give no value, and how widespread each is."""
     cells = row_per_metric(
-        parsing.with_values(lines.where(parsing.is_data_line())),
+        parsing.with_values(lines.where(~parsing.is_plain_line() & parsing.is_data_line())),
         LINE_KEY,
         lambda metric: {"cell_text": F.when(F.isnull(metric), parsing.cell_of(metric))},
     )
@@ -100,30 +102,35 @@ def compare_headers(lines: DataFrame, locations: DataFrame) -> DataFrame:
     return compared.select("station", *STATION_FACTS, "location_id", status.alias("status"))
 
 
-def redelivered_files(lines: DataFrame) -> DataFrame:
-    """The files whose data lines, word for word and in order, the station had already sent.
+def _file_contents(lines: DataFrame) -> DataFrame:
+    """``n_records`` and the ``content`` fingerprint of every file that has data lines.
 
-    Files are compared by a 128-bit fingerprint. Each line is hashed together with its place among
-    the data lines, and the hashes are combined in any order, so no file is gathered in one task.
+    A line counts with its place among the data lines. Lines are put in order within blocks of a
+    fixed size and only the blocks' sizes meet, so not even a huge file is gathered in one task.
     """
-    words = F.regexp_extract_all("line_text", F.lit(r"\S+"), 0)
-    hashed = (
+    block_key = [*FILE_KEY, "block"]
+    blocks = checkpointed(
         lines.where(parsing.is_data_line())
-        .select(*LINE_KEY, F.array_join(words, " ").alias("words"))
-        .selectExpr(*LINE_KEY, "xxhash64(1, words) AS low", "xxhash64(2, words) AS high")
-        .distinct()
+        .withColumn("words", F.regexp_extract_all("line_text", F.lit(r"\S+"), 0))
+        .withColumn("line", F.struct("line_no", *row_fingerprint("words")))
+        .groupBy(*FILE_KEY, F.expr(f"line_no div {_LINES_PER_BLOCK}").alias("block"))
+        .agg(F.collect_set("line").alias("lines"))
     )
-    files = (
-        hot_keys.numbered(hashed, FILE_KEY, "line_no", F.expr(f"line_no div {_LINES_PER_BLOCK}"))
+    through_block = F.sum(F.size("lines")).over(Window.partitionBy(*FILE_KEY).orderBy("block"))
+    offsets = blocks.select(*block_key, (through_block - F.size("lines")).alias("offset"))
+    content = group_fingerprint(F.col("offset") + F.col("place"), F.col("line").dropFields("line_no"))
+    return (
+        blocks.join(offsets, block_key)
+        .select(*FILE_KEY, "offset", F.posexplode(F.sort_array("lines")).alias("place", "line"))
         .groupBy(*FILE_KEY)
-        .agg(
-            F.count("*").alias("n_records"),
-            F.bit_xor(F.xxhash64("low", "place")).alias("low"),
-            F.bit_xor(F.xxhash64("high", "place")).alias("high"),
-        )
+        .agg(F.count("*").alias("n_records"), content.alias("content"))
     )
+
+
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """The files whose data lines, word for word and in order, the station had already sent."""
     return (
-        hot_keys.repeated(files, ["station", "n_records", "low", "high"], "dropped_at")
+        hot_keys.repeated(checkpointed(_file_contents(lines)), ["station", "n_records", "content"], "dropped_at")
         .where("dropped_at > first_member")
         .select(*FILE_KEY, F.col("first_member").alias("first_dropped_at"), "n_records")
     )

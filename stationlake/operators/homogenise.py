@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators import proximity
-from stationlake.operators.shapes import aggregate_per_metric, by_station, calendar_months
+from stationlake.operators.shapes import aggregate_per_metric, by_station, calendar_months, spread_over_tasks
 from stationlake.schema import TEMPERATURES
 from stationlake.sources.scratch import checkpointed
 
@@ -89,9 +89,10 @@ def _annual_anomalies(readings: DataFrame) -> DataFrame:
 
 def _testimonies(series: DataFrame, witnesses: DataFrame) -> DataFrame:
     """For every year that a pair of records can judge: the step seen ``exactly`` there, or ``near`` it."""
+    others = series.toDF("neighbour_id", "metric", "other_values")
+    pairs = witnesses.join(others, "neighbour_id").join(series, ["location_id", "metric"])
     return (
-        witnesses.join(series.toDF("neighbour_id", "metric", "other_values"), "neighbour_id")
-        .join(series, ["location_id", "metric"])
+        spread_over_tasks(pairs, "location_id")
         .withColumn("years", F.array_intersect(F.map_keys("values"), F.map_keys("other_values")))
         .where(F.size("years") >= 2 * MIN_SEGMENT_YEARS)
         .withColumn("differences", F.expr("transform(years, year -> values[year] - other_values[year])"))

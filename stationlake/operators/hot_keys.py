@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 SALTS = 1024
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
+    """The first ``n`` rows of each group, with their ``place`` from 1.
+
+    For ``n`` up to a thousand, Spark applies the limit in every task before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {n}")
+
+
 def repeated(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """The rows whose keys occur more than once, with the group's ``first_member`` and ``n_members``.
 
@@ -34,23 +43,6 @@ def repeated(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     return salted.join(slices, [*keys, "salt"]).drop("salt")
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
-    """Add ``place``, the row's number within its group, sorting only one block at a time.
-
-    ``block`` must never decrease as ``order`` grows.
-    """
-    blocked = rows.withColumn("block", block)
-    through_block = F.sum("count").over(Window.partitionBy(*keys).orderBy("block"))
-    offsets = blocked.groupBy(*keys, "block").count()
-    offsets = offsets.select(*keys, "block", (through_block - F.col("count")).alias("offset"))
-    return (
-        blocked.withColumn("place", F.row_number().over(Window.partitionBy(*keys, "block").orderBy(order)))
-        .join(offsets, [*keys, "block"])
-        .withColumn("place", F.col("offset") + F.col("place"))
-        .drop("block", "offset")
-    )
-
-
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary with one row per key, in a way that lets Spark split a hot key.
 

@@ -7,33 +7,32 @@ one may also serve another observation.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.periods import month_code, season
 from stationlake.operators import ids
 from stationlake.operators.loading import stored_values
-from stationlake.operators.parsing import data_lines, with_values
-from stationlake.operators.versions import latest_lines
 from stationlake.schema import METRICS_AND_FLAGS, MONTH_KEY
 from stationlake.sources.scratch import checkpointed, staged
 from stationlake.sources.store import Store
 
 _ID_COLUMNS = ("location_id", "date_id", "metric_id", "observation_id")
 _STATION_DATE = ["location_id", "date_id"]
-_IS_WRITTEN = "action != 'unchanged'"
 
 
 @dataclass(frozen=True)
 class Merge:
     """Incoming records lined up against a store.
 
-    ``store`` already has their stations and dates. ``changes`` has a row per record, with the ids
-    it will have, the ``old_metric_id`` it had, and its ``action``: inserted, updated or unchanged.
+    ``store`` already has their stations and dates. ``months`` has a row per record with its
+    ``action``: inserted, updated or unchanged. ``changes`` has the inserted and updated ones, with
+    the ids they will have and the ``old_metric_id`` they had.
     """
 
     store: Store
+    months: DataFrame
     changes: DataFrame
 
 
@@ -57,37 +56,38 @@ def _with_stations_and_dates(store: Store, months: DataFrame, bases: dict[str, i
     )
 
 
-def plan_merge(store: Store, months: DataFrame) -> Merge:
-    """Line up one record per station-month against what the store has for that month."""
-    months = staged(months.select(*MONTH_KEY, "dropped_at", *METRICS_AND_FLAGS))
-    bases = ids.free_id_bases(list(store.tables().values()), _ID_COLUMNS)
-    store = _with_stations_and_dates(store, months, bases)
-    stored = store.values().select("metric_id", F.struct(*METRICS_AND_FLAGS).alias("stored"))
+def _with_actions(store: Store, months: DataFrame) -> DataFrame:
+    stored = store.values().select(F.col("metric_id").alias("stored_id"), F.struct(*METRICS_AND_FLAGS).alias("stored"))
+    # A month without an observation has no metric id; a stand-in keeps these rows from piling up.
+    sought = F.coalesce("metric_id", F.xxhash64(*_STATION_DATE))
     action = (
-        F.when(F.isnull("stored"), "inserted")
+        F.when(F.isnull("metric_id") | F.isnull("stored"), "inserted")
         .when(F.struct(*METRICS_AND_FLAGS).eqNullSafe(F.col("stored")), "unchanged")
         .otherwise("updated")
     )
-    serial = F.col("serial")
-    changes = (
+    return (
         months.join(store.locations.select("location_id", F.col("name").alias("station")), "station")
         .join(F.broadcast(store.date_time.drop("season")), ["year", "month"])
         .join(store.observations, _STATION_DATE, "left")
-        # A month without an observation has no metric id; a stand-in keeps these rows from piling up.
-        .withColumn("serial", ids.serial(_STATION_DATE))
-        .withColumn("old_metric_id", F.col("metric_id"))
-        .withColumn("metric_id", F.coalesce("metric_id", serial + bases["metric_id"]))
-        .join(stored, "metric_id", "left")
+        .join(stored, sought == F.col("stored_id"), "left")
         .withColumn("action", action)
-        .withColumns(
-            {
-                "observation_id": F.coalesce("observation_id", serial + bases["observation_id"]),
-                "metric_id": F.when(F.expr(_IS_WRITTEN), serial + bases["metric_id"]).otherwise(F.col("metric_id")),
-            }
-        )
-        .drop("stored", "serial")
+        .drop("stored_id", "stored")
     )
-    return Merge(store, staged(changes))
+
+
+def plan_merge(store: Store, months: DataFrame) -> Merge:
+    """Line up one record per station-month against what the store has for that month."""
+    months = staged(months.select(*MONTH_KEY, "dropped_at", *METRICS_AND_FLAGS))
+    bases = ids.free_id_bases(list(store.tables().values()), _ID_COLUMNS)
+    store = _with_stations_and_dates(store, months, bases)
+    months = staged(_with_actions(store, months))
+    serial = ids.serial(_STATION_DATE)
+    new_ids = {
+        "observation_id": F.coalesce("observation_id", serial + bases["observation_id"]),
+        "metric_id": serial + bases["metric_id"],
+    }
+    changes = months.where("action != 'unchanged'").withColumnRenamed("metric_id", "old_metric_id")
+    return Merge(store, months, staged(changes.withColumns(new_ids).drop(*MONTH_KEY, "dropped_at")))
 
 
 def merged_store(merge: Merge, deleted: DataFrame | None = None) -> Store:
@@ -95,7 +95,7 @@ def merged_store(merge: Merge, deleted: DataFrame | None = None) -> Store:
 
     A metrics row goes with the last observation that used it. Rows that were unused before stay.
     """
-    store, written = merge.store, merge.changes.where(_IS_WRITTEN)
+    store, written = merge.store, merge.changes
     outgoing = written.where("old_metric_id IS NOT NULL").selectExpr("observation_id", "old_metric_id AS metric_id")
     if deleted is not None:
         outgoing = outgoing.unionByName(deleted.select("observation_id", "metric_id"))
@@ -111,43 +111,32 @@ def merged_store(merge: Merge, deleted: DataFrame | None = None) -> Store:
     )
 
 
-def months_with_actions(store: Store, changes: DataFrame) -> DataFrame:
-    """Every month of a merged store with what the merge did to it."""
-    actions = changes.select("observation_id", "action")
-    marked = replace(store, observations=store.observations.join(actions, "observation_id", "left"))
-    action = F.coalesce("action", F.lit("kept")).alias("action")
-    return marked.named_readings().select(*MONTH_KEY, *stored_values(), action)
-
-
-def newest_file_months(lines: DataFrame) -> DataFrame:
-    """The records of each station's latest file with data.
-
-    That file wins every month it holds, so it is found among the current versions, of which a
-    station has no more than the calendar allows.
-    """
-    current = latest_lines(data_lines(lines))
-    newest = F.max("dropped_at").over(Window.partitionBy("station"))
-    return with_values(current.withColumn("newest", newest).where("dropped_at = newest"))
+def months_with_actions(merge: Merge) -> DataFrame:
+    """Every month of the merged store with what the merge did to it."""
+    untouched = merge.store.observations.join(merge.months, _STATION_DATE, "left_anti")
+    kept = replace(merge.store, observations=untouched).named_readings().withColumn("action", F.lit("kept"))
+    columns = (*MONTH_KEY, *stored_values(), "action")
+    return merge.months.select(*columns).unionByName(kept.select(*columns))
 
 
 def withdrawn_observations(merge: Merge) -> DataFrame:
     """Stored months that lie within the stretch of a station's incoming records but are not among them."""
-    stretches = merge.changes.groupBy("location_id").agg(
+    stretches = merge.months.groupBy("location_id").agg(
         F.min(month_code()).alias("earliest"), F.max(month_code()).alias("latest")
     )
     return (
         merge.store.dated_observations()
         .join(stretches, "location_id")
         .where(month_code().between(F.col("earliest"), F.col("latest")))
-        .join(merge.changes, "observation_id", "left_anti")
+        .join(merge.months, _STATION_DATE, "left_anti")
         .join(merge.store.weather_metrics.select("metric_id"), "metric_id")
         .select("location_id", "observation_id", "metric_id")
     )
 
 
-def reload_summaries(store: Store, changes: DataFrame, deleted: DataFrame) -> DataFrame:
+def reload_summaries(store: Store, months: DataFrame, deleted: DataFrame) -> DataFrame:
     """What a reload did to each station, and what the refreshed store now holds for it."""
-    loaded = changes.groupBy("location_id", "station", "dropped_at").agg(
+    loaded = months.groupBy("location_id", "station", "dropped_at").agg(
         F.count_if(F.col("action") != "inserted").alias("n_replaced"),
         F.count_if(F.col("action") == "inserted").alias("n_inserted"),
     )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.geo import AXES, is_placed
-from stationlake.functions.periods import NORMAL_PERIOD, month_index
+from stationlake.functions.periods import NORMAL_PERIOD
 from stationlake.operators import hot_keys, proximity
 from stationlake.operators.climatology import with_anomaly
 from stationlake.operators.shapes import by_station, calendar_months, complete_years
-from stationlake.sources.scratch import checkpointed
+from stationlake.sources.scratch import checkpointed, staged
 
 CORRELATION_KM = 25.0
 MIN_SHARED_MONTHS = 60
@@ -26,26 +26,22 @@ _SEARCH_WIDTHS = (16, 256)
 _SCORE_TOLERANCE = 1e-9
 
 
-def _placed_anomalies(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    months = with_anomaly(by_station(calendar_months(readings)), "tmax_c")
-    return months.join(stations, "location_id").withColumn("month_index", month_index())
-
-
 def _anomaly_series(readings: DataFrame, min_months: int) -> DataFrame:
     """One row per station: its anomalies as an array from month ``first`` to ``last``, null in gaps."""
-    present = by_station(calendar_months(readings).where("tmax_c IS NOT NULL"))
-    previous = F.lag("month_index").over(Window.partitionBy("location_id").orderBy("month_index"))
+    twelve_months = F.array(*(F.expr(f"max(anomaly) FILTER (WHERE month = {month})") for month in range(1, 13)))
+    year_before = F.lag("year").over(Window.partitionBy("location_id").orderBy("year"))
     return (
-        with_anomaly(present, "tmax_c")
-        .withColumn("month_index", month_index())
-        .withColumn("gap", F.coalesce(F.col("month_index") - previous - 1, F.lit(0)))
-        .withColumn("stretch", F.expr("array_append(array_repeat(double(NULL), gap), anomaly)"))
+        with_anomaly(by_station(calendar_months(readings).where("tmax_c IS NOT NULL")), "tmax_c")
+        .groupBy("location_id", "year")
+        .agg(F.count("*").alias("n"), twelve_months.alias("months"))
+        .withColumn("years_skipped", F.coalesce(F.col("year") - year_before - 1, F.lit(0)))
+        .withColumn("stretch", F.expr("concat(array_repeat(double(NULL), 12 * years_skipped), months)"))
         .groupBy("location_id")
         .agg(
-            F.count("*").alias("n"),
-            F.min("month_index").alias("first"),
-            F.max("month_index").alias("last"),
-            F.expr("flatten(sort_array(collect_list(struct(month_index, stretch))).stretch)").alias("series"),
+            F.sum("n").alias("n"),
+            F.expr("min(year) * 12").alias("first"),
+            F.expr("max(year) * 12 + 11").alias("last"),
+            F.expr("flatten(sort_array(collect_list(struct(year, stretch))).stretch)").alias("series"),
         )
         .where(F.col("n") >= min_months)
     )
@@ -92,15 +88,19 @@ def filled_from_donors(readings: DataFrame, locations: DataFrame, km: float = DO
     share one question, so a crowd at a single spot costs no more than one station.
     """
     stations = proximity.placed(locations)
-    months = _placed_anomalies(readings, stations)
-    spot = [*AXES, "month_index"]
-    holes = checkpointed(months.where("tmax_c IS NULL").select("location_id", "year", "month", "normal", *spot))
-    donors = months.where("tmax_c IS NOT NULL").groupBy(*spot)
+    spot = [*AXES, "year", "month"]
+    months = staged(
+        with_anomaly(by_station(calendar_months(readings)), "tmax_c")
+        .join(stations, "location_id")
+        .select("location_id", *spot, "normal", "anomaly")
+    )
+    holes = months.where("anomaly IS NULL").drop("anomaly")
+    donors = months.where("anomaly IS NOT NULL").groupBy(*spot)
     donors = donors.agg(F.count("*").alias("n"), F.sum("anomaly").alias("anomaly"))
     crowded = proximity.crowded_cells(stations.select(*AXES).distinct(), km, proximity.BLOCK_SIZE**2)
     weight = 1 / F.greatest("distance_km", F.lit(1.0))
     surroundings = (
-        proximity.pairs_within(holes.select(*spot).distinct(), donors, km, on=["month_index"], crowded=crowded)
+        proximity.pairs_within(holes.select(*spot).distinct(), donors, km, on=["year", "month"], crowded=crowded)
         .groupBy(*spot)
         .agg(
             F.sum("other_n").alias("n_donors"),
@@ -148,7 +148,10 @@ def _nearest_with_shared_years(stations: DataFrame, km: float) -> DataFrame:
             .join(others, "neighbour_id")
             .join(asking, "location_id")
             .groupBy("location_id")
-            .agg(F.min_by("neighbour_id", F.when(overlaps, F.col("position"))).alias("neighbour_id"), F.count("*").alias("n"))
+            .agg(
+                F.min_by("neighbour_id", F.when(overlaps, F.col("position"))).alias("neighbour_id"),
+                F.count("*").alias("n"),
+            )
         )
         found.append(tried.where("neighbour_id IS NOT NULL").drop("n"))
         unanswered = tried.where(F.isnull("neighbour_id") & (F.col("n") == width))
@@ -157,8 +160,7 @@ def _nearest_with_shared_years(stations: DataFrame, km: float) -> DataFrame:
         asking = stations.join(unanswered, "location_id", "left_semi")
     else:
         # Of stations alike in position and years, only the two lowest ids can be anyone's choice.
-        place = F.row_number().over(Window.partitionBy(*AXES, "years").orderBy("location_id"))
-        candidates = stations.withColumn("place", place).where("place <= 2")
+        candidates = hot_keys.first_rows(stations, [*AXES, "years"], ["location_id"], 2)
         found.append(
             proximity.pairs_within(asking, candidates, km, crowded=proximity.crowded_cells(candidates, km))
             .where((F.col("location_id") != F.col("other_location_id")) & overlaps)

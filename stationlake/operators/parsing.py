@@ -25,9 +25,16 @@ MISSING = "---"
 ESTIMATED = "*"
 AUTOMATIC_SENSOR = "#"
 
-_YEAR_AND_MONTH = r"^\s*+(\d{4})\s++(\d{1,2})(?!\S)"
+_YEAR_AND_MONTH = r"^\s*\d{4}\s+\d\d?"
 # A word is a cell if anything is left of it without the provisional mark.
-_DATA_LINE = rf"{_YEAR_AND_MONTH}(?:\s(?:\s++|{PROVISIONAL})*+\S++){{{len(METRICS)}}}"
+_DATA_LINE = _YEAR_AND_MONTH + rf"\s+(?:{PROVISIONAL}\s*)*+\S+" * len(METRICS)
+
+_PLAIN_VALUE = rf"-?\d{{1,4}}\.?\d?[{ESTIMATED}]?"
+_PLAIN_LINE = (
+    _YEAR_AND_MONTH
+    + rf"\s+(?:{_PLAIN_VALUE}|{MISSING})" * (len(METRICS) - 1)
+    + rf"\s+(?:{_PLAIN_VALUE}{AUTOMATIC_SENSOR}?|{MISSING})(?!\S)"
+)
 
 
 def is_data_line() -> Column:
@@ -35,19 +42,29 @@ def is_data_line() -> Column:
     return F.col("line_text").rlike(_DATA_LINE)
 
 
+def is_plain_line() -> Column:
+    """Whether every cell is an everyday value or the missing mark, which is true of nearly all data lines."""
+    return F.col("line_text").rlike(_PLAIN_LINE)
+
+
 def is_provisional() -> Column:
     """Whether ``line_text`` carries the provisional mark."""
     return F.col("line_text").contains(PROVISIONAL)
 
 
+def _integer_at(pattern: str) -> Column:
+    # A join tests a nullable key for null first, which would match the pattern a second time.
+    return F.coalesce(F.regexp_extract("line_text", pattern, 1).try_cast("int"), F.lit(0))
+
+
 def line_year() -> Column:
     """The year of a data line."""
-    return F.regexp_extract("line_text", _YEAR_AND_MONTH, 1).try_cast("int")
+    return _integer_at(r"(\d+)")
 
 
 def line_month() -> Column:
     """The month number of a data line, which need not be a calendar month."""
-    return F.regexp_extract("line_text", _YEAR_AND_MONTH, 2).try_cast("int")
+    return _integer_at(r"\d\s+(\d+)")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -61,7 +78,7 @@ def cell_of(metric: str) -> Column:
 
 
 def _number_in_cell(metric: str) -> Column:
-    sensor = f"[{AUTOMATIC_SENSOR}]*" if metric == "sun_hours" else ""
+    sensor = f"{AUTOMATIC_SENSOR}*" if metric == "sun_hours" else ""
     is_number = cell_of(metric).rlike(rf"^{NUMBER}[{ESTIMATED}]?{sensor}\z")
     return F.when(is_number, F.btrim(cell_of(metric), F.lit(ESTIMATED + AUTOMATIC_SENSOR)).try_cast("double"))
 
@@ -88,7 +105,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every other line, once, with the reason why it is no data line."""
     reason = (
         F.when(is_blank("line_text"), "blank")
-        .when(F.col("line_text").rlike(_YEAR_AND_MONTH), "too_few_cells")
+        .when(F.col("line_text").rlike(rf"{_YEAR_AND_MONTH}(?!\S)"), "too_few_cells")
         .otherwise("not_data")
     )
     return lines.where(~is_data_line()).distinct().select(*LINE_KEY, reason.alias("reason"), "line_text")

@@ -100,11 +100,10 @@ def _search_levels(gridded: DataFrame, wanted: int, finest: int) -> DataFrame:
     Only the first few stations of a cube survive the shuffle, so a full cube costs nothing. A cube
     that is not full keeps all of its stations and tells each of them that this level is too fine.
     """
-    cube = Window.partitionBy("level", *CELL)
+    cube = ["level", *CELL]
     too_fine = (
-        gridded.withColumn("place", F.row_number().over(cube.orderBy("location_id")))
-        .where(F.col("place") <= wanted)
-        .withColumn("n", F.count("*").over(cube))
+        hot_keys.first_rows(gridded, cube, ["location_id"], wanted)
+        .withColumn("n", F.count("*").over(Window.partitionBy(*cube)))
         .where(F.col("n") < wanted)
         .select(*AXES, (F.col("level") - 1).alias("level"))
     )
@@ -122,8 +121,7 @@ def nearest(stations: DataFrame, k: int, km: float, asking: DataFrame | None = N
     wanted = k + 1
     finest = max(math.ceil(math.log2(2 * km / _METRE_KM)), 0)
     gridded = (
-        stations.withColumn("place", F.row_number().over(Window.partitionBy(*AXES).orderBy("location_id")))
-        .where(F.col("place") <= wanted)
+        hot_keys.first_rows(stations, AXES, ["location_id"], wanted)
         .select("location_id", *AXES, F.explode(F.sequence(F.lit(0), F.lit(finest))).alias("level"))
         .select("*", *own_cell(_side(km)))
     )
@@ -138,11 +136,9 @@ def nearest(stations: DataFrame, k: int, km: float, asking: DataFrame | None = N
         }
     )
     probes = _cells_in_reach(searches, F.col("reach"), _side(km))
-    closest_first = Window.partitionBy(*AXES).orderBy(metres(), "other_location_id")
+    in_reach = _join_within(probes, gridded, ["level", *CELL], F.col("reach"))
     closest = (
-        _join_within(probes, gridded, ["level", *CELL], F.col("reach"))
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") <= wanted)
+        hot_keys.first_rows(in_reach, AXES, [metres(), "other_location_id"], wanted)
         .groupBy(*AXES)
         .agg(F.sort_array(F.collect_list(F.struct("place", "other_location_id", "distance_km"))).alias("closest"))
     )

@@ -5,16 +5,51 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.hashing import group_fingerprint
 from stationlake.functions.periods import days_in_month, decade, is_calendar_month, month_index, year_and_month
 from stationlake.operators import hot_keys
-from stationlake.operators.shapes import aggregate_per_metric, by_station, calendar_months, row_per_metric
+from stationlake.operators.shapes import (
+    aggregate_per_metric,
+    by_station,
+    calendar_months,
+    complete_years,
+    row_per_metric,
+)
 from stationlake.schema import FLAG_OF, METRICS
 from stationlake.sources.scratch import checkpointed
 from stationlake.sources.store import Store
 
+# The columns of each table that must be filled and, taken together, unique.
+STORE_KEYS = (
+    ("locations", ("location_id",)),
+    ("locations", ("name",)),
+    ("date_time", ("date_id",)),
+    ("date_time", ("year", "month")),
+    ("weather_metrics", ("metric_id",)),
+    ("observations", ("observation_id",)),
+    ("observations", ("location_id", "date_id")),
+)
+
 _COMPARED_FOR_COPIES = ("tmax_c", "tmin_c", "rain_mm")
 
 
+def key_violations(store: Store) -> DataFrame:
+    """For each of the ``STORE_KEYS``, how many rows lack a part of it and how many repeat another row's."""
+
+    def checked(table: str, key: tuple[str, ...]) -> DataFrame:
+        is_filled = " AND ".join(f"{name} IS NOT NULL" for name in key)
+        uses = store.tables()[table].groupBy(*key).agg(F.count("*").alias("n"))
+        return uses.selectExpr(
+            f"'{table}' AS table_name",
+            f"'{', '.join(key)}' AS key",
+            "coalesce(sum(n), 0) AS n_rows",
+            f"coalesce(sum(n) FILTER (WHERE NOT ({is_filled})), 0) AS n_incomplete",
+            f"coalesce(sum(n - 1) FILTER (WHERE {is_filled}), 0) AS n_repeated",
+        )
+
+    return reduce(DataFrame.unionByName, (checked(table, key) for table, key in STORE_KEYS))
+
+
 def broken_links(store: Store) -> DataFrame:
     """rule and row_id of every observation that points nowhere and every row pointed to wrongly."""
     observations = store.observations
@@ -125,17 +160,10 @@ def gaps(readings: DataFrame) -> DataFrame:
 def copied_years(readings: DataFrame) -> DataFrame:
     """Full years whose temperatures and rainfall are the same at several stations.
 
-    Years are grouped by a SHA-256 digest of their 36 values, so no two stations are ever compared.
+    Years are grouped by a fingerprint of their 36 values, so no two stations are ever compared.
     """
-    # Adding zero turns -0.0 into 0.0, which is the same number but prints differently.
-    month = F.struct("month", *(F.col(metric) + 0.0 for metric in _COMPARED_FOR_COPIES))
-    full_years = checkpointed(
-        by_station(calendar_months(readings).dropna(subset=_COMPARED_FOR_COPIES))
-        .groupBy("location_id", "year")
-        .agg(F.sort_array(F.collect_list(month)).alias("months"))
-        .where("size(months) = 12")
-        .selectExpr("location_id", "year", "unhex(sha2(string(months), 256)) AS digest")
-    )
-    return hot_keys.repeated(full_years, ["year", "digest"], "location_id").selectExpr(
+    content = group_fingerprint("month", *_COMPARED_FOR_COPIES).alias("content")
+    full_years = checkpointed(complete_years(by_station(readings), _COMPARED_FOR_COPIES, content))
+    return hot_keys.repeated(full_years, ["year", "content"], "location_id").selectExpr(
         "location_id", "year", "first_member AS group_id", "n_members AS n_stations"
     )

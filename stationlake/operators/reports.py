@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.periods import decade, month_code
+from stationlake.operators import shortlists
 from stationlake.operators.shapes import positioned, top
 from stationlake.schema import HEADLINE_METRICS, STATION_FACTS
 from stationlake.sources.store import Store
@@ -20,16 +21,18 @@ EXTREME_MONTHS = 10
 LATEST_MONTHS = 6
 VERIFIED_ROWS = 3
 
-DECADE_MEANS = {"avg_tmax": "tmax_c", "avg_tmin": "tmin_c", "avg_rain": "rain_mm"}
+TEMPERATURE_MEANS = {"avg_tmax": "tmax_c", "avg_tmin": "tmin_c"}
+DECADE_MEANS = {**TEMPERATURE_MEANS, "avg_rain": "rain_mm"}
 
 
-def temperature_by_month(readings: DataFrame) -> DataFrame:
-    """Mean maximum and minimum temperature per month number."""
-    return (
-        readings.groupBy("month")
-        .agg(*exact.sums_of("tmax_c", "tmin_c"))
-        .select("month", exact.rounded_mean("tmax_c").alias("avg_tmax"), exact.rounded_mean("tmin_c").alias("avg_tmin"))
-    )
+def _rounded_means(readings: DataFrame, keys: list[str], means: dict[str, str]) -> DataFrame:
+    sums = readings.groupBy(*keys).agg(*exact.sums_of(*means.values()))
+    return sums.select(*keys, *(exact.rounded_mean(metric).alias(name) for name, metric in means.items()))
+
+
+def temperature_by_month(readings: DataFrame, *keys: str) -> DataFrame:
+    """Mean maximum and minimum temperature per month number and any further keys."""
+    return _rounded_means(readings, [*keys, "month"], TEMPERATURE_MEANS)
 
 
 def rain_by_season(readings: DataFrame, *keys: str) -> DataFrame:
@@ -91,13 +94,9 @@ def sunshine_classes(readings: DataFrame) -> DataFrame:
     )
 
 
-def decade_means(readings: DataFrame) -> DataFrame:
-    """Mean maximum, minimum and monthly rainfall per decade, incomplete decades included."""
-    return (
-        readings.groupBy(decade())
-        .agg(*exact.sums_of(*DECADE_MEANS.values()))
-        .select("decade", *(exact.rounded_mean(metric).alias(name) for name, metric in DECADE_MEANS.items()))
-    )
+def decade_means(readings: DataFrame, *keys: str) -> DataFrame:
+    """Mean maximum, minimum and monthly rainfall per decade, complete or not, and any further keys."""
+    return _rounded_means(readings.withColumn("decade", decade()), [*keys, "decade"], DECADE_MEANS)
 
 
 def latest_months(readings: DataFrame, n: int) -> DataFrame:
@@ -118,7 +117,7 @@ def latest_months_by_station(readings: DataFrame, locations: DataFrame, n: int =
 
 def load_check(store: Store, n: int = VERIFIED_ROWS) -> DataFrame:
     """The most recent readings, each with the store's number of observations and range of years."""
-    return latest_months(store.readings(), n).withColumns(
+    return latest_months(shortlists.latest(store, n), n).withColumns(
         {
             "n_observations": store.observations.agg(F.count("*")).scalar(),
             "first_year": store.date_time.agg(F.min("year")).scalar(),

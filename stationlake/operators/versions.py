@@ -1,35 +1,34 @@
 """Later files correct earlier ones: which line of a station-month counts, and what came before it.
 
-Nothing bounds how many files a station sends, so versions are reduced by aggregates that combine
-before the shuffle. Lines travel as text, which is smaller than their parsed form.
+Nothing bounds how many files a station sends, so each task reduces the versions it holds before
+the shuffle. Lines travel as text, which is smaller than their parsed form.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.periods import month_index, year_and_month
-from stationlake.operators import parsing
+from stationlake.operators import hot_keys, parsing
 from stationlake.operators.shapes import calendar_months, row_per_metric
-from stationlake.schema import METRICS, METRICS_AND_FLAGS, MONTH_KEY
+from stationlake.schema import FILE_KEY, METRICS, METRICS_AND_FLAGS, MONTH_KEY
 from stationlake.sources.scratch import staged
 
 RECORD_COLUMNS = (*MONTH_KEY, *METRICS_AND_FLAGS, "is_provisional", "dropped_at")
 
-# A station with more files than this has its history worked out an hour of files at a time.
-BUSY_STATION_FILES = 5000
+# A station with more files than this, or with more lines in one file, counts as busy.
+BUSY_FROM = 5000
 
 
-def _version() -> Column:
-    return F.struct("dropped_at", "line_no", "line_text")
+def _version_order() -> Column:
+    return F.struct("dropped_at", "line_no")
 
 
-def latest_lines(data_lines: DataFrame, *extra: Column, by: Sequence[Column | str] = MONTH_KEY) -> DataFrame:
-    """Of each group's data lines, the last one of the latest file, with any ``extra`` aggregates."""
-    latest = data_lines.groupBy(*by).agg(F.max(_version()).alias("latest"), *extra)
-    return latest.select("*", "latest.*").drop("latest")
+def latest_lines(data_lines: DataFrame, by: Sequence[str] = MONTH_KEY) -> DataFrame:
+    """Of each group's data lines, the last one of the latest file."""
+    return hot_keys.first_rows(data_lines, by, [F.desc("dropped_at"), F.desc("line_no")]).drop("place")
 
 
 def current_versions(lines: DataFrame) -> DataFrame:
@@ -39,21 +38,38 @@ def current_versions(lines: DataFrame) -> DataFrame:
 
 def merged_months(lines: DataFrame) -> DataFrame:
     """The current versions, each with the number of data lines that its month has in all files."""
-    latest = latest_lines(parsing.data_lines(lines.distinct()), F.count("*").alias("n_versions"))
+    latest = (
+        parsing.data_lines(lines.distinct())
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.max_by("line_text", _version_order()).alias("line_text"),
+            F.max("dropped_at").alias("dropped_at"),
+            F.count("*").alias("n_versions"),
+        )
+    )
     return parsing.with_values(latest).select(*RECORD_COLUMNS, "n_versions")
 
 
-def _changes(lines: DataFrame, *within: str) -> DataFrame:
+def newest_file_months(lines: DataFrame) -> DataFrame:
+    """The records of each station's latest file with data."""
+    newest = lines.where(parsing.is_data_line()).groupBy("station").agg(F.max("dropped_at").alias("dropped_at"))
+    return current_versions(lines.join(staged(newest), list(FILE_KEY), "left_semi"))
+
+
+def _changes(data_lines: DataFrame, *within: str) -> DataFrame:
     """The files that change a month's content, numbered within the month and any further keys."""
-    per_file = latest_lines(parsing.data_lines(lines), by=[*MONTH_KEY, F.col("dropped_at").alias("valid_from")])
-    in_order = Window.partitionBy(*MONTH_KEY, *within).orderBy("valid_from")
-    return (
-        parsing.with_values(per_file)
-        .select(*MONTH_KEY, "valid_from", F.struct(*METRICS, "is_provisional").alias("content"))
-        .withColumn("hour", F.expr("unix_seconds(valid_from) div 3600"))
-        .withColumn("before", F.lag("content").over(in_order))
-        .where("NOT content <=> before")
-        .withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)})
+    in_order = Window.partitionBy(*MONTH_KEY, *within).orderBy("valid_from", "line_no")
+
+    def unlike(rows: DataFrame, name: str, neighbour: Callable[[str], Column]) -> DataFrame:
+        rows = rows.withColumn("neighbour", neighbour(name).over(in_order))
+        return rows.where(f"NOT {name} <=> neighbour").drop("neighbour")
+
+    last_in_file = unlike(data_lines.withColumnRenamed("dropped_at", "valid_from"), "valid_from", F.lead)
+    # Most lines repeat the file before letter for letter, and their cells need not be read.
+    parsed = parsing.with_values(unlike(last_in_file, "line_text", F.lag))
+    changes = unlike(parsed.withColumn("content", F.struct(*METRICS, "is_provisional")), "content", F.lag)
+    return changes.withColumns(
+        {"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
     )
 
 
@@ -84,32 +100,42 @@ def _joined_up(hourly: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(lines: DataFrame, busy_station_files: int = BUSY_STATION_FILES) -> DataFrame:
+def revision_history(lines: DataFrame, busy_from: int = BUSY_FROM) -> DataFrame:
     """One row per state that a station-month has had, with the time for which it was valid.
 
-    A new version begins whenever a value or the provisional mark differs from the file before.
+    A new version begins whenever a value or the provisional mark differs from the file before. A
+    month of a busy station could be too much for one task. Its lines are first reduced to one per
+    file, and its history is worked out an hour of files at a time.
     """
     columns = (*MONTH_KEY, "version", "valid_from", "valid_to", "content.*")
-    n_files = lines.groupBy("station").agg(F.approx_count_distinct("dropped_at", 0.2).alias("n_files"))
-    busy = n_files.where(F.col("n_files") > busy_station_files).select("station")
+    data_lines = parsing.data_lines(lines)
+    busy = staged(
+        lines.groupBy(*FILE_KEY)
+        .agg(F.count("*").alias("n_lines"))
+        .groupBy("station")
+        .agg(F.greatest(F.count("*"), F.max("n_lines")).alias("n"))
+        .where(F.col("n") > busy_from)
+    )
     if busy.isEmpty():
-        return _changes(lines).select(*columns)
-    busy = staged(busy)
-    whole = _changes(lines.join(busy, "station", "left_anti"))
-    hourly = _changes(lines.join(busy, "station", "left_semi"), "hour")
-    return whole.select(*columns).unionByName(_joined_up(hourly).select(*columns))
+        return _changes(data_lines).select(*columns)
+    quiet = _changes(data_lines.join(busy, "station", "left_anti"))
+    per_file = latest_lines(data_lines.join(busy, "station", "left_semi"), by=[*MONTH_KEY, "dropped_at"])
+    hourly = _changes(per_file.withColumn("hour", F.expr("unix_seconds(dropped_at) div 3600")), "hour")
+    return quiet.select(*columns).unionByName(_joined_up(hourly).select(*columns))
 
 
-def valid_at(history: DataFrame, instant: Column) -> DataFrame:
-    """The versions of a revision history that were valid at an instant."""
-    return history.where((F.col("valid_from") <= instant) & (F.isnull("valid_to") | (F.col("valid_to") > instant)))
+def _around_provisional(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """The data lines that share the keys with a provisional one: a small, recent part of the files."""
+    marked = parsing.data_lines(lines.where(parsing.is_provisional())).select(*keys).distinct()
+    return parsing.data_lines(lines).join(staged(marked), keys, "left_semi")
 
 
 def provisional_effect(lines: DataFrame) -> DataFrame:
     """Annual figures with and without the provisional months, for the years that have any."""
     finals = {f"final_{metric}": F.expr(f"if(is_provisional, NULL, {metric})") for metric in ("tmax_c", "rain_mm")}
+    current = parsing.with_values(latest_lines(_around_provisional(lines, ["station", "year"])))
     return (
-        calendar_months(current_versions(lines))
+        calendar_months(current)
         .withColumns(finals)
         .groupBy("station", "year")
         .agg(
@@ -133,11 +159,16 @@ def provisional_effect(lines: DataFrame) -> DataFrame:
 
 def revision_sizes(lines: DataFrame) -> DataFrame:
     """Per metric, how far the first provisional value of a month lay from the final one."""
-    first_provisional = F.min(F.when(parsing.is_provisional(), _version())).alias("provisional")
-    settled = latest_lines(parsing.data_lines(lines), first_provisional).where(
-        F.isnotnull("provisional") & ~parsing.is_provisional()
+    months = (
+        _around_provisional(lines, list(MONTH_KEY))
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.max_by("line_text", _version_order()).alias("line_text"),
+            F.min_by("line_text", F.when(parsing.is_provisional(), _version_order())).alias("provisional_text"),
+        )
     )
-    finals = parsing.with_values(settled).select(F.struct(*METRICS).alias("final"), "provisional.line_text")
+    settled = parsing.with_values(months.where(~parsing.is_provisional()))
+    finals = settled.select(F.struct(*METRICS).alias("final"), F.col("provisional_text").alias("line_text"))
     changes = row_per_metric(
         parsing.with_values(finals), [], lambda metric: {"change": F.col(f"final.{metric}") - F.col(metric)}
     )

@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.periods import NORMAL_PERIOD
-from stationlake.operators import climatology, extremes, rainfall, warming
-from stationlake.operators.reports import EXTREME_MONTHS
+from stationlake.operators import climatology, extremes, rainfall, reports, warming
 from stationlake.sources.releases import publish
 from stationlake.sources.store import read_readings
 
 
+def avg_temp_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's own seasonal temperature curve: mean maximum and minimum per month over all years."""
+    return reports.temperature_by_month(read_readings(spark, data_dir), "location_id")
+
+
+def decade_trends_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's own mean maximum, minimum and monthly rainfall per decade."""
+    return reports.decade_means(read_readings(spark, data_dir), "location_id")
+
+
 def climate_summary_levels(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish temperature and rainfall by station, decade and season, with subtotals."""
     return publish(climatology.summary_levels(read_readings(spark, data_dir)), output, "climate_summary")
@@ -37,7 +46,7 @@ def sunny_vs_cloudy_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return climatology.sunshine_classes_by_station(read_readings(spark, data_dir))
 
 
-def extreme_months_by_station(spark: SparkSession, data_dir: str, *, n: int = EXTREME_MONTHS) -> DataFrame:
+def extreme_months_by_station(spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS) -> DataFrame:
     """Each station's own hottest and coldest months."""
     return extremes.hottest_and_coldest(read_readings(spark, data_dir), n)
 

@@ -7,7 +7,7 @@ from stationlake.errors import ConstraintError
 from stationlake.operators import extremes, loading, quality, register
 from stationlake.sources.releases import publish
 from stationlake.sources.store import read_readings, read_store
-from stationlake.sources.tables import read_table, read_tidy_lines
+from stationlake.sources.tables import read_register, read_tidy_lines
 
 
 def check_load_constraints(
@@ -18,13 +18,18 @@ def check_load_constraints(
     With ``strict``, the job then fails unless all violations are mere warnings.
     """
     in_files = loading.violations(loading.body_lines(read_tidy_lines(spark, data_dir)))
-    in_register = register.violations(read_table(spark, data_dir, "station_register"))
+    in_register = register.violations(read_register(spark, data_dir, required=False))
     violations = publish(in_files.unionByName(in_register), output, "load_violations")
     if strict and (n_errors := violations.where(~F.col("rule").isin(*loading.WARNINGS)).count()):
         raise ConstraintError(f"The input breaks the store's rules {n_errors} times; see the load_violations table.")
     return violations
 
 
+def check_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that leave a key of the store empty or repeat it. All other jobs rely on there being none."""
+    return quality.key_violations(read_store(spark, data_dir))
+
+
 def check_store_references(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the observations that point nowhere, and the rows that none or several point to."""
     return publish(quality.broken_links(read_store(spark, data_dir)), output, "broken_links")

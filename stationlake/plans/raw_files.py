@@ -67,6 +67,12 @@ def month_revision_history(spark: SparkSession, data_dir: str, *, output: str |
     return publish(versions.revision_history(read_station_lines(spark, data_dir)), output, "revision_history")
 
 
+def records_as_of(spark: SparkSession, data_dir: str, *, instant: str = "2026-07-01T00:00:00Z") -> DataFrame:
+    """The monthly records as they stood at an instant, to reproduce a report that was made then."""
+    dropped = read_station_lines(spark, data_dir).where(F.col("dropped_at") <= F.lit(instant).cast("timestamp"))
+    return versions.current_versions(dropped).select(*versions.RECORD_COLUMNS)
+
+
 def provisional_effect_on_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each station's annual figures with and without its provisional months."""
     return versions.provisional_effect(read_station_lines(spark, data_dir))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import commands, places, reports
+from stationlake.operators import commands, places, reports, shortlists
 from stationlake.schema import METRICS
 from stationlake.sources.releases import Release, publish, publishing
 from stationlake.sources.scratch import cached, checkpointed
@@ -20,7 +20,7 @@ _NAMES_IN_MESSAGE = 50
 
 def avg_temp_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal temperature curve: mean maximum and minimum per month over all years."""
-    return reports.temperature_by_month(read_readings(spark, data_dir))
+    return reports.temperature_by_month(read_readings(spark, data_dir)).orderBy("month")
 
 
 def rainfall_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,14 @@ def rainfall_trend_for_year(spark: SparkSession, data_dir: str, *, year: int = 2
 
 def hottest_months(spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS) -> DataFrame:
     """The hottest months on record, by mean daily maximum."""
-    return reports.hottest(read_readings(spark, data_dir), n)
+    readings = read_readings(spark, data_dir, lambda store: shortlists.highest(store, "tmax_c", n))
+    return reports.hottest(readings, n)
 
 
 def coldest_months(spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS) -> DataFrame:
     """The coldest months on record, by days of air frost."""
-    return reports.coldest(read_readings(spark, data_dir), n)
+    readings = read_readings(spark, data_dir, lambda store: shortlists.highest(store, "air_frost_days", n))
+    return reports.coldest(readings, n)
 
 
 def sunny_vs_cloudy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def sunny_vs_cloudy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decade_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean maximum, minimum and monthly rainfall per decade: the long-term climate check."""
-    return reports.decade_means(read_readings(spark, data_dir))
+    return reports.decade_means(read_readings(spark, data_dir)).orderBy("decade")
 
 
 def weather_in_place(

@@ -13,7 +13,7 @@ from stationlake.sources import tidy_csv
 from stationlake.sources.releases import locate, publishing
 from stationlake.sources.scratch import cached, checkpointed, staged
 from stationlake.sources.store import Store, read_store, write_store
-from stationlake.sources.tables import read_station_lines, read_table, read_tidy_lines
+from stationlake.sources.tables import read_register, read_station_lines, read_table, read_tidy_lines
 from stationlake.sources.wide import write_wide_table
 
 _STORE_FIGURES = ("n_observations", "first_year", "last_year")
@@ -33,7 +33,7 @@ def load_star_schema(spark: SparkSession, data_dir: str, *, output: str | None =
     A station with an unsound line or a repeated month is named in the ``failed_stations`` table.
     """
     lines = read_tidy_lines(spark, data_dir)
-    entries = read_table(spark, data_dir, "station_register")
+    entries = read_register(spark, data_dir, required=False)
     with cached(loading.body_lines(lines)) as body, publishing(spark, output) as release:
         failures = staged(loading.failed_stations(body))
         failed = failures.select("station")
@@ -50,7 +50,7 @@ def rebuild_from_raw_files(spark: SparkSession, data_dir: str, *, output: str |
     Fails, keeping any earlier output, if no file holds a record.
     """
     lines = read_station_lines(spark, data_dir)
-    entries = read_table(spark, data_dir, "station_register")
+    entries = read_register(spark, data_dir, required=False)
     parsing.require_records(lines)
     with publishing(spark, output) as release:
         path = f"{release.path}/{tidy_csv.TIDY_RECORDS}"
@@ -63,7 +63,7 @@ def rebuild_from_raw_files(spark: SparkSession, data_dir: str, *, output: str |
 
 def verify_load(spark: SparkSession, data_dir: str, *, n: int = reports.VERIFIED_ROWS) -> DataFrame:
     """Show a store's most recent readings with its number of observations and range of years."""
-    return reports.load_check(read_store(spark, data_dir), n)
+    return reports.load_check(read_store(spark, data_dir, needs_locations=False), n)
 
 
 def upsert_files_into_store(
@@ -73,27 +73,27 @@ def upsert_files_into_store(
     months = versions.current_versions(read_station_lines(spark, data_dir))
     merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
     with publishing(spark, output) as release:
-        store = write_store(merging.merged_store(merge), release)
-    return merging.months_with_actions(store, merge.changes)
+        write_store(merging.merged_store(merge), release)
+    return merging.months_with_actions(merge)
 
 
 def reload_from_newest_file(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Replace the stretch of months that each station's newest file covers, dropping months it lacks."""
-    months = merging.newest_file_months(read_station_lines(spark, data_dir))
+    months = versions.newest_file_months(read_station_lines(spark, data_dir))
     merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
     deleted = staged(merging.withdrawn_observations(merge))
     with publishing(spark, output) as release:
         store = write_store(merging.merged_store(merge, deleted), release)
-    return merging.reload_summaries(store, merge.changes, deleted)
+    return merging.reload_summaries(store, merge.months, deleted)
 
 
 def upsert_station_register(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Merge hand-entered station facts into ``locations``; nameless entries go to ``rejected_entries``."""
-    entries = read_table(spark, data_dir, "station_register")
+    entries = read_register(spark, data_dir)
     locations = read_table(spark, store_dir or data_dir, "locations")
     observations = locate(spark, store_dir or data_dir, "observations.parquet").values()
     users = [locations, *map(spark.read.schema(SCHEMAS["observations"]).parquet, observations)]

@@ -1,4 +1,6 @@
-"""The few file-system calls that Spark's reader and writer do not offer. Nothing here deletes."""
+"""The few file-system calls that Spark's reader and writer do not offer."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,15 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
+def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder under a new random name. That folder, and nothing else, is removed when Spark exits."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small new file, failing if it exists."""
     file_system, location = _open(spark, path)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from stationlake.errors import MissingInputError
 from stationlake.sources import folders
-from stationlake.sources.scratch import new_folder
+from stationlake.sources.scratch import new_output_folder
 
 MARKER = "_PUBLISHED"
 SUMMARY = "summary.json"
@@ -85,7 +85,7 @@ def publishing(spark: SparkSession, output: str | None) -> Iterator[Release]:
 
     Without an output folder, a new one is made under the cluster's shared folder.
     """
-    output = output or new_folder(spark, "output")
+    output = output or new_output_folder(spark)
     attempts = _attempts(spark, output)
     number = int(attempts[0].split("-")[1]) + 1 if attempts else 1
     release = Release(spark, f"{output}/release-{number:010d}-{uuid.uuid4().hex[:8]}")

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.errors import StationLakeError
+from stationlake.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,9 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_output_folder(spark: SparkSession) -> str:
+    """A path under the shared folder that no other run uses, for a job that was given no output folder."""
+    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -42,9 +43,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: readers prune its columns and joins know its size."""
-    path = new_folder(rows.sparkSession, "staged")
+    spark = rows.sparkSession
+    path = f"{folders.make_session_folder(spark, shared_folder(spark), 'staged')}/rows.parquet"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ thousand in practice. A station has at most one observation per date, so whateve
 station is bounded by the calendar too, however many stations there are.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from stationlake.errors import MissingInputError
 from stationlake.functions.values import finite_columns
 from stationlake.schema import FLAGS, METRICS, SCHEMAS
 from stationlake.sources.releases import Release, locate
+from stationlake.sources.tables import no_rows
 from stationlake.sources.wide import has_wide_table, read_wide_table
 
 STORE_TABLES = ("locations", "date_time", "weather_metrics", "observations")
@@ -61,26 +63,37 @@ class Store:
             rows.createOrReplaceTempView(name)
 
 
-def read_store(spark: SparkSession, folder: str) -> Store:
+def read_store(spark: SparkSession, folder: str, *, needs_locations: bool = True) -> Store:
     """The store as it stands now. Releases published later do not change what it reads."""
     paths = locate(spark, folder, *(f"{table}.parquet" for table in STORE_TABLES))
-    missing = [table for table in STORE_TABLES if f"{table}.parquet" not in paths]
-    if missing:
+
+    def read(table: str) -> DataFrame:
+        if path := paths.get(f"{table}.parquet"):
+            return spark.read.schema(SCHEMAS[table]).parquet(path)
+        if table == "locations" and not needs_locations:
+            return no_rows(spark, SCHEMAS[table])
         raise MissingInputError(
-            f"There is no store in {folder}: it lacks {', '.join(missing)}. "
+            f"There is no store in {folder}: it lacks the {table} table. "
             "Build one with rebuild_from_raw_files or load_star_schema."
         )
-    return Store(*(spark.read.schema(SCHEMAS[t]).parquet(paths[f"{t}.parquet"]) for t in STORE_TABLES))
 
+    return Store(*map(read, STORE_TABLES))
+
+
+def read_readings(
+    spark: SparkSession, folder: str, from_store: Callable[[Store], DataFrame] = Store.readings
+) -> DataFrame:
+    """The readings of the folder's store or, where it holds only a wide export, of that.
 
-def read_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings of the folder's store or, where it holds only a wide export, of that."""
+    A report that needs few of the readings can pass a cheaper way to get them ``from_store``.
+    """
     try:
-        return read_store(spark, folder).readings()
+        store = read_store(spark, folder, needs_locations=False)
     except MissingInputError:
         if has_wide_table(spark, folder):
             return read_wide_table(spark, folder)
         raise
+    return from_store(store)
 
 
 def write_store(store: Store, release: Release, **side_tables: DataFrame) -> Store:

@@ -2,7 +2,8 @@
 
 Raw and tidy files may lie there as they were delivered, under ``station_files`` and ``tidy_files``,
 or already landed with one row per line, as ``station_lines.parquet`` and ``tidy_lines.parquet``.
-Where a folder has both forms, both are read.
+Likewise, the register may be ``station_register.csv`` or ``station_register.parquet``. Where a folder
+has both forms, both are read.
 """
 
 from collections.abc import Callable
@@ -18,6 +19,14 @@ from stationlake.sources.releases import locate, require
 STATION_FILES = "station_files"
 TIDY_FILES = "tidy_files"
 
+# A wrong header or a mistyped number stops the job instead of becoming a null.
+_HAND_KEPT_CSV = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit lets the optimiser see that it is empty and skip joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The current state of an input table, or of a table that a job published to the folder."""
@@ -50,6 +59,18 @@ def read_tidy_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _read_forms(spark, folder, readers)
 
 
+def read_register(spark: SparkSession, folder: str, *, required: bool = True) -> DataFrame:
+    """The hand-entered station facts. A register that is not ``required`` may be missing and is then empty."""
+    schema = SCHEMAS["station_register"]
+    readers = {
+        "station_register.parquet": spark.read.schema(schema).parquet,
+        "station_register.csv": spark.read.schema(schema).options(**_HAND_KEPT_CSV).csv,
+    }
+    if not required and not locate(spark, folder, *readers):
+        return no_rows(spark, schema)
+    return _read_forms(spark, folder, readers)
+
+
 def stream_station_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_station_lines`` as a stream that takes up each new file once."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

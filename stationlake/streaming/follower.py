@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.sources.releases import Release, publishing
-from stationlake.sources.scratch import new_folder
+from stationlake.sources.scratch import new_output_folder
 from stationlake.streaming.running_table import COMPACT_AFTER, RunningTable
 
 
@@ -17,7 +17,7 @@ class Follower(ABC):
 
     def __init__(self, spark: SparkSession, output: str | None = None, compact_after: int = COMPACT_AFTER):
         self.spark = spark
-        self.folder = f"{output or new_folder(spark, 'output')}/{self.name}"
+        self.folder = f"{output or new_output_folder(spark)}/{self.name}"
         self._compact_after = compact_after
 
     def table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> RunningTable:

@@ -11,18 +11,12 @@ from stationlake.operators.shapes import row_per_metric
 from stationlake.operators.versions import RECORD_COLUMNS, latest_lines
 from stationlake.schema import MONTH_KEY, metric_fields
 from stationlake.sources.releases import Release
-from stationlake.sources.scratch import cached
 from stationlake.streaming.follower import Follower
 from stationlake.streaming.running_table import RunningTable
 
 _VERSION_FIELDS = "station string, year int, month int, dropped_at timestamp, line_no int"
 
 
-def _latest_records(records: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*records.drop(*MONTH_KEY).columns), F.struct("dropped_at", "line_no"))
-    return records.groupBy(*MONTH_KEY).agg(latest.alias("latest")).select(*MONTH_KEY, "latest.*")
-
-
 class MonthlyRecords(Follower):
     """The current version of every station-month, with the lines that are no data set aside."""
 
@@ -32,7 +26,7 @@ class MonthlyRecords(Follower):
     def records(self) -> RunningTable:
         """The records. The later file wins, not the later batch, so a late line overwrites nothing newer."""
         schema = f"{_VERSION_FIELDS}, {metric_fields('boolean')}, is_provisional boolean"
-        return self.table("records", schema, _latest_records)
+        return self.table("records", schema, latest_lines)
 
     @property
     def rejected(self) -> RunningTable:
@@ -83,26 +77,27 @@ class DecadeTrends(Follower):
         """How many current versions of a decade have each value of a metric, null included."""
         return self.table("value_counts", "decade int, metric string, value double, n bigint", _summed_counts)
 
-    def _newer_than_stored(self, arrived: DataFrame) -> DataFrame:
+    def _signed_lines(self, arrived: DataFrame) -> DataFrame:
+        """The lines that become current with ``n`` = 1, and those that they replace with ``n`` = -1."""
         stored = latest_lines(self.versions.pieces().join(arrived, list(MONTH_KEY), "left_semi"))
         stored = stored.selectExpr(*MONTH_KEY, "struct(dropped_at, line_no) AS stored", "line_text AS replaced_text")
-        return arrived.join(stored, list(MONTH_KEY), "left").where(
-            "stored IS NULL OR struct(dropped_at, line_no) > stored"
+        return (
+            arrived.join(stored, list(MONTH_KEY), "left")
+            .where("stored IS NULL OR struct(dropped_at, line_no) > stored")
+            .select(decade(), F.expr("stack(2, 1L, line_text, -1L, replaced_text) AS (n, line_text)"))
+            .where("line_text IS NOT NULL")
         )
 
     def write_batch(self, lines: DataFrame, release: Release) -> None:
-        with cached(self._newer_than_stored(latest_lines(parsing.data_lines(lines)))) as accepted:
-            signed = accepted.select(decade(), F.expr("stack(2, 1L, line_text, -1L, replaced_text) AS (n, line_text)"))
-            moves = row_per_metric(
-                parsing.with_values(signed.where("line_text IS NOT NULL")),
-                ["decade", "n"],
-                lambda metric: {"value": F.col(metric)},
-                DECADE_MEANS.values(),
-            )
-            written = release.write(
-                **self.versions.upsert(accepted.drop("stored", "replaced_text")),
-                value_counts=_summed_counts(self.counts.pieces().unionByName(moves)),
-            )
+        # Once the batch is written its size is known, and a small one meets the stored lines without a shuffle.
+        written = release.write(**self.versions.upsert(latest_lines(parsing.data_lines(lines))))
+        moves = row_per_metric(
+            parsing.with_values(self._signed_lines(written[self.versions.changes_name])),
+            ["decade", "n"],
+            lambda metric: {"value": F.col(metric)},
+            DECADE_MEANS.values(),
+        )
+        written = release.write(value_counts=_summed_counts(self.counts.pieces().unionByName(moves)))
         release.write(decade_trends=_decade_report(written["value_counts"]))
 
     def result(self) -> DataFrame:

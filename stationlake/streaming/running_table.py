@@ -6,17 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.sources.releases import published
+from stationlake.sources.tables import no_rows
 
 COMPACT_AFTER = 32
 
 
 @dataclass(frozen=True)
 class RunningTable:
-    """The newest whole copy of a table plus the changes published since.
+    """The newest whole copy of a table plus the changes published with it or since.
 
     A batch writes only its own rows, as ``<name>_changes``, and ``merge`` reduces rows of the same
-    key to one on reading. Once ``compact_after`` pieces have gathered, the next batch writes a
-    whole copy again.
+    key to one on reading. Once ``compact_after`` pieces have gathered, the next batch also writes
+    them as one whole copy.
     """
 
     spark: SparkSession
@@ -26,18 +27,23 @@ class RunningTable:
     merge: Callable[[DataFrame], DataFrame]
     compact_after: int = COMPACT_AFTER
 
+    @property
+    def changes_name(self) -> str:
+        """The name under which a release holds the rows of its own batch."""
+        return f"{self.name}_changes"
+
     def _paths(self) -> list[str]:
         paths = []
         for release in published(self.spark, self.folder):
+            if release.holds(self.changes_name):
+                paths.append(release.table_path(self.changes_name))
             if release.holds(self.name):
                 return [*paths, release.table_path(self.name)]
-            if release.holds(f"{self.name}_changes"):
-                paths.append(release.table_path(f"{self.name}_changes"))
         return paths
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def pieces(self) -> DataFrame:
@@ -52,8 +58,5 @@ class RunningTable:
     def upsert(self, rows: DataFrame) -> dict[str, DataFrame]:
         """What a release has to write, by table name, to upsert rows that are already one per key."""
         paths = self._paths()
-        if not paths:
-            return {self.name: rows}
-        if len(paths) < self.compact_after:
-            return {f"{self.name}_changes": rows}
-        return {self.name: self.merge(self._read(paths).unionByName(rows))}
+        whole_copy = {self.name: self.merge(self._read(paths))} if len(paths) >= self.compact_after else {}
+        return {self.changes_name: rows, **whole_copy}
