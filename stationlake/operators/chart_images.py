@@ -21,6 +21,8 @@ from stationlake.operators.shapes import spread_over_tasks
 WIDTH, HEIGHT = 900, 450
 _LEFT, _TOP, _RIGHT, _BOTTOM = 80, 105, 860, 410
 _MARGIN = 20
+# An axis ends here at the latest, and a value beyond it is drawn at its edge.
+_LARGEST_VALUE = 1e9
 
 
 def _ticks(low: float, high: float, at_most: int, finest: float) -> np.ndarray:
@@ -48,7 +50,7 @@ class _Plot(Canvas):
 
     def scale(self, x_range: tuple[float, float], values: Sequence[float], padding: float) -> None:
         """Fit the axes to the data and draw the grid."""
-        padding = max(padding, max(map(abs, values)) / 1e6)
+        values = np.clip(values, -_LARGEST_VALUE, _LARGEST_VALUE)
         self.x_range, self.y_range = x_range, (min(values) - padding, max(values) + padding)
         for tick in _ticks(*self.y_range, 7, 0.1):
             self.box(_LEFT, self.y(tick), _RIGHT, self.y(tick), "grid")

@@ -113,9 +113,8 @@ def _shared_year_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 def _solve_levels(years: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
     """Solve the normal equations for the years that are linked to the best-observed one."""
     weights = np.zeros((len(years), len(years)))
-    weights[years["year"].searchsorted(shared["year"]), years["year"].searchsorted(shared["other_year"])] = shared[
-        "weight"
-    ]
+    one, other = (years["year"].searchsorted(shared[name]) for name in ("year", "other_year"))
+    weights[one, other] = shared["weight"]
     linked = years.index == years.sort_values(["n_stations", "year"]).index[-1]
     while (reached := weights[linked].any(axis=0)).sum() > linked.sum():
         linked = reached
@@ -124,7 +123,8 @@ def _solve_levels(years: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
     # Adding a constant to all levels fits equally well, so the first is pinned at zero for the solve.
     equations = np.diag(years["n_stations"]) - weights
     levels = np.r_[0.0, np.linalg.solve(equations[1:, 1:], years["centred"].to_numpy()[1:])]
-    shares = weights.sum(axis=1)
+    # A year's share is the weight it has in the stations' means, summed over the stations.
+    shares = weights.diagonal()
     mean_offset = (years["weighted"].sum() - shares @ levels) / shares.sum()
     return years[["year", "n_stations"]].assign(level=levels + mean_offset)
 
@@ -136,7 +136,6 @@ def network_levels(readings: DataFrame) -> DataFrame:
     remains, one equation per year, over all stations in one pass. Only those equations are
     collected; their size depends on the calendar and not on the number of stations.
     """
-    schema = "year int, n_stations bigint, level double"
     stations = (
         annual_values(readings)
         .groupBy("location_id")
@@ -160,6 +159,5 @@ def network_levels(readings: DataFrame) -> DataFrame:
             .agg(F.sum("weight").alias("weight"))
             .toPandas()
         )
-    if years.empty:
-        return readings.sparkSession.createDataFrame([], schema)
-    return readings.sparkSession.createDataFrame(_solve_levels(years.sort_values("year", ignore_index=True), shared), schema)
+    levels = [] if years.empty else _solve_levels(years.sort_values("year", ignore_index=True), shared)
+    return readings.sparkSession.createDataFrame(levels, "year int, n_stations bigint, level double")

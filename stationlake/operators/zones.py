@@ -60,7 +60,8 @@ def assign_zones(stations: DataFrame, k: int = ZONES) -> DataFrame:
         .withColumn("features", array_to_vector(features))
     )
     for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS).fit(points)
+        # The block solver fails when there are fewer different profiles than zones.
+        model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, solver="row").fit(points)
         # An unlucky start can leave a zone without members.
         if sum(size > 0 for size in model.summary.clusterSizes) == min(k, n_stations):
             break

@@ -37,12 +37,16 @@ def _terms_used(statement: str) -> dict[str, str]:
     return terms
 
 
+def with_terms(statement: str) -> str:
+    """Put the definitions of the terms that a statement uses, such as ``readings``, in front of it."""
+    terms = ",\n".join(f"{name} AS (\n{definition})" for name, definition in _terms_used(statement).items())
+    return f"WITH {terms}\nSELECT * FROM (\n{statement})" if terms else statement
+
+
 def sql_of(job: str) -> str:
     """The job's result as one DuckDB statement over the input tables.
 
-    The statements favour plainness over speed. Terms that several of them use, such as ``readings``,
-    are defined once in ``sql/terms`` and put in front here.
+    The statements favour plainness over speed. Terms that several of them use are defined once, in
+    ``sql/terms``.
     """
-    statement = (_SQL / f"{job}.sql").read_text()
-    terms = ",\n".join(f"{name} AS (\n{definition})" for name, definition in _terms_used(statement).items())
-    return f"WITH {terms}\nSELECT * FROM (\n{statement})" if terms else statement
+    return with_terms((_SQL / f"{job}.sql").read_text())

@@ -1,6 +1,8 @@
-"""Comparing results as bags of rows."""
+"""Looking at results: as bags of rows, beside SQL, and as plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,12 @@ def run_sql(data_dir, statement):
         return database.sql(statement).to_arrow_table()
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | None)]
     return exact, [repr(round(value, 6) + 0.0) if isinstance(value, float) else "" for value in row]

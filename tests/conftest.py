@@ -23,6 +23,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """Change settings of the session until the test ends."""
+    earlier = {}
+
+    def change(values):
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(earlier)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """About a hundred stations with the usual dirt."""
