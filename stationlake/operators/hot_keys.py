@@ -9,7 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.sources.scratch import checkpointed
+
 SALTS = 1024
+# Keys are broadcast as hashes of eight bytes, and never more of them than this.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
@@ -43,6 +47,23 @@ def repeated(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     return salted.join(slices, [*keys, "salt"]).drop("salt")
 
 
+def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows, without a shuffle, into those that may have a ``wanted`` key and those that do not.
+
+    A shuffled join would gather a hot key in one task, where a following grouping would keep it. If
+    there are too many wanted keys to broadcast, every row counts as one that may have such a key.
+    """
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = checkpointed(wanted.select(key_hash.alias("wanted_hash")).distinct())
+    n_keys = hashes.count()
+    if n_keys == 0:
+        return rows.limit(0), rows
+    if n_keys > MAX_BROADCAST_KEYS:
+        return rows, rows.limit(0)
+    hashes, is_wanted = F.broadcast(hashes), key_hash == F.col("wanted_hash")
+    return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
+
+
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a summary with one row per key, in a way that lets Spark split a hot key.
 

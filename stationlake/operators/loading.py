@@ -92,7 +92,7 @@ def stored_values() -> list[Column]:
 
 
 def fresh_store(stations: DataFrame, months: DataFrame, register: DataFrame) -> Store:
-    """Normalise one record per station-month into the four tables.
+    """Normalise the given stations' records, one per month, into the four tables.
 
     Only stations are numbered. A date's id is its ``yyyymm`` and an observation's is that behind
     the station's id, so the two large tables are written independently and still fit together.
@@ -108,7 +108,7 @@ def fresh_store(stations: DataFrame, months: DataFrame, register: DataFrame) ->
     keyed = keyed.withColumn("metric_id", F.col("location_id") * _MONTH_CODES + month_code())
     return Store(
         locations=locations,
-        date_time=months.select("year", "month").distinct().select(date_id, "year", "month", season()),
+        date_time=keyed.select("year", "month").distinct().select(date_id, "year", "month", season()),
         weather_metrics=keyed.select("metric_id", *stored_values()),
         observations=keyed.select(F.col("metric_id").alias("observation_id"), "location_id", date_id, "metric_id"),
     )

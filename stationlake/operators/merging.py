@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.periods import month_code, season
-from stationlake.operators import ids
+from stationlake.operators import hot_keys, ids
 from stationlake.operators.loading import stored_values
 from stationlake.schema import METRICS_AND_FLAGS, MONTH_KEY
 from stationlake.sources.scratch import checkpointed, staged
@@ -101,8 +101,8 @@ def merged_store(merge: Merge, deleted: DataFrame | None = None) -> Store:
         outgoing = outgoing.unionByName(deleted.select("observation_id", "metric_id"))
     kept = store.observations.join(outgoing, "observation_id", "left_anti")
     released = outgoing.select("metric_id").distinct()
-    still_used = kept.join(outgoing, "metric_id", "left_semi").select("metric_id").distinct()
-    retired = released.join(still_used, "metric_id", "left_anti")
+    still_used, _ = hot_keys.sift(kept.select("metric_id"), released)
+    retired = released.join(still_used.distinct(), "metric_id", "left_anti")
     kept_values = store.weather_metrics.join(retired, "metric_id", "left_anti")
     return replace(
         store,

@@ -14,7 +14,7 @@ from stationlake.functions.periods import month_index, year_and_month
 from stationlake.operators import hot_keys, parsing
 from stationlake.operators.shapes import calendar_months, row_per_metric
 from stationlake.schema import FILE_KEY, METRICS, METRICS_AND_FLAGS, MONTH_KEY
-from stationlake.sources.scratch import staged
+from stationlake.sources.scratch import checkpointed
 
 RECORD_COLUMNS = (*MONTH_KEY, *METRICS_AND_FLAGS, "is_provisional", "dropped_at")
 
@@ -51,9 +51,16 @@ def merged_months(lines: DataFrame) -> DataFrame:
 
 
 def newest_file_months(lines: DataFrame) -> DataFrame:
-    """The records of each station's latest file with data."""
-    newest = lines.where(parsing.is_data_line()).groupBy("station").agg(F.max("dropped_at").alias("dropped_at"))
-    return current_versions(lines.join(staged(newest), list(FILE_KEY), "left_semi"))
+    """The records of each station's latest file with data.
+
+    That file wins every month it holds, so its records are among the current versions, of which a
+    station has no more than the calendar allows.
+    """
+    newest_files = lines.where(parsing.is_data_line()).groupBy("station").agg(F.max("dropped_at").alias("dropped_at"))
+    candidates, _ = hot_keys.sift(lines, newest_files)
+    newest = F.max("dropped_at").over(Window.partitionBy("station"))
+    current = latest_lines(parsing.data_lines(candidates)).withColumn("newest", newest)
+    return parsing.with_values(current.where("dropped_at = newest"))
 
 
 def _changes(data_lines: DataFrame, *within: str) -> DataFrame:
@@ -68,16 +75,24 @@ def _changes(data_lines: DataFrame, *within: str) -> DataFrame:
     # Most lines repeat the file before letter for letter, and their cells need not be read.
     parsed = parsing.with_values(unlike(last_in_file, "line_text", F.lag))
     changes = unlike(parsed.withColumn("content", F.struct(*METRICS, "is_provisional")), "content", F.lag)
-    return changes.withColumns(
-        {"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
+    version, valid_to = F.row_number().over(in_order), F.lead("valid_from").over(in_order)
+    return changes.select(
+        *MONTH_KEY, *within, version.alias("version"), "valid_from", valid_to.alias("valid_to"), "content"
     )
 
 
-def _joined_up(hourly: DataFrame) -> DataFrame:
-    """Chain hour-by-hour histories into one, looking only at how each hour begins and ends."""
-    across = f"OVER (PARTITION BY {', '.join(MONTH_KEY)} ORDER BY hour)"
-    hours = (
-        hourly.groupBy(*MONTH_KEY, "hour")
+def _changes_in_slices(data_lines: DataFrame) -> DataFrame:
+    """``_changes`` for months with too many lines for one task.
+
+    The files are cut into slices of equal size, each with a history of its own. These are then
+    chained together, for which only the beginning and the end of each slice matter.
+    """
+    per_file = [*MONTH_KEY, "dropped_at"]
+    sliced = latest_lines(data_lines, per_file).repartitionByRange(*per_file)
+    changes = checkpointed(_changes(sliced.withColumn("slice", F.spark_partition_id()), "slice"))
+    across = f"OVER (PARTITION BY {', '.join(MONTH_KEY)} ORDER BY slice)"
+    slices = (
+        changes.groupBy(*MONTH_KEY, "slice")
         .agg(
             F.count("*").alias("n"),
             F.min_by(F.struct("content", "valid_from", "valid_to"), "version").alias("opening"),
@@ -87,14 +102,14 @@ def _joined_up(hourly: DataFrame) -> DataFrame:
         .withColumn("first_change", F.expr("if(carried_over = 1, opening.valid_to, opening.valid_from)"))
         .selectExpr(
             *MONTH_KEY,
-            "hour",
+            "slice",
             "carried_over",
             f"sum(n - carried_over) {across} - n AS offset",
             f"lead(first_change) IGNORE NULLS {across} AS next_change",
         )
     )
     return (
-        hourly.join(hours, [*MONTH_KEY, "hour"])
+        changes.join(slices, [*MONTH_KEY, "slice"])
         .where("version > carried_over")
         .withColumns({"version": F.expr("int(offset + version)"), "valid_to": F.coalesce("valid_to", "next_change")})
     )
@@ -103,31 +118,28 @@ def _joined_up(hourly: DataFrame) -> DataFrame:
 def revision_history(lines: DataFrame, busy_from: int = BUSY_FROM) -> DataFrame:
     """One row per state that a station-month has had, with the time for which it was valid.
 
-    A new version begins whenever a value or the provisional mark differs from the file before. A
-    month of a busy station could be too much for one task. Its lines are first reduced to one per
-    file, and its history is worked out an hour of files at a time.
+    A new version begins whenever a value or the provisional mark differs from the file before.
     """
-    columns = (*MONTH_KEY, "version", "valid_from", "valid_to", "content.*")
-    data_lines = parsing.data_lines(lines)
-    busy = staged(
+    busy_stations = (
         lines.groupBy(*FILE_KEY)
         .agg(F.count("*").alias("n_lines"))
         .groupBy("station")
         .agg(F.greatest(F.count("*"), F.max("n_lines")).alias("n"))
         .where(F.col("n") > busy_from)
+        .select("station")
     )
-    if busy.isEmpty():
-        return _changes(data_lines).select(*columns)
-    quiet = _changes(data_lines.join(busy, "station", "left_anti"))
-    per_file = latest_lines(data_lines.join(busy, "station", "left_semi"), by=[*MONTH_KEY, "dropped_at"])
-    hourly = _changes(per_file.withColumn("hour", F.expr("unix_seconds(dropped_at) div 3600")), "hour")
-    return quiet.select(*columns).unionByName(_joined_up(hourly).select(*columns))
+    busy, quiet = map(parsing.data_lines, hot_keys.sift(lines, busy_stations))
+    history = _changes(quiet)
+    if not busy.isEmpty():
+        history = history.unionByName(_changes_in_slices(busy).select(*history.columns))
+    return history.select(*MONTH_KEY, "version", "valid_from", "valid_to", "content.*")
 
 
-def _around_provisional(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """The data lines that share the keys with a provisional one: a small, recent part of the files."""
-    marked = parsing.data_lines(lines.where(parsing.is_provisional())).select(*keys).distinct()
-    return parsing.data_lines(lines).join(staged(marked), keys, "left_semi")
+def _around_provisional(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Data lines that include all which share the keys with a provisional one: a small, recent part."""
+    provisional = parsing.data_lines(lines.where(parsing.is_provisional()))
+    candidates, _ = hot_keys.sift(parsing.data_lines(lines), provisional.select(*keys))
+    return candidates
 
 
 def provisional_effect(lines: DataFrame) -> DataFrame:
@@ -160,14 +172,14 @@ def provisional_effect(lines: DataFrame) -> DataFrame:
 def revision_sizes(lines: DataFrame) -> DataFrame:
     """Per metric, how far the first provisional value of a month lay from the final one."""
     months = (
-        _around_provisional(lines, list(MONTH_KEY))
+        _around_provisional(lines, MONTH_KEY)
         .groupBy(*MONTH_KEY)
         .agg(
             F.max_by("line_text", _version_order()).alias("line_text"),
             F.min_by("line_text", F.when(parsing.is_provisional(), _version_order())).alias("provisional_text"),
         )
     )
-    settled = parsing.with_values(months.where(~parsing.is_provisional()))
+    settled = parsing.with_values(months.where(F.isnotnull("provisional_text") & ~parsing.is_provisional()))
     finals = settled.select(F.struct(*METRICS).alias("final"), F.col("provisional_text").alias("line_text"))
     changes = row_per_metric(
         parsing.with_values(finals), [], lambda metric: {"change": F.col(f"final.{metric}") - F.col(metric)}

@@ -38,8 +38,7 @@ def load_star_schema(spark: SparkSession, data_dir: str, *, output: str | None =
         failures = staged(loading.failed_stations(body))
         failed = failures.select("station")
         stations = lines.select("station").distinct().join(failed, "station", "left_anti")
-        store = loading.fresh_store(stations, body.join(failed, "station", "left_anti"), entries)
-        store = write_store(store, release, failed_stations=failures)
+        store = write_store(loading.fresh_store(stations, body, entries), release, failed_stations=failures)
         release.report(**_load_figures(store), n_failed_stations=failed.distinct().count())
     return loading.store_content(store)
 

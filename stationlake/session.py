@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # Unlike the legacy default, this encoding carries statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch runs more generated classes than the default cache holds, and the next runs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column takes longer than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -77,7 +77,8 @@ class RecordAlerts(Follower):
             lambda metric: {"highest_value": F.col(metric), "stored_record": F.col(f"record.{metric}")},
             ALERT_METRICS,
         )
-        raised = checkpointed(_one_per_key(compared.where("highest_value > stored_record")))
+        # Grouping straight after the join would keep Spark from splitting a busy station's share of it.
+        raised = checkpointed(_one_per_key(compared.where("highest_value > stored_record").hint("rebalance")))
         new_alerts = raised.join(self.alerts.pieces(), _ALERT_KEY, "left_anti")
         release.write(**self.alerts.upsert(raised), new_alerts=new_alerts)
 

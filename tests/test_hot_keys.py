@@ -29,7 +29,14 @@ def test_a_group_is_summarised_across_its_salts(spark):
     )
 
 
-def test_a_busy_stations_history_is_joined_up_across_hours(spark, tmp_path):
+@pytest.mark.parametrize("job", ["provisional_effect_on_years", "provisional_revision_size", "reload_from_newest_file"])
+def test_keys_too_many_to_broadcast_change_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", 0)
+    assert_job_equals_sql(spark, awkward_dir, job)
+
+
+def test_a_busy_stations_history_is_joined_up_across_slices(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(1)
     lines = station_file("Quiet", 0, "2026 1 1 0 0 0 0") + station_file("Quiet", 1, "2026 1 2 0 0 0 0")
     for minute in rng.sample(range(5000), 400):
