@@ -47,9 +47,9 @@ def month_code() -> Column:
     return F.expr("year * 100 + month")
 
 
-def month_index() -> Column:
+def month_index(year: str = "year", month: str = "month") -> Column:
     """Calendar months counted from year 0, so that consecutive months differ by one."""
-    return F.expr("year * 12 + month - 1").alias("month_index")
+    return F.expr(f"{year} * 12 + {month} - 1").alias("month_index")
 
 
 def year_and_month(index: str, prefix: str) -> list[Column]:

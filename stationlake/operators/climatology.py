@@ -77,8 +77,9 @@ def normals(readings: DataFrame, period: tuple[int, int] = NORMAL_PERIOD) -> Dat
 
     def median(metric: str) -> Column:
         # One list of the group's few years serves all metrics, at a fraction of the cost of five percentiles.
-        ordered = f"sort_array(collect_list(struct({', '.join(METRICS)})).{metric}, false)"
-        return F.expr(f"(get({ordered}, int((count({metric}) - 1) / 2)) + get({ordered}, int(count({metric}) / 2))) / 2")
+        nulls_last = F.sort_array(F.collect_list("values")[metric], asc=False)
+        lower, upper = (F.get(nulls_last, F.expr(f"int((count({metric}) - {less}) / 2)")) for less in (0, 1))
+        return (lower + upper) / 2
 
     def aggregates(metric: str) -> dict[str, Column]:
         return {
@@ -91,6 +92,7 @@ def normals(readings: DataFrame, period: tuple[int, int] = NORMAL_PERIOD) -> Dat
         }
 
     months = by_station(calendar_months(readings).where(F.col("year").between(*period)))
+    months = months.withColumn("values", F.struct(*METRICS))
     return aggregate_per_metric(months, ["location_id", "month"], aggregates).where("n_years > 0")
 
 

@@ -117,7 +117,8 @@ def outcomes(questions: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     counted = questions.withColumn("n_rows", F.lit(0))
     for name, table in tables.items():
         argument = "argument" if "argument" in table.columns else "NULL AS argument"
-        counted = counted.unionByName(table.selectExpr(f"'{name}' AS report", argument, "0 AS n_commands", "1 AS n_rows"))
+        rows = table.selectExpr(f"'{name}' AS report", argument, "0 AS n_commands", "1 AS n_rows")
+        counted = counted.unionByName(rows)
     return (
         counted.groupBy("report", "argument")
         .agg(F.sum("n_commands").alias("n_commands"), F.sum("n_rows").alias("n_rows"))

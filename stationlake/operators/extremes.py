@@ -119,20 +119,17 @@ def clipped_outliers(readings: DataFrame) -> DataFrame:
     """
 
     def aggregates(metric: str) -> dict[str, Column]:
-        # Distances from the minimum keep the screening accurate however small the spread is.
-        furthest = f"greatest(max({metric}_above) - avg({metric}_above), avg({metric}_above))"
+        furthest = f"greatest(max({metric}) - avg({metric}), avg({metric}) - min({metric}))"
+        # The margins cover rounding errors. A group whose spread overflows is suspect too.
+        limit = f"{CLIP_SIGMAS} * stddev_samp({metric}) * 0.999 - abs(avg({metric})) * 1e-9"
         return {
             "series": F.expr(f"collect_list(if({metric} IS NULL, NULL, struct(year, {metric} AS value)))"),
-            "is_suspect": F.expr(f"{furthest} > 0.999 * {CLIP_SIGMAS} * stddev_samp({metric}_above)"),
+            "is_suspect": F.expr(f"min({metric}) < max({metric}) AND ({limit} NOT BETWEEN {furthest} AND 1e300)"),
         }
 
-    same_month = Window.partitionBy("location_id", "month")
-    months = calendar_months(readings).withColumns(
-        {f"{metric}_above": F.col(metric) - F.min(metric).over(same_month) for metric in TEMPERATURES}
-    )
     clip = F.pandas_udf(_clip_groups, "array<struct<year: int, value: double, removed_in: int, clean_mean: double>>")
     return (
-        aggregate_per_metric(months, ["location_id", "month"], aggregates, TEMPERATURES)
+        aggregate_per_metric(by_station(calendar_months(readings)), ["location_id", "month"], aggregates, TEMPERATURES)
         .where("is_suspect")
         .select("location_id", "month", "metric", F.inline(clip("series.year", "series.value")))
         .select("location_id", "year", "month", "metric", "value", "removed_in", "clean_mean")

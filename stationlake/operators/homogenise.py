@@ -2,9 +2,9 @@
 
 The method is pairwise, after Menne and Williams (2009). Weather and warming are common to
 neighbours and cancel in the difference of two records, while a step in either one remains. A step
-is put down to a station only where most of its comparisons show it in the same direction, so a
-neighbour's move is not mistaken for its own, and a record with fewer than two witnesses is left
-as it is.
+is put down to a station only where most of its comparisons show it at the same time and in the same
+direction, so a neighbour's move is not mistaken for its own, and a stretch with fewer than two
+witnesses is left as it is.
 """
 
 import numpy as np
@@ -12,37 +12,41 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.periods import month_index, year_and_month
 from stationlake.operators import proximity
-from stationlake.operators.shapes import aggregate_per_metric, by_station, calendar_months, spread_over_tasks
+from stationlake.operators.shapes import by_station, calendar_months, monthly_arrays, row_per_metric, spread_over_tasks
 from stationlake.schema import TEMPERATURES
 from stationlake.sources.scratch import checkpointed
 
 # A station is compared with its nearest stations, which share its weather best.
 WITNESSES = 10
 WITNESS_KM = 100.0
-MIN_SEGMENT_YEARS = 5
-MIN_MONTHS_PER_YEAR = 9
+MIN_SEGMENT_MONTHS = 24
 # Smaller steps are within the drift that sound neighbours show against each other.
 MIN_STEP_C = 0.3
 
+# Witnesses that date a step up to this many months apart have seen the same one.
+_DATING_MONTHS = 9
 # The squared t statistic that the best split of a steady series passes about once in a hundred times.
 _CRITICAL_SCORE = 14.0
-# Months further than this many standard deviations from normal are taken for keying errors.
-_KEYING_ERROR_SIGMAS = 4.0
-# Annual means of values in tenths cannot be told apart more finely than this.
-_MIN_NOISE_C = 0.02
+# No single month weighs more than this many standard deviations, which disarms keying errors.
+_CLIP_SIGMAS = 3.0
+# Readings are rounded to tenths, so no difference of two records is steadier than this.
+_MIN_NOISE_C = 0.05
 # The median absolute difference of two independent normal values, in standard deviations.
 _MEDIAN_DIFFERENCE = 0.954
 
+_TESTIMONY = "since int, until int, cuts array<struct<month_index: int, shift: double>>"
+
 
 def _split_points(differences: np.ndarray, noise: float, start: int = 0) -> list[int]:
     """Binary segmentation: cut at the clearest shift of the mean, if significant, and look on both sides."""
     n = len(differences)
-    before = np.arange(MIN_SEGMENT_YEARS, n - MIN_SEGMENT_YEARS + 1)
+    before = np.arange(MIN_SEGMENT_MONTHS, n - MIN_SEGMENT_MONTHS + 1)
     if not len(before):
         return []
-    drift = np.cumsum(differences - differences.mean())[before - 1]
-    scores = (drift / noise) ** 2 * n / (before * (n - before))
+    departures = np.clip((differences - np.median(differences)) / noise, -_CLIP_SIGMAS, _CLIP_SIGMAS)
+    scores = np.cumsum(departures - departures.mean())[before - 1] ** 2 * n / (before * (n - before))
     if not scores.max() > _CRITICAL_SCORE:
         return []
     cut = int(before[scores.argmax()])
@@ -50,110 +54,102 @@ def _split_points(differences: np.ndarray, noise: float, start: int = 0) -> list
     return [*_split_points(earlier, noise, start), start + cut, *_split_points(later, noise, start + cut)]
 
 
-def _shifts(series: pd.Series) -> pd.Series:
-    """For each year of each difference series, the step that begins there; zero where none does."""
+def _testimony(first: int, differences: np.ndarray) -> tuple:
+    """The months in which whole years of differences could show a step, and the steps they do show."""
+    shared = np.flatnonzero(np.isfinite(differences))
+    if len(shared) < 2 * MIN_SEGMENT_MONTHS:
+        return None, None, []
+    # Two sites also differ by season. Gaps sort last, which puts each month's median at half its count.
+    by_month = np.sort(differences.reshape(-1, 12), axis=0)
+    usual = by_month[np.isfinite(by_month).sum(axis=0) // 2, np.arange(12)]
+    differences, months = differences[shared] - usual[shared % 12], first + shared
+    noise = max(np.median(np.abs(np.diff(differences))) / _MEDIAN_DIFFERENCE, _MIN_NOISE_C)
+    cuts = _split_points(differences, noise)
+    shifts = np.diff([np.median(segment) for segment in np.split(differences, cuts)]) if cuts else []
+    steps = [{"month_index": months[cut], "shift": float(shift)} for cut, shift in zip(cuts, shifts)]
+    return months[MIN_SEGMENT_MONTHS], months[-MIN_SEGMENT_MONTHS], steps
 
-    def steps(differences: np.ndarray) -> np.ndarray:
-        noise = max(np.median(np.abs(np.diff(differences))) / _MEDIAN_DIFFERENCE, _MIN_NOISE_C)
-        cuts = _split_points(differences, noise)
-        shifts = np.zeros(len(differences))
-        if cuts:
-            shifts[cuts] = np.diff([np.median(segment) for segment in np.split(differences, cuts)])
-        return shifts
 
-    return pd.Series([steps(differences) for differences in series])
+def _testify(first: pd.Series, own: pd.Series, other: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(map(_testimony, first, own - other), columns=["since", "until", "cuts"])
 
 
-def _annual_anomalies(readings: DataFrame) -> DataFrame:
-    """Per station and temperature, a map from year to the mean anomaly of its believable months."""
-    station, same_month = Window.partitionBy("location_id"), Window.partitionBy("location_id", "month")
+def _testimonies(records: DataFrame, witnesses: DataFrame) -> DataFrame:
+    """One testimony per station, witness and temperature, from the years that both records span."""
 
-    def believable(metric: str) -> Column:
-        return F.when(F.abs(metric) <= _KEYING_ERROR_SIGMAS * F.stddev_pop(metric).over(station), F.col(metric))
+    def shared_years(side: str, metric: str) -> Column:
+        return F.expr(f"slice({side}.{metric}, first - {side}.first + 1, last - first + 1)")
 
-    months = (
-        by_station(calendar_months(readings).where("NOT (tmin_c > tmax_c) <=> true"))
-        .withColumns({metric: F.col(metric) - F.avg(metric).over(same_month) for metric in TEMPERATURES})
-        .withColumns({metric: believable(metric) for metric in TEMPERATURES})
-    )
-    years = aggregate_per_metric(
-        months, ["location_id", "year"], lambda metric: {"n": F.count(metric), "value": F.avg(metric)}, TEMPERATURES
+    theirs = records.select(F.col("location_id").alias("neighbour_id"), F.struct("*").alias("other"))
+    pairs = (
+        spread_over_tasks(witnesses.join(theirs, "neighbour_id"), "location_id")
+        .join(records.select("location_id", F.struct("*").alias("own")), "location_id")
+        .withColumns({"first": F.greatest("own.first", "other.first"), "last": F.least("own.last", "other.last")})
+        .where("first < last")
     )
-    return (
-        years.where(F.col("n") >= MIN_MONTHS_PER_YEAR)
-        .groupBy("location_id", "metric")
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("year", "value")))).alias("values"))
-        .where(F.size("values") >= 2 * MIN_SEGMENT_YEARS)
+    compared = row_per_metric(
+        pairs,
+        ["location_id", "first"],
+        lambda metric: {side: shared_years(side, metric) for side in ("own", "other")},
+        TEMPERATURES,
     )
+    return compared.withColumn("testimony", F.pandas_udf(_testify, _TESTIMONY)("first", "own", "other"))
 
 
-def _testimonies(series: DataFrame, witnesses: DataFrame) -> DataFrame:
-    """For every year that a pair of records can judge: the step seen ``exactly`` there, or ``near`` it."""
-    others = series.toDF("neighbour_id", "metric", "other_values")
-    pairs = witnesses.join(others, "neighbour_id").join(series, ["location_id", "metric"])
-    return (
-        spread_over_tasks(pairs, "location_id")
-        .withColumn("years", F.array_intersect(F.map_keys("values"), F.map_keys("other_values")))
-        .where(F.size("years") >= 2 * MIN_SEGMENT_YEARS)
-        .withColumn("differences", F.expr("transform(years, year -> values[year] - other_values[year])"))
-        .select("location_id", "metric", "years", F.pandas_udf(_shifts, "array<double>")("differences").alias("shifts"))
-        .withColumn("i", F.expr(f"explode(sequence({MIN_SEGMENT_YEARS}, size(years) - {MIN_SEGMENT_YEARS}))"))
-        .selectExpr(
-            "location_id",
-            "metric",
-            "years[i] AS year",
-            "shifts[i] AS exactly",
-            "shifts[i - 1] + shifts[i] + shifts[i + 1] AS near",
-        )
-    )
+def temperature_months(readings: DataFrame) -> DataFrame:
+    """The calendar months that have a temperature."""
+    months = calendar_months(readings).dropna(how="all", subset=TEMPERATURES)
+    return by_station(months.select("location_id", "year", "month", *TEMPERATURES))
 
 
-def find_steps(readings: DataFrame, locations: DataFrame, k: int = WITNESSES, km: float = WITNESS_KM) -> DataFrame:
-    """Each step in a station's record: metric, break_year, shift, and how many witnesses saw it."""
-    series = checkpointed(_annual_anomalies(readings))
-    stations = proximity.placed(locations).join(series, "location_id", "left_semi")
-    # Witnesses may date one step a year apart; of such candidates the best supported one is kept.
-    support = F.struct("n_exactly", "n_agreeing", -F.col("year"))
-    rivals = Window.partitionBy("location_id", "metric").orderBy("year").rangeBetween(-2, 2)
+def find_steps(months: DataFrame, locations: DataFrame, k: int = WITNESSES, km: float = WITNESS_KM) -> DataFrame:
+    """Each step in ``temperature_months``: its metric, first month and size, and how many witnesses saw it."""
+    compact = months.withColumns({metric: F.col(metric).cast("float") for metric in TEMPERATURES})
+    records = checkpointed(monthly_arrays(compact, TEMPERATURES))
+    stations = checkpointed(proximity.placed(locations).join(records, "location_id", "left_semi"))
+    same_direction = Window.partitionBy("location_id", "metric", F.sign("shift")).orderBy("month_index")
+    agreeing = same_direction.rangeBetween(-_DATING_MONTHS, _DATING_MONTHS)
+    rivals = same_direction.rangeBetween(-2 * _DATING_MONTHS, 2 * _DATING_MONTHS)
+    support = F.struct("n_agreeing", "month_index")
     return (
-        _testimonies(series, proximity.nearest(stations, k, km))
-        .groupBy("location_id", "metric", "year")
-        .agg(
-            F.count("*").alias("n_witnesses"),
-            F.expr("greatest(count_if(near > 0), count_if(near < 0))").alias("n_agreeing"),
-            F.expr("count_if(exactly != 0)").alias("n_exactly"),
-            F.expr("round(median(nullif(near, 0D)), 2)").alias("shift"),
+        _testimonies(records, proximity.nearest(stations, k, km))
+        .groupBy("location_id", "metric")
+        .agg(F.collect_list("testimony").alias("testimonies"))
+        .select("*", F.inline(F.flatten("testimonies.cuts")))
+        .withColumns(
+            {
+                "n_agreeing": F.count("*").over(agreeing),
+                "dated": F.percentile("month_index", 0.5).over(agreeing).cast("int"),
+                "size": F.round(F.percentile("shift", 0.5).over(agreeing), 2),
+            }
         )
-        .where(f"n_agreeing >= 2 AND 2 * n_agreeing > n_witnesses AND abs(shift) >= {MIN_STEP_C}")
+        .withColumn("n_witnesses", F.expr("size(filter(testimonies, t -> dated >= t.since AND dated <= t.until))"))
         .withColumn("is_best", support == F.max(support).over(rivals))
-        .where("is_best AND n_exactly > 0")
-        .selectExpr("location_id", "metric", "year AS break_year", "shift", "n_agreeing", "n_witnesses")
+        .where(f"is_best AND n_agreeing >= 2 AND 2 * n_agreeing > n_witnesses AND abs(size) >= {MIN_STEP_C}")
+        .select(
+            "location_id",
+            "metric",
+            *year_and_month("dated", "break"),
+            F.col("size").alias("shift"),
+            "n_agreeing",
+            "n_witnesses",
+        )
+        .distinct()
     )
 
 
-def remove_steps(readings: DataFrame, steps: DataFrame) -> DataFrame:
-    """Every month with a temperature, adjusted to the station's present site and instruments."""
-    all_steps = steps.groupBy("location_id").agg(
-        F.sort_array(F.collect_list(F.struct("metric", "break_year", "shift"))).alias("steps")
-    )
+def remove_steps(months: DataFrame, steps: DataFrame) -> DataFrame:
+    """``temperature_months`` as stored and as adjusted to the station's present site and instruments."""
+    step = F.struct("metric", month_index("break_year", "break_month"), "shift")
+    all_steps = steps.groupBy("location_id").agg(F.sort_array(F.collect_list(step)).alias("steps"))
 
     def adjustment(metric: str) -> Column:
-        later_shift = f"if(step.metric = '{metric}' AND step.break_year > year, step.shift, 0D)"
-        return F.expr(f"coalesce(aggregate(steps, 0D, (total, step) -> total + {later_shift}), 0D)")
+        later = F.filter("steps", lambda step: (step.metric == metric) & (step.month_index > month_index()))
+        return F.coalesce(F.aggregate(later.shift, F.lit(0.0), lambda total, shift: total + shift), F.lit(0.0))
 
     return (
-        calendar_months(readings)
-        .where("tmax_c IS NOT NULL OR tmin_c IS NOT NULL")
-        .join(all_steps, "location_id", "left")
+        months.join(all_steps, "location_id", "left")
         .withColumns({"tmax_adjustment": adjustment("tmax_c"), "tmin_adjustment": adjustment("tmin_c")})
-        .selectExpr(
-            "location_id",
-            "year",
-            "month",
-            *TEMPERATURES,
-            "tmax_adjustment",
-            "tmin_adjustment",
-            "tmax_c + tmax_adjustment AS tmax_homogenised",
-            "tmin_c + tmin_adjustment AS tmin_homogenised",
-        )
+        .drop("steps")
+        .selectExpr("*", "tmax_c + tmax_adjustment AS tmax_homogenised", "tmin_c + tmin_adjustment AS tmin_homogenised")
     )

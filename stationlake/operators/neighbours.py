@@ -9,7 +9,7 @@ from stationlake.functions.geo import AXES, is_placed
 from stationlake.functions.periods import NORMAL_PERIOD
 from stationlake.operators import hot_keys, proximity
 from stationlake.operators.climatology import with_anomaly
-from stationlake.operators.shapes import by_station, calendar_months, complete_years
+from stationlake.operators.shapes import by_station, calendar_months, complete_years, monthly_arrays
 from stationlake.sources.scratch import checkpointed, staged
 
 CORRELATION_KM = 25.0
@@ -26,27 +26,6 @@ _SEARCH_WIDTHS = (16, 256)
 _SCORE_TOLERANCE = 1e-9
 
 
-def _anomaly_series(readings: DataFrame, min_months: int) -> DataFrame:
-    """One row per station: its anomalies as an array from month ``first`` to ``last``, null in gaps."""
-    twelve_months = F.array(*(F.expr(f"max(anomaly) FILTER (WHERE month = {month})") for month in range(1, 13)))
-    year_before = F.lag("year").over(Window.partitionBy("location_id").orderBy("year"))
-    return (
-        with_anomaly(by_station(calendar_months(readings).where("tmax_c IS NOT NULL")), "tmax_c")
-        .groupBy("location_id", "year")
-        .agg(F.count("*").alias("n"), twelve_months.alias("months"))
-        .withColumn("years_skipped", F.coalesce(F.col("year") - year_before - 1, F.lit(0)))
-        .withColumn("stretch", F.expr("concat(array_repeat(double(NULL), 12 * years_skipped), months)"))
-        .groupBy("location_id")
-        .agg(
-            F.sum("n").alias("n"),
-            F.expr("min(year) * 12").alias("first"),
-            F.expr("max(year) * 12 + 11").alias("last"),
-            F.expr("flatten(sort_array(collect_list(struct(year, stretch))).stretch)").alias("series"),
-        )
-        .where(F.col("n") >= min_months)
-    )
-
-
 def correlations(
     readings: DataFrame, locations: DataFrame, km: float = CORRELATION_KM, min_months: int = MIN_SHARED_MONTHS
 ) -> DataFrame:
@@ -56,7 +35,9 @@ def correlations(
     task where the two arrays meet, so only one row per pair is shuffled.
     """
     stations = proximity.placed(locations)
-    series = checkpointed(_anomaly_series(readings, min_months).join(stations, "location_id"))
+    months = with_anomaly(by_station(calendar_months(readings).where("tmax_c IS NOT NULL")), "tmax_c")
+    series = monthly_arrays(months, ["anomaly"]).where(F.col("n_months") >= min_months)
+    series = checkpointed(series.join(stations, "location_id"))
     return (
         proximity.pairs_within(series, series, km, crowded=proximity.crowded_cells(stations, km))
         .withColumns({"start": F.greatest("first", "other_first"), "end": F.least("last", "other_last")})
@@ -65,8 +46,8 @@ def correlations(
         .selectExpr(
             "location_id",
             "other_location_id AS neighbour_id",
-            "series[month_index - first] AS own",
-            "other_series[month_index - other_first] AS other",
+            "anomaly[month_index - first] AS own",
+            "other_anomaly[month_index - other_first] AS other",
         )
         .where("own IS NOT NULL AND other IS NOT NULL")
         .groupBy("location_id", "neighbour_id")

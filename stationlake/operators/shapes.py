@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.periods import is_calendar_month
@@ -43,6 +43,31 @@ def complete_years(readings: DataFrame, needed: Sequence[str], *aggregates: Colu
     )
 
 
+def monthly_arrays(months: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per station, with each named column as an array that is null where a month is missing.
+
+    The arrays cover whole years, from month index ``first`` to ``last``; ``n_months`` counts the rows.
+    """
+
+    def year_of(name: str) -> Column:
+        return F.array(*(F.expr(f"max({name}) FILTER (WHERE month = {month})") for month in range(1, 13))).alias(name)
+
+    year_before = F.lag("year").over(Window.partitionBy("location_id").orderBy("year"))
+    return (
+        months.groupBy("location_id", "year")
+        .agg(F.count("*").alias("n_months"), *map(year_of, names))
+        .withColumn("years_skipped", F.coalesce(F.col("year") - year_before - 1, F.lit(0)))
+        .withColumns({name: F.expr(f"concat(array_repeat(NULL, 12 * years_skipped), {name})") for name in names})
+        .groupBy("location_id")
+        .agg(
+            F.sum("n_months").alias("n_months"),
+            F.expr("min(year) * 12").alias("first"),
+            F.expr("max(year) * 12 + 11").alias("last"),
+            *(F.expr(f"flatten(sort_array(collect_list(struct(year, {name}))).{name})").alias(name) for name in names),
+        )
+    )
+
+
 def row_per_metric(
     rows: DataFrame,
     keys: Sequence[str],

@@ -66,7 +66,7 @@ def forecast_errors(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
 
 def gradients(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """Per calendar month, the plane that best gives a station's normal from its latitude and height."""
-    sites = locations.where(is_placed()).select("location_id", "latitude", (finite("elevation_m") / 100).alias("height"))
+    sites = locations.where(is_placed()).withColumn("height", finite("elevation_m") / 100)
     points = checkpointed(
         calendar_months(readings)
         .where(F.col("year").between(*NORMAL_PERIOD))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import homogenise, neighbours, proximity, sites
 from stationlake.sources.releases import publish, publishing
+from stationlake.sources.scratch import cached
 from stationlake.sources.store import read_store
 from stationlake.sources.tables import read_table
 
@@ -59,6 +60,6 @@ def homogenise_station_records(
 ) -> DataFrame:
     """Remove the steps that site moves leave in temperatures; publish the steps and the adjusted months."""
     store = read_store(spark, data_dir)
-    with publishing(spark, output) as release:
-        steps = release.write(steps=homogenise.find_steps(store.readings(), store.locations, k, km))["steps"]
-        return release.write(homogenised=homogenise.remove_steps(store.readings(), steps))["homogenised"]
+    with cached(homogenise.temperature_months(store.readings())) as months, publishing(spark, output) as release:
+        steps = release.write(steps=homogenise.find_steps(months, store.locations, k, km))["steps"]
+        return release.write(homogenised=homogenise.remove_steps(months, steps))["homogenised"]

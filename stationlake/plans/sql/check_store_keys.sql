@@ -5,7 +5,8 @@ WITH counts (table_name, key, n_rows, n_filled, n_different) AS (
     UNION ALL
     SELECT 'date_time', 'date_id', count(*), count(date_id), count(DISTINCT date_id) FROM date_time
     UNION ALL
-    SELECT 'date_time', 'year, month', count(*), count(year || month), count(DISTINCT year || ' ' || month) FROM date_time
+    SELECT 'date_time', 'year, month', count(*), count(year || month), count(DISTINCT year || ' ' || month)
+    FROM date_time
     UNION ALL
     SELECT 'weather_metrics', 'metric_id', count(*), count(metric_id), count(DISTINCT metric_id) FROM weather_metrics
     UNION ALL

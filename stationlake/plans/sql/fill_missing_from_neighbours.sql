@@ -4,6 +4,7 @@ SELECT hole.location_id, hole.year, hole.month, count(donor.tmax_c)::INT AS n_do
 FROM tmax_anomalies hole
 SEMI JOIN placed_stations USING (location_id)
 LEFT JOIN distances d ON d.location_id = hole.location_id AND d.distance_km <= 50
-LEFT JOIN tmax_anomalies donor ON donor.location_id = d.neighbour_id AND donor.year = hole.year AND donor.month = hole.month
+LEFT JOIN tmax_anomalies donor
+    ON donor.location_id = d.neighbour_id AND donor.year = hole.year AND donor.month = hole.month
 WHERE hole.tmax_c IS NULL
 GROUP BY hole.location_id, hole.year, hole.month, hole.normal

@@ -2,7 +2,9 @@ WITH fits AS (
     SELECT location_id, count(*)::INT AS n_years,
            avg(wettest) - 0.5772156649 * stddev_samp(wettest) * sqrt(6) / pi() AS centre,
            stddev_samp(wettest) * sqrt(6) / pi() AS scale
-    FROM (SELECT location_id, max(rain_mm) AS wettest FROM rain_readings GROUP BY location_id, year HAVING count(*) = 12)
+    FROM (
+        SELECT location_id, max(rain_mm) AS wettest FROM rain_readings GROUP BY location_id, year HAVING count(*) = 12
+    )
     GROUP BY location_id
     HAVING count(*) >= 20
 )

@@ -13,4 +13,5 @@ WITH both_sides AS (
 SELECT station, year, month, unnest(coalesce(f.content, s.content)),
        CASE WHEN s.side IS NULL THEN 'inserted' WHEN f.side IS NULL THEN 'kept'
             WHEN f.content IS NOT DISTINCT FROM s.content THEN 'unchanged' ELSE 'updated' END AS action
-FROM (FROM contents WHERE side = 'files') f FULL JOIN (FROM contents WHERE side = 'store') s USING (station, year, month)
+FROM (FROM contents WHERE side = 'files') f
+FULL JOIN (FROM contents WHERE side = 'store') s USING (station, year, month)

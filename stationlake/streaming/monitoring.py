@@ -25,7 +25,7 @@ def _combined_masks(masks: DataFrame) -> DataFrame:
 def _daily_counts(masks: DataFrame) -> DataFrame:
     return (
         masks.groupBy("day", *FILE_KEY)
-        .agg(F.expr("sum(bit_count(data))").alias("n_records"), F.expr("sum(bit_count(seen ^ data))").alias("n_skipped"))
+        .agg(F.expr("sum(bit_count(data)) AS n_records"), F.expr("sum(bit_count(seen ^ data)) AS n_skipped"))
         .groupBy("day")
         .agg(
             F.count("*").alias("n_files"),

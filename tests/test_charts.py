@@ -77,5 +77,5 @@ def test_decades_are_coloured_by_their_band():
 @pytest.mark.parametrize("chart", chart_images.CHARTS)
 @pytest.mark.parametrize("value", [0.0, -99.9, 1e-300, 1e30, 1e308, float("inf")])
 def test_an_absurd_value_does_not_stop_the_drawing(chart, value):
-    point = {"month": 1, "year": 0, "decade": 0, "band": "warm", "avg_rain": value, "avg_tmax": value, "avg_tmin": -value}
+    point = dict(month=1, year=0, decade=0, band="warm", avg_rain=value, avg_tmax=value, avg_tmin=-value)
     assert decoded(chart_images.draw(chart, "\N{COMBINING ACUTE ACCENT}" * 999, [point]))

@@ -24,9 +24,7 @@ def located(positions):
 
 def test_a_group_is_summarised_across_its_salts(spark):
     rows = spark.range(5, 9000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
-    assert_same_rows(
-        hot_keys.repeated(rows, ["key"], "id"), [(-1, member, 6, 2998) for member in range(6, 9000, 3)]
-    )
+    assert_same_rows(hot_keys.repeated(rows, ["key"], "id"), [(-1, member, 6, 2998) for member in range(6, 9000, 3)])
 
 
 @pytest.mark.parametrize("job", ["provisional_effect_on_years", "provisional_revision_size", "reload_from_newest_file"])
@@ -111,8 +109,6 @@ def test_fewer_or_further_neighbours_can_be_asked_for(spark, tmp_path):
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(node, node + 1) for node in range(150)] + [(1000, leaf) for leaf in range(1001, 1300)]
     members = {}
-    for node, component in components(spark.createDataFrame(edges, "node bigint, other_node bigint")).select(
-        "node", "component"
-    ).collect():
-        members.setdefault(component, []).append(node)
+    for row in components(spark.createDataFrame(edges, "node bigint, other_node bigint")).collect():
+        members.setdefault(row.component, []).append(row.node)
     assert sorted(map(sorted, members.values())) == [list(range(151)), list(range(1000, 1300))]

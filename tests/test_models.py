@@ -3,7 +3,6 @@
 import math
 import random
 
-import numpy as np
 import pytest
 
 from stationlake.operators import sunshine_model
@@ -140,8 +139,14 @@ class TestForecast:
 
 
 class TestHomogenising:
-    # Station, first year on the new site, and the step in degrees. Station 20 has no neighbours.
-    MOVES = ((1, 1975, 1.2), (4, 1965, -0.9), (4, 1995, 1.5), (7, 2000, -0.7), (20, 1980, 2.0))
+    # Station, first year and month on the new site, and the step in degrees. Station 20 has no neighbours.
+    MOVES = (
+        (1, (1975, 7), 1.2),
+        (4, (1965, 1), -0.9),
+        (4, (1995, 10), 4.0),
+        (7, (2016, 5), -0.7),
+        (20, (1980, 3), 2.0),
+    )
 
     @pytest.fixture(scope="class")
     @classmethod
@@ -153,20 +158,20 @@ class TestHomogenising:
             for month in MONTHS:
                 weather = 12 - 6 * math.cos(month * math.pi / 6) + 0.02 * (year - 1950) + rng.gauss(0, 1.5)
                 for i, *_ in rng.sample(locations, 10):
-                    moved = sum(step for station, since, step in cls.MOVES if station == i and year >= since)
+                    moved = sum(step for station, since, step in cls.MOVES if station == i and (year, month) >= since)
                     tmax, tmin = weather + moved + rng.gauss(0, 0.3), weather - 8 + rng.gauss(0, 0.3)
-                    keying_error = 10 if rng.random() < 0.002 else 1
-                    readings.append(reading(i, year, month, tmax_c=round(tmax, 1) * keying_error, tmin_c=round(tmin, 1)))
+                    tmax *= 10 if rng.random() < 0.002 else 1
+                    readings.append(reading(i, year, month, tmax_c=round(tmax, 1), tmin_c=round(tmin, 1)))
         folder = tmp_path_factory.mktemp("moves")
         output = str(folder / "output")
         months = spatial.homogenise_station_records(spark, write_store(folder, readings, locations), output=output)
         return readings, months.toPandas(), read_table(spark, output, "steps")
 
     def test_the_planted_steps_and_no_others_are_found(self, homogenised):
-        found = sorted(homogenised[2].select("location_id", "break_year", "shift", "metric").collect())
-        assert [tuple(row) for row in found] == [
-            (station, pytest.approx(year, abs=1), pytest.approx(step, abs=0.15), "tmax_c")
-            for station, year, step in self.MOVES[:-1]
+        found = homogenised[2].selectExpr("location_id", "break_year * 12 + break_month", "shift", "metric")
+        assert sorted(map(tuple, found.collect())) == [
+            (station, pytest.approx(year * 12 + month, abs=2), pytest.approx(step, abs=0.15), "tmax_c")
+            for station, (year, month), step in self.MOVES[:-1]
         ]
 
     def test_moved_stations_end_up_warming_like_the_others(self, homogenised):
@@ -178,7 +183,7 @@ class TestHomogenising:
             assert decades.max() - decades.min() < 0.3
 
     def test_present_sites_and_lone_stations_are_left_alone(self, homogenised):
-        untouched = homogenised[1].query("year > 2001 or location_id not in (1, 4, 7)")
+        untouched = homogenised[1].query("year > 2016 or location_id not in (1, 4, 7)")
         assert (untouched["tmax_homogenised"] == untouched["tmax_c"]).all()
 
     def test_awkward_records_keep_all_their_months(self, spark, awkward_dir):
