@@ -68,8 +68,8 @@ def _with_actions(store: Store, months: DataFrame) -> DataFrame:
     return (
         months.join(store.locations.select("location_id", F.col("name").alias("station")), "station")
         .join(F.broadcast(store.date_time.drop("season")), ["year", "month"])
-        .join(store.observations, _STATION_DATE, "left")
-        .join(stored, sought == F.col("stored_id"), "left")
+        .join(store.observations.hint("merge"), _STATION_DATE, "left")
+        .join(stored.hint("merge"), sought == F.col("stored_id"), "left")
         .withColumn("action", action)
         .drop("stored_id", "stored")
     )
@@ -113,7 +113,7 @@ def merged_store(merge: Merge, deleted: DataFrame | None = None) -> Store:
 
 def months_with_actions(merge: Merge) -> DataFrame:
     """Every month of the merged store with what the merge did to it."""
-    untouched = merge.store.observations.join(merge.months, _STATION_DATE, "left_anti")
+    untouched = merge.store.observations.join(merge.months.hint("merge"), _STATION_DATE, "left_anti")
     kept = replace(merge.store, observations=untouched).named_readings().withColumn("action", F.lit("kept"))
     columns = (*MONTH_KEY, *stored_values(), "action")
     return merge.months.select(*columns).unionByName(kept.select(*columns))
@@ -128,8 +128,8 @@ def withdrawn_observations(merge: Merge) -> DataFrame:
         merge.store.dated_observations()
         .join(stretches, "location_id")
         .where(month_code().between(F.col("earliest"), F.col("latest")))
-        .join(merge.months, _STATION_DATE, "left_anti")
-        .join(merge.store.weather_metrics.select("metric_id"), "metric_id")
+        .join(merge.months.hint("merge"), _STATION_DATE, "left_anti")
+        .join(merge.store.weather_metrics.hint("merge"), "metric_id")
         .select("location_id", "observation_id", "metric_id")
     )
 

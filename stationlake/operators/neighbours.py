@@ -9,7 +9,7 @@ from stationlake.functions.geo import AXES, is_placed
 from stationlake.functions.periods import NORMAL_PERIOD
 from stationlake.operators import hot_keys, proximity
 from stationlake.operators.climatology import with_anomaly
-from stationlake.operators.shapes import by_station, calendar_months, complete_years, monthly_arrays
+from stationlake.operators.shapes import by_station, calendar_months, complete_years, monthly_arrays, twelve_months
 from stationlake.sources.scratch import checkpointed, staged
 
 CORRELATION_KM = 25.0
@@ -24,6 +24,8 @@ MIN_SEGMENT_YEARS = 5
 # How many nearest stations are tried, in turn, before a search covers the whole radius.
 _SEARCH_WIDTHS = (16, 256)
 _SCORE_TOLERANCE = 1e-9
+# Weighing a donor is cheap, so a task can take far more of them than of whole records to correlate.
+_DONORS_PER_BLOCK = 4096
 
 
 def correlations(
@@ -76,16 +78,17 @@ def filled_from_donors(readings: DataFrame, locations: DataFrame, km: float = DO
         .select("location_id", *spot, "normal", "anomaly")
     )
     holes = months.where("anomaly IS NULL").drop("anomaly")
-    donors = months.where("anomaly IS NOT NULL").groupBy(*spot)
-    donors = donors.agg(F.count("*").alias("n"), F.sum("anomaly").alias("anomaly"))
-    crowded = proximity.crowded_cells(stations.select(*AXES).distinct(), km, proximity.BLOCK_SIZE**2)
-    weight = 1 / F.greatest("distance_km", F.lit(1.0))
+    donors = months.groupBy(*AXES, "year").agg(
+        twelve_months("count(anomaly)").alias("counts"), twelve_months("sum(anomaly)").alias("sums")
+    )
+    crowded = proximity.crowded_cells(stations.select(*AXES).distinct(), km, _DONORS_PER_BLOCK)
     surroundings = (
-        proximity.pairs_within(holes.select(*spot).distinct(), donors, km, on=["year", "month"], crowded=crowded)
+        proximity.pairs_within(holes.select(*spot).distinct(), donors, km, on=["year"], crowded=crowded)
+        .withColumn("weight", 1 / F.greatest("distance_km", F.lit(1.0)))
         .groupBy(*spot)
         .agg(
-            F.sum("other_n").alias("n_donors"),
-            (F.sum(weight * F.col("other_anomaly")) / F.sum(weight * F.col("other_n"))).alias("anomaly"),
+            F.expr("sum(other_counts[month - 1]) AS n_donors"),
+            F.expr("try_divide(sum(weight * other_sums[month - 1]), sum(weight * other_counts[month - 1])) AS anomaly"),
         )
     )
     return hot_keys.lookup(holes, surroundings, spot, "left").selectExpr(

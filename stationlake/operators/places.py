@@ -30,15 +30,18 @@ def matches(hints: DataFrame, locations: DataFrame) -> DataFrame:
     anchors = hints.groupBy(F.left("hint", anchor_length).alias("anchor")).agg(
         F.collect_set(F.length("hint")).alias("hint_lengths")
     )
+    names = locations.select("location_id", F.lower("name").alias("text"))
     spots = (
-        locations.select("location_id", F.lower("name").alias("text"))
-        .withColumn("length", F.explode(lengths))
+        names.withColumn("length", F.explode(lengths))
         .where("length <= length(text)")
         .withColumn("start", F.expr("explode(sequence(1, length(text) - length + 1))"))
-        .withColumn("anchor", F.expr("substring(text, start, length)"))
+        .selectExpr("location_id", "start", "substring(text, start, length) AS anchor")
+        # Spark takes the spots for no larger than the names, and would broadcast them.
+        .hint("merge")
     )
     return (
         hot_keys.lookup(spots, anchors, ["anchor"])
+        .join(names, "location_id")
         .withColumn("hint_length", F.explode("hint_lengths"))
         .withColumn("hint", F.expr("substring(text, start, hint_length)"))
         # A name counts once, at the first place where the piece occurs.

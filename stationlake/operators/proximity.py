@@ -49,7 +49,8 @@ def _cells_in_reach(rows: DataFrame, reach: Column | float, side: Column | float
 
 def _join_within(probes: DataFrame, others: DataFrame, keys: Sequence[str], reach: Column | float) -> DataFrame:
     others = others.select(*(F.col(name).alias(name if name in keys else f"other_{name}") for name in others.columns))
-    pairs = probes.join(others, list(keys)).withColumn("distance_km", geo.distance_km())
+    # Both sides are multiplied over cells, which Spark's size estimates miss, so neither may be broadcast.
+    pairs = probes.join(others.hint("merge"), list(keys)).withColumn("distance_km", geo.distance_km())
     return pairs.where(F.col("distance_km") <= reach)
 
 

@@ -62,9 +62,9 @@ def broken_links(store: Store) -> DataFrame:
     findings = {
         "missing_location": dangling(store.locations, "location_id"),
         "missing_date": dangling(F.broadcast(store.date_time), "date_id"),
-        "missing_metrics": dangling(store.weather_metrics, "metric_id"),
+        "missing_metrics": dangling(store.weather_metrics.hint("merge"), "metric_id"),
         "shared_metrics": uses.where("count > 1").select("metric_id"),
-        "unused_metrics": store.weather_metrics.join(uses, "metric_id", "left_anti").select("metric_id"),
+        "unused_metrics": store.weather_metrics.join(uses.hint("merge"), "metric_id", "left_anti").select("metric_id"),
         "empty_station": store.locations.join(observed, "location_id", "left_anti").select("location_id"),
     }
     labelled = (ids.toDF("row_id").select(F.lit(rule).alias("rule"), "row_id") for rule, ids in findings.items())

@@ -43,19 +43,20 @@ def complete_years(readings: DataFrame, needed: Sequence[str], *aggregates: Colu
     )
 
 
+def twelve_months(aggregate: str) -> Column:
+    """An SQL aggregate taken for each calendar month, as an array from January."""
+    return F.expr(f"array({', '.join(f'{aggregate} FILTER (WHERE month = {month})' for month in range(1, 13))})")
+
+
 def monthly_arrays(months: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per station, with each named column as an array that is null where a month is missing.
 
     The arrays cover whole years, from month index ``first`` to ``last``; ``n_months`` counts the rows.
     """
-
-    def year_of(name: str) -> Column:
-        return F.array(*(F.expr(f"max({name}) FILTER (WHERE month = {month})") for month in range(1, 13))).alias(name)
-
     year_before = F.lag("year").over(Window.partitionBy("location_id").orderBy("year"))
     return (
         months.groupBy("location_id", "year")
-        .agg(F.count("*").alias("n_months"), *map(year_of, names))
+        .agg(F.count("*").alias("n_months"), *(twelve_months(f"max({name})").alias(name) for name in names))
         .withColumn("years_skipped", F.coalesce(F.col("year") - year_before - 1, F.lit(0)))
         .withColumns({name: F.expr(f"concat(array_repeat(NULL, 12 * years_skipped), {name})") for name in names})
         .groupBy("location_id")

@@ -57,7 +57,8 @@ def forecast(readings: DataFrame, last_year: int = LAST_TRAINING_YEAR, n_years:
 
 def forecast_errors(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """One row: the mean absolute errors of forecast and baseline over the months that have happened."""
-    return forecasts.join(readings.where("tmax_c IS NOT NULL"), ["location_id", "year", "month"]).selectExpr(
+    happened = readings.where("tmax_c IS NOT NULL").hint("merge")
+    return forecasts.join(happened, ["location_id", "year", "month"]).selectExpr(
         "count(*) AS n_scored",
         "avg(abs(tmax_forecast - tmax_c)) AS forecast_error",
         "avg(abs(baseline - tmax_c)) AS baseline_error",

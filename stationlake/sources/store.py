@@ -4,6 +4,9 @@ Two size bounds follow from the store's keys, and the operators rely on them. ``
 most one row per four-digit year and two-digit month, a million at the very most and about two
 thousand in practice. A station has at most one observation per date, so whatever is grouped by
 station is bounded by the calendar too, however many stations there are.
+
+Joins between tables that grow with the readings carry a merge hint. Spark judges a table by its
+compressed size, and would otherwise broadcast millions of rows.
 """
 
 from collections.abc import Callable
@@ -46,7 +49,7 @@ class Store:
 
     def readings(self) -> DataFrame:
         """Observations with their date and values, whether or not their station is known."""
-        return self.dated_observations().join(self.values(), "metric_id")
+        return self.dated_observations().join(self.values().hint("merge"), "metric_id")
 
     def named_readings(self) -> DataFrame:
         """The readings of known stations, with the station's facts and its name as ``station``."""
