@@ -38,6 +38,8 @@ def _typed(name: str, pattern: str, data_type: str) -> Column:
 
 def body_lines(tidy_lines: DataFrame) -> DataFrame:
     """The typed fields of each line below the header, and its ``fault``: null for a sound line."""
+    text = F.col("line_text")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     unreadable = F.array(*(F.isnull(metric) & ~_field(metric).isin(*_MISSING_TEXTS) for metric in METRICS))
     fault = (
         F.when(F.size("fields") != len(TIDY_FIELDS), "field_count")
@@ -46,7 +48,7 @@ def body_lines(tidy_lines: DataFrame) -> DataFrame:
     )
     return (
         tidy_lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))
-        .withColumn("fields", F.split(F.regexp_replace("line_text", r"\r\z", ""), ","))
+        .withColumn("fields", F.split(without_line_end, ","))
         .withColumns(
             {
                 "year": _typed("year", r"\d{1,4}", "int"),

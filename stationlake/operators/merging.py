@@ -43,7 +43,7 @@ def _with_stations_and_dates(store: Store, months: DataFrame, bases: dict[str, i
         .join(store.locations, "name", "left_anti")
         .withColumn("location_id", bases["location_id"] + ids.serial(["name"]))
     )
-    new_dates = (
+    new_dates = checkpointed(
         months.select("year", "month")
         .distinct()
         .join(F.broadcast(store.date_time), ["year", "month"], "left_anti")
