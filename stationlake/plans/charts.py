@@ -19,7 +19,11 @@ def chart_monthly_rainfall(spark: SparkSession, data_dir: str, *, output: str |
 
 
 def chart_temperature_trend(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Publish each station's annual mean maximum and minimum, for complete years only."""
+    """Publish each station's annual mean maximum and minimum, for complete years only.
+
+    A year is complete if all twelve months have both temperatures. A missing season would otherwise
+    look like a warm or cold year.
+    """
     return publish(chart_series.annual_temperatures(read_readings(spark, data_dir)), output, "temperature_trend")
 
 

@@ -19,7 +19,11 @@ def decade_trends_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def climate_summary_levels(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Publish temperature and rainfall by station, decade and season, with subtotals."""
+    """Publish temperature and rainfall by station, decade and season, with subtotals.
+
+    ``level`` names the grouping of a row, and the keys that it does not use are null. Subtotals weigh
+    readings equally, not groups.
+    """
     return publish(climatology.summary_levels(read_readings(spark, data_dir)), output, "climate_summary")
 
 
@@ -31,13 +35,21 @@ def station_climate_normals(
     last_year: int = NORMAL_PERIOD[1],
     output: str | None = None,
 ) -> DataFrame:
-    """Publish each station's thirty-year normals per calendar month and metric."""
+    """Publish each station's thirty-year normals per calendar month and metric.
+
+    Each row has the mean, median, sample standard deviation and range, and the number of years behind
+    them.
+    """
     normals = climatology.normals(read_readings(spark, data_dir), (first_year, last_year))
     return publish(normals, output, "climate_normals")
 
 
 def season_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's seasons year by year, with December counted towards the next winter."""
+    """Each station's seasons year by year, with December counted towards the next winter.
+
+    Temperatures are means and the other metrics totals. A figure is null unless all three months have
+    it.
+    """
     return climatology.seasons(read_readings(spark, data_dir))
 
 
@@ -47,70 +59,123 @@ def sunny_vs_cloudy_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_months_by_station(spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS) -> DataFrame:
-    """Each station's own hottest and coldest months."""
+    """Each station's own hottest and coldest months.
+
+    Heat is ranked by mean daily maximum and cold by days of air frost. Ties go to the earlier month.
+    """
     return extremes.hottest_and_coldest(read_readings(spark, data_dir), n)
 
 
 def wettest_and_driest_months(spark: SparkSession, data_dir: str, *, n: int = extremes.RAIN_EXTREMES) -> DataFrame:
-    """Each station's wettest and driest single months."""
+    """Each station's wettest and driest single months.
+
+    Negative rainfall is a code for a missed reading and is left out. Ties go to the earlier month.
+    """
     return extremes.wettest_and_driest(read_readings(spark, data_dir), n)
 
 
 def extreme_month_clusters(spark: SparkSession, data_dir: str, *, n: int = extremes.RAIN_EXTREMES) -> DataFrame:
-    """The calendar months in which the stations' rainfall extremes cluster."""
+    """The calendar months in which the stations' rainfall extremes cluster.
+
+    Each station contributes its ``n`` wettest and ``n`` driest months. The shares of each kind add up
+    to one.
+    """
     return extremes.by_calendar_month(wettest_and_driest_months(spark, data_dir, n=n))
 
 
 def record_breaking_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every month that broke its station's heat or cold record when it happened."""
+    """Every month that broke its station's heat or cold record when it happened.
+
+    A month competes with the same calendar month of at least ten earlier years, by its maximum for a
+    high and its minimum for a low. Equalling a record does not break it.
+    """
     return extremes.broken_records(read_readings(spark, data_dir))
 
 
 def rolling_annual_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's rainfall over the trailing twelve months, against its usual year."""
+    """Each station's rainfall over the trailing twelve months, against its usual year.
+
+    There is a row only where all twelve months have a rainfall. The usual year is the sum of the
+    station's calendar-month means.
+    """
     return rainfall.rolling_year(read_readings(spark, data_dir))
 
 
 def season_rank_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's seasons ranked by total rainfall."""
+    """Each station's seasons ranked by total rainfall.
+
+    Equal totals share a rank. ``n_stations_wettest`` tells at how many stations the season comes first.
+    """
     return rainfall.season_ranks(read_readings(spark, data_dir))
 
 
 def rainfall_against_normal(spark: SparkSession, data_dir: str, *, year: int = 2025) -> DataFrame:
-    """One year's monthly rainfall at each station against the long-term mean, with its rank."""
+    """One year's monthly rainfall at each station against the long-term mean, with its rank.
+
+    The mean and the rank are over all years of that calendar month, the chosen one included. Rank 1 is
+    the wettest.
+    """
     return rainfall.year_against_normal(read_readings(spark, data_dir), year)
 
 
 def dry_spells(spark: SparkSession, data_dir: str, *, min_months: int = rainfall.MIN_SPELL_MONTHS) -> DataFrame:
-    """Long runs of months with less rain than normal, and their shortfall."""
+    """Long runs of months with less rain than normal, and their shortfall.
+
+    Normal is the station's mean for the calendar month. A month without a rainfall ends a run.
+    """
     return rainfall.dry_spells(read_readings(spark, data_dir), min_months)
 
 
 def approx_rain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate spread of monthly rainfall per decade and season across the network."""
+    """The approximate spread of monthly rainfall per decade and season across the network.
+
+    The upper percentiles show whether wet extremes are growing. Each is off by at most 0.02% of the
+    values in rank.
+    """
     return rainfall.approximate_quantiles(read_readings(spark, data_dir))
 
 
 def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly rainfall that each station reaches once in 10, 50 and 100 years."""
+    """The monthly rainfall that each station reaches once in 10, 50 and 100 years.
+
+    A Gumbel distribution is fitted to the wettest month of each complete year, at stations with twenty
+    or more such years.
+    """
     return rainfall.return_levels(read_readings(spark, data_dir))
 
 
 def warming_first_to_last_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each station has warmed from its first decade to its last."""
+    """How much each station has warmed from its first decade to its last.
+
+    There is a row for the maximum and one for the minimum, also naming the warmest and coolest decade.
+    Incomplete decades count.
+    """
     return warming.first_to_last_decade(read_readings(spark, data_dir))
 
 
 def warming_acceleration(spark: SparkSession, data_dir: str, *, since: int = warming.SPEED_UP_FROM) -> DataFrame:
-    """Whether each station has warmed faster since a given year than before it."""
+    """Whether each station has warmed faster since a given year than before it.
+
+    The slopes are least-squares fits to the mean maximum of complete years, in degrees per decade. Each
+    needs ten years.
+    """
     return warming.acceleration(read_readings(spark, data_dir), since)
 
 
 def robust_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A warming trend per station that keying errors and freak years cannot pull."""
+    """A warming trend per station that keying errors and freak years cannot pull.
+
+    The slope is the median over all pairs of a station's twenty or more complete years.
+    ``trend_score`` counts the pairs that warmed less those that cooled.
+    """
     return warming.robust_trends(read_readings(spark, data_dir))
 
 
 def network_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One annual temperature series for the network, unbiased by stations opening and closing."""
+    """One annual temperature series for the network, unbiased by stations opening and closing.
+
+    Each station's annual mean maximum is fitted as a level for the year plus an offset for the station.
+    Years that no chain of stations links to the best-observed year cannot be compared with it and are
+    left out.
+    """
     return warming.network_levels(read_readings(spark, data_dir))

@@ -31,12 +31,20 @@ def check_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_store_references(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Publish the observations that point nowhere, and the rows that none or several point to."""
+    """Publish the observations that point nowhere, and the rows that none or several point to.
+
+    ``row_id`` is an observation's id for the ``missing_`` rules, a metrics row's for ``shared_metrics``
+    and ``unused_metrics``, and a station's for ``empty_station``.
+    """
     return publish(quality.broken_links(read_store(spark, data_dir)), output, "broken_links")
 
 
 def check_value_plausibility(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Publish the readings that are physically impossible, with the rule that each one breaks."""
+    """Publish the readings that are physically impossible, with the rule that each one breaks.
+
+    These are a month outside the calendar, a minimum above the maximum, negative rain, and frost days
+    or sunshine hours that are negative or more than the month has.
+    """
     return publish(quality.implausible_readings(read_readings(spark, data_dir)), output, "implausible_readings")
 
 
@@ -56,15 +64,27 @@ def measured_only_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each station's record, metric by metric."""
+    """List the holes in each station's record, metric by metric.
+
+    A hole is a run of calendar months without a value between two months with one, whether the readings
+    are absent or just empty.
+    """
     return quality.gaps(read_readings(spark, data_dir))
 
 
 def copied_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find years of data that were loaded under more than one station."""
+    """Find years of data that were loaded under more than one station.
+
+    A year is shared if its twelve maxima, minima and rainfalls all agree. ``group_id`` is the lowest id
+    among the stations that share it.
+    """
     return quality.copied_years(read_readings(spark, data_dir))
 
 
 def clip_outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find suspect temperatures by removing those beyond three standard deviations until none is left."""
+    """Find suspect temperatures by removing those beyond three standard deviations until none is left.
+
+    Each station, calendar month and temperature is clipped by itself. A removed value comes with the
+    pass that removed it and the mean of what finally remained.
+    """
     return extremes.clipped_outliers(read_readings(spark, data_dir))

@@ -28,42 +28,73 @@ def parse_station_files(spark: SparkSession, data_dir: str, *, output: str | Non
 
 
 def summarise_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines and records of every dropped file, and mark those without any data."""
+    """Count the lines and records of every dropped file, and mark those without any data.
+
+    A file is one station and drop time. Its first and last year are those of its outer data lines, so a
+    file that is out of order shows as such.
+    """
     return feed_audit.file_summaries(read_station_lines(spark, data_dir))
 
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Publish every line that parsing skips, with the reason, so that lost months can be traced."""
+    """Publish every line that parsing skips, with the reason, so that lost months can be traced.
+
+    The reason is ``blank``, ``too_few_cells`` for a line that has a date but not five cells, or
+    ``not_data``.
+    """
     return publish(parsing.rejected_lines(read_station_lines(spark, data_dir)), output, "quarantine")
 
 
 def audit_unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cell texts that parsing turns into null, and how many cells and stations have them."""
+    """List the cell texts that parsing turns into null, and how many cells and stations have them.
+
+    The missing mark itself is expected and not listed. A text that many stations use points to a
+    notation that the parser should learn.
+    """
     return feed_audit.unreadable_cells(read_station_lines(spark, data_dir))
 
 
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the position and height in each station's file header with the stored station."""
+    """Compare the position and height in each station's file header with the stored station.
+
+    The last site line of the latest file counts. Its status is ``agrees``, ``differs``, or ``unknown``
+    if no stored station has exactly that name.
+    """
     return feed_audit.compare_headers(read_station_lines(spark, data_dir), read_table(spark, data_dir, "locations"))
 
 
 def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the files that only repeat an earlier file of the same station."""
+    """Find the files that only repeat an earlier file of the same station.
+
+    Only the words of the data lines and their order count, not headers or spacing. Each such file comes
+    with the time at which its content first arrived.
+    """
     return feed_audit.redelivered_files(read_station_lines(spark, data_dir))
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many stations and station-months the files cover, per decade and in all."""
+    """Estimate how many stations and station-months the files cover, per decade and in all.
+
+    It takes one scan and shuffles only sketches. The counts are typically within one per cent.
+    """
     return feed_audit.approximate_coverage(read_station_lines(spark, data_dir))
 
 
 def merge_corrected_months(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Publish one record per station and month, later files correcting earlier ones."""
+    """Publish one record per station and month, later files correcting earlier ones.
+
+    The month's last line in the latest file wins as a whole, even where it lacks a value that an
+    earlier one had. A month that later files leave out stays.
+    """
     return publish(versions.merged_months(read_station_lines(spark, data_dir)), output, "merged_months")
 
 
 def month_revision_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Publish every state that a station-month has had, with the time for which it was valid."""
+    """Publish every state that a station-month has had, with the time for which it was valid.
+
+    A change of a value or of the provisional mark starts a new version; one of an estimate flag does
+    not. The current version has no ``valid_to``.
+    """
     return publish(versions.revision_history(read_station_lines(spark, data_dir)), output, "revision_history")
 
 
@@ -74,15 +105,27 @@ def records_as_of(spark: SparkSession, data_dir: str, *, instant: str = "2026-07
 
 
 def provisional_effect_on_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each station's annual figures with and without its provisional months."""
+    """Compare each station's annual figures with and without its provisional months.
+
+    There is a row for each year in which the current version of a month is still provisional. The
+    ``_final`` figures leave those months out.
+    """
     return versions.provisional_effect(read_station_lines(spark, data_dir))
 
 
 def provisional_revision_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far provisional values move before they become final."""
+    """Measure how far provisional values move before they become final.
+
+    For each metric, the first provisional line of a month is compared with its current version, if that
+    is final and both have a value.
+    """
     return versions.revision_sizes(read_station_lines(spark, data_dir))
 
 
 def sunshine_sensor_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each station's sunshine went automatic and how the new readings compare."""
+    """Find when each station's sunshine went automatic and how the new readings compare.
+
+    ``ratio`` is automatic over manual sunshine, summed over the calendar months measured in both ways.
+    Stations with only one kind are left out.
+    """
     return versions.sensor_changes(read_station_lines(spark, data_dir))

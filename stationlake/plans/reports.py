@@ -37,19 +37,29 @@ def rainfall_trend_for_year(spark: SparkSession, data_dir: str, *, year: int = 2
 
 
 def hottest_months(spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS) -> DataFrame:
-    """The hottest months on record, by mean daily maximum."""
+    """The hottest months on record, by mean daily maximum.
+
+    Ties go to the earlier month, then to the lower station id. Implausible values are not filtered out.
+    """
     readings = read_readings(spark, data_dir, lambda store: shortlists.highest(store, "tmax_c", n))
     return reports.hottest(readings, n)
 
 
 def coldest_months(spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS) -> DataFrame:
-    """The coldest months on record, by days of air frost."""
+    """The coldest months on record, by days of air frost.
+
+    Ties go to the earlier month, then to the lower station id. Implausible values are not filtered out.
+    """
     readings = read_readings(spark, data_dir, lambda store: shortlists.highest(store, "air_frost_days", n))
     return reports.coldest(readings, n)
 
 
 def sunny_vs_cloudy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many months were sunnier, and how many cloudier, than the mean of their calendar month."""
+    """How many months were sunnier, and how many cloudier, than the mean of their calendar month.
+
+    Monthly data has no sunny or cloudy days, so each month is judged against its season instead. A
+    month exactly at the mean counts as sunnier.
+    """
     return reports.sunshine_classes(read_readings(spark, data_dir))
 
 
@@ -88,7 +98,11 @@ def latest_readings_by_station(spark: SparkSession, data_dir: str, *, n: int = r
 
 
 def lookup_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every "weather in" command to a station and its latest month."""
+    """Resolve every "weather in" command to a station and its latest month.
+
+    Of the stations whose name contains the place, in any case, the one with the lowest id answers.
+    ``n_matches`` shows how ambiguous the request was.
+    """
     requests = commands.routed(read_table(spark, data_dir, "report_commands"))
     return commands.places_looked_up(requests, read_store(spark, data_dir))
 

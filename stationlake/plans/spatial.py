@@ -11,17 +11,29 @@ from stationlake.sources.tables import read_table
 
 
 def nearest_stations(spark: SparkSession, data_dir: str, *, k: int = 5, km: float = 100.0) -> DataFrame:
-    """Each station's nearest neighbours within a distance, exactly."""
+    """Each station's nearest neighbours within a distance, exactly.
+
+    Distances are great-circle. Neighbours rank by whole metres, then by id. Stations without valid
+    coordinates take no part.
+    """
     return proximity.nearest(proximity.placed(read_table(spark, data_dir, "locations")), k, km)
 
 
 def link_resited_stations(spark: SparkSession, data_dir: str, *, km: float = sites.SAME_SITE_KM) -> DataFrame:
-    """Group the stations that stand on practically the same site, through chains of any length."""
+    """Group the stations that stand on practically the same site, through chains of any length.
+
+    Two stations are linked if they are at most ``km`` apart. A site is named after the lowest id in it,
+    and a station without links is a site of its own.
+    """
     return sites.linked_sites(read_table(spark, data_dir, "locations"), km)
 
 
 def neighbour_correlation(spark: SparkSession, data_dir: str, *, km: float = neighbours.CORRELATION_KM) -> DataFrame:
-    """How closely the temperatures of every two nearby stations move together."""
+    """How closely the temperatures of every two nearby stations move together.
+
+    This is Pearson's correlation of their maxima's departures from normal, for pairs that share at
+    least sixty months. A station that agrees with none of its neighbours deserves a look.
+    """
     store = read_store(spark, data_dir)
     return neighbours.correlations(store.readings(), store.locations, km)
 
@@ -29,7 +41,11 @@ def neighbour_correlation(spark: SparkSession, data_dir: str, *, km: float = nei
 def fill_missing_from_neighbours(
     spark: SparkSession, data_dir: str, *, km: float = neighbours.DONOR_KM, output: str | None = None
 ) -> DataFrame:
-    """Estimate missing maximum temperatures from nearby stations, and publish them apart from the store."""
+    """Estimate missing maximum temperatures from nearby stations, and publish them apart from the store.
+
+    The estimate is the station's own normal plus the neighbours' departure from theirs in that month,
+    weighted by inverse distance. It is null without neighbours or without a normal.
+    """
     store = read_store(spark, data_dir)
     estimates = neighbours.filled_from_donors(store.readings(), store.locations, km)
     marked = estimates.withColumn("tmax_estimated", F.isnotnull("tmax_estimate"))
@@ -39,13 +55,21 @@ def fill_missing_from_neighbours(
 def gridded_temperature_anomalies(
     spark: SparkSession, data_dir: str, *, degrees: int = neighbours.GRID_DEGREES, output: str | None = None
 ) -> DataFrame:
-    """Publish monthly temperature anomalies on a grid, so that crowded districts do not outweigh others."""
+    """Publish monthly temperature anomalies on a grid, so that crowded districts do not outweigh others.
+
+    An anomaly is the middle of maximum and minimum, less its mean for that station and calendar month
+    in 1991 to 2020, which needs fifteen years. A cell is named after its south-west corner.
+    """
     store = read_store(spark, data_dir)
     return publish(neighbours.gridded_anomalies(store.readings(), store.locations, degrees), output, "anomaly_grid")
 
 
 def detect_step_change(spark: SparkSession, data_dir: str, *, km: float = neighbours.STEP_KM) -> DataFrame:
-    """The year in which each station's temperatures jump most clearly against a neighbour's."""
+    """The year in which each station's temperatures jump most clearly against a neighbour's.
+
+    The neighbour is the nearest station that shares twenty complete years. A high score means that one
+    of the two has a step; ``homogenise_station_records`` works out which.
+    """
     store = read_store(spark, data_dir)
     return neighbours.clearest_steps(store.readings(), store.locations, km)
 
@@ -58,7 +82,11 @@ def homogenise_station_records(
     km: float = homogenise.WITNESS_KM,
     output: str | None = None,
 ) -> DataFrame:
-    """Remove the steps that site moves leave in temperatures; publish the steps and the adjusted months."""
+    """Remove the steps that site moves leave in temperatures; publish the steps and the adjusted months.
+
+    Each station is compared with its ``k`` nearest neighbours within ``km``. The months before a step
+    are shifted to match the present site, and keep their stored values beside the adjusted ones.
+    """
     store = read_store(spark, data_dir)
     with cached(homogenise.temperature_months(store.readings())) as months, publishing(spark, output) as release:
         steps = release.write(steps=homogenise.find_steps(months, store.locations, k, km))["steps"]

@@ -68,7 +68,11 @@ def verify_load(spark: SparkSession, data_dir: str, *, n: int = reports.VERIFIED
 def upsert_files_into_store(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Add new stations and months from the raw files, correct changed ones and keep the rest."""
+    """Add new stations and months from the raw files, correct changed ones and keep the rest.
+
+    Returns every month afterwards with its action: inserted, updated, unchanged or kept. Stations,
+    dates and observations keep their ids, and the same files change nothing a second time.
+    """
     months = versions.current_versions(read_station_lines(spark, data_dir))
     merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
     with publishing(spark, output) as release:
@@ -79,7 +83,11 @@ def upsert_files_into_store(
 def reload_from_newest_file(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Replace the stretch of months that each station's newest file covers, dropping months it lacks."""
+    """Replace the stretch of months that each station's newest file covers, dropping months it lacks.
+
+    Unlike an upsert, this lets a station withdraw a month. A file without data is passed over. Returns,
+    per station, how many months were replaced, inserted and deleted.
+    """
     months = versions.newest_file_months(read_station_lines(spark, data_dir))
     merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
     deleted = staged(merging.withdrawn_observations(merge))
@@ -91,7 +99,11 @@ def reload_from_newest_file(
 def upsert_station_register(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Merge hand-entered station facts into ``locations``; nameless entries go to ``rejected_entries``."""
+    """Merge hand-entered station facts into ``locations``; nameless entries go to ``rejected_entries``.
+
+    The entry made last for a name wins, nulls included. Returns every station with its action:
+    inserted, updated, unchanged or kept.
+    """
     entries = read_register(spark, data_dir)
     locations = read_table(spark, store_dir or data_dir, "locations")
     observations = locate(spark, store_dir or data_dir, "observations.parquet").values()
@@ -104,7 +116,11 @@ def upsert_station_register(
 
 
 def export_wide_readings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Flatten the store into one table, on which reports need no join; report what was left out."""
+    """Flatten the store into one table, on which reports need no join; report what was left out.
+
+    An observation is left out if its station, date or values are not in the store. ``sources.wide``
+    reads back one year or one station without scanning the rest.
+    """
     store = read_store(spark, data_dir)
     with publishing(spark, output) as release:
         wide = write_wide_table(store.named_readings(), release)

@@ -22,7 +22,11 @@ def stream_ingest_station_files(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep a table of monthly records up to date, setting aside the lines that are no data."""
+    """Keep a table of monthly records up to date, setting aside the lines that are no data.
+
+    The later file wins, whenever it arrives. ``streaming.records.MonthlyRecords`` reads both tables
+    back.
+    """
     lines = stream_station_lines(spark, data_dir, files_per_batch)
     return MonthlyRecords(spark, output).follow(lines, every)
 
@@ -48,7 +52,11 @@ def stream_record_alerts(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Raise one alert for each new month that beats a stored record for heat, frost or rain."""
+    """Raise one alert for each new month that beats a stored record for heat, frost or rain.
+
+    A month is new if it lies after the station's latest stored one. A record holds for a calendar month
+    and needs ten stored values. Each batch publishes its ``new_alerts``.
+    """
     lines = stream_station_lines(spark, data_dir, files_per_batch)
     return RecordAlerts(spark, read_store(spark, data_dir), output).follow(lines, every)
 
@@ -61,7 +69,10 @@ def stream_daily_feed_health(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Count files, records and skipped lines per day, to notice a source that changes or fails."""
+    """Count files, records and skipped lines per day, to notice a source that changes or fails.
+
+    A line counts once, for the UTC day on which its file was dropped, however late or often it arrives.
+    """
     lines = stream_station_lines(spark, data_dir, files_per_batch)
     return FeedHealth(spark, output).follow(lines, every)
 
@@ -74,6 +85,10 @@ def stream_silent_stations(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Report the stations that stop delivering, and when they come back."""
+    """Report the stations that stop delivering, and when they come back.
+
+    A silence is more than 62 days without a file that holds data. One that still lasts is measured up
+    to the latest drop in the stream and has no ``resumed_at``.
+    """
     lines = stream_station_lines(spark, data_dir, files_per_batch)
     return SilentStations(spark, output).follow(lines, every)

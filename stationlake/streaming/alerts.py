@@ -62,7 +62,7 @@ class RecordAlerts(Follower):
     @property
     def alerts(self) -> RunningTable:
         """Every alert so far, with its highest value and earliest file."""
-        return self.table("alerts", _ALERT_SCHEMA, _one_per_key)
+        return self.running_table("alerts", _ALERT_SCHEMA, _one_per_key)
 
     def write_batch(self, lines: DataFrame, release: Release) -> None:
         new_months = (

@@ -5,8 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.sources.releases import Release, publishing
+from stationlake.sources.releases import Release, published, publishing
 from stationlake.sources.scratch import new_output_folder
+from stationlake.sources.tables import no_rows
 from stationlake.streaming.running_table import COMPACT_AFTER, RunningTable
 
 
@@ -20,10 +21,15 @@ class Follower(ABC):
         self.folder = f"{output or new_output_folder(spark)}/{self.name}"
         self._compact_after = compact_after
 
-    def table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> RunningTable:
-        """One of this job's running tables."""
+    def running_table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> RunningTable:
+        """A large table of this job, which each batch upserts into."""
         return RunningTable(self.spark, self.folder, name, schema, merge, self._compact_after)
 
+    def latest(self, name: str, schema: str) -> DataFrame:
+        """A small table of this job, which each batch writes whole. It is empty before the first."""
+        release = next(published(self.spark, self.folder), None)
+        return release.read(name, schema) if release else no_rows(self.spark, schema)
+
     @abstractmethod
     def write_batch(self, lines: DataFrame, release: Release) -> None:
         """Write everything that one batch of lines changes."""

@@ -50,13 +50,7 @@ class FeedHealth(Follower):
     def masks(self) -> RunningTable:
         """Which lines of each file have been seen, and which of them held data."""
         schema = "day date, station string, dropped_at timestamp, run int, seen bigint, data bigint"
-        return self.table("line_masks", schema, _combined_masks)
-
-    @property
-    def counts(self) -> RunningTable:
-        """The report, which every batch writes whole."""
-        schema = "day date, n_files bigint, n_stations bigint, n_records bigint, n_skipped bigint, n_empty_files bigint"
-        return self.table("daily_counts", schema, DataFrame.distinct)
+        return self.running_table("line_masks", schema, _combined_masks)
 
     def write_batch(self, lines: DataFrame, release: Release) -> None:
         arrived = line_masks(lines).select(utc_day("dropped_at").alias("day"), *FILE_KEY, "run", "seen", "data")
@@ -66,11 +60,12 @@ class FeedHealth(Follower):
         recounted = _daily_counts(_combined_masks(self.masks.pieces().where(is_touched).unionByName(arrived)))
         release.write(
             **{name: rows.sortWithinPartitions("day") for name, rows in self.masks.upsert(arrived).items()},
-            daily_counts=self.counts.read().where(~is_touched).unionByName(recounted),
+            daily_counts=self.result().where(~is_touched).unionByName(recounted),
         )
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        schema = "day date, n_files bigint, n_stations bigint, n_records bigint, n_skipped bigint, n_empty_files bigint"
+        return self.latest("daily_counts", schema)
 
 
 def _active_spells(spans: DataFrame) -> DataFrame:
@@ -87,10 +82,6 @@ def _active_spells(spans: DataFrame) -> DataFrame:
     )
 
 
-def _latest_instant(instants: DataFrame) -> DataFrame:
-    return instants.agg(F.max("now").alias("now"))
-
-
 def _silences(spells: DataFrame, clock: DataFrame) -> DataFrame:
     resumed_at = F.lead("since").over(Window.partitionBy("station").orderBy("since"))
     return (
@@ -111,14 +102,14 @@ class SilentStations(Follower):
     name = "silent_stations"
 
     @property
-    def spells(self) -> RunningTable:
+    def spells(self) -> DataFrame:
         """The first and last delivery of each unbroken spell."""
-        return self.table("active_spells", "station string, since timestamp, until timestamp", _active_spells)
+        return self.latest("active_spells", "station string, since timestamp, until timestamp")
 
     @property
-    def clock(self) -> RunningTable:
+    def clock(self) -> DataFrame:
         """The latest drop time of any line, up to which open silences are measured."""
-        return self.table("clock", "now timestamp", _latest_instant)
+        return self.latest("clock", "now timestamp")
 
     def write_batch(self, lines: DataFrame, release: Release) -> None:
         # No silence fits inside a day, so a day's files reduce to one span and the calendar bounds the windows.
@@ -128,10 +119,10 @@ class SilentStations(Follower):
             .agg(F.min("dropped_at").alias("since"), F.max("dropped_at").alias("until"))
         )
         written = release.write(
-            active_spells=_active_spells(self.spells.pieces().unionByName(arrived.drop("day"))),
-            clock=_latest_instant(self.clock.pieces().union(lines.select("dropped_at"))),
+            active_spells=_active_spells(self.spells.unionByName(arrived.drop("day"))),
+            clock=self.clock.union(lines.select("dropped_at")).agg(F.max("now").alias("now")),
         )
         release.write(silences=_silences(written["active_spells"], written["clock"]))
 
     def result(self) -> DataFrame:
-        return _silences(self.spells.read(), self.clock.read())
+        return _silences(self.spells, self.clock)

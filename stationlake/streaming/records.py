@@ -26,13 +26,13 @@ class MonthlyRecords(Follower):
     def records(self) -> RunningTable:
         """The records. The later file wins, not the later batch, so a late line overwrites nothing newer."""
         schema = f"{_VERSION_FIELDS}, {metric_fields('boolean')}, is_provisional boolean"
-        return self.table("records", schema, latest_lines)
+        return self.running_table("records", schema, latest_lines)
 
     @property
     def rejected(self) -> RunningTable:
         """The lines that are not data lines, with the reason."""
         schema = "station string, dropped_at timestamp, line_no int, reason string, line_text string"
-        return self.table("rejected_lines", schema, DataFrame.distinct)
+        return self.running_table("rejected_lines", schema, DataFrame.distinct)
 
     def write_batch(self, lines: DataFrame, release: Release) -> None:
         records = parsing.with_values(latest_lines(parsing.data_lines(lines))).select(*RECORD_COLUMNS, "line_no")
@@ -70,12 +70,12 @@ class DecadeTrends(Follower):
     @property
     def versions(self) -> RunningTable:
         """The current data line of every station-month."""
-        return self.table("current_lines", f"{_VERSION_FIELDS}, line_text string", latest_lines)
+        return self.running_table("current_lines", f"{_VERSION_FIELDS}, line_text string", latest_lines)
 
     @property
-    def counts(self) -> RunningTable:
+    def counts(self) -> DataFrame:
         """How many current versions of a decade have each value of a metric, null included."""
-        return self.table("value_counts", "decade int, metric string, value double, n bigint", _summed_counts)
+        return self.latest("value_counts", "decade int, metric string, value double, n bigint")
 
     def _signed_lines(self, arrived: DataFrame) -> DataFrame:
         """The lines that become current with ``n`` = 1, and those that they replace with ``n`` = -1."""
@@ -97,8 +97,8 @@ class DecadeTrends(Follower):
             lambda metric: {"value": F.col(metric)},
             DECADE_MEANS.values(),
         )
-        written = release.write(value_counts=_summed_counts(self.counts.pieces().unionByName(moves)))
+        written = release.write(value_counts=_summed_counts(self.counts.unionByName(moves)))
         release.write(decade_trends=_decade_report(written["value_counts"]))
 
     def result(self) -> DataFrame:
-        return _decade_report(self.counts.read())
+        return _decade_report(self.counts)

@@ -17,7 +17,7 @@ class RunningTable:
 
     A batch writes only its own rows, as ``<name>_changes``, and ``merge`` reduces rows of the same
     key to one on reading. Once ``compact_after`` pieces have gathered, the next batch also writes
-    them as one whole copy.
+    them as one whole copy, ``<name>_base``.
     """
 
     spark: SparkSession
@@ -32,13 +32,17 @@ class RunningTable:
         """The name under which a release holds the rows of its own batch."""
         return f"{self.name}_changes"
 
+    @property
+    def _base_name(self) -> str:
+        return f"{self.name}_base"
+
     def _paths(self) -> list[str]:
         paths = []
         for release in published(self.spark, self.folder):
             if release.holds(self.changes_name):
                 paths.append(release.table_path(self.changes_name))
-            if release.holds(self.name):
-                return [*paths, release.table_path(self.name)]
+            if release.holds(self._base_name):
+                return [*paths, release.table_path(self._base_name)]
         return paths
 
     def _read(self, paths: list[str]) -> DataFrame:
@@ -58,5 +62,5 @@ class RunningTable:
     def upsert(self, rows: DataFrame) -> dict[str, DataFrame]:
         """What a release has to write, by table name, to upsert rows that are already one per key."""
         paths = self._paths()
-        whole_copy = {self.name: self.merge(self._read(paths))} if len(paths) >= self.compact_after else {}
+        whole_copy = {self._base_name: self.merge(self._read(paths))} if len(paths) >= self.compact_after else {}
         return {self.changes_name: rows, **whole_copy}
