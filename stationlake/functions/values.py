@@ -22,8 +22,8 @@ def finite_columns(names: Iterable[str]) -> dict[str, Column]:
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
-    """A value that is not null, moved into the given range."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    """The value moved into the given range; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def trimmed(text: Column) -> Column:

@@ -67,7 +67,7 @@ def _place_requests(requests: DataFrame) -> DataFrame:
 
 def places_looked_up(requests: DataFrame, store: Store) -> DataFrame:
     """Each place request with its number of matches, its station and that station's latest month."""
-    asked = _place_requests(requests)
+    asked = _place_requests(staged(requests))
     found = staged(places.matches(asked, store.locations))
     month = ("year", "month", *HEADLINE_METRICS)
     latest = places.latest_months_of(store, found, 1).select("location_id", *month)

@@ -1,7 +1,7 @@
 """Group operations that stay spread over many tasks when one group holds a large share of the rows.
 
-A window over such a group would sort it in a single task. These helpers only bring a small summary
-of each slice of the group together, and hand the outcome back to the slices.
+A plain window or join on such a key would give the whole group to a single task. These helpers
+reduce the group before the shuffle, salt it, or do without the shuffle.
 """
 
 from collections.abc import Sequence

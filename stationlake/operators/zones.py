@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.periods import SEASONS, season
+from stationlake.functions.values import clamp
 from stationlake.operators.shapes import by_station, calendar_months
 from stationlake.sources.scratch import checkpointed
 
@@ -17,6 +18,8 @@ ZONES = 5
 _PROFILE_METRICS = ("tmax_c", "tmin_c", "rain_mm")
 PROFILE = {f"{name.lower()}_{metric}": (name, metric) for metric in _PROFILE_METRICS for name in SEASONS}
 
+# Beyond this, the square of one absurd value would overflow and stop the clustering.
+_LARGEST_MEAN = 1e100
 _STATIONS_PER_TASK = 200_000
 _SEEDS = range(1, 6)
 _MAX_ITERATIONS = 300
@@ -28,7 +31,7 @@ def profiles(readings: DataFrame) -> DataFrame:
         by_station(calendar_months(readings))
         .groupBy("location_id", season())
         .agg(*exact.sums_of(*_PROFILE_METRICS))
-        .withColumns({metric: exact.mean(metric) for metric in _PROFILE_METRICS})
+        .withColumns({metric: clamp(exact.mean(metric), -_LARGEST_MEAN, _LARGEST_MEAN) for metric in _PROFILE_METRICS})
         .groupBy("location_id")
         .agg(*(F.expr(f"max(if(season = '{s}', {metric}, NULL))").alias(name) for name, (s, metric) in PROFILE.items()))
         .dropna()

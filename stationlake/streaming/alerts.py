@@ -1,12 +1,12 @@
 """Alerts for newly reported months that beat a station's stored record."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.periods import month_code
 from stationlake.operators import parsing
 from stationlake.operators.extremes import MIN_YEARS_FOR_RECORD
-from stationlake.operators.shapes import by_station, calendar_months, row_per_metric
+from stationlake.operators.shapes import by_station, calendar_months, row_per_metric, twelve_months
 from stationlake.schema import MONTH_KEY
 from stationlake.sources.releases import Release
 from stationlake.sources.scratch import checkpointed, staged
@@ -24,15 +24,17 @@ _ALERT_SCHEMA = (
 
 
 def stored_records(store: Store) -> DataFrame:
-    """Per station and calendar month: the ``record`` of each metric, and the station's latest month."""
+    """Per station: its latest month, and its twelve ``records`` of each metric, null where too few values back one."""
     records = (F.when(F.count(metric) >= MIN_YEARS_FOR_RECORD, F.max(metric)).alias(metric) for metric in ALERT_METRICS)
+    by_month = (twelve_months(f"max({metric})").alias(metric) for metric in ALERT_METRICS)
     return (
         by_station(calendar_months(store.readings()))
         .groupBy("location_id", "month")
-        .agg(F.struct(*records).alias("record"), F.max(month_code()).alias("latest"))
-        .withColumn("stored_until", F.max("latest").over(Window.partitionBy("location_id")))
+        .agg(*records, F.max(month_code()).alias("latest"))
+        .groupBy("location_id")
+        .agg(F.struct(*by_month).alias("records"), F.max("latest").alias("stored_until"))
         .join(store.locations, "location_id")
-        .selectExpr("name AS station", "month", "record", "stored_until")
+        .selectExpr("name AS station", "records", "stored_until")
     )
 
 
@@ -67,14 +69,17 @@ class RecordAlerts(Follower):
     def write_batch(self, lines: DataFrame, release: Release) -> None:
         new_months = (
             parsing.data_lines(lines)
-            .join(self._records, ["station", "month"])
+            .join(self._records, "station")
             .where(month_code() > F.col("stored_until"))
             .withColumnRenamed("dropped_at", "first_dropped_at")
         )
         compared = row_per_metric(
             parsing.with_values(new_months),
             [*MONTH_KEY, "first_dropped_at"],
-            lambda metric: {"highest_value": F.col(metric), "stored_record": F.col(f"record.{metric}")},
+            lambda metric: {
+                "highest_value": F.col(metric),
+                "stored_record": F.get(f"records.{metric}", F.col("month") - 1),
+            },
             ALERT_METRICS,
         )
         # Grouping straight after the join would keep Spark from splitting a busy station's share of it.

@@ -1,6 +1,6 @@
 """Watching the feed itself: what arrives each day, and which stations have fallen silent."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.periods import utc_day
@@ -37,6 +37,12 @@ def _daily_counts(masks: DataFrame) -> DataFrame:
     )
 
 
+def _is_day_of(rows: DataFrame) -> Column:
+    """Whether ``day`` occurs in the rows. The calendar bounds the days; as literals they let Parquet skip the rest."""
+    days = [f"date_from_unix_date({day})" for (day,) in rows.select(F.unix_date("day")).distinct().collect()]
+    return F.expr(f"day IN ({', '.join(days)})") if days else F.lit(False)
+
+
 class FeedHealth(Follower):
     """Counts of files, stations and lines per UTC day, published as ``daily_counts`` after each batch.
 
@@ -55,8 +61,7 @@ class FeedHealth(Follower):
     def write_batch(self, lines: DataFrame, release: Release) -> None:
         arrived = line_masks(lines).select(utc_day("dropped_at").alias("day"), *FILE_KEY, "run", "seen", "data")
         arrived = checkpointed(arrived)
-        # The calendar bounds this list. As literals, the days let Parquet skip the other days' data.
-        is_touched = F.col("day").isin([row.day for row in arrived.select("day").distinct().collect()])
+        is_touched = _is_day_of(arrived)
         recounted = _daily_counts(_combined_masks(self.masks.pieces().where(is_touched).unionByName(arrived)))
         release.write(
             **{name: rows.sortWithinPartitions("day") for name, rows in self.masks.upsert(arrived).items()},

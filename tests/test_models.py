@@ -49,7 +49,9 @@ class TestClimateZones:
         settings({"spark.sql.shuffle.partitions": "7"})
         assert_same_rows(models.cluster_climate_zones(spark, sample_dir), zones)
 
-    @pytest.mark.parametrize("maxima", [[1.0], [1.0] * 6, [1.0, 1.0, 2.0], [1.0] * 60 + [1.1, 1.2, 1.3, 900.0]])
+    @pytest.mark.parametrize(
+        "maxima", [[1.0], [1.0] * 6, [1.0, 1.0, 2.0], [1.0, 1e308], [1.0] * 60 + [1.1, 1.2, 1.3, 900.0]]
+    )
     def test_there_are_as_many_zones_as_the_profiles_allow(self, spark, tmp_path, maxima):
         readings = [
             reading(i, 2000, month, tmax_c=tmax, tmin_c=0.7, rain_mm=0.1)

@@ -64,6 +64,16 @@ def test_versions_are_reduced_before_they_are_shuffled(spark, sample_dir):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [versions.newest_file_months, versions.provisional_effect, versions.revision_sizes, versions.revision_history],
+)
+def test_raw_lines_are_shuffled_by_month_and_never_by_station_alone(spark, sample_dir, operator):
+    plan = plan_of(operator(read_station_lines(spark, sample_dir)))
+    first_shuffle = next(line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning"))
+    assert all(key in first_shuffle for key in ("station", "year", "month"))
+
+
 def test_a_ranking_sorts_no_whole_table(spark, sample_dir):
     assert "TakeOrderedAndProject" in steps_of(reports.hottest(read_readings(spark, sample_dir)))
 

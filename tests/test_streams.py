@@ -16,7 +16,7 @@ from stationlake.streaming.alerts import RecordAlerts
 from stationlake.streaming.monitoring import FeedHealth, SilentStations
 from stationlake.streaming.records import DecadeTrends, MonthlyRecords
 from tests import awkward
-from tests.builders import arrow_table, station_file
+from tests.builders import arrow_table, day, station_file
 from tests.compare import assert_same_rows, run_sql
 
 FOLLOWERS = {
@@ -109,6 +109,14 @@ def test_a_late_file_splits_and_then_removes_a_silence(spark, output):
     assert days_of_silence_after(138, 14) == []
 
 
+def test_empty_batches_and_wild_drop_times_leave_the_daily_counts_sound(spark, output):
+    follower = FeedHealth(spark, output)
+    ancient = station_file("A", -739_600, "header", "2026 1 1 2 3 4 5")
+    for lines in (ancient[:1], [], ancient, []):
+        follower.apply_batch(spark.createDataFrame(arrow_table("station_lines", lines)))
+    assert_same_rows(follower.result(), [(day(-739_600).date(), 1, 1, 1, 1, 0)])
+
+
 def test_a_later_run_reads_only_newly_dropped_files(spark, tmp_path, output):
     drop = tmp_path / "station_files"
     drop.mkdir()
