@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\v\f\r"
 
 # An ASCII decimal with optional sign and exponent. Spark's cast alone would also take "1.5d" or "NaN".
-NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+
+
+def as_number(text: Column, is_checked: Column) -> Column:
+    """The number that a text spells, else null.
+
+    Testing every text against the pattern takes longer than converting it. ``is_checked`` marks the
+    rows whose texts are known to hold no letter or control character, for which the cast is strict enough.
+    """
+    return F.when(is_checked | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def finite(name: str) -> Column:

@@ -111,7 +111,7 @@ def _file_contents(lines: DataFrame) -> DataFrame:
     block_key = [*FILE_KEY, "block"]
     blocks = checkpointed(
         lines.where(parsing.is_data_line())
-        .withColumn("words", F.regexp_extract_all("line_text", F.lit(r"\S+"), 0))
+        .withColumn("words", parsing.words(F.col("line_text")))
         .withColumn("line", F.struct("line_no", *row_fingerprint("words")))
         .groupBy(*FILE_KEY, F.expr(f"line_no div {_LINES_PER_BLOCK}").alias("block"))
         .agg(F.collect_set("line").alias("lines"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.periods import is_calendar_month, month_code, season
-from stationlake.functions.values import NUMBER, finite_columns, is_blank
+from stationlake.functions.values import as_number, finite_columns, is_blank
 from stationlake.operators import hot_keys, ids
 from stationlake.operators.register import latest_entries
 from stationlake.schema import FLAGS, METRICS, METRICS_AND_FLAGS, MONTH_KEY, STATION_FACTS
@@ -21,6 +21,8 @@ TIDY_FIELDS = ("year", "month", *METRICS_AND_FLAGS)
 # How a tidy file spells a missing value and a set flag.
 _MISSING_TEXTS = ("", "nan")
 _SET_FLAG = "True"
+# A line with a sound date whose values hold nothing but figures, as nearly all do.
+_PLAIN_LINE = r"^\d{1,4},\d{1,2}" + ",[-.0123456789]*,[^,]*" * len(METRICS)
 
 # Rules that are reported but do not keep a station from loading.
 WARNINGS = ("month_range",)
@@ -32,8 +34,12 @@ def _field(name: str) -> Column:
     return F.get("fields", TIDY_FIELDS.index(name))
 
 
-def _typed(name: str, pattern: str, data_type: str) -> Column:
-    return F.when(_field(name).rlike(rf"^{pattern}\z"), _field(name).try_cast(data_type))
+def _date_part(name: str, max_digits: int) -> Column:
+    return F.when(F.col("is_plain") | _field(name).rlike(rf"^\d{{1,{max_digits}}}\z"), _field(name).try_cast("int"))
+
+
+def _value(metric: str) -> Column:
+    return F.when(~_field(metric).isin(*_MISSING_TEXTS), as_number(_field(metric), F.col("is_plain")))
 
 
 def body_lines(tidy_lines: DataFrame) -> DataFrame:
@@ -48,12 +54,12 @@ def body_lines(tidy_lines: DataFrame) -> DataFrame:
     )
     return (
         tidy_lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))
-        .withColumn("fields", F.split(without_line_end, ","))
+        .withColumns({"fields": F.split(without_line_end, ","), "is_plain": text.rlike(_PLAIN_LINE)})
         .withColumns(
             {
-                "year": _typed("year", r"\d{1,4}", "int"),
-                "month": _typed("month", r"\d{1,2}", "int"),
-                **{metric: _typed(metric, NUMBER, "double") for metric in METRICS},
+                "year": _date_part("year", 4),
+                "month": _date_part("month", 2),
+                **{metric: _value(metric) for metric in METRICS},
                 **{flag: _field(flag) == _SET_FLAG for flag in FLAGS},
             }
         )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.errors import NoRecordsError
-from stationlake.functions.values import NUMBER, finite_columns, is_blank
+from stationlake.functions.values import WHITE_SPACE, as_number, finite_columns, is_blank, trimmed
 from stationlake.schema import FLAG_OF, LINE_KEY, METRICS, METRICS_AND_FLAGS
 
 # The marks of the station file format.
@@ -28,6 +28,7 @@ AUTOMATIC_SENSOR = "#"
 _YEAR_AND_MONTH = r"^\s*\d{4}\s+\d\d?"
 # A word is a cell if anything is left of it without the provisional mark.
 _DATA_LINE = _YEAR_AND_MONTH + rf"\s+(?:{PROVISIONAL}\s*)*+\S+" * len(METRICS)
+_ONLY_FIGURES = rf"^[-.0123456789{ESTIMATED}{AUTOMATIC_SENSOR}{WHITE_SPACE}]*\z"
 
 _PLAIN_VALUE = rf"-?\d{{1,4}}\.?\d?[{ESTIMATED}]?"
 _PLAIN_LINE = (
@@ -52,19 +53,24 @@ def is_provisional() -> Column:
     return F.col("line_text").contains(PROVISIONAL)
 
 
-def _integer_at(pattern: str) -> Column:
-    # A join tests a nullable key for null first, which would match the pattern a second time.
-    return F.coalesce(F.regexp_extract("line_text", pattern, 1).try_cast("int"), F.lit(0))
+def _unindented(text: Column) -> Column:
+    return F.ltrim(text, F.lit(WHITE_SPACE))
+
+
+def _leading_integer(text: Column, width: int) -> Column:
+    # A join tests a nullable key for null first, which would work it out a second time.
+    return F.coalesce(F.substring(_unindented(text), 1, width).try_cast("int"), F.lit(0))
 
 
 def line_year() -> Column:
     """The year of a data line."""
-    return _integer_at(r"(\d+)")
+    return _leading_integer(F.col("line_text"), 4)
 
 
 def line_month() -> Column:
     """The month number of a data line, which need not be a calendar month."""
-    return _integer_at(r"\d\s+(\d+)")
+    after_year = F.substr(_unindented(F.col("line_text")), F.lit(5))
+    return _leading_integer(after_year, 2)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -72,24 +78,32 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_data_line()).withColumns({"year": line_year(), "month": line_month()})
 
 
+def words(text: Column) -> Column:
+    """A text that is not blank, split at ASCII white space."""
+    return F.split(trimmed(text), r"\s+")
+
+
 def cell_of(metric: str) -> Column:
     """The metric's cell with its marks, in the result of ``with_values``."""
-    return F.get("words", 2 + METRICS.index(metric))
+    return F.col(f"{metric}_cell")
 
 
-def _number_in_cell(metric: str) -> Column:
-    sensor = f"{AUTOMATIC_SENSOR}*" if metric == "sun_hours" else ""
-    is_number = cell_of(metric).rlike(rf"^{NUMBER}[{ESTIMATED}]?{sensor}\z")
-    return F.when(is_number, F.btrim(cell_of(metric), F.lit(ESTIMATED + AUTOMATIC_SENSOR)).try_cast("double"))
+def _without_marks(metric: str) -> Column:
+    cell = f"trim(TRAILING '{AUTOMATIC_SENSOR}' FROM {metric}_cell)" if metric == "sun_hours" else f"{metric}_cell"
+    return F.expr(
+        f"CASE WHEN endswith({cell}, '{ESTIMATED}') THEN left({cell}, length({cell}) - 1) "
+        f"WHEN {cell} != '{MISSING}' THEN {cell} END"
+    )
 
 
 def with_values(rows: DataFrame) -> DataFrame:
     """Add the metrics, their flags and ``is_provisional`` of the data line in ``line_text``."""
-    words = F.regexp_extract_all(F.replace("line_text", F.lit(PROVISIONAL)), F.lit(r"\S+"), 0)
+    text = F.replace("line_text", F.lit(PROVISIONAL))
     flags = {flag: F.isnotnull(metric) & cell_of(metric).contains(ESTIMATED) for metric, flag in FLAG_OF.items()}
     return (
-        rows.withColumn("words", words)
-        .withColumns({metric: _number_in_cell(metric) for metric in METRICS})
+        rows.withColumns({"words": words(text), "has_only_figures": text.rlike(_ONLY_FIGURES)})
+        .withColumns({f"{metric}_cell": F.get("words", place) for place, metric in enumerate(METRICS, start=2)})
+        .withColumns({metric: as_number(_without_marks(metric), F.col("has_only_figures")) for metric in METRICS})
         .withColumns(finite_columns(METRICS))
         .withColumns({**flags, "is_provisional": is_provisional()})
     )
