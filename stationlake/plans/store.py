@@ -2,18 +2,25 @@
 
 Each publishes all its tables in one release, so a reader sees the old store or the new one and
 never a mixture. ``store_dir`` names the store to update where it does not lie in the data folder.
+``buckets`` sets the number of buckets of the two large tables, which otherwise follows their size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import ids, loading, merging, parsing, register, reports, versions
+from stationlake.operators import compaction, ids, loading, merging, parsing, register, reports, versions
 from stationlake.schema import SCHEMAS
 from stationlake.sources import tidy_csv
-from stationlake.sources.releases import locate, publishing
+from stationlake.sources.releases import Release, locate, publishing
 from stationlake.sources.scratch import cached, checkpointed, staged
 from stationlake.sources.store import Store, read_store, write_store
-from stationlake.sources.tables import read_register, read_station_lines, read_table, read_tidy_lines
+from stationlake.sources.tables import (
+    read_parsed_records,
+    read_register,
+    read_station_lines,
+    read_table,
+    read_tidy_lines,
+)
 from stationlake.sources.wide import write_wide_table
 
 _STORE_FIGURES = ("n_observations", "first_year", "last_year")
@@ -27,23 +34,47 @@ def _load_figures(store: Store) -> dict:
     return {**{name: rows[0][name] for name in _STORE_FIGURES}, "latest_rows": latest}
 
 
-def load_star_schema(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def _load_months(months: DataFrame, entries: DataFrame, buckets: int | None, release: Release) -> Store:
+    """Write parsed records, one per station-month, as a fresh store."""
+    with cached(months.select("station", *loading.TIDY_FIELDS)) as months:
+        store = write_store(loading.fresh_store(months, months, entries).laid_out(months.count(), buckets), release)
+    release.report(**_load_figures(store))
+    return store
+
+
+def _load_tidy_lines(lines: DataFrame, entries: DataFrame, buckets: int | None, release: Release) -> Store:
+    """Write the stations whose files are sound as a fresh store, and the others as ``failed_stations``."""
+    with cached(loading.body_lines(lines)) as body:
+        failures = release.write(failed_stations=loading.failed_stations(body))["failed_stations"]
+        failed = failures.select("station")
+        stations = lines.select("station").distinct().join(failed, "station", "left_anti")
+        store = write_store(loading.fresh_store(stations, body, entries).laid_out(body.count(), buckets), release)
+    release.report(**_load_figures(store), n_failed_stations=failed.distinct().count())
+    return store
+
+
+def load_star_schema(
+    spark: SparkSession, data_dir: str, *, buckets: int | None = None, output: str | None = None
+) -> DataFrame:
     """Load tidy CSV files into a fresh store, each station wholly or not at all, and return its content.
 
-    A station with an unsound line or a repeated month is named in the ``failed_stations`` table.
+    A station with an unsound line or a repeated month is named in the ``failed_stations`` table. From a
+    folder without tidy files, the job loads the current versions of what ``parse_station_files``
+    published there.
     """
-    lines = read_tidy_lines(spark, data_dir)
     entries = read_register(spark, data_dir, required=False)
-    with cached(loading.body_lines(lines)) as body, publishing(spark, output) as release:
-        failures = staged(loading.failed_stations(body))
-        failed = failures.select("station")
-        stations = lines.select("station").distinct().join(failed, "station", "left_anti")
-        store = write_store(loading.fresh_store(stations, body, entries), release, failed_stations=failures)
-        release.report(**_load_figures(store), n_failed_stations=failed.distinct().count())
+    parsed = read_parsed_records(spark, data_dir)
+    with publishing(spark, output) as release:
+        if parsed is None:
+            store = _load_tidy_lines(read_tidy_lines(spark, data_dir), entries, buckets, release)
+        else:
+            store = _load_months(versions.latest_lines(parsed), entries, buckets, release)
     return loading.store_content(store)
 
 
-def rebuild_from_raw_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def rebuild_from_raw_files(
+    spark: SparkSession, data_dir: str, *, buckets: int | None = None, output: str | None = None
+) -> DataFrame:
     """Go from raw files through tidy CSV to a fresh store, and summarise each station from it.
 
     Fails, keeping any earlier output, if no file holds a record.
@@ -54,9 +85,7 @@ def rebuild_from_raw_files(spark: SparkSession, data_dir: str, *, output: str |
     with publishing(spark, output) as release:
         path = f"{release.path}/{tidy_csv.TIDY_RECORDS}"
         tidy_csv.write_records(versions.current_versions(lines), path)
-        with cached(tidy_csv.read_records(spark, path).select("station", *loading.TIDY_FIELDS)) as months:
-            store = write_store(loading.fresh_store(months, months, entries), release)
-        release.report(**_load_figures(store))
+        store = _load_months(tidy_csv.read_records(spark, path), entries, buckets, release)
     return loading.station_summaries(store)
 
 
@@ -115,6 +144,24 @@ def upsert_station_register(
     return merged
 
 
+def compact_store(
+    spark: SparkSession, data_dir: str, *, buckets: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Rewrite the store with one metrics row per reading, in the layout that its size now calls for.
+
+    No reading changes, and stations, dates and observations keep their ids. Rows that belong to no
+    reading move to ``set_aside_observations`` and ``set_aside_weather_metrics``. Returns the number of
+    rows that each large table had, has and lost to these.
+    """
+    before = read_store(spark, data_dir)
+    tidied, leftovers = compaction.compacted(before)
+    side_tables = {f"set_aside_{table}": rows for table, rows in leftovers.items()}
+    with publishing(spark, output) as release:
+        after = write_store(tidied.laid_out(tidied.observations.count(), buckets), release, **side_tables)
+    set_aside = {table: release.read(f"set_aside_{table}", SCHEMAS[table]) for table in leftovers}
+    return compaction.row_counts(n_before=before.tables(), n_after=after.tables(), n_set_aside=set_aside)
+
+
 def export_wide_readings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flatten the store into one table, on which reports need no join; report what was left out.
 

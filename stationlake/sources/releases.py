@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from stationlake.errors import MissingInputError
 from stationlake.sources import folders
+from stationlake.sources.buckets import Buckets
 from stationlake.sources.scratch import new_output_folder
 
 MARKER = "_PUBLISHED"
@@ -47,15 +48,19 @@ class Release:
         """Read a table of this release."""
         return self.spark.read.schema(schema).parquet(self.table_path(table))
 
-    def write(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Write the tables and return them as written.
+    def write(self, layouts: dict[str, Buckets | None] | None = None, /, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Write the tables, in buckets where ``layouts`` has any for them, and return them as written.
 
         They are written side by side, so that small ones fill the gaps that large ones leave.
         """
 
         def write_table(table: str) -> DataFrame:
-            tables[table].write.parquet(self.table_path(table))
-            return self.read(table, tables[table].schema)
+            rows, path = tables[table], self.table_path(table)
+            if layouts and (buckets := layouts.get(table)):
+                buckets.write(rows, path)
+                return buckets.read(self.spark, path, rows.schema.toNullable().toDDL())
+            rows.write.parquet(path)
+            return self.read(table, rows.schema)
 
         with ThreadPoolExecutor() as pool:
             writes = {name: pool.submit(inheritable_thread_target(self.spark)(write_table), name) for name in tables}

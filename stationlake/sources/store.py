@@ -6,11 +6,12 @@ thousand in practice. A station has at most one observation per date, so whateve
 station is bounded by the calendar too, however many stations there are.
 
 Joins between tables that grow with the readings carry a merge hint. Spark judges a table by its
-compressed size, and would otherwise broadcast millions of rows.
+compressed size, and would otherwise broadcast millions of rows. A large store is written with those
+tables in the same buckets, so that joining them takes no shuffle.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +19,32 @@ from pyspark.sql import functions as F
 from stationlake.errors import MissingInputError
 from stationlake.functions.values import finite_columns
 from stationlake.schema import FLAGS, METRICS, SCHEMAS
+from stationlake.sources.buckets import Buckets
 from stationlake.sources.releases import Release, locate
 from stationlake.sources.tables import no_rows
 from stationlake.sources.wide import has_wide_table, read_wide_table
 
-STORE_TABLES = ("locations", "date_time", "weather_metrics", "observations")
+LARGE_TABLES = ("weather_metrics", "observations")
+STORE_TABLES = ("locations", "date_time", *LARGE_TABLES)
 
 
 @dataclass(frozen=True)
 class Store:
-    """Stations, months, values, and the observations that tie one of each together."""
+    """Stations, months, values, and the observations that tie one of each together.
+
+    ``buckets`` is the layout of the two large tables. A store that is changed and written again keeps it.
+    """
 
     locations: DataFrame
     date_time: DataFrame
     weather_metrics: DataFrame
     observations: DataFrame
+    buckets: Buckets | None = None
+
+    def laid_out(self, n_readings: int, n_buckets: int | None = None) -> "Store":
+        """The store to be written in ``n_buckets`` or, without, in as many as its size calls for."""
+        fitting = Buckets.fitting(self.observations.sparkSession, "metric_id", n_readings)
+        return replace(self, buckets=Buckets("metric_id", n_buckets) if n_buckets else fitting)
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables by name."""
@@ -69,10 +81,14 @@ class Store:
 def read_store(spark: SparkSession, folder: str, *, needs_locations: bool = True) -> Store:
     """The store as it stands now. Releases published later do not change what it reads."""
     paths = locate(spark, folder, *(f"{table}.parquet" for table in STORE_TABLES))
+    paths = {name.removesuffix(".parquet"): path for name, path in paths.items()}
+    layouts = {table: Buckets.of_table(spark, paths[table]) for table in LARGE_TABLES if table in paths}
 
     def read(table: str) -> DataFrame:
-        if path := paths.get(f"{table}.parquet"):
-            return spark.read.schema(SCHEMAS[table]).parquet(path)
+        if buckets := layouts.get(table):
+            return buckets.read(spark, paths[table], SCHEMAS[table])
+        if table in paths:
+            return spark.read.schema(SCHEMAS[table]).parquet(paths[table])
         if table == "locations" and not needs_locations:
             return no_rows(spark, SCHEMAS[table])
         raise MissingInputError(
@@ -80,7 +96,7 @@ def read_store(spark: SparkSession, folder: str, *, needs_locations: bool = True
             "Build one with rebuild_from_raw_files or load_star_schema."
         )
 
-    return Store(*map(read, STORE_TABLES))
+    return Store(*map(read, STORE_TABLES), layouts["observations"])
 
 
 def read_readings(
@@ -101,5 +117,5 @@ def read_readings(
 
 def write_store(store: Store, release: Release, **side_tables: DataFrame) -> Store:
     """Write the four tables, with any side tables, and return the store as written."""
-    written = release.write(**store.tables(), **side_tables)
-    return Store(*(written[table] for table in STORE_TABLES))
+    written = release.write(dict.fromkeys(LARGE_TABLES, store.buckets), **store.tables(), **side_tables)
+    return replace(store, **{table: written[table] for table in STORE_TABLES})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.errors import MissingInputError
 from stationlake.schema import SCHEMAS
-from stationlake.sources import text_files
+from stationlake.sources import text_files, tidy_csv
 from stationlake.sources.releases import locate, require
 
 STATION_FILES = "station_files"
@@ -59,6 +59,14 @@ def read_tidy_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _read_forms(spark, folder, readers)
 
 
+def read_parsed_records(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The records that parsing published to the folder, unless it has tidy files of its own or no such records."""
+    paths = locate(spark, folder, "tidy_lines.parquet", TIDY_FILES, tidy_csv.TIDY_RECORDS)
+    if set(paths) != {tidy_csv.TIDY_RECORDS}:
+        return None
+    return tidy_csv.read_records(spark, paths[tidy_csv.TIDY_RECORDS])
+
+
 def read_register(spark: SparkSession, folder: str, *, required: bool = True) -> DataFrame:
     """The hand-entered station facts. A register that is not ``required`` may be missing and is then empty."""
     schema = SCHEMAS["station_register"]
@@ -72,7 +80,7 @@ def read_register(spark: SparkSession, folder: str, *, required: bool = True) ->
 
 
 def stream_station_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_station_lines`` as a stream that takes up each new file once."""
+    """``read_station_lines`` as a stream that takes up each new file once; see ``text_files.numbered``."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def stream_landed(path: str) -> DataFrame:

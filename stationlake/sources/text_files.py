@@ -5,8 +5,13 @@ modified. The name may state the time instead, as in ``Quillhaven@20260301T01490
 are searched too. Text is UTF-8; bad bytes become U+FFFD and carriage returns are kept.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from stationlake.schema import LINE_KEY
 
 # A station's whole record is about 120 kB, so only a runaway file is larger than this.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -15,10 +20,6 @@ _FILE_NAME = r"(?s)^(.*?)(?:@(\d{8}T\d{6}(?:\.\d{6})?Z))?\.\w+\z"
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 
 
-def _search(extension: str) -> dict[str, str]:
-    return {"pathGlobFilter": f"*.{extension}", "recursiveFileLookup": "true"}
-
-
 def _with_origin(text: DataFrame) -> DataFrame:
     # Spark reports file names URL-encoded, except that a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
@@ -42,10 +43,9 @@ def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_split_files(lines: DataFrame) -> DataFrame:
+def _numbered_across_splits(lines: DataFrame) -> DataFrame:
     """Number the lines of files that several tasks read: within each split, then across splits."""
     split = ["file_path", "file_block_start"]
-    lines = _with_origin(lines)
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     offsets = lines.groupBy(*split).count()
     offsets = offsets.select(*split, (F.sum("count").over(so_far) - F.col("count")).alias("offset"))
@@ -57,17 +57,37 @@ def _lines_of_split_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _by_size(
+    new_reader: Callable[[], DataFrameReader | DataStreamReader], folder: str, extension: str, whole_file_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The numbered lines of the small files, and the lines of the large ones, which have no number yet."""
+    search = {"pathGlobFilter": f"*.{extension}", "recursiveFileLookup": "true"}
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    small = new_reader().text(folder, wholetext=True, **search).where(is_small)
+    large = new_reader().text(folder, lineSep="\n", **search).where(~is_small)
+    return _lines_of_whole_files(small), _with_origin(large)
+
+
 def read_lines(
     spark: SparkSession, folder: str, extension: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """station, dropped_at, line_no and line_text of all files with the extension."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small = spark.read.text(folder, wholetext=True, **_search(extension)).where(is_small)
-    large = spark.read.text(folder, lineSep="\n", **_search(extension)).where(~is_small)
-    return _lines_of_whole_files(small).unionByName(_lines_of_split_files(large))
+    small, large = _by_size(lambda: spark.read, folder, extension, whole_file_bytes)
+    return small.unionByName(_numbered_across_splits(large))
 
 
-def stream_lines(spark: SparkSession, folder: str, extension: str, **options) -> DataFrame:
-    """``read_lines`` as a stream. Each file is read in one piece and should be moved in complete."""
-    files = spark.readStream.options(**options).text(folder, wholetext=True, **_search(extension))
-    return _lines_of_whole_files(files)
+def stream_lines(
+    spark: SparkSession, folder: str, extension: str, whole_file_bytes: int = WHOLE_FILE_BYTES, **options
+) -> DataFrame:
+    """``read_lines`` as a stream, whose batches ``numbered`` completes. Files should be moved in complete."""
+    small, large = _by_size(lambda: spark.readStream.options(**options), folder, extension, whole_file_bytes)
+    return small.unionByName(large, allowMissingColumns=True)
+
+
+def numbered(batch: DataFrame) -> DataFrame:
+    """A micro-batch of lines in which those of large files have their numbers too, which a stream cannot give."""
+    if "file_path" not in batch.columns:
+        return batch
+    small = batch.where("file_path IS NULL").select(*LINE_KEY, "line_text")
+    large = batch.where("file_path IS NOT NULL")
+    return small if large.isEmpty() else small.unionByName(_numbered_across_splits(large))

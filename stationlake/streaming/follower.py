@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.sources.releases import Release, published, publishing
 from stationlake.sources.scratch import new_output_folder
 from stationlake.sources.tables import no_rows
+from stationlake.sources.text_files import numbered
 from stationlake.streaming.running_table import COMPACT_AFTER, RunningTable
 
 
@@ -49,7 +50,7 @@ class Follower(ABC):
         With ``every``, such as ``"5 minutes"``, keep looking at that interval until stopped.
         """
         (
-            lines.writeStream.foreachBatch(lambda batch, _: self.apply_batch(batch))
+            lines.writeStream.foreachBatch(lambda batch, _: self.apply_batch(numbered(batch)))
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

@@ -19,6 +19,7 @@ CELLS = {
     "1e3*": (1000.0, True),
     "60.5Provisional": (60.5, False),
     **dict.fromkeys(("---", "---*", "*", ".", "12.3**", "*12", "abc", "1.5d", "0x1p3", "1_0", "1,5"), MISSING),
+    **dict.fromkeys(("-", "--1", "1-", "1.2.3", "-.", "1*2", "1.5f", "\x011", "1\x00"), MISSING),
     **dict.fromkeys(("nan", "NaN*", "Infinity", "1e999*", "\N{FULLWIDTH DIGIT ONE}", "9" * 50_000 + "x"), MISSING),
 }
 SUNSHINE_CELLS = {"45.1#": (45.1, False), "45.1##": (45.1, False), "45.1*#": (45.1, True), "45.1#*": MISSING}

@@ -6,7 +6,7 @@ import pytest
 
 from stationlake.errors import ConstraintError, NoRecordsError
 from stationlake.operators import ids, loading
-from stationlake.plans import quality, store
+from stationlake.plans import quality, raw_files, store
 from stationlake.schema import METRICS_AND_FLAGS, MONTH_KEY
 from stationlake.sources.releases import Release
 from stationlake.sources.store import read_store
@@ -56,6 +56,14 @@ def test_a_station_loads_wholly_or_is_named_with_the_reason(spark, tmp_path, out
     assert figures == {"n_observations": 4, "first_year": 1999, "last_year": 2001, "n_failed_stations": 2}
 
 
+def test_parsing_and_then_loading_gives_the_store_that_a_rebuild_gives(spark, awkward_dir, tmp_path, output):
+    data_dir = write_tables(tmp_path / "data", station_register=awkward.tables()["station_register"])
+    raw_files.parse_station_files(spark, awkward_dir, output=data_dir)
+    store.load_star_schema(spark, data_dir, output=data_dir)
+    store.rebuild_from_raw_files(spark, awkward_dir, output=output)
+    assert_same_tables(tables_of(spark, data_dir), tables_of(spark, output))
+
+
 def test_strict_checking_lets_only_warnings_pass(spark, tmp_path):
     warned = write_tables(tmp_path / "warned", tidy_lines=tidy_file("A", tidy_line(2000, 13)))
     assert_same_rows(quality.check_load_constraints(spark, warned, strict=True), [("month_range", "A", 2)])

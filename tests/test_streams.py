@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from stationlake.plans import catalog, streams
 from stationlake.schema import SCHEMAS
+from stationlake.sources import text_files
 from stationlake.sources.releases import published
 from stationlake.sources.store import read_store
 from stationlake.sources.tables import read_table, stream_station_lines
@@ -128,3 +129,19 @@ def test_a_later_run_reads_only_newly_dropped_files(spark, tmp_path, output):
     records = streams.stream_ingest_station_files(spark, str(tmp_path), output=output)
 
     assert_same_rows(records.select("year", "month", "tmax_c"), [(2026, 1, 1.0), (2026, 2, 2.0)])
+
+
+def test_a_file_too_large_for_one_task_is_streamed_in_splits(spark, settings, tmp_path, output):
+    drop = tmp_path / "station_files"
+    drop.mkdir()
+    long_file = [f"2026 1 {number} 0 0 0 0" if number % 7 else f"note {number}" for number in range(1, 301)]
+    (drop / "Long.txt").write_text("\n".join(long_file))
+    (drop / "Short.txt").write_text("note 1\n2026 1 8 0 0 0 0\n")
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+
+    follower = MonthlyRecords(spark, output)
+    records = follower.follow(text_files.stream_lines(spark, str(drop), "txt", whole_file_bytes=100))
+
+    assert_same_rows(records.select("station", "tmax_c"), [("Long", 300.0), ("Short", 8.0)])
+    notes = [(number, f"note {number}") for number in (1, *range(7, 301, 7))]
+    assert_same_rows(follower.rejected.read().select("line_no", "line_text"), notes)
