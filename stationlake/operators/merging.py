@@ -7,14 +7,15 @@ one may also serve another observation.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import exact
 from stationlake.functions.periods import month_code, season
 from stationlake.operators import hot_keys, ids
 from stationlake.operators.loading import stored_values
-from stationlake.schema import METRICS_AND_FLAGS, MONTH_KEY
+from stationlake.operators.shapes import row_per_metric
+from stationlake.schema import FLAG_OF, METRICS_AND_FLAGS, MONTH_KEY
 from stationlake.sources.scratch import checkpointed, staged
 from stationlake.sources.store import Store
 
@@ -119,6 +120,23 @@ def months_with_actions(merge: Merge) -> DataFrame:
     return merge.months.select(*columns).unionByName(kept.select(*columns))
 
 
+def differences(store: Store, months: DataFrame) -> DataFrame:
+    """Each metric of a stored month whose value or estimate flag the incoming record would change."""
+    stored = store.named_readings().select(*MONTH_KEY, F.struct(*METRICS_AND_FLAGS).alias("stored"))
+
+    def sides(metric: str) -> dict[str, Column]:
+        return {
+            "stored_value": F.col(f"stored.{metric}"),
+            "stored_estimated": F.col(f"stored.{FLAG_OF[metric]}"),
+            "file_value": F.col(metric),
+            "file_estimated": F.col(FLAG_OF[metric]),
+            "dropped_at": F.col("dropped_at"),
+        }
+
+    cells = row_per_metric(months.join(stored.hint("merge"), list(MONTH_KEY)), MONTH_KEY, sides)
+    return cells.where("NOT stored_value <=> file_value OR stored_estimated != file_estimated")
+
+
 def withdrawn_observations(merge: Merge) -> DataFrame:
     """Stored months that lie within the stretch of a station's incoming records but are not among them."""
     stretches = merge.months.groupBy("location_id").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import geo
 from stationlake.functions.geo import AXES
 from stationlake.operators import hot_keys
+from stationlake.operators.shapes import spread_over_tasks
 from stationlake.sources.scratch import staged
 
 CELL = ("cell_x", "cell_y", "cell_z")
@@ -83,10 +84,10 @@ def pairs_within(
     probes = _cells_in_reach(rows, km, 2 * km)
     others = others.select("*", *own_cell(2 * km))
     keys = [*CELL]
-    if crowded is not None:
-        probes = _in_blocks(probes, crowded, "block", "facing_block")
-        others = _in_blocks(others, crowded, "facing_block", "block")
+    if crowded is not None and not crowded.isEmpty():
         keys += ["block", "facing_block"]
+        probes = spread_over_tasks(_in_blocks(probes, crowded, "block", "facing_block"), *keys, *on)
+        others = spread_over_tasks(_in_blocks(others, crowded, "facing_block", "block"), *keys, *on)
     return _join_within(probes, others, [*keys, *on], km).drop(*keys)
 
 

@@ -24,11 +24,11 @@ def by_station(readings: DataFrame) -> DataFrame:
     return readings.repartition("location_id")
 
 
-def spread_over_tasks(rows: DataFrame, key: Column | str) -> DataFrame:
+def spread_over_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle rows that are slow to process for their size, which adaptive execution would pack into few tasks."""
     spark = rows.sparkSession
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, key)
+    return rows.repartition(n_tasks, *keys)
 
 
 def complete_years(readings: DataFrame, needed: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.errors import ConstraintError
-from stationlake.operators import extremes, loading, quality, register
+from stationlake.operators import extremes, loading, merging, quality, register, spelling, suspects, versions
 from stationlake.sources.releases import publish
+from stationlake.sources.scratch import staged
 from stationlake.sources.store import read_readings, read_store
-from stationlake.sources.tables import read_register, read_tidy_lines
+from stationlake.sources.tables import read_register, read_station_lines, read_table, read_tidy_lines
 
 
 def check_load_constraints(
@@ -25,6 +26,31 @@ def check_load_constraints(
     return violations
 
 
+def match_unknown_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names in the raw files and the register that are not stored, with the station they may mean.
+
+    Merges match names exactly, so a misspelt one becomes a second station. A name matches with
+    ``n_edits`` 0 if only case and spacing differ, and with 1 if a character is also wrong, missing or
+    extra. Of equally close stations the lowest id is proposed; a name without any is probably new.
+    """
+    locations = read_table(spark, data_dir, "locations")
+    entries = read_register(spark, data_dir, required=False)
+    names = staged(spelling.unknown_names(read_station_lines(spark, data_dir), entries, locations))
+    return spelling.with_likely_station(names, locations)
+
+
+def reconcile_files_with_store(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Publish every stored value that the raw files contradict, to be looked over before an upsert overwrites it.
+
+    There is a row for each metric whose value or estimate flag differs from the month's current version.
+    Months that only one side has are no contradiction.
+    """
+    months = versions.current_versions(read_station_lines(spark, data_dir))
+    return publish(merging.differences(read_store(spark, store_dir or data_dir), months), output, "contradictions")
+
+
 def check_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that leave a key of the store empty or repeat it. All other jobs rely on there being none."""
     return quality.key_violations(read_store(spark, data_dir))
@@ -88,3 +114,15 @@ def clip_outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
     pass that removed it and the mean of what finally remained.
     """
     return extremes.clipped_outliers(read_readings(spark, data_dir))
+
+
+def propose_keying_corrections(
+    spark: SparkSession, data_dir: str, *, usual_range: float = suspects.USUAL_RANGE_C, output: str | None = None
+) -> DataFrame:
+    """Publish what an observer probably meant where a temperature was swapped, signed wrongly or keyed tenfold.
+
+    A value is tried if it lies more than twice ``usual_range`` from the ``normal`` of the station's other
+    years, or if its month's minimum is above the maximum. It is listed if undoing one ``mistake`` brings it
+    closer to normal and within that range. A calendar month needs ten years of values.
+    """
+    return publish(suspects.keying_errors(read_readings(spark, data_dir), usual_range), output, "proposed_corrections")

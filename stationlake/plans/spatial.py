@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import homogenise, neighbours, proximity, sites
+from stationlake.operators import homogenise, neighbours, proximity, sites, suspects
 from stationlake.sources.releases import publish, publishing
 from stationlake.sources.scratch import cached
 from stationlake.sources.store import read_store
@@ -38,6 +38,19 @@ def neighbour_correlation(spark: SparkSession, data_dir: str, *, km: float = nei
     return neighbours.correlations(store.readings(), store.locations, km)
 
 
+def check_against_neighbours(
+    spark: SparkSession, data_dir: str, *, margin: float = suspects.USUAL_RANGE_C, output: str | None = None
+) -> DataFrame:
+    """Publish the unusual temperatures that no nearby station confirms, which tells an error from a heatwave.
+
+    A value is unusual if it lies more than ``margin`` degrees from the mean of the station's other years.
+    It is listed if at least three of the five nearest stations within 100 km have an anomaly for that month
+    and none of these comes within ``margin`` of its own.
+    """
+    store = read_store(spark, data_dir)
+    return publish(suspects.uncorroborated(store.readings(), store.locations, margin), output, "unconfirmed_values")
+
+
 def fill_missing_from_neighbours(
     spark: SparkSession, data_dir: str, *, km: float = neighbours.DONOR_KM, output: str | None = None
 ) -> DataFrame:
