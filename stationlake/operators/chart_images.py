@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from stationlake.functions.periods import MONTH_NAMES
 from stationlake.operators import chart_series
 from stationlake.operators.canvas import CHARACTER_WIDTH, Canvas
-from stationlake.operators.shapes import spread_over_tasks
 
 WIDTH, HEIGHT = 900, 450
 _LEFT, _TOP, _RIGHT, _BOTTOM = 80, 105, 860, 410
 _MARGIN = 20
 # An axis ends here at the latest, and a value beyond it is drawn at its edge.
 _LARGEST_VALUE = 1e9
+# Painting is slow for the size of its input, so tasks are sized by stations: this many take about a minute.
+_STATIONS_PER_TASK = 5000
 
 
 def _ticks(low: float, high: float, at_most: int, finest: float) -> np.ndarray:
@@ -150,6 +151,8 @@ def images(readings: DataFrame, locations: DataFrame) -> DataFrame:
         series = series_of(readings)
         points = F.sort_array(F.collect_list(F.struct(*series.drop("location_id").columns)))
         stations = stations.join(series.groupBy("location_id").agg(points.alias(chart)), "location_id", "left")
-    return spread_over_tasks(stations, F.xxhash64("location_id")).mapInArrow(
+    n_cores = stations.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, locations.count() // _STATIONS_PER_TASK)
+    return stations.repartition(n_tasks, F.xxhash64("location_id")).mapInArrow(
         _draw_batches, "location_id bigint, name string, chart string, n_points int, png binary"
     )

@@ -82,8 +82,8 @@ def distinct_questions(requests: DataFrame) -> DataFrame:
 
 
 def _weather_in(questions: DataFrame, readings: DataFrame, locations: DataFrame) -> DataFrame:
-    found = places.matches(_place_requests(questions), locations).selectExpr("hint AS argument", "location_id")
-    theirs = readings.join(found.select("location_id").distinct(), "location_id")
+    found = staged(places.matches(_place_requests(questions), locations).selectExpr("hint AS argument", "location_id"))
+    theirs = readings.join(found.select("location_id").distinct(), "location_id", "left_semi")
     months = reports.latest_months_by_station(theirs, locations)
     return hot_keys.lookup(found, months, ["location_id"]).select("argument", *months.columns)
 

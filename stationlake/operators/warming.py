@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from stationlake.functions.periods import decade
 from stationlake.operators.shapes import aggregate_per_metric, by_station, complete_years
 from stationlake.schema import TEMPERATURES
 from stationlake.sources.scratch import cached
+from stationlake.sources.tables import no_rows
 
 SPEED_UP_FROM = 1990
 MIN_YEARS_FOR_SLOPE = 10
@@ -159,5 +161,8 @@ def network_levels(readings: DataFrame) -> DataFrame:
             .agg(F.sum("weight").alias("weight"))
             .toPandas()
         )
-    levels = [] if years.empty else _solve_levels(years.sort_values("year", ignore_index=True), shared)
-    return readings.sparkSession.createDataFrame(levels, "year int, n_stations bigint, level double")
+    spark, schema = readings.sparkSession, "year int, n_stations bigint, level double"
+    if years.empty:
+        return no_rows(spark, schema)
+    levels = _solve_levels(years.sort_values("year", ignore_index=True), shared)
+    return spark.createDataFrame(pa.Table.from_pandas(levels, preserve_index=False), schema)

@@ -1,6 +1,7 @@
 """Intermediate results, kept where they outlive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,10 @@ from stationlake.errors import StationLakeError
 from stationlake.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Unless this is on while rows are marked for caching, they keep every shuffle partition, however small.
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+_changing_settings = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +57,14 @@ def staged(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the block. A lost part is rebuilt from its lineage."""
-    rows.persist()
+    settings = rows.sparkSession.conf
+    with _changing_settings:
+        earlier = settings.get(_ADAPTIVE_CACHE_SETTING)
+        settings.set(_ADAPTIVE_CACHE_SETTING, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_ADAPTIVE_CACHE_SETTING, earlier)
     try:
         yield rows
     finally:

@@ -92,6 +92,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert any(Path(shared).glob("*/rdd-*/part-*"))
 
 
+def test_cached_rows_are_not_left_in_many_tiny_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    before = spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+    with scratch.cached(spark.range(1000).repartition("id")) as rows:
+        assert rows.selectExpr("spark_partition_id()").distinct().count() == 1
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == before
+
+
 def test_a_cluster_has_to_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
