@@ -15,3 +15,7 @@ class NoRecordsError(StationLakeError):
 
 class ConstraintError(StationLakeError):
     """The input breaks the rules of the store."""
+
+
+class ConcurrentUpdateError(StationLakeError):
+    """Another run changed the store while this one was working on it."""

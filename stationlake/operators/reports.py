@@ -11,6 +11,7 @@ from stationlake.operators import shortlists
 from stationlake.operators.shapes import positioned, top
 from stationlake.schema import HEADLINE_METRICS, STATION_FACTS
 from stationlake.sources.store import Store
+from stationlake.sources.wide import in_year
 
 # The two classes of the sunshine report.
 SUNNIER = "Sunnier than average"
@@ -58,7 +59,7 @@ def seasons_by_rain(readings: DataFrame) -> DataFrame:
 
 def rain_in_year(readings: DataFrame, year: int) -> DataFrame:
     """Every station's rainfall in each month of one year."""
-    return readings.where(F.col("year") == year).select("location_id", "month", "rain_mm")
+    return in_year(readings, year).select("location_id", "month", "rain_mm")
 
 
 def highest_months(readings: DataFrame, metric: str, n: int = EXTREME_MONTHS) -> DataFrame:

@@ -13,7 +13,7 @@ from stationlake.schema import SCHEMAS
 from stationlake.sources import tidy_csv
 from stationlake.sources.releases import Release, locate, publishing
 from stationlake.sources.scratch import cached, checkpointed, staged
-from stationlake.sources.store import Store, read_store, write_store
+from stationlake.sources.store import Store, read_store, updating, write_store
 from stationlake.sources.tables import (
     read_parsed_records,
     read_register,
@@ -103,8 +103,8 @@ def upsert_files_into_store(
     dates and observations keep their ids, and the same files change nothing a second time.
     """
     months = versions.current_versions(read_station_lines(spark, data_dir))
-    merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
-    with publishing(spark, output) as release:
+    with updating(spark, store_dir or data_dir, output) as release:
+        merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
         write_store(merging.merged_store(merge), release)
     return merging.months_with_actions(merge)
 
@@ -118,9 +118,9 @@ def reload_from_newest_file(
     per station, how many months were replaced, inserted and deleted.
     """
     months = versions.newest_file_months(read_station_lines(spark, data_dir))
-    merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
-    deleted = staged(merging.withdrawn_observations(merge))
-    with publishing(spark, output) as release:
+    with updating(spark, store_dir or data_dir, output) as release:
+        merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
+        deleted = staged(merging.withdrawn_observations(merge))
         store = write_store(merging.merged_store(merge, deleted), release)
     return merging.reload_summaries(store, merge.months, deleted)
 
@@ -134,12 +134,13 @@ def upsert_station_register(
     inserted, updated, unchanged or kept.
     """
     entries = read_register(spark, data_dir)
-    locations = read_table(spark, store_dir or data_dir, "locations")
-    observations = locate(spark, store_dir or data_dir, "observations.parquet").values()
-    users = [locations, *map(spark.read.schema(SCHEMAS["observations"]).parquet, observations)]
-    id_base = ids.free_id_bases(users, ["location_id"])["location_id"]
-    merged = checkpointed(register.merged_locations(entries, locations, id_base))
-    with publishing(spark, output) as release:
+    store_dir = store_dir or data_dir
+    with updating(spark, store_dir, output) as release:
+        locations = read_table(spark, store_dir, "locations")
+        observations = locate(spark, store_dir, "observations.parquet").values()
+        users = [locations, *map(spark.read.schema(SCHEMAS["observations"]).parquet, observations)]
+        id_base = ids.free_id_bases(users, ["location_id"])["location_id"]
+        merged = checkpointed(register.merged_locations(entries, locations, id_base))
         release.write(locations=merged.select(*locations.columns), rejected_entries=register.nameless_entries(entries))
     return merged
 
@@ -153,10 +154,10 @@ def compact_store(
     reading move to ``set_aside_observations`` and ``set_aside_weather_metrics``. Returns the number of
     rows that each large table had, has and lost to these.
     """
-    before = read_store(spark, data_dir)
-    tidied, leftovers = compaction.compacted(before)
-    side_tables = {f"set_aside_{table}": rows for table, rows in leftovers.items()}
-    with publishing(spark, output) as release:
+    with updating(spark, data_dir, output) as release:
+        before = read_store(spark, data_dir)
+        tidied, leftovers = compaction.compacted(before)
+        side_tables = {f"set_aside_{table}": rows for table, rows in leftovers.items()}
         after = write_store(tidied.laid_out(tidied.observations.count(), buckets), release, **side_tables)
     set_aside = {table: release.read(f"set_aside_{table}", SCHEMAS[table]) for table in leftovers}
     return compaction.row_counts(n_before=before.tables(), n_after=after.tables(), n_set_aside=set_aside)

@@ -10,17 +10,18 @@ compressed size, and would otherwise broadcast millions of rows. A large store i
 tables in the same buckets, so that joining them takes no shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.errors import MissingInputError
+from stationlake.errors import ConcurrentUpdateError, MissingInputError
 from stationlake.functions.values import finite_columns
 from stationlake.schema import FLAGS, METRICS, SCHEMAS
 from stationlake.sources.buckets import Buckets
-from stationlake.sources.releases import Release, locate
+from stationlake.sources.releases import Release, locate, publishing
 from stationlake.sources.tables import no_rows
 from stationlake.sources.wide import has_wide_table, read_wide_table
 
@@ -78,10 +79,14 @@ class Store:
             rows.createOrReplaceTempView(name)
 
 
+def _table_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    paths = locate(spark, folder, *(f"{table}.parquet" for table in STORE_TABLES))
+    return {name.removesuffix(".parquet"): path for name, path in paths.items()}
+
+
 def read_store(spark: SparkSession, folder: str, *, needs_locations: bool = True) -> Store:
     """The store as it stands now. Releases published later do not change what it reads."""
-    paths = locate(spark, folder, *(f"{table}.parquet" for table in STORE_TABLES))
-    paths = {name.removesuffix(".parquet"): path for name, path in paths.items()}
+    paths = _table_paths(spark, folder)
     layouts = {table: Buckets.of_table(spark, paths[table]) for table in LARGE_TABLES if table in paths}
 
     def read(table: str) -> DataFrame:
@@ -119,3 +124,17 @@ def write_store(store: Store, release: Release, **side_tables: DataFrame) -> Sto
     """Write the four tables, with any side tables, and return the store as written."""
     written = release.write(dict.fromkeys(LARGE_TABLES, store.buckets), **store.tables(), **side_tables)
     return replace(store, **{table: written[table] for table in STORE_TABLES})
+
+
+@contextmanager
+def updating(spark: SparkSession, store_dir: str, output: str | None) -> Iterator[Release]:
+    """Like ``publishing``, for a block that reads the store in ``store_dir`` and writes a changed one.
+
+    If another run replaces one of the store's tables meanwhile, the release would undo that run's work
+    and is withheld. This catches overlapping runs; it is no lock against two that end in the same instant.
+    """
+    based_on = _table_paths(spark, store_dir)
+    with publishing(spark, output) as release:
+        yield release
+        if _table_paths(spark, store_dir) != based_on:
+            raise ConcurrentUpdateError(f"The store in {store_dir} changed during this run. Nothing was published.")

@@ -38,13 +38,20 @@ def has_wide_table(spark: SparkSession, folder: str) -> bool:
     return bool(locate(spark, folder, f"{WIDE_TABLE}.parquet"))
 
 
+def in_year(readings: DataFrame, year: int) -> DataFrame:
+    """The readings of one year. Of a wide table, only that decade's folder is read."""
+    if "decade" in readings.columns:
+        readings = readings.where(F.col("decade") == year - year % 10)
+    return readings.where(F.col("year") == year)
+
+
 def read_wide_table(
     spark: SparkSession, folder: str, *, year: int | None = None, location_id: int | None = None
 ) -> DataFrame:
     """Read the export, or only the files that can hold the given year or station."""
     rows = spark.read.schema(_SCHEMA).parquet(require(spark, folder, f"{WIDE_TABLE}.parquet"))
     if year is not None:
-        rows = rows.where((F.col("decade") == year - year % 10) & (F.col("year") == year))
+        rows = in_year(rows, year)
     if location_id is not None:
         rows = rows.where(F.col("location_id") == location_id)
     return rows.select(*_COLUMNS)

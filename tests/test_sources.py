@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from stationlake.errors import MissingInputError, NoRecordsError, StationLakeError
+from stationlake.operators.reports import rain_in_year
 from stationlake.plans import raw_files, reports, store
 from stationlake.sources import scratch, text_files
 from stationlake.sources.releases import publish, publishing
+from stationlake.sources.store import read_readings
 from stationlake.sources.tables import read_register, read_station_lines, read_table
 from stationlake.sources.wide import read_wide_table
 from tests.builders import MONTHS, arrow_table, day, reading, station_file, summary, write_store, write_tables
@@ -123,9 +125,9 @@ class TestWideTable:
         assert summary(exported) == {"n_exported": 144, "n_left_out": 48}
 
     def test_one_year_is_read_from_one_folder(self, spark, exported):
-        year = read_wide_table(spark, exported, year=1991)
-        assert year.count() == 36
-        assert "= 1990)" in next(line for line in plan_of(year).splitlines() if "PartitionFilters" in line)
+        for year in (read_wide_table(spark, exported, year=1991), rain_in_year(read_readings(spark, exported), 1991)):
+            assert year.count() == 36
+            assert "= 1990)" in next(line for line in plan_of(year).splitlines() if "PartitionFilters" in line)
 
     def test_one_station_is_sought_in_sorted_files(self, spark, exported):
         assert "EqualTo(location_id,2)" in plan_of(read_wide_table(spark, exported, location_id=2))

@@ -4,12 +4,12 @@ import math
 
 import pytest
 
-from stationlake.errors import ConstraintError, NoRecordsError
+from stationlake.errors import ConcurrentUpdateError, ConstraintError, NoRecordsError
 from stationlake.operators import ids, loading
 from stationlake.plans import quality, raw_files, store
 from stationlake.schema import METRICS_AND_FLAGS, MONTH_KEY
-from stationlake.sources.releases import Release
-from stationlake.sources.store import read_store
+from stationlake.sources.releases import Release, publish
+from stationlake.sources.store import read_store, updating
 from stationlake.sources.tables import read_table
 from tests import awkward
 from tests.builders import TIDY_HEADER, reading, station_file, store_tables, summary, tidy_file, write_tables
@@ -178,6 +178,20 @@ def test_the_register_is_merged_by_its_latest_entries(spark, awkward_dir, output
     assert rows_of(read_table(spark, output, "locations")) == written
 
 
+def test_an_update_that_another_run_overtook_is_withheld(spark, tmp_path):
+    folder = write_tables(tmp_path, **store_tables([reading(1, 2000, 1)]))
+
+    def renamed(name):
+        return read_store(spark, folder).locations.replace("Station 1", name)
+
+    with pytest.raises(ConcurrentUpdateError), updating(spark, folder, folder) as release:
+        release.write(locations=renamed("Slow"))
+        with updating(spark, folder, folder) as overtaking:
+            overtaking.write(locations=renamed("Quick"))
+            publish(spark.range(1), folder, "unrelated")
+    assert_same_rows(read_store(spark, folder).locations.select("name"), [("Quick",)])
+
+
 def test_serial_numbers_are_unique_and_do_not_depend_on_partitioning(spark):
     def numbered(n_partitions):
         return rows_of(spark.range(20_000).repartition(n_partitions).select(ids.serial(["id"]), "id"))
