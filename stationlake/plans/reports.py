@@ -1,6 +1,10 @@
-"""The standing reports, one at a time, all at once, or as users ask for them."""
+"""The standing reports, one at a time, all at once, or as users ask for them.
+
+Estimated values count like measured ones unless a report is run with ``exclude_estimated``.
+"""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +22,16 @@ _REPORTED_COLUMNS = ("location_id", "year", "month", "season", *METRICS)
 _NAMES_IN_MESSAGE = 50
 
 
-def avg_temp_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_temp_by_month(spark: SparkSession, data_dir: str, *, exclude_estimated: bool = False) -> DataFrame:
     """The seasonal temperature curve: mean maximum and minimum per month over all years."""
-    return reports.temperature_by_month(read_readings(spark, data_dir)).orderBy("month")
+    readings = read_readings(spark, data_dir, exclude_estimated=exclude_estimated)
+    return reports.temperature_by_month(readings).orderBy("month")
 
 
-def rainfall_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def rainfall_by_season(spark: SparkSession, data_dir: str, *, exclude_estimated: bool = False) -> DataFrame:
     """Total and mean monthly rainfall per season, the wettest first."""
-    return reports.seasons_by_rain(read_readings(spark, data_dir))
+    readings = read_readings(spark, data_dir, exclude_estimated=exclude_estimated)
+    return reports.seasons_by_rain(readings)
 
 
 def rainfall_trend_for_year(spark: SparkSession, data_dir: str, *, year: int = 2025) -> DataFrame:
@@ -36,36 +42,42 @@ def rainfall_trend_for_year(spark: SparkSession, data_dir: str, *, year: int = 2
     return months
 
 
-def hottest_months(spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS) -> DataFrame:
+def hottest_months(
+    spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS, exclude_estimated: bool = False
+) -> DataFrame:
     """The hottest months on record, by mean daily maximum.
 
     Ties go to the earlier month, then to the lower station id. Implausible values are not filtered out.
     """
-    readings = read_readings(spark, data_dir, lambda store: shortlists.highest(store, "tmax_c", n))
-    return reports.hottest(readings, n)
+    shortlist = partial(shortlists.highest, metric="tmax_c", n=n)
+    return reports.hottest(read_readings(spark, data_dir, shortlist, exclude_estimated=exclude_estimated), n)
 
 
-def coldest_months(spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS) -> DataFrame:
+def coldest_months(
+    spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS, exclude_estimated: bool = False
+) -> DataFrame:
     """The coldest months on record, by days of air frost.
 
     Ties go to the earlier month, then to the lower station id. Implausible values are not filtered out.
     """
-    readings = read_readings(spark, data_dir, lambda store: shortlists.highest(store, "air_frost_days", n))
-    return reports.coldest(readings, n)
+    shortlist = partial(shortlists.highest, metric="air_frost_days", n=n)
+    return reports.coldest(read_readings(spark, data_dir, shortlist, exclude_estimated=exclude_estimated), n)
 
 
-def sunny_vs_cloudy(spark: SparkSession, data_dir: str) -> DataFrame:
+def sunny_vs_cloudy(spark: SparkSession, data_dir: str, *, exclude_estimated: bool = False) -> DataFrame:
     """How many months were sunnier, and how many cloudier, than the mean of their calendar month.
 
     Monthly data has no sunny or cloudy days, so each month is judged against its season instead. A
     month exactly at the mean counts as sunnier.
     """
-    return reports.sunshine_classes(read_readings(spark, data_dir))
+    readings = read_readings(spark, data_dir, exclude_estimated=exclude_estimated)
+    return reports.sunshine_classes(readings)
 
 
-def decade_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def decade_trends(spark: SparkSession, data_dir: str, *, exclude_estimated: bool = False) -> DataFrame:
     """Mean maximum, minimum and monthly rainfall per decade: the long-term climate check."""
-    return reports.decade_means(read_readings(spark, data_dir)).orderBy("decade")
+    readings = read_readings(spark, data_dir, exclude_estimated=exclude_estimated)
+    return reports.decade_means(readings).orderBy("decade")
 
 
 def weather_in_place(

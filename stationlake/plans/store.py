@@ -73,13 +73,21 @@ def load_star_schema(
 
 
 def rebuild_from_raw_files(
-    spark: SparkSession, data_dir: str, *, buckets: int | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    exclude_provisional: bool = False,
+    buckets: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Go from raw files through tidy CSV to a fresh store, and summarise each station from it.
 
-    Fails, keeping any earlier output, if no file holds a record.
+    Fails, keeping any earlier output, if no file holds a record. With ``exclude_provisional``, provisional
+    lines are passed over, so a month has its latest final version or is left out.
     """
     lines = read_station_lines(spark, data_dir)
+    if exclude_provisional:
+        lines = lines.where(~parsing.is_provisional())
     entries = read_register(spark, data_dir, required=False)
     parsing.require_records(lines)
     with publishing(spark, output) as release:

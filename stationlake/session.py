@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting once the measured partitions of a join side are known to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
+    # Station files are small; the default would give a task only a few dozen of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the legacy default, this encoding carries statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch runs more generated classes than the default cache holds, and the next runs them again.

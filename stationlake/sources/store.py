@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stationlake.errors import ConcurrentUpdateError, MissingInputError
 from stationlake.functions.values import finite_columns
-from stationlake.schema import FLAGS, METRICS, SCHEMAS
+from stationlake.schema import FLAG_OF, FLAGS, METRICS, SCHEMAS
 from stationlake.sources.buckets import Buckets
 from stationlake.sources.releases import Release, locate, publishing
 from stationlake.sources.tables import no_rows
@@ -104,20 +104,30 @@ def read_store(spark: SparkSession, folder: str, *, needs_locations: bool = True
     return Store(*map(read, STORE_TABLES), layouts["observations"])
 
 
+def _without_estimates(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.expr(f"if(int({flag}) = 1, NULL, {name})") for name, flag in FLAG_OF.items()})
+
+
 def read_readings(
-    spark: SparkSession, folder: str, from_store: Callable[[Store], DataFrame] = Store.readings
+    spark: SparkSession,
+    folder: str,
+    from_store: Callable[[Store], DataFrame] = Store.readings,
+    *,
+    exclude_estimated: bool = False,
 ) -> DataFrame:
     """The readings of the folder's store or, where it holds only a wide export, of that.
 
-    A report that needs few of the readings can pass a cheaper way to get them ``from_store``.
+    A report that needs few of the readings can pass a cheaper way to get them ``from_store``. With
+    ``exclude_estimated``, estimated values count as missing.
     """
+    counted = _without_estimates if exclude_estimated else lambda rows: rows
     try:
         store = read_store(spark, folder, needs_locations=False)
     except MissingInputError:
         if has_wide_table(spark, folder):
-            return read_wide_table(spark, folder)
+            return counted(read_wide_table(spark, folder))
         raise
-    return from_store(store)
+    return from_store(replace(store, weather_metrics=counted(store.weather_metrics)))
 
 
 def write_store(store: Store, release: Release, **side_tables: DataFrame) -> Store:

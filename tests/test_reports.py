@@ -3,6 +3,7 @@ import pytest
 from stationlake.errors import MissingInputError
 from stationlake.operators import shortlists
 from stationlake.plans import catalog, charts, climate, reports, store
+from stationlake.schema import FLAGS, METRICS
 from stationlake.sources.tables import read_table
 from tests import awkward
 from tests.builders import MONTHS, reading, store_tables, write_store, write_tables
@@ -36,6 +37,26 @@ def test_the_year_is_a_parameter_and_an_empty_one_is_pointed_out(spark, tmp_path
     assert "no readings for 1066" in caplog.text
 
 
+def test_estimates_can_be_left_out_of_the_pooled_reports(spark, tmp_path, output):
+    def month(year, value, flag):
+        return reading(1, year, 1, **dict.fromkeys(METRICS, value), **dict.fromkeys(FLAGS, flag))
+
+    data_dir = write_store(tmp_path, [month(1990, 1.0, 0), month(1991, 3.0, None), month(1992, 20.0, 1)])
+    store.export_wide_readings(spark, data_dir, output=output)
+    ranking = [(1, 1, 1991, 1, 3.0), (2, 1, 1990, 1, 1.0)]
+    expected = {
+        reports.avg_temp_by_month: [(1, 2.0, 2.0)],
+        reports.rainfall_by_season: [("Winter", 4.0, 2.0, 1)],
+        reports.hottest_months: ranking,
+        reports.coldest_months: ranking,
+        reports.sunny_vs_cloudy: [("Cloudier than average", 1), ("Sunnier than average", 1)],
+        reports.decade_trends: [(1990, 2.0, 2.0, 2.0)],
+    }
+    for job, rows in expected.items():
+        for folder in (data_dir, output):
+            assert_same_rows(job(spark, folder, exclude_estimated=True), rows)
+
+
 def test_a_place_is_plain_text_in_any_case(spark, awkward_dir):
     for hint, name in {"%": "100% auto_log", "îLE ST": "Île Størm"}.items():
         assert_same_rows(reports.weather_in_place(spark, awkward_dir, hint=hint).select("name"), [(name,)] * 6)

@@ -104,6 +104,15 @@ def test_a_failed_rebuild_keeps_the_store_and_a_repeated_one_equals_it(spark, tm
     assert summary(output)["n_observations"] == 6
 
 
+def test_a_rebuild_can_pass_over_provisional_lines(spark, tmp_path):
+    lines = [
+        *station_file("A", 0, "2026 1 4 0 0 0 0"),
+        *station_file("A", 1, "2026 1 5 0 0 0 0 Provisional", "2026 2 6 0 0 0 0 Provisional"),
+    ]
+    built = store.rebuild_from_raw_files(spark, write_tables(tmp_path, station_lines=lines), exclude_provisional=True)
+    assert_same_rows(built.select("n_observations", "avg_tmax"), [(1, 4.0)])
+
+
 class TestUpsert:
     @pytest.fixture(scope="class")
     @staticmethod
