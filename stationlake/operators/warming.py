@@ -1,10 +1,10 @@
-"""Long-term temperature change, per station and for the network as a whole."""
+"""Long-term temperature change at each station."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,13 +12,13 @@ from stationlake.functions import exact
 from stationlake.functions.periods import decade
 from stationlake.operators.shapes import aggregate_per_metric, by_station, complete_years
 from stationlake.schema import TEMPERATURES
-from stationlake.sources.scratch import cached
-from stationlake.sources.tables import no_rows
 
 SPEED_UP_FROM = 1990
 MIN_YEARS_FOR_SLOPE = 10
 MIN_YEARS_FOR_ROBUST_TREND = 20
 
+_YEARS_PER_BLOCK = 256
+
 
 def annual_values(readings: DataFrame) -> DataFrame:
     """The mean maximum of each complete station-year as ``value``, and its exact sum as ``tmax_c``."""
@@ -71,12 +71,22 @@ def acceleration(readings: DataFrame, since: int = SPEED_UP_FROM) -> DataFrame:
     )
 
 
+def _pairs_in_blocks(n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The earlier and the later place of every two among ``n``, a bounded number at a time."""
+    for start in range(0, n, _YEARS_PER_BLOCK):
+        earlier, later = np.triu_indices(min(_YEARS_PER_BLOCK, n - start), 1, n - start)
+        yield start + earlier, start + later
+
+
 def _theil_sen(years: pd.Series, values: pd.Series, ranks: pd.Series) -> pd.DataFrame:
     trends = []
     for year, value, rank in zip(years, values, ranks):
-        earlier, later = np.triu_indices(len(year), 1)
-        slopes = (value[later] - value[earlier]) / (year[later] - year[earlier])
-        trends.append((10 * np.median(slopes), np.sign(rank[later] - rank[earlier]).sum()))
+        slopes, n_filled, score = np.empty(math.comb(len(year), 2)), 0, 0
+        for earlier, later in _pairs_in_blocks(len(year)):
+            slopes[n_filled : n_filled + len(later)] = (value[later] - value[earlier]) / (year[later] - year[earlier])
+            n_filled += len(later)
+            score += np.sign(rank[later] - rank[earlier]).sum()
+        trends.append((10 * np.median(slopes, overwrite_input=True), score))
     return pd.DataFrame(trends, columns=["slope_per_decade", "trend_score"])
 
 
@@ -98,71 +108,3 @@ def robust_trends(readings: DataFrame) -> DataFrame:
         .withColumn("trend", trend("series.year", "series.value", "series.rank"))
         .select("location_id", "n_years", "trend.*")
     )
-
-
-def _shared_year_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For every two years, the sum of 1/n over a batch's stations that have both among their n years."""
-    for batch in batches:
-        sizes = batch["years"].map(len).to_numpy()
-        years, column = np.unique(np.concatenate(batch["years"].to_numpy()), return_inverse=True)
-        present = np.zeros((len(batch), len(years)))
-        present[np.repeat(np.arange(len(batch)), sizes), column] = 1
-        weights = present.T @ (present / sizes[:, None])
-        one, other = np.nonzero(weights)
-        yield pd.DataFrame({"year": years[one], "other_year": years[other], "weight": weights[one, other]})
-
-
-def _solve_levels(years: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-    """Solve the normal equations for the years that are linked to the best-observed one."""
-    weights = np.zeros((len(years), len(years)))
-    one, other = (years["year"].searchsorted(shared[name]) for name in ("year", "other_year"))
-    weights[one, other] = shared["weight"]
-    linked = years.index == years.sort_values(["n_stations", "year"]).index[-1]
-    while (reached := weights[linked].any(axis=0)).sum() > linked.sum():
-        linked = reached
-    years, weights = years[linked], weights[np.ix_(linked, linked)]
-
-    # Adding a constant to all levels fits equally well, so the first is pinned at zero for the solve.
-    equations = np.diag(years["n_stations"]) - weights
-    levels = np.r_[0.0, np.linalg.solve(equations[1:, 1:], years["centred"].to_numpy()[1:])]
-    # A year's share is the weight it has in the stations' means, summed over the stations.
-    shares = weights.diagonal()
-    mean_offset = (years["weighted"].sum() - shares @ levels) / shares.sum()
-    return years[["year", "n_stations"]].assign(level=levels + mean_offset)
-
-
-def network_levels(readings: DataFrame) -> DataFrame:
-    """One level per year, from the least-squares fit of annual value = year level + station offset.
-
-    A station's best offset is its mean residual, so the offsets can be eliminated. Spark sums what
-    remains, one equation per year, over all stations in one pass. Only those equations are
-    collected; their size depends on the calendar and not on the number of stations.
-    """
-    stations = (
-        annual_values(readings)
-        .groupBy("location_id")
-        .agg(F.collect_list(F.struct("year", "value")).alias("series"), F.avg("value").alias("mean"))
-    )
-    with cached(stations):
-        years = (
-            stations.select(F.inline("series"), "mean", F.size("series").alias("n_years"))
-            .groupBy("year")
-            .agg(
-                F.count("*").alias("n_stations"),
-                F.expr("sum(value - mean)").alias("centred"),
-                F.expr("sum(value / n_years)").alias("weighted"),
-            )
-            .toPandas()
-        )
-        shared = (
-            stations.select(F.col("series.year").alias("years"))
-            .mapInPandas(_shared_year_weights, "year int, other_year int, weight double")
-            .groupBy("year", "other_year")
-            .agg(F.sum("weight").alias("weight"))
-            .toPandas()
-        )
-    spark, schema = readings.sparkSession, "year int, n_stations bigint, level double"
-    if years.empty:
-        return no_rows(spark, schema)
-    levels = _solve_levels(years.sort_values("year", ignore_index=True), shared)
-    return spark.createDataFrame(pa.Table.from_pandas(levels, preserve_index=False), schema)

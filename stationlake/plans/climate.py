@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.periods import NORMAL_PERIOD
-from stationlake.operators import climatology, extremes, rainfall, reports, warming
+from stationlake.operators import climatology, extremes, network_series, rainfall, reports, warming
 from stationlake.sources.releases import publish
 from stationlake.sources.store import read_readings
 
@@ -178,4 +178,4 @@ def network_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     Years that no chain of stations links to the best-observed year cannot be compared with it and are
     left out.
     """
-    return warming.network_levels(read_readings(spark, data_dir))
+    return network_series.levels(read_readings(spark, data_dir))

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from stationlake.operators import hot_keys, proximity, versions
+from stationlake.operators import hot_keys, network_series, proximity, versions
 from stationlake.operators.components import components
 from stationlake.plans import catalog, spatial
 from stationlake.sources.tables import read_station_lines, read_table
@@ -54,6 +54,24 @@ def test_files_longer_than_a_block(spark, tmp_path, job):
     assert_job_equals_sql(spark, write_tables(tmp_path, station_lines=lines + lines[:1] * 9000), job)
 
 
+def test_a_robust_trend_takes_every_pair_of_a_record_longer_than_a_block(spark, tmp_path):
+    rng = random.Random(6)
+    years = rng.sample(range(1000, 2000), 600)
+    readings = [reading(1, y, m, tmax_c=rng.randrange(30) / 10, tmin_c=0.0) for y in years for m in MONTHS]
+    assert_job_equals_sql(spark, write_store(tmp_path, readings), "robust_warming_trend")
+
+
+def test_the_network_series_copes_with_a_record_that_fills_the_calendar(spark):
+    months = spark.range(120_000).selectExpr("int(id div 12) AS year", "int(id % 12 + 1) AS month")
+    readings = (
+        months.selectExpr("*", "explode(array(0L, 1L, 2L)) AS location_id")
+        .where("location_id = 0 OR year div 100 = 18 + location_id")
+        .selectExpr("*", "double(year % 7 + 10 * location_id) AS tmax_c", "0D AS tmin_c")
+    )
+    expected = [(year, 1 + (1900 <= year < 2100), year % 7 + 10.0) for year in range(10_000)]
+    assert_same_rows(network_series.levels(readings), expected)
+
+
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """A crowd on one spot, dense patches about two kilometres apart, a long chain, a pole and open country."""
