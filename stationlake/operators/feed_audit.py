@@ -116,8 +116,9 @@ def _file_contents(lines: DataFrame) -> DataFrame:
         .groupBy(*FILE_KEY, F.expr(f"line_no div {_LINES_PER_BLOCK}").alias("block"))
         .agg(F.collect_set("line").alias("lines"))
     )
-    through_block = F.sum(F.size("lines")).over(Window.partitionBy(*FILE_KEY).orderBy("block"))
-    offsets = blocks.select(*block_key, (through_block - F.size("lines")).alias("offset"))
+    through_block = F.sum("n").over(Window.partitionBy(*FILE_KEY).orderBy("block"))
+    sizes = blocks.select(*block_key, F.size("lines").alias("n"))
+    offsets = sizes.select(*block_key, (through_block - F.col("n")).alias("offset"))
     content = group_fingerprint(F.col("offset") + F.col("place"), F.col("line").dropFields("line_no"))
     return (
         blocks.join(offsets, block_key)

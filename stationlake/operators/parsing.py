@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stationlake.errors import NoRecordsError
 from stationlake.functions.values import WHITE_SPACE, as_number, finite_columns, is_blank, trimmed
-from stationlake.schema import FLAG_OF, LINE_KEY, METRICS, METRICS_AND_FLAGS
+from stationlake.schema import FILE_KEY, FLAG_OF, LINE_KEY, METRICS, METRICS_AND_FLAGS
 
 # The marks of the station file format.
 PROVISIONAL = "Provisional"
@@ -37,6 +37,21 @@ _PLAIN_LINE = (
     + rf"\s+(?:{_PLAIN_VALUE}{AUTOMATIC_SENSOR}?|{MISSING})(?!\S)"
 )
 
+_LINES_PER_BLOCK = 256
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Every line once, however often it was landed.
+
+    Consecutive lines of a file travel as one block, which is cheaper than shuffling them singly and
+    keeps them in order. Blocks have a fixed size, so even a huge file is spread over all tasks.
+    """
+    return (
+        lines.groupBy(*FILE_KEY, F.expr(f"line_no div {_LINES_PER_BLOCK}"))
+        .agg(F.collect_set(F.struct("line_no", "line_text")).alias("lines"))
+        .select(*FILE_KEY, F.inline(F.sort_array("lines")))
+    )
+
 
 def is_data_line() -> Column:
     """Whether ``line_text`` holds a month's record."""
@@ -111,7 +126,7 @@ def with_values(rows: DataFrame) -> DataFrame:
 
 def records(lines: DataFrame) -> DataFrame:
     """One record per data line, however often the line was landed."""
-    parsed = with_values(data_lines(lines.distinct()))
+    parsed = with_values(data_lines(distinct_lines(lines)))
     return parsed.select(*LINE_KEY, "year", "month", *METRICS_AND_FLAGS, "is_provisional")
 
 

@@ -9,6 +9,15 @@ from stationlake.sources.releases import publish, publishing
 from stationlake.sources.tables import read_station_lines, read_table
 
 
+def land_station_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Publish every line of the raw files, once, as the Parquet table ``station_lines``.
+
+    Listing and opening millions of small text files takes longer than any job on their content. With
+    the output folder as their data folder, later jobs read a few large files instead.
+    """
+    return publish(parsing.distinct_lines(read_station_lines(spark, data_dir)), output, "station_lines")
+
+
 def parse_station_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn raw station files into one tidy record per data line and publish them as CSV.
 
