@@ -14,6 +14,11 @@ def latest_entries(register: DataFrame) -> DataFrame:
     return register.groupBy("name").agg(latest.alias("facts")).select("name", "facts.*")
 
 
+def with_fallbacks(register: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add each ``station``'s facts as an entry without a time, which any real entry for the name overrides."""
+    return register.unionByName(sites.withColumnRenamed("station", "name"), allowMissingColumns=True)
+
+
 def nameless_entries(register: DataFrame) -> DataFrame:
     """The entries that cannot be used because their name is null or blank."""
     return register.where(is_blank("name"))

@@ -8,7 +8,7 @@ never a mixture. ``store_dir`` names the store to update where it does not lie i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators import compaction, ids, loading, merging, parsing, register, reports, versions
+from stationlake.operators import compaction, feed_audit, ids, loading, merging, parsing, register, reports, versions
 from stationlake.schema import SCHEMAS
 from stationlake.sources import tidy_csv
 from stationlake.sources.releases import Release, locate, publishing
@@ -76,19 +76,24 @@ def rebuild_from_raw_files(
     spark: SparkSession,
     data_dir: str,
     *,
+    facts_from_headers: bool = False,
     exclude_provisional: bool = False,
     buckets: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Go from raw files through tidy CSV to a fresh store, and summarise each station from it.
 
-    Fails, keeping any earlier output, if no file holds a record. With ``exclude_provisional``, provisional
-    lines are passed over, so a month has its latest final version or is left out.
+    Fails, keeping any earlier output, if no file holds a record. With ``facts_from_headers``, a station
+    that is not in the register gets the position and height that its files state. With
+    ``exclude_provisional``, provisional lines are passed over, so a month has its latest final version or
+    is left out.
     """
     lines = read_station_lines(spark, data_dir)
     if exclude_provisional:
         lines = lines.where(~parsing.is_provisional())
     entries = read_register(spark, data_dir, required=False)
+    if facts_from_headers:
+        entries = register.with_fallbacks(entries, feed_audit.header_sites(lines))
     parsing.require_records(lines)
     with publishing(spark, output) as release:
         path = f"{release.path}/{tidy_csv.TIDY_RECORDS}"

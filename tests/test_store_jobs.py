@@ -7,12 +7,12 @@ import pytest
 from stationlake.errors import ConcurrentUpdateError, ConstraintError, NoRecordsError
 from stationlake.operators import ids, loading
 from stationlake.plans import quality, raw_files, store
-from stationlake.schema import METRICS_AND_FLAGS, MONTH_KEY
+from stationlake.schema import METRICS_AND_FLAGS, MONTH_KEY, STATION_FACTS
 from stationlake.sources.releases import Release, publish
 from stationlake.sources.store import read_store, updating
 from stationlake.sources.tables import read_table
 from tests import awkward
-from tests.builders import TIDY_HEADER, reading, station_file, store_tables, summary, tidy_file, write_tables
+from tests.builders import TIDY_HEADER, day, reading, station_file, store_tables, summary, tidy_file, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -113,6 +113,18 @@ def test_a_rebuild_can_pass_over_provisional_lines(spark, tmp_path):
     assert_same_rows(built.select("n_observations", "avg_tmax"), [(1, 4.0)])
 
 
+def test_headers_can_stand_in_for_missing_register_entries(spark, tmp_path):
+    text = ("Site: Lat 54.2 Lon -0.1, 47 metres", "2026 1 4 0 0 0 0")
+    data_dir = write_tables(
+        tmp_path,
+        station_lines=station_file("Entered", 0, *text) + station_file("Not entered", 0, *text),
+        station_register=[(1, "Entered", 50.0, 1.0, None, day(-100))],
+    )
+    built = store.rebuild_from_raw_files(spark, data_dir, facts_from_headers=True)
+    expected = [("Entered", 50.0, 1.0, None), ("Not entered", 54.2, -0.1, 47.0)]
+    assert_same_rows(built.select("station", *STATION_FACTS), expected)
+
+
 class TestUpsert:
     @pytest.fixture(scope="class")
     @staticmethod
