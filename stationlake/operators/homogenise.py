@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.periods import month_index, year_and_month
 from stationlake.operators import proximity
-from stationlake.operators.shapes import by_station, calendar_months, monthly_arrays, row_per_metric, spread_over_tasks
+from stationlake.operators.shapes import by_station, calendar_months, monthly_arrays, row_per_metric
 from stationlake.schema import TEMPERATURES
 from stationlake.sources.scratch import checkpointed
 
@@ -82,7 +82,7 @@ def _testimonies(records: DataFrame, witnesses: DataFrame) -> DataFrame:
 
     theirs = records.select(F.col("location_id").alias("neighbour_id"), F.struct("*").alias("other"))
     pairs = (
-        spread_over_tasks(witnesses.join(theirs, "neighbour_id"), "location_id")
+        by_station(witnesses.join(theirs, "neighbour_id"))
         .join(records.select("location_id", F.struct("*").alias("own")), "location_id")
         .withColumns({"first": F.greatest("own.first", "other.first"), "last": F.least("own.last", "other.last")})
         .where("first < last")

@@ -3,6 +3,7 @@
 Each publishes all its tables in one release, so a reader sees the old store or the new one and
 never a mixture. ``store_dir`` names the store to update where it does not lie in the data folder.
 ``buckets`` sets the number of buckets of the two large tables, which otherwise follows their size.
+With ``since``, such as ``"2026-07-01T00:00:00Z"``, a merge parses only the files dropped from then on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,14 +109,19 @@ def verify_load(spark: SparkSession, data_dir: str, *, n: int = reports.VERIFIED
 
 
 def upsert_files_into_store(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: str | None = None,
+    store_dir: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Add new stations and months from the raw files, correct changed ones and keep the rest.
 
     Returns every month afterwards with its action: inserted, updated, unchanged or kept. Stations,
     dates and observations keep their ids, and the same files change nothing a second time.
     """
-    months = versions.current_versions(read_station_lines(spark, data_dir))
+    months = versions.current_versions(read_station_lines(spark, data_dir, since))
     with updating(spark, store_dir or data_dir, output) as release:
         merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
         write_store(merging.merged_store(merge), release)
@@ -123,14 +129,19 @@ def upsert_files_into_store(
 
 
 def reload_from_newest_file(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: str | None = None,
+    store_dir: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Replace the stretch of months that each station's newest file covers, dropping months it lacks.
 
     Unlike an upsert, this lets a station withdraw a month. A file without data is passed over. Returns,
     per station, how many months were replaced, inserted and deleted.
     """
-    months = versions.newest_file_months(read_station_lines(spark, data_dir))
+    months = versions.newest_file_months(read_station_lines(spark, data_dir, since))
     with updating(spark, store_dir or data_dir, output) as release:
         merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
         deleted = staged(merging.withdrawn_observations(merge))

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.errors import MissingInputError
 from stationlake.schema import SCHEMAS
@@ -41,13 +42,14 @@ def _read_forms(spark: SparkSession, folder: str, readers: dict[str, Callable[[s
     return reduce(DataFrame.unionByName, (readers[name](paths[name]) for name in sorted(paths)))
 
 
-def read_station_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every raw station file: station, dropped_at, line_no, line_text."""
+def read_station_lines(spark: SparkSession, folder: str, since: str | None = None) -> DataFrame:
+    """station, dropped_at, line_no and line_text of all raw files, or of those dropped ``since`` an instant."""
     readers = {
         "station_lines.parquet": spark.read.schema(SCHEMAS["station_lines"]).parquet,
         STATION_FILES: lambda path: text_files.read_lines(spark, path, "txt"),
     }
-    return _read_forms(spark, folder, readers)
+    lines = _read_forms(spark, folder, readers)
+    return lines.where(F.col("dropped_at") >= F.lit(since).cast("timestamp")) if since else lines
 
 
 def read_tidy_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """What makes the jobs scale has to be visible in their physical plans."""
 
+from dataclasses import replace
+
 import pytest
 
-from stationlake.operators import parsing, places, proximity, reports, versions
+from stationlake.operators import parsing, places, proximity, rainfall, reports, versions
 from stationlake.plans import catalog
-from stationlake.sources.store import read_readings
+from stationlake.sources.store import read_readings, read_store
 from stationlake.sources.tables import read_station_lines, read_table
 from tests.compare import plan_of
 
@@ -52,6 +54,24 @@ def test_a_report_reads_only_its_columns_and_years(spark, sample_dir):
     assert "EqualTo(year,2001)" in plan
 
 
+@pytest.mark.parametrize("report", [reports.decade_means, rainfall.dry_spells])
+def test_a_metrics_row_that_many_observations_share_is_split_over_tasks(spark, sample_dir, settings, report):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "100",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    store = read_store(spark, sample_dir)
+    shared = f"if(observation_id % 3 = 0, {store.weather_metrics.first().metric_id}, metric_id) AS metric_id"
+    observations = store.observations.repartition(4).selectExpr("location_id", "date_id", shared)
+    result = report(replace(store, observations=observations).readings())
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_parsing_stays_in_the_jvm(spark, sample_dir):
     steps = steps_of(parsing.records(read_station_lines(spark, sample_dir)))
     assert steps.count("Exchange") == 1

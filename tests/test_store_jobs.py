@@ -174,6 +174,13 @@ def test_changing_a_month_spares_those_that_shared_its_values(spark, tmp_path, o
     assert_same_rows(read_store(spark, output).readings().select("location_id", "month", "tmax_c"), expected)
 
 
+def test_an_upsert_can_skip_the_files_before_an_instant(spark, tmp_path):
+    lines = station_file("Station 1", 0, "2000 1 1 0 0 0 0") + station_file("Station 1", 1, "2000 2 2 0 0 0 0")
+    data_dir = write_tables(tmp_path, **store_tables([reading(1, 2000, 1, tmax_c=9.0)]), station_lines=lines)
+    merged = store.upsert_files_into_store(spark, data_dir, since=day(1).isoformat())
+    assert_same_rows(merged.select("month", "tmax_c", "action"), [(1, 9.0, "kept"), (2, 2.0, "inserted")])
+
+
 def test_the_register_is_merged_by_its_latest_entries(spark, awkward_dir, output):
     tables = awkward.tables()
 
