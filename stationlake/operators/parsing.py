@@ -105,9 +105,10 @@ def cell_of(metric: str) -> Column:
 
 def _without_marks(metric: str) -> Column:
     cell = f"trim(TRAILING '{AUTOMATIC_SENSOR}' FROM {metric}_cell)" if metric == "sun_hours" else f"{metric}_cell"
+    # A failing cast is slow, so the missing mark is turned into null here.
     return F.expr(
-        f"CASE WHEN endswith({cell}, '{ESTIMATED}') THEN left({cell}, length({cell}) - 1) "
-        f"WHEN {cell} != '{MISSING}' THEN {cell} END"
+        f"CASE WHEN startswith({cell}, '{MISSING}') THEN NULL "
+        f"WHEN endswith({cell}, '{ESTIMATED}') THEN left({cell}, length({cell}) - 1) ELSE {cell} END"
     )
 
 
