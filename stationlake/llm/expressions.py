@@ -14,6 +14,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def text_bytes() -> Column:
+    """The ``text`` column as UTF-8 bytes named ``data``, with null read as empty."""
+    return whole_text().cast("binary").alias("data")
+
+
 def matches_of(text: Column, pattern: str, group: int = 0) -> Column:
     """The leftmost non-overlapping matches of a pattern."""
     return F.regexp_extract_all(text, F.lit(pattern), group)

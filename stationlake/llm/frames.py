@@ -33,6 +33,11 @@ def unpack(packed: DataFrame, like: DataFrame, *added: str) -> DataFrame:
     return packed.select(*restored, *added)
 
 
+def schema_with(rows: DataFrame, kept: str, added: str) -> str:
+    """The schema of a task's output that hands on the column ``kept`` and appends the ``added`` ones."""
+    return f"{kept} {rows.schema[kept].dataType.simpleString()}, {added}"
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a table in the shared folder, and free the shuffle files that this took."""
     settings = rows.sparkSession.conf

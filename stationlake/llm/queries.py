@@ -3,9 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import lines, mixing, quality, secrets
-from stationlake.llm.expressions import whole_text
-from stationlake.llm.tables import read_documents, trusted_documents
+from stationlake.llm import (
+    cross_entropy,
+    decontamination,
+    language,
+    licenses,
+    lines,
+    mixing,
+    quality,
+    secrets,
+    simhash,
+    substrings,
+)
+from stationlake.llm.expressions import total, whole_text
+from stationlake.llm.tables import read_benchmark, read_documents, trusted_documents
+
+FOLDS = 5
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +33,30 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess(docs, quality.fit_log_ratios(trusted_documents(spark, data_dir), docs))
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's loss under a model of the trusted documents and one of the corpus; low scores are good."""
+    docs = read_documents(spark, data_dir)
+    return cross_entropy.score(docs, cross_entropy.fit_models(trusted_documents(spark, data_dir), docs))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in long repeats and in how many runs, with the SHA-256 of the rest."""
+    n_removed = total(F.transform("removed", lambda span: span["end"] - span["start"]))
+    return substrings.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the count and digest of its secrets of known shapes, and all its spans as ``kind:start:end``."""
 
@@ -42,3 +79,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch of the corpus, in which a source's share follows the square root of its size."""
     docs = read_documents(spark, data_dir)
     return mixing.mix(docs, mixing.repetition_rates(docs))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that never saw the ``held_out`` fifth of the ids.
+
+    A row without an id belongs to no fold: it is neither held out nor learned from.
+    """
+    docs = read_documents(spark, data_dir)
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    predictions = language.identify(docs, language.fit_languages(docs.where(fold != 0)))
+    return predictions.select("doc_id", fold.eqNullSafe(0).alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that governs each document, its category, and the licences and sentences that were recognised."""
+    found = licenses.scan_licenses(read_documents(spark, data_dir))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentences")})
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are benchmark passages, from how many items, with the SHA-256 of their ids."""
+    found = decontamination.contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
