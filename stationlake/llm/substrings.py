@@ -168,8 +168,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_bucket: in
     shorter, and a null text is empty. Cuts can fall inside a character, which is why ``kept`` is
     binary. ``max_bucket`` affects only the plan, never the result.
     """
-    if min_length < 1:
-        raise ValueError("A repeat must be at least one byte long.")
+    if min_length < 2:
+        raise ValueError("A repeat must be at least two bytes long.")
     texts = pack(docs).select(F.col("row_key").alias("text_key"), text_bytes())
     seed_lengths = sorted({max(min_length * eighths // 8, 1) for eighths in (2, 7, 8)})
     spans = settled(

@@ -67,9 +67,8 @@ def _merge_sort(groups: np.ndarray, compare: Comparison) -> np.ndarray:
             precedes = compare(order[probe], order[searching]) < in_right[searching]
             low[searching[precedes]] = probe[precedes] + 1
             high[searching[~precedes]] = probe[~precedes]
-        merged = np.empty_like(order)
-        merged[places + low - middle] = order
-        order, width = merged, 2 * width
+        # Ranking the places, instead of assigning them, loses no element where collisions made two agree.
+        order, width = order[np.argsort(places + low - middle, kind="stable")], 2 * width
     return order
 
 
