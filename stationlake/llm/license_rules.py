@@ -18,9 +18,17 @@ class Rule(NamedTuple):
     sentences: str
 
 
-# Every document with a licence has one of these words. A sentence with the first is worth a person's look.
+# A sentence with this word is worth a person's look, even if it is not a known one.
 LICENSE_WORD = "licen[cs]"
-TRIGGER_WORDS = (LICENSE_WORD, "reserved", "permi", "redistribut", "domain", "creative", "cc[-\\s]?(?:by|0)", "under")
+# No rule can match a text in which none of these occurs, in any case.
+TRIGGERS = (
+    LICENSE_WORD,
+    "permission",
+    "redistribution",
+    r"rights\P{Alnum}+reserved",
+    r"public\P{Alnum}+domain",
+    r"(?:under|subject)(?:\P{Alnum}+\p{Alnum}+){0,8}?\P{Alnum}+(?:mit|isc|bsd|apache|[al]?gpl|mpl|cc|creative)",
+)
 
 _UNDER = (
     "(?:(?<!not )(?:licensed|released|distributed|available|published|provided|modify it) (?:to you )?under"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.expressions import fields_of, let, whole_text
-from stationlake.llm.license_rules import CATEGORIES, LICENSE_WORD, RULES, SENTENCES, TRIGGER_WORDS, Rule
+from stationlake.llm.license_rules import CATEGORIES, LICENSE_WORD, RULES, SENTENCES, TRIGGERS, Rule
 
 # A rule's sentences may have this many unknown ones between them.
 MAX_GAP = 2
@@ -69,22 +69,22 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    trigger_words: Sequence[str] = TRIGGER_WORDS,
+    triggers: Sequence[str] = TRIGGERS,
 ) -> DataFrame:
     """``doc_id``, the governing ``license`` and its ``category``, all ``licenses`` and the known ``sentences``.
 
     The strictest licence governs, and among equally strict ones the last by name. "All rights
     reserved" governs only where nothing is granted, since open licences often begin with it. Where no
     rule matches, licence and category are ``unknown`` if a sentence speaks of licensing, and otherwise
-    ``none``, as for a null text. Only texts with one of the ``trigger_words`` are split, so every rule
-    has to need such a word. Nothing is shuffled.
+    ``none``, as for a null text. Only texts with one of the ``triggers`` are split, so every rule
+    has to need one of them. Nothing is shuffled.
     """
 
     def recognise(identifiers: Column) -> Column:
         return F.struct(identifiers.alias("identifiers"), _matched_rules(identifiers, rules).alias("matched"))
 
     identifiers = F.flatten(F.transform(_sentences(whole_text()), lambda sentence: _identifiers(sentence, sentences)))
-    triggered = F.when(whole_text().rlike(f"(?i){'|'.join(trigger_words)}"), identifiers).otherwise(F.array())
+    triggered = F.when(whole_text().rlike(f"(?i){'|'.join(triggers)}"), identifiers).otherwise(F.array())
     granted = F.filter("matched", lambda rule: rule["category"] != CATEGORIES[-1])
     governing = F.coalesce(F.array_max(granted), F.array_max("matched"))
     openings = F.lit([_UNRECOGNISED, *sorted({rule.sentences.split()[0] for rule in rules})])
