@@ -6,30 +6,34 @@ from pyspark.sql import functions as F
 from stationlake.sources.scratch import staged
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_OWN_COLUMNS = ("doc_id", "text")
+_CARRIED = "carried_"
+
+
+def _packed_name(position: int, name: str) -> str:
+    return name.lower() if name.lower() in ("doc_id", "text") else f"{_CARRIED}{position}"
 
 
 def pack(docs: DataFrame, *needed: str) -> DataFrame:
-    """``doc_id``, ``text``, the ``needed`` columns, ``row_key``, and all other columns folded into ``others``.
+    """``doc_id``, ``text``, the ``needed`` columns, ``row_key``, and all other columns under numbered names.
 
-    Folded columns cannot clash with an operator's own. ``row_key`` is never null, and tells different
+    Numbered columns cannot clash with an operator's own. ``row_key`` is never null, and tells different
     texts apart where their id is missing or the same.
     """
     names = [name.lower() for name in docs.columns]
-    numbered = docs.toDF(*(f"column_{n}" for n in range(len(names))))
-    others = [f"column_{n}" for n, name in enumerate(names) if name not in _OWN_COLUMNS]
-    used = [F.col(f"column_{names.index(name)}").alias(name) for name in (*_OWN_COLUMNS, *needed)]
-    packed = numbered.select(*used, F.struct(*others).alias("others"))
-    return packed.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    packed_names = [_packed_name(position, name) for position, name in enumerate(names)]
+    copies = [F.col(packed_names[names.index(name)]).alias(name) for name in needed]
+    row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.toDF(*packed_names).select("*", *copies, row_key.alias("row_key"))
+
+
+def other_columns(packed: DataFrame) -> list[str]:
+    """The names under which ``pack`` carries the other columns."""
+    return [name for name in packed.columns if name.startswith(_CARRIED)]
 
 
 def unpack(packed: DataFrame, like: DataFrame, *added: str) -> DataFrame:
     """Undo ``pack(like)`` and append the ``added`` columns, which replace any of the same name."""
-    restored = [
-        F.col(name.lower() if name.lower() in _OWN_COLUMNS else f"others.column_{n}").alias(name)
-        for n, name in enumerate(like.columns)
-        if name.lower() not in added
-    ]
+    restored = [F.col(_packed_name(n, name)).alias(name) for n, name in enumerate(like.columns) if name.lower() not in added]
     return packed.select(*restored, *added)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.expressions import WHITE_SPACE, ascii_lower, digest, fields_of, let, whole_text
-from stationlake.llm.frames import pack, settled, unpack
+from stationlake.llm.frames import other_columns, pack, settled, unpack
 from stationlake.operators.hot_keys import lookup
 
 MIN_LENGTH = 40
@@ -55,12 +55,12 @@ def _deduplicated(docs: DataFrame, min_length: int, min_documents: int) -> DataF
     # Written first, so that Spark knows its size and spares the texts a shuffle if it is small.
     dropped = settled(_dropped_positions(packed, min_length, min_documents))
     outcome = let(F.split(whole_text(), "\n"), _reassembled)
-    return packed.join(dropped, "row_key", "left").select("doc_id", "others", fields_of(outcome))
+    return packed.join(dropped, "row_key", "left").select("doc_id", *other_columns(packed), fields_of(outcome))
 
 
 def deduplicate_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``doc_id``, ``n_lines`` before dropping, ``n_dropped`` and the remaining ``text``, which stays null if it was."""
-    return _deduplicated(docs, min_length, min_documents).drop("others")
+    return _deduplicated(docs, min_length, min_documents).select("doc_id", "n_lines", "n_dropped", "text")
 
 
 def without_boilerplate(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.buffers import slices
 from stationlake.llm.expressions import text_bytes
-from stationlake.llm.frames import pack, schema_with, settled, unpack
+from stationlake.llm.frames import other_columns, pack, schema_with, settled, unpack
 from stationlake.operators.components import components
 from stationlake.operators.hot_keys import first_rows, lookup
 
@@ -161,5 +161,5 @@ def without_near_duplicates(
     packed = pack(docs)
     _, leaders = _with_leaders(packed, shingle_words, max_distance, block_size)
     kept = leaders.select(F.col("leader").alias("row_key")).distinct()
-    single = first_rows(packed, ["row_key"], [F.col("others").cast("string")])
+    single = first_rows(packed, ["row_key"], [F.struct("doc_id", *other_columns(packed)).cast("string")])
     return unpack(single.join(kept, "row_key", "left_semi"), docs)

@@ -4,7 +4,7 @@ from tests.llm.corpora import odd_corpus, write_corpus
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_COLUMNS = (
-    "row_key others column_0 data line position dropped kept n_words log_ratio fingerprint place component_id "
+    "row_key carried_0 carried_2 data line position dropped kept n_words log_ratio fingerprint place component_id "
     "score count start spans matched secrets contaminated rate size n_copies shuffle_key pos col odd.name"
 ).split()
 
