@@ -8,18 +8,19 @@ text scores near zero, and text made of what the trusted documents lack scores f
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.expressions import covered_length, fields_of, let, matches_of, whole_text
+from stationlake.llm.expressions import fields_of, let, matches_of, total, whole_text
 from stationlake.llm.frames import pack, unpack
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
-BUCKETS = 16_384
+BUCKET_BITS = 14
 MIN_LOG_RATIO = -0.25
 
 _SYMBOL = "[#*$%&|<>]"
@@ -28,70 +29,95 @@ _TOKEN = r"[\x{80}-\x{10FFFF}\p{Alnum}]+|\p{Punct}+"
 _UNITS_PER_NAT = 10_000
 
 
-def _features(text: Column) -> Column:
-    """The hashes of a text's tokens and of its pairs of adjacent tokens."""
+def _hashes(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: F.xxhash64(token))
 
-    def with_pairs(tokens: Column) -> Column:
-        n_pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-        firsts, seconds = F.slice(tokens, 1, n_pairs), F.slice(tokens, 2, n_pairs)
-        return F.concat(tokens, F.zip_with(firsts, seconds, lambda a, b: F.shiftrightunsigned(a, 32).bitwiseXOR(b)))
 
-    return let(F.transform(matches_of(text, _TOKEN), lambda token: F.xxhash64(token)), with_pairs)
+def _buckets(token_hash: Column, earlier_hash: Column, n_buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token and of its pair with the token before it."""
+    pair_hash = F.shiftrightunsigned(earlier_hash, 32).bitwiseXOR(token_hash)
+    return token_hash.bitwiseAND(n_buckets - 1), pair_hash.bitwiseAND(n_buckets - 1)
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> dict[int, int]:
-    features = docs.select(F.explode(_features(whole_text())).alias("feature"))
-    return dict(features.groupBy(F.pmod("feature", F.lit(buckets))).count().collect())
+def _bucket_counts(docs: DataFrame, n_buckets: int) -> dict[int, int]:
+    tokens = docs.select(matches_of(whole_text(), _TOKEN).alias("tokens")).select("*", F.posexplode_outer("tokens"))
+    buckets = _buckets(F.xxhash64("col"), F.xxhash64(F.get("tokens", F.col("pos") - 1)), n_buckets)
+    features = tokens.where("pos IS NOT NULL").select(F.explode(F.array(*buckets)).alias("bucket"))
+    return dict(features.groupBy("bucket").count().collect())
 
 
-def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS, prior: float = 4.0) -> list[float]:
-    """For each bucket, the log of its probability in the ``trusted`` texts over that in all of the ``corpus``.
+def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, bits: int = BUCKET_BITS, prior: float = 4.0) -> list[float]:
+    """For each of ``2**bits`` buckets, the log of its probability in ``trusted`` over that in all the ``corpus``.
 
     Both multinomials are mixed with the same share of the uniform one, worth ``prior`` trusted
     features per bucket. Thin evidence so gives ratios near zero, and no trusted text gives exactly zero.
     """
-    target, raw = _bucket_counts(trusted, buckets), _bucket_counts(corpus, buckets)
+    target, raw = _bucket_counts(trusted, 2**bits), _bucket_counts(corpus, 2**bits)
     scale = sum(target.values()) / max(sum(raw.values()), 1)
-    return [math.log((target.get(n, 0) + prior) / (raw.get(n, 0) * scale + prior)) for n in range(buckets)]
+    return [math.log((target.get(n, 0) + prior) / (raw.get(n, 0) * scale + prior)) for n in range(2**bits)]
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     # Spark folds this into one constant array.
     table = F.from_json(F.lit(json.dumps([round(ratio * _UNITS_PER_NAT) for ratio in log_ratios])), "array<long>")
 
-    def mean(features: Column) -> Column:
-        units = F.aggregate(
-            features,
-            F.lit(0).cast("long"),
-            lambda so_far, feature: so_far + table[F.pmod(feature, F.lit(len(log_ratios)))],
-        )
-        return units / F.greatest(F.size(features), F.lit(1)) / _UNITS_PER_NAT
+    def units(token_hash: Column, earlier_hash: Column) -> Column:
+        token, pair = _buckets(token_hash, earlier_hash, len(log_ratios))
+        return table[token] + table[pair]
 
-    return let(_features(text), mean)
+    def mean(hashes: Column) -> Column:
+        earlier = F.slice(F.array_prepend(hashes, F.xxhash64(F.lit(None))), 1, F.size(hashes))
+        return total(F.zip_with(hashes, earlier, units)) / F.greatest(2 * F.size(hashes), F.lit(1)) / _UNITS_PER_NAT
+
+    return let(_hashes(matches_of(text, _TOKEN)), mean)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, built by doubling: of two words, then of four, and so on."""
+
+    def widened(hashes: Column, step: int, shift: int) -> Column:
+        size = F.greatest(F.size(hashes) - step, F.lit(0))
+        heads, tails = F.slice(hashes, 1, size), F.slice(hashes, 1 + step, size)
+        return F.zip_with(heads, tails, lambda head, tail: F.shiftleft(head, shift).bitwiseXOR(tail))
+
+    hashes, reach = _hashes(words), 1
+    while reach < REPEAT_WINDOW:
+        step = min(reach, REPEAT_WINDOW - reach)
+        hashes, reach = let(hashes, partial(widened, step=step, shift=reach)), reach + step
+    return hashes
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. Sorting the entries must bring equal keys together."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, n: key(entry).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))))
+
+    return let(F.sort_array(entries), twins)
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
+    """How many words lie in a window that occurs more than once.
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, n: Column) -> Column:
-            before, after = F.get(ordered, n - 1)["window"], F.get(ordered, n + 1)["window"]
-            return (entry["window"] == before) | (entry["window"] == after)
+    Distinct hashes prove that nothing repeats. Otherwise the windows are sorted as integers, with the
+    hash above the start, and only those that seem to repeat are spelled out and compared again.
+    """
 
-        return covered_length(F.filter(ordered, has_twin)["span"])
+    def spelled(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**32 - 1)
+        window = F.concat_ws(" ", *(words[start + n] for n in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    def placed(window: Column, start: Column) -> Column:
-        span = F.struct(start.alias("start"), (start + REPEAT_WINDOW).alias("end"))
-        return F.struct(window.alias("window"), span.alias("span"))
+    def covered(starts: Column) -> Column:
+        return total(F.transform(starts, lambda start, n: F.least(F.get(starts, n + 1) - start, F.lit(REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        # Distinct hashes prove that nothing repeats, which spares most texts the sort.
-        hashes = F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))
-        ordered = F.sort_array(F.transform(windows, placed))
-        return F.when(F.size(hashes) == F.size(windows), 0).otherwise(let(ordered, covered))
+    def count(hashes: Column) -> Column:
+        tags = F.transform(hashes, lambda window_hash, start: F.shiftleft(window_hash, 32).bitwiseOR(start))
+        suspects = F.transform(_with_twins(tags, lambda tag: F.shiftright(tag, 32)), spelled)
+        starts = F.sort_array(_with_twins(suspects, lambda suspect: suspect["window"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(starts, covered))
 
-    n_windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
-    return let(F.arrays_zip(*(F.slice(words, n + 1, n_windows) for n in range(REPEAT_WINDOW))), count)
+    return let(_window_hashes(words), count)
 
 
 def _measures(text: Column) -> Column:
