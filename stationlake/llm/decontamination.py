@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm import bloom
@@ -54,7 +54,7 @@ class _Words:
         return hashes.view(np.int64)
 
     def shingles_in(self, wanted: np.ndarray, widths: Sequence[int]) -> np.ndarray:
-        """Three rows: text, first word and hash of each shingle that passes a Bloom filter, in the order of the texts."""
+        """Three rows: text, first word and hash of each shingle that passes a Bloom filter, ordered by text."""
         found = [np.empty((3, 0), np.int64)]
         for width in widths:
             hashes = self.shingles(width)
@@ -67,7 +67,8 @@ class _Words:
     def spelled(self, firsts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
         """For each first word and exclusive end, the list of the words between."""
         offsets = np.cumsum([0, *(ends - firsts)])
-        needed, order = np.unique(np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], ends - firsts), return_inverse=True)
+        numbers = np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], ends - firsts)
+        needed, order = np.unique(numbers, return_inverse=True)
         words = [self._data[start:end].tobytes() for start, end in zip(self._starts[needed], self._ends[needed])]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(words, pa.binary()).take(order))
 
@@ -124,10 +125,10 @@ def _probed(texts: DataFrame, prefixes: DataFrame, widths: Sequence[int], window
             origins = words.firsts[owners]
             firsts = np.maximum(places - window_words + 1, origins)
             contexts = words.spelled(firsts, np.minimum(places + window_words, words.firsts[owners + 1]))
-            probes = pa.StructArray.from_arrays(
-                [hashes, places - origins, firsts - origins, contexts], ["shingle", "position", "context_start", "context"]
-            )
-            by_text = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32), probes)
+            fields = {"shingle": hashes, "position": places - origins, "context_start": firsts - origins}
+            probes = pa.record_batch(fields | {"context": contexts}).to_struct_array()
+            offsets = np.searchsorted(owners, np.arange(len(batch) + 1))
+            by_text = pa.ListArray.from_arrays(offsets.astype(np.int32), probes)
             yield pa.record_batch({"row_key": batch["row_key"], "n_words": np.diff(words.firsts), "probes": by_text})
 
     return settled(texts.mapInArrow(probe, schema_with(texts, "row_key", f"n_words long, probes array<{_PROBE}>")))
@@ -137,7 +138,7 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     """``row_key``, ``item_id`` and the ``start`` and ``end`` of each stretch that contains a window."""
     length = F.size("words")
 
-    def shared_shingles(stretch):
+    def shared_shingles(stretch: Column) -> Column:
         places = F.sequence(F.lit(1), length - F.col("width") + 1)
         return F.size(F.filter(places, lambda at: F.slice(stretch, at, "width") == F.slice("words", at, "width")))
 
@@ -152,7 +153,9 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _judged(packed: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int, min_containment: float) -> DataFrame:
+def _judged(
+    packed: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int, min_containment: float
+) -> DataFrame:
     if min(window_words, shingle_words) < 1 or not 0 < min_containment <= 1:
         raise ValueError("Windows and shingles need a word, and the containment must be above 0 and at most 1.")
     texts = packed.select("row_key", text_bytes())

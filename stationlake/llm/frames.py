@@ -33,8 +33,8 @@ def other_columns(packed: DataFrame) -> list[str]:
 
 def unpack(packed: DataFrame, like: DataFrame, *added: str) -> DataFrame:
     """Undo ``pack(like)`` and append the ``added`` columns, which replace any of the same name."""
-    restored = [F.col(_packed_name(n, name)).alias(name) for n, name in enumerate(like.columns) if name.lower() not in added]
-    return packed.select(*restored, *added)
+    kept = [(position, name) for position, name in enumerate(like.columns) if name.lower() not in added]
+    return packed.select(*(F.col(_packed_name(position, name)).alias(name) for position, name in kept), *added)
 
 
 def schema_with(rows: DataFrame, kept: str, added: str) -> str:

@@ -56,9 +56,9 @@ def _matched_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
         return F.struct(unused.alias("unused"), matched.alias("matched"))
 
     def apply(so_far: Column, rule: Column) -> Column:
-        unused = so_far["unused"]
-        used = state(F.regexp_replace(unused, rule["pattern"], "<>"), F.array_append(so_far["matched"], rule["outcome"]))
-        return F.when(unused.contains(rule["opening"]) & F.rlike(unused, rule["pattern"]), used).otherwise(so_far)
+        unused, pattern = so_far["unused"], rule["pattern"]
+        used = state(F.regexp_replace(unused, pattern, "<>"), F.array_append(so_far["matched"], rule["outcome"]))
+        return F.when(unused.contains(rule["opening"]) & F.rlike(unused, pattern), used).otherwise(so_far)
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     nothing = F.array().cast("array<struct<strictness: int, license: string, category: string>>")

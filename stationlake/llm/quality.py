@@ -91,7 +91,7 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose key another has too. Sorting the entries must bring equal keys together."""
 
     def twins(ordered: Column) -> Column:
-        return F.filter(ordered, lambda entry, n: key(entry).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))))
+        return F.filter(ordered, lambda entry, n: key(entry).isin([key(F.get(ordered, n + side)) for side in (-1, 1)]))
 
     return let(F.sort_array(entries), twins)
 

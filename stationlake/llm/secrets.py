@@ -108,7 +108,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
 
 def _shaped(text: Column, shape: Shape) -> Column:
-    return F.filter(_located(text, shape.pattern, shape.group), lambda span: F.length(span["value"]) >= shape.min_length)
+    spans = _located(text, shape.pattern, shape.group)
+    return F.filter(spans, lambda span: F.length(span["value"]) >= shape.min_length)
 
 
 def _random(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
@@ -123,6 +124,10 @@ def _random(text: Column, characters: CharacterClass, allow_list: Sequence[str])
     return F.filter(_located(text, f"(?<![{members}])[{members}]{{{characters.window},}}"), is_secret)
 
 
+def _fields(span: Column, *names: str) -> list[Column]:
+    return [span[name].alias(name) for name in names]
+
+
 def find_secrets(
     docs: DataFrame,
     shapes: Sequence[Shape] = SHAPES,
@@ -141,8 +146,8 @@ def find_secrets(
 
     def sortable(rank: int, kind: str) -> Column:
         labels = F.lit(rank).alias("rank"), F.lit(kind).alias("kind")
-        return F.transform(found[kind], lambda span: F.struct(span["start"].alias("start"), *labels, span["end"].alias("end")))
+        return F.transform(found[kind], lambda span: F.struct(*_fields(span, "start"), *labels, *_fields(span, "end")))
 
     ordered = F.sort_array(F.concat(*(sortable(rank, kind) for rank, kind in enumerate(found))))
-    secrets = F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    secrets = F.transform(ordered, lambda span: F.struct(*_fields(span, "kind", "start", "end")))
     return docs.select("doc_id", "text").select("doc_id", fields_of(F.struct(secrets.alias("secrets"))))

@@ -98,9 +98,8 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_si
         for low, high in pairwise(64 * n // n_segments for n in range(n_segments + 1))
     ]
     segments = prints.select("fingerprint", F.inline(F.array(*cuts)))
-    crowded = settled(
-        segments.groupBy("segment", "bits").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")).where("n_blocks > 1")
-    )
+    sizes = segments.groupBy("segment", "bits").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    crowded = settled(sizes.where("n_blocks > 1"))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     blocks = settled(
         segments.join(crowded, ["segment", "bits"], "left")
@@ -115,7 +114,8 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_si
     over_zero = variants.where(covered_bit == 0).select("segment", "wildcard", "bits", "block", "members")
     over_one = (
         variants.where(covered_bit == F.col("wildcard"))
-        .selectExpr("segment", "wildcard", "bits ^ wildcard AS bits", "block AS other_block", "members AS other_members")
+        .withColumnsRenamed({"block": "other_block", "members": "other_members"})
+        .withColumn("bits", F.col("bits") - F.col("wildcard"))
         .join(crowded, ["segment", "bits"], "left")
         .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .where("wildcard != 0 OR block < other_block OR block = other_block AND size(other_members) > 1")
@@ -127,7 +127,9 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_si
     return _verified(block_pairs, max_distance)
 
 
-def _with_leaders(packed: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> tuple[DataFrame, DataFrame]:
+def _with_leaders(
+    packed: DataFrame, shingle_words: int, max_distance: int, block_size: int
+) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint, and for each distinct fingerprint the ``row_key`` of its group's ``leader``."""
     prints = _fingerprints(packed, shingle_words)
     seniority = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key")

@@ -45,7 +45,8 @@ def _minimisers(seeds: np.ndarray, width: int) -> np.ndarray:
 def _periodic_runs(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, ends: np.ndarray, min_length: int):
     """The first and last of each run of equal adjoining pieces, such as ``abababab...`` gives at every period."""
     contents, lengths = hashes.of(starts, ends), ends - starts
-    echoes = (contents[1:] == contents[:-1]) & (lengths[1:] == lengths[:-1]) & (starts[1:] == ends[:-1] - min_length + 1)
+    adjoins = starts[1:] == ends[:-1] - min_length + 1
+    echoes = adjoins & (contents[1:] == contents[:-1]) & (lengths[1:] == lengths[:-1])
     for first, last in np.flatnonzero(np.diff(echoes, prepend=False, append=False)).reshape(-1, 2):
         if np.array_equal(data[starts[first] : ends[last - 1]], data[starts[first + 1] : ends[last]]):
             yield first, last
@@ -119,14 +120,16 @@ def _recurring_pieces(texts: DataFrame, outlines: DataFrame, max_bucket: int) ->
 def _repeated_spans(texts: DataFrame, min_length: int, seed_lengths: Sequence[int], max_bucket: int) -> DataFrame:
     """``text_key``, ``start`` and ``end`` of overlapping spans that cover just the repeated windows."""
     schema = schema_with(texts, "text_key", "seed long, start long, length long, lead long, run_length long")
-    outlines = settled(texts.mapInArrow(partial(_find_pieces, min_length=min_length, seed_length=seed_lengths[0]), schema))
+    find_pieces = partial(_find_pieces, min_length=min_length, seed_length=seed_lengths[0])
+    find_repeats = partial(_find_repeats, min_length=min_length)
+    outlines = settled(texts.mapInArrow(find_pieces, schema))
     pieces = _recurring_pieces(texts, outlines, max_bucket)
     spans = (
         pieces.where("NOT crowded")
         .select("text_key", "seed", "start", "lead", "data")
         .repartition("seed")
         .sortWithinPartitions("seed")
-        .mapInArrow(partial(_find_repeats, min_length=min_length), schema_with(texts, "text_key", "start long, end long"))
+        .mapInArrow(find_repeats, schema_with(texts, "text_key", "start long, end long"))
         .union(outlines.where("run_length > 0").selectExpr("text_key", "start", "start + run_length"))
     )
     crowded = pieces.where("crowded")
@@ -136,7 +139,8 @@ def _repeated_spans(texts: DataFrame, min_length: int, seed_lengths: Sequence[in
     inner = distinct.where("count > 1").selectExpr("text_key", "0 AS start", "length(data) AS end")
     if seed_lengths[1:]:
         inner = inner.union(_repeated_spans(distinct.drop("count"), min_length, seed_lengths[1:], max_bucket))
-    by_piece = inner.groupBy(F.col("text_key").alias("piece")).agg(F.min("start").alias("first"), F.max("end").alias("last"))
+    hull = F.min("start").alias("first"), F.max("end").alias("last")
+    by_piece = inner.groupBy(F.col("text_key").alias("piece")).agg(*hull)
     places = crowded.select("text_key", "start", digest(F.col("data")).alias("piece"))
     return spans.union(lookup(places, by_piece, ["piece"]).selectExpr("text_key", "start + first", "start + last"))
 

@@ -34,7 +34,8 @@ def line_dedup(docs):
     for doc_id, text in docs:
         lines = (text or "").split("\n")
         keys = [lower(line).strip(WHITE_SPACE) for line in lines]
-        kept = [line for line, key in zip(lines, keys) if len(key) < 40 or len(holders[key]) < 5 or max(holders[key]) == doc_id]
+        dropped = {key for key in keys if len(key) >= 40 and len(holders[key]) >= 5 and max(holders[key]) != doc_id}
+        kept = [line for line, key in zip(lines, keys) if key not in dropped]
         yield doc_id, len(lines), len(lines) - len(kept), sha256("\n".join(kept))
 
 
@@ -50,7 +51,8 @@ def quality_measures(docs):
 
 def fingerprint(text):
     words = words_of(lower(text))
-    hashes = [xxhash.xxh64(" ".join(run).encode(), seed=42).intdigest() for run in runs(words, min(4, len(words))) if run]
+    shingles = [" ".join(run) for run in runs(words, min(4, len(words))) if run]
+    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
     columns = zip(*(f"{value:064b}" for value in hashes))
     return sum(2 ** (63 - place) for place, bits in enumerate(columns) if 2 * bits.count("1") > len(hashes))
 

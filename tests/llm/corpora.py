@@ -39,7 +39,7 @@ def documents(texts):
     """Rows of the documents table from texts, which are numbered, or from pairs of id and text."""
     pairs = [text if isinstance(text, tuple) else (n, text) for n, text in enumerate(texts)]
     langs, sources = ["north", "north", None, "south"], ["web", "web", "books", None, "web"]
-    return [(key, text, langs[n % 4], sources[n % 5], text and len(text) or None) for n, (key, text) in enumerate(pairs)]
+    return [(key, text, langs[n % 4], sources[n % 5], len(text or "")) for n, (key, text) in enumerate(pairs)]
 
 
 def table(rows, schema=DOCUMENTS):
@@ -54,7 +54,8 @@ def write_corpus(folder, docs=(), benchmark=(), labels=(), extra_columns=()):
     docs = table(docs)
     for name in extra_columns:
         docs = docs.append_column(name, pa.repeat(f"my {name}", len(docs)))
-    for name, rows in {"documents": docs, "benchmark": table(benchmark, BENCHMARK), "labels": table(labels, LABELS)}.items():
+    tables = {"documents": docs, "benchmark": table(benchmark, BENCHMARK), "labels": table(labels, LABELS)}
+    for name, rows in tables.items():
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
@@ -74,11 +75,12 @@ def odd_corpus():
         *(f" \t{footer.upper()}\r\n{prose(n, 40, 'east')}\n{footer}\n" for n in range(4, 7)),
         *(f"{prose(n, 50, 'south')} {passage} {prose(-n, 20, 'south')}" for n in range(7, 12)),
         *(article, article, *(edited(article, n) for n in range(6)), f"{passage} and {passage}"),
-        *(question, question.upper().replace(" ", "-"), f"{prose(12, 2000)} {question}", " ".join(question.split()[:12])),
+        *(question, question.upper().replace(" ", "-"), f"{prose(12, 2000)} {question}"),
+        " ".join(question.split()[:12]),
         *("Short Item! " + line(13, 38), "short item " + line(14, 39), "short", "item", "lonely lonely"),
         *("buy now " * 150, "a" * 200, "b" * 201, "c" * 199, "c" * 199, "a line\n\n \n \na line\n#*$%&|<> a line"),
         "###".join(prose(15, 200).split(" ")).replace("###", "### "),
-        "é😀 PassWord = 'hunter22' token: token: abcdefg api_key=" + "0f" * 13 + " AKIA" + "Q7" * 8 + " AKIAQ7 secret=12345",
+        f"é😀 PassWord = 'hunter22' token: token: abcdefg api_key={'0f' * 13} AKIA{'Q7' * 8} AKIAQ7 secret=12345",
         "apikey:AKIA" + "Z" * 17 + " " + "a" * 23 + " paſſword=abcdefgh toKen=abcdefgh",
         prose("very long", 60_000),
         *(prose(n, 150, lang) for n in range(20, 30) for lang in SYLLABLES),

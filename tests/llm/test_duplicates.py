@@ -55,14 +55,18 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 @hypothesis.settings(deadline=None, database=None, derandomize=True)
-@hypothesis.given(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60), st.integers(1, 60), st.sampled_from([HASH_BASE, 1]))
+@hypothesis.given(
+    st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=60), st.integers(1, 60), st.sampled_from([HASH_BASE, 1])
+)
 def test_suffixes_are_sorted_even_where_hashes_collide(letters, group_size, base):
     # With a base of one, all orders of the same bytes have the same hash.
     text, starts = bytes(letters), np.arange(len(letters))
-    order, common = suffix_array(np.array(letters, np.uint8), starts, np.full_like(starts, len(text)), starts // group_size, base)
+    ends = np.full_like(starts, len(text))
+    order, common = suffix_array(np.array(letters, np.uint8), starts, ends, starts // group_size, base)
     expected = sorted(starts, key=lambda start: (start // group_size, text[start:]))
     assert list(order) == expected
-    shared = [len(commonprefix([text[expected[n - 1] :], text[expected[n] :]])) if n % group_size else -1 for n in starts]
+    suffixes = [text[start:] for start in expected]
+    shared = [len(commonprefix(suffixes[n - 1 : n + 1])) if n % group_size else -1 for n in starts]
     assert list(common) == shared
 
 
@@ -91,5 +95,5 @@ def test_repeats_around_the_shortest_length_and_in_crowded_buckets(spark):
 
 
 def test_periodic_texts(spark):
-    texts = ["a" * 500_000, "start " + "ab" * 5000 + " end", "<" + "ba" * 100 + ">", "xyz" * 67, "uvw" * 68, line(1, 30) * 9]
-    assert_repeats_are_removed(spark, texts, 200)
+    texts = ["a" * 500_000, "start " + "ab" * 5000 + " end", "<" + "ba" * 100 + ">", "xyz" * 67, "uvw" * 68]
+    assert_repeats_are_removed(spark, [*texts, line(1, 30) * 9], 200)

@@ -23,7 +23,8 @@ def test_a_line_needs_forty_code_points_and_five_ids(spark):
     texts = [(n, f"{short}\n {long}\t\nown {n}\n{long[:-1]}A") for n in (1, 2, 30, 4, 5, None)]
     texts += [(n, rare) for n in (11, 12, 13, 14, 14, None)] + [(20, None)]
     result = lines.deduplicate_lines(frame(spark, documents(texts)))
-    expected = [(n, 4, 2, f"{short}\nown {n}") for n in (1, 2, 4, 5, None)] + [(30, 4, 0, texts[2][1]), (20, 1, 0, None)]
+    expected = [(n, 4, 2, f"{short}\nown {n}") for n in (1, 2, 4, 5, None)]
+    expected += [(30, 4, 0, texts[2][1]), (20, 1, 0, None)]
     assert rows_of(result) == rows_of(expected + [(n, 1, 0, rare) for n in (11, 12, 13, 14, 14, None)])
 
 
@@ -76,7 +77,7 @@ def test_nothing_is_contaminated_by_an_empty_benchmark(spark):
 
 def test_copies_are_poisson_distributed_and_meet_the_weights(spark):
     docs = spark.range(20_010).selectExpr(
-        "id AS doc_id", "'text' AS text", "CASE WHEN id < 12000 THEN 'web' WHEN id >= 20000 THEN 'unwanted' END AS source"
+        "id AS doc_id", "'text' AS text", "CASE WHEN id < 12000 THEN 'web' WHEN id >= 20000 THEN 'spam' END AS source"
     )
     rates = mixing.repetition_rates(docs, {"web": 1, None: 3, "absent": 5})
     mixed = mixing.mix(docs, rates).collect()
@@ -93,13 +94,13 @@ def test_copies_are_poisson_distributed_and_meet_the_weights(spark):
 def test_a_tiny_source_can_be_repeated_thousands_of_times(spark):
     docs = frame(spark, [(n, line(n, 3), None, "rare", None) for n in range(40)])
     mixed = mixing.mix(docs, mixing.repetition_rates(docs, epochs=2500))
-    counts = mixed.groupBy("doc_id", "n_copies").agg(F.count("*").alias("n"), F.count_distinct("copy_no").alias("named"))
+    counts = mixed.groupBy("doc_id", "n_copies").agg(F.expr("count(*) n"), F.expr("count(DISTINCT copy_no) named"))
     mean, spread, numbered = counts.selectExpr("avg(n)", "stddev(n)", "every(n = n_copies AND n = named)").first()
     assert numbered and mean == pytest.approx(2500, abs=25) and spread == pytest.approx(50, abs=20)
 
 
 def test_tempering_lifts_small_sources(spark):
-    docs = frame(spark, [(1, "x" * 899, None, "large", None), (2, "x" * 98, None, None, None), (3, None, None, None, None)])
+    docs = frame(spark, [(1, "x" * 899, None, "large"), (2, "x" * 98, None, None), (3, None, None, None)])
     rates = mixing.repetition_rates(docs).select("source", "target_share", F.round("rate", 3))
     assert rows_of(rates) == rows_of([("large", 0.75, 0.833), (None, 0.25, 2.5)])
 

@@ -76,7 +76,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 def bigram_bits(training_texts, text, vocabulary):
     def pairs(sample):
-        return list(pairwise(["<s>", *(word if word in vocabulary else "<?>" for word in words_of(lower(sample))), "<s>"]))
+        tokens = [word if word in vocabulary else "<?>" for word in words_of(lower(sample))]
+        return list(pairwise(["<s>", *tokens, "<s>"]))
 
     counts = Counter(pair for sample in training_texts for pair in pairs(sample))
     totals, followers = Counter(first for first, _ in counts.elements()), Counter(first for first, _ in counts)

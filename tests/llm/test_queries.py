@@ -26,7 +26,8 @@ def test_a_query_equals_its_definition(spark, corpus_dir, query):
 
 
 def test_decontamination_equals_its_definition(spark, corpus_dir):
-    docs, items = read_rows(corpus_dir, "documents", "doc_id", "text"), read_rows(corpus_dir, "benchmark", "item_id", "text")
+    docs = read_rows(corpus_dir, "documents", "doc_id", "text")
+    items = read_rows(corpus_dir, "benchmark", "item_id", "text")
     expected = list(brute_force.contamination(docs, items))
     assert {(row[2] > 0, row[-1]) for row in expected} == {(False, False), (True, False), (True, True)}
     assert_same_rows(queries.benchmark_decontamination(spark, corpus_dir), expected)
