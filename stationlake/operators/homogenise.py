@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.periods import month_index, year_and_month
 from stationlake.operators import proximity
-from stationlake.operators.shapes import by_station, calendar_months, monthly_arrays, row_per_metric
+from stationlake.operators.shapes import (
+    aggregate_per_metric,
+    by_station,
+    calendar_months,
+    monthly_arrays,
+    row_per_metric,
+)
 from stationlake.schema import TEMPERATURES
 from stationlake.sources.scratch import checkpointed
 
-# A station is compared with its nearest stations, which share its weather best.
+# In each year, a station is compared with the nearest that can speak for it; they share its weather best.
 WITNESSES = 10
 WITNESS_KM = 100.0
 MIN_SEGMENT_MONTHS = 24
@@ -74,6 +80,25 @@ def _testify(first: pd.Series, own: pd.Series, other: pd.Series) -> pd.DataFrame
     return pd.DataFrame(map(_testimony, first, own - other), columns=["since", "until", "cuts"])
 
 
+def _witnesses(months: DataFrame, locations: DataFrame, k: int, km: float) -> DataFrame:
+    """Each station's witnesses, with the ``metrics`` for which they are among its ``k`` nearest in some year.
+
+    A station takes part in a year only if it reports in it and has a whole segment on either side of its
+    start. Young, closed and silent stations therefore never take the place of one that could see a step.
+    """
+    record = Window.partitionBy("location_id", "metric")
+    before = F.sum("n").over(record.orderBy("year")) - F.col("n")
+    able = checkpointed(
+        aggregate_per_metric(months, ["location_id", "year"], lambda metric: {"n": F.count(metric)}, TEMPERATURES)
+        .withColumns({"before": before, "after": F.sum("n").over(record) - before})
+        .where(f"n > 0 AND before >= {MIN_SEGMENT_MONTHS} AND after >= {MIN_SEGMENT_MONTHS}")
+        .select("location_id", "metric", "year")
+        .join(proximity.placed(locations), "location_id")
+    )
+    nearest = proximity.nearest(able, k, km, on=["metric", "year"])
+    return nearest.groupBy("location_id", "neighbour_id").agg(F.collect_set("metric").alias("metrics"))
+
+
 def _testimonies(records: DataFrame, witnesses: DataFrame) -> DataFrame:
     """One testimony per station, witness and temperature, from the years that both records span."""
 
@@ -89,10 +114,10 @@ def _testimonies(records: DataFrame, witnesses: DataFrame) -> DataFrame:
     )
     compared = row_per_metric(
         pairs,
-        ["location_id", "first"],
+        ["location_id", "first", "metrics"],
         lambda metric: {side: shared_years(side, metric) for side in ("own", "other")},
         TEMPERATURES,
-    )
+    ).where("array_contains(metrics, metric)")
     return compared.withColumn("testimony", F.pandas_udf(_testify, _TESTIMONY)("first", "own", "other"))
 
 
@@ -102,20 +127,25 @@ def temperature_months(readings: DataFrame) -> DataFrame:
     return by_station(months.select("location_id", "year", "month", *TEMPERATURES))
 
 
-def find_steps(months: DataFrame, locations: DataFrame, k: int = WITNESSES, km: float = WITNESS_KM) -> DataFrame:
-    """Each step in ``temperature_months``: its metric, first month and size, and how many witnesses saw it."""
+def hear_witnesses(months: DataFrame, locations: DataFrame, k: int = WITNESSES, km: float = WITNESS_KM) -> DataFrame:
+    """Per station and metric of ``temperature_months``, the ``testimonies`` of all its witnesses."""
     compact = months.withColumns({metric: F.col(metric).cast("float") for metric in TEMPERATURES})
-    records = checkpointed(monthly_arrays(compact, TEMPERATURES))
-    stations = checkpointed(proximity.placed(locations).join(records, "location_id", "left_semi"))
+    testified = _testimonies(checkpointed(monthly_arrays(compact, TEMPERATURES)), _witnesses(months, locations, k, km))
+    return testified.groupBy("location_id", "metric").agg(F.collect_list("testimony").alias("testimonies"))
+
+
+def _n_witnesses(testimonies: str, month: Column) -> Column:
+    return F.array_size(F.filter(testimonies, lambda testimony: month.between(testimony.since, testimony.until)))
+
+
+def find_steps(heard: DataFrame) -> DataFrame:
+    """Each step that ``hear_witnesses`` bears out: its metric, first month and size, and how many saw it."""
     same_direction = Window.partitionBy("location_id", "metric", F.sign("shift")).orderBy("month_index")
     agreeing = same_direction.rangeBetween(-_DATING_MONTHS, _DATING_MONTHS)
     rivals = same_direction.rangeBetween(-2 * _DATING_MONTHS, 2 * _DATING_MONTHS)
     support = F.struct("n_agreeing", "month_index")
     return (
-        _testimonies(records, proximity.nearest(stations, k, km))
-        .groupBy("location_id", "metric")
-        .agg(F.collect_list("testimony").alias("testimonies"))
-        .select("*", F.inline(F.flatten("testimonies.cuts")))
+        heard.select("*", F.inline(F.flatten("testimonies.cuts")))
         .withColumns(
             {
                 "n_agreeing": F.count("*").over(agreeing),
@@ -123,7 +153,7 @@ def find_steps(months: DataFrame, locations: DataFrame, k: int = WITNESSES, km:
                 "size": F.round(F.percentile("shift", 0.5).over(agreeing), 2),
             }
         )
-        .withColumn("n_witnesses", F.expr("size(filter(testimonies, t -> dated >= t.since AND dated <= t.until))"))
+        .withColumn("n_witnesses", _n_witnesses("testimonies", F.col("dated")))
         .withColumn("is_best", support == F.max(support).over(rivals))
         .where(f"is_best AND n_agreeing >= 2 AND 2 * n_agreeing > n_witnesses AND abs(size) >= {MIN_STEP_C}")
         .select(
@@ -153,3 +183,14 @@ def remove_steps(months: DataFrame, steps: DataFrame) -> DataFrame:
         .drop("steps")
         .selectExpr("*", "tmax_c + tmax_adjustment AS tmax_homogenised", "tmin_c + tmin_adjustment AS tmin_homogenised")
     )
+
+
+def mark_tested(months: DataFrame, heard: DataFrame) -> DataFrame:
+    """Add ``tmax_tested`` and ``tmin_tested``: whether two witnesses could have shown a step in the month."""
+    spans = F.expr("transform(testimonies, t -> named_struct('since', t.since, 'until', t.until))")
+    names = {metric: f"{metric.removesuffix('_c')}_tested" for metric in TEMPERATURES}
+    by_metric = heard.groupBy("location_id").agg(
+        *(F.flatten(F.collect_list(F.when(F.col("metric") == m, spans))).alias(name) for m, name in names.items())
+    )
+    tested = {name: F.coalesce(_n_witnesses(name, month_index()), F.lit(0)) >= 2 for name in names.values()}
+    return months.join(by_metric, "location_id", "left").withColumns(tested)

@@ -41,13 +41,13 @@ def correlations(
     series = monthly_arrays(months, ["anomaly"]).where(F.col("n_months") >= min_months)
     series = checkpointed(series.join(stations, "location_id"))
     return (
-        proximity.pairs_within(series, series, km, crowded=proximity.crowded_cells(stations, km))
+        proximity.each_pair_once(series, km)
         .withColumns({"start": F.greatest("first", "other_first"), "end": F.least("last", "other_last")})
-        .where(f"location_id < other_location_id AND end - start + 1 >= {max(min_months, 1)}")
+        .where(f"end - start + 1 >= {max(min_months, 1)}")
         .withColumn("month_index", F.explode(F.sequence("start", "end")))
         .selectExpr(
-            "location_id",
-            "other_location_id AS neighbour_id",
+            "least(location_id, other_location_id) AS location_id",
+            "greatest(location_id, other_location_id) AS neighbour_id",
             "anomaly[month_index - first] AS own",
             "other_anomaly[month_index - other_first] AS other",
         )

@@ -91,45 +91,75 @@ def pairs_within(
     return _join_within(probes, others, [*keys, *on], km).drop(*keys)
 
 
+def each_pair_once(records: DataFrame, km: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Every two stations at most ``km`` apart, in one of their two orders, for rows that are costly to move.
+
+    The pairs are found on positions alone. Each cell's stations form blocks, every two blocks meet
+    once, and a row travels only to the meetings at which it has a partner.
+    """
+    stations = records.select("location_id", *AXES)
+    crowded = crowded_cells(stations, km, block_size)
+    block = F.xxhash64(*CELL, F.pmod(F.xxhash64("location_id"), F.coalesce("n_blocks", F.lit(1))))
+    homed = stations.select("*", *own_cell(2 * km)).join(crowded, list(CELL), "left")
+    homed = homed.select(*stations.columns, block.alias("home"))
+    pairs = staged(
+        pairs_within(homed, homed, km, crowded=crowded)
+        .where("home < other_home OR home = other_home AND location_id < other_location_id")
+        .selectExpr("xxhash64(home, other_home) AS meeting", "location_id", "other_location_id")
+    )
+    hosts = pairs.groupBy("meeting", "location_id").agg(F.collect_list("other_location_id").alias("partners"))
+    guests = pairs.drop("location_id").distinct()
+    others = records.toDF(*(f"other_{name}" for name in records.columns))
+    return (
+        spread_over_tasks(hosts.join(records, "location_id"), "meeting")
+        .join(spread_over_tasks(guests.join(others, "other_location_id"), "meeting").hint("merge"), "meeting")
+        .where("array_contains(partners, other_location_id)")
+        .drop("partners")
+    )
+
+
 def _side(km: float) -> Column:
     """The side of a cube at grid ``level``: twice the search limit, halved with every level."""
     return F.lit(2 * km) / F.expr("shiftleft(1L, level)")
 
 
-def _search_levels(gridded: DataFrame, wanted: int, finest: int) -> DataFrame:
+def _search_levels(gridded: DataFrame, wanted: int, finest: int, on: Sequence[str]) -> DataFrame:
     """For each position, the finest level at which its own cube still holds ``wanted`` stations.
 
     Only the first few stations of a cube survive the shuffle, so a full cube costs nothing. A cube
     that is not full keeps all of its stations and tells each of them that this level is too fine.
     """
-    cube = ["level", *CELL]
+    cube, spot = [*on, "level", *CELL], [*on, *AXES]
     too_fine = (
         hot_keys.first_rows(gridded, cube, ["location_id"], wanted)
         .withColumn("n", F.count("*").over(Window.partitionBy(*cube)))
         .where(F.col("n") < wanted)
-        .select(*AXES, (F.col("level") - 1).alias("level"))
+        .select(*spot, (F.col("level") - 1).alias("level"))
     )
-    limits = too_fine.unionByName(gridded.where(F.col("level") == finest).select(*AXES, "level"))
-    return limits.groupBy(*AXES).agg(F.greatest(F.min("level"), F.lit(0)).alias("level"))
+    limits = too_fine.unionByName(gridded.where(F.col("level") == finest).select(*spot, "level"))
+    return limits.groupBy(*spot).agg(F.greatest(F.min("level"), F.lit(0)).alias("level"))
 
 
-def nearest(stations: DataFrame, k: int, km: float, asking: DataFrame | None = None) -> DataFrame:
+def nearest(
+    stations: DataFrame, k: int, km: float, asking: DataFrame | None = None, *, on: Sequence[str] = ()
+) -> DataFrame:
     """The ``k`` nearest other stations within ``km`` of each station, or of those ``asking``.
 
     Neighbours are ranked by whole metres, then by id. Stations at one position share one search.
     Its radius is the diagonal of the smallest cube around the position that holds enough stations,
     so a search stays about as small in the densest district as in open country, and is still exact.
+    With ``on``, a station may have a row per value of those keys, and each value has its own search.
     """
-    wanted = k + 1
+    wanted, spot = k + 1, [*on, *AXES]
     finest = max(math.ceil(math.log2(2 * km / _METRE_KM)), 0)
     gridded = (
-        hot_keys.first_rows(stations, AXES, ["location_id"], wanted)
-        .select("location_id", *AXES, F.explode(F.sequence(F.lit(0), F.lit(finest))).alias("level"))
+        hot_keys.first_rows(stations, spot, ["location_id"], wanted)
+        .select("location_id", *spot, F.explode(F.sequence(F.lit(0), F.lit(finest))).alias("level"))
         .select("*", *own_cell(_side(km)))
     )
-    searches = _search_levels(gridded, wanted, finest)
+    searches = _search_levels(gridded, wanted, finest, on)
     if asking is not None:
-        searches = searches.join(asking.select(*AXES).distinct(), list(AXES))
+        searches = searches.join(asking.select(*spot).distinct(), spot)
     # One more metre takes in the stations that tie with the last neighbour once rounded.
     searches = searches.withColumns(
         {
@@ -138,17 +168,17 @@ def nearest(stations: DataFrame, k: int, km: float, asking: DataFrame | None = N
         }
     )
     probes = _cells_in_reach(searches, F.col("reach"), _side(km))
-    in_reach = _join_within(probes, gridded, ["level", *CELL], F.col("reach"))
+    in_reach = _join_within(probes, gridded, [*on, "level", *CELL], F.col("reach"))
     closest = (
-        hot_keys.first_rows(in_reach, AXES, [metres(), "other_location_id"], wanted)
-        .groupBy(*AXES)
+        hot_keys.first_rows(in_reach, spot, [metres(), "other_location_id"], wanted)
+        .groupBy(*spot)
         .agg(F.sort_array(F.collect_list(F.struct("place", "other_location_id", "distance_km"))).alias("closest"))
     )
     others = F.slice(F.filter("closest", lambda entry: entry.other_location_id != F.col("location_id")), 1, k)
     return (
-        hot_keys.lookup(stations if asking is None else asking, closest, AXES)
-        .select("location_id", F.posexplode(others).alias("offset", "other"))
+        hot_keys.lookup(stations if asking is None else asking, closest, spot)
+        .select("location_id", *on, F.posexplode(others).alias("offset", "other"))
         .selectExpr(
-            "location_id", "offset + 1 AS position", "other.other_location_id AS neighbour_id", "other.distance_km"
+            "location_id", *on, "offset + 1 AS position", "other.other_location_id AS neighbour_id", "other.distance_km"
         )
     )

@@ -13,13 +13,14 @@ MIN_YEARS = 10
 # Weather alone seldom moves a monthly mean further than this from normal, and hardly ever twice as far.
 USUAL_RANGE_C = 4.0
 
-WITNESSES = 5
 WITNESS_KM = 100.0
 MIN_WITNESSES = 3
 
 _MONTH = ("location_id", "year", "month")
 # A difference that equals a limit but for rounding errors does not exceed it.
 _TOLERANCE = 1e-9
+# The month already spreads a district over the tasks, so only a very dense one is cut into blocks as well.
+_WITNESSES_PER_BLOCK = 16_384
 
 
 def _exceeds(difference: Column, limit: float) -> Column:
@@ -44,25 +45,34 @@ def _anomalies(months: DataFrame) -> DataFrame:
     return row_per_metric(months, _MONTH, fields, TEMPERATURES).where("anomaly IS NOT NULL")
 
 
-def uncorroborated(readings: DataFrame, locations: DataFrame, margin: float = USUAL_RANGE_C) -> DataFrame:
-    """The temperatures more than ``margin`` from normal whose anomaly no nearby station comes within ``margin`` of.
+def unusual_values(readings: DataFrame, locations: DataFrame, margin: float = USUAL_RANGE_C) -> DataFrame:
+    """The temperatures more than ``margin`` from normal, with ``n_witnesses`` and the ``smallest_difference`` from one.
 
-    Only the few unusual values look for witnesses, so the readings are not multiplied by the neighbours.
+    Every station in reach that has an anomaly for the month is a witness. Only the few unusual values
+    look for witnesses, so the readings are not multiplied by the neighbours.
     """
+    month, stations = ["year", "month", "metric"], proximity.placed(locations)
     anomalies = _anomalies(staged(_with_normals(readings)))
-    neighbours = proximity.nearest(proximity.placed(locations), WITNESSES, WITNESS_KM)
-    witnessed = anomalies.selectExpr("location_id AS neighbour_id", "year", "month", "metric", "anomaly AS witnessed")
-    return (
-        anomalies.where(_exceeds(F.col("anomaly"), margin))
-        .join(neighbours.hint("merge"), "location_id")
-        .join(witnessed.hint("merge"), ["neighbour_id", "year", "month", "metric"])
-        .groupBy(*anomalies.columns)
-        .agg(
-            F.count("*").cast("int").alias("n_witnesses"),
-            F.min(F.abs(F.col("anomaly") - F.col("witnessed"))).alias("smallest_difference"),
-        )
-        .where((F.col("n_witnesses") >= MIN_WITNESSES) & _exceeds(F.col("smallest_difference"), margin))
+    unusual = anomalies.where(_exceeds(F.col("anomaly"), margin))
+    asking, witnesses = (rows.drop("value").join(stations, "location_id") for rows in (unusual, anomalies))
+    crowded = proximity.crowded_cells(stations, WITNESS_KM, _WITNESSES_PER_BLOCK)
+    testimony = (
+        proximity.pairs_within(asking, witnesses, WITNESS_KM, on=month, crowded=crowded)
+        .where("location_id != other_location_id")
+        .groupBy("location_id", *month)
+        .agg(F.expr("int(count(*)) AS n_witnesses"), F.expr("min(abs(anomaly - other_anomaly)) AS smallest_difference"))
     )
+    return unusual.join(testimony, ["location_id", *month], "left").fillna({"n_witnesses": 0})
+
+
+def uncorroborated(unusual: DataFrame, margin: float = USUAL_RANGE_C) -> DataFrame:
+    """The ``unusual_values`` that have enough witnesses, and none whose anomaly is within ``margin`` of theirs."""
+    return unusual.where((F.col("n_witnesses") >= MIN_WITNESSES) & _exceeds(F.col("smallest_difference"), margin))
+
+
+def unjudged(unusual: DataFrame) -> DataFrame:
+    """The ``unusual_values`` that have too few witnesses to be called wrong."""
+    return unusual.where(F.col("n_witnesses") < MIN_WITNESSES)
 
 
 def _candidates(metric: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import homogenise, neighbours, proximity, sites, suspects
 from stationlake.sources.releases import publish, publishing
-from stationlake.sources.scratch import cached
+from stationlake.sources.scratch import cached, checkpointed
 from stationlake.sources.store import read_store
 from stationlake.sources.tables import read_table
 
@@ -44,11 +44,17 @@ def check_against_neighbours(
     """Publish the unusual temperatures that no nearby station confirms, which tells an error from a heatwave.
 
     A value is unusual if it lies more than ``margin`` degrees from the mean of the station's other years.
-    It is listed if at least three of the five nearest stations within 100 km have an anomaly for that month
-    and none of these comes within ``margin`` of its own.
+    It is listed if at least three stations within 100 km have an anomaly for that month and none of them
+    comes within ``margin`` of its own. Those with fewer witnesses are published as ``unjudged_values``.
     """
     store = read_store(spark, data_dir)
-    return publish(suspects.uncorroborated(store.readings(), store.locations, margin), output, "unconfirmed_values")
+    unusual = checkpointed(suspects.unusual_values(store.readings(), store.locations, margin))
+    with publishing(spark, output) as release:
+        tables = release.write(
+            unconfirmed_values=suspects.uncorroborated(unusual, margin), unjudged_values=suspects.unjudged(unusual)
+        )
+        release.report(**{f"n_{name}": rows.count() for name, rows in tables.items()})
+    return tables["unconfirmed_values"]
 
 
 def fill_missing_from_neighbours(
@@ -97,10 +103,14 @@ def homogenise_station_records(
 ) -> DataFrame:
     """Remove the steps that site moves leave in temperatures; publish the steps and the adjusted months.
 
-    Each station is compared with its ``k`` nearest neighbours within ``km``. The months before a step
-    are shifted to match the present site, and keep their stored values beside the adjusted ones.
+    For each year and temperature, a station is compared with the ``k`` nearest stations within ``km``
+    whose records reach across that year. The months before a step are shifted to match the present site,
+    and keep their stored values beside the adjusted ones. ``tmax_tested`` and ``tmin_tested`` are false
+    for the months in which a step could not have been seen.
     """
     store = read_store(spark, data_dir)
     with cached(homogenise.temperature_months(store.readings())) as months, publishing(spark, output) as release:
-        steps = release.write(steps=homogenise.find_steps(months, store.locations, k, km))["steps"]
-        return release.write(homogenised=homogenise.remove_steps(months, steps))["homogenised"]
+        heard = checkpointed(homogenise.hear_witnesses(months, store.locations, k, km))
+        steps = release.write(steps=homogenise.find_steps(heard))["steps"]
+        adjusted = homogenise.mark_tested(homogenise.remove_steps(months, steps), heard)
+        return release.write(homogenised=adjusted)["homogenised"]

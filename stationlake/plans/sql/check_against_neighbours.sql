@@ -1,16 +1,10 @@
-WITH witnesses AS (
-    SELECT location_id, neighbour_id
-    FROM distances
-    WHERE distance_km <= 100
-    QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY round(distance_km * 1000), neighbour_id) <= 5
-)
 SELECT own.location_id, own.year, own.month, own.metric, own.value, own.anomaly,
        count(*)::INT AS n_witnesses, min(abs(own.anomaly - other.anomaly)) AS smallest_difference
 FROM temperature_anomalies own
-JOIN witnesses USING (location_id)
+JOIN distances USING (location_id)
 JOIN temperature_anomalies other
   ON other.location_id = neighbour_id
  AND other.year = own.year AND other.month = own.month AND other.metric = own.metric
-WHERE abs(own.anomaly) > 4 + 1e-9
+WHERE abs(own.anomaly) > 4 + 1e-9 AND distance_km <= 100
 GROUP BY ALL
 HAVING n_witnesses >= 3 AND smallest_difference > 4 + 1e-9

@@ -127,6 +127,18 @@ class TestForecast:
         assert errors["forecast_error"] <= error_ratio * errors["baseline_error"]
         assert summary(output) == pytest.approx(errors)
 
+    def test_a_warming_network_is_forecast_clearly_better_than_by_its_means(self, spark, tmp_path, output):
+        rng = random.Random(3)
+        readings = [
+            reading(i, year, month, tmax_c=round(i % 7 + month + 0.03 * (year - 1985) + rng.gauss(0, 1.2), 1))
+            for i in range(170)
+            for year in (*range(1960, 2021, 5), *range(2021, 2026))
+            for month in MONTHS
+        ]
+        models.forecast_monthly_tmax(spark, write_store(tmp_path, readings), output=output)
+        errors = summary(output)
+        assert errors["n_scored"] > 10_000 and errors["forecast_error"] <= 0.96 * errors["baseline_error"]
+
     def test_later_readings_change_no_forecast(self, spark, tmp_path):
         changed = made_up_readings(lambda row: row if row["year"] <= 2020 else {**row, "tmax_c": 70.0})
         assert_same_rows(
@@ -188,6 +200,24 @@ class TestHomogenising:
         untouched = homogenised[1].query("year > 2016 or location_id not in (1, 4, 7)")
         assert (untouched["tmax_homogenised"] == untouched["tmax_c"]).all()
 
+    def test_months_without_witnesses_are_marked_as_untested(self, homogenised):
+        months = homogenised[1]
+        assert months.query("location_id != 20 and 1954 <= year <= 2015")["tmax_tested"].all()
+        assert not months.query("location_id == 20 or year < 1952 or year > 2018")["tmin_tested"].any()
+
+    def test_nearer_stations_of_other_years_hide_no_step(self, spark, tmp_path):
+        spans = dict.fromkeys(range(1, 13), (2019, 2026)) | dict.fromkeys(range(13, 25), (1960, 1975))
+        spans |= dict.fromkeys((0, *range(50, 55)), (1960, 2026))
+        readings = [
+            reading(i, year, month, tmax_c=10.0 + month + 3 * (i == 0 and year >= 1975))
+            for i, span in spans.items()
+            for year in range(*span)
+            for month in MONTHS
+        ]
+        data_dir = write_store(tmp_path, readings, [(i, str(i), 50 + i / 100, 0.0, 0.0) for i in spans])
+        months = spatial.homogenise_station_records(spark, data_dir)
+        assert months.where("tmax_homogenised != 10 + month + if(location_id = 0, 3, 0)").isEmpty()
+
     def test_awkward_records_keep_all_their_months(self, spark, awkward_dir):
         months = spatial.homogenise_station_records(spark, awkward_dir).select(*MONTH, "tmax_c", "tmin_c")
         stored = f"SELECT {', '.join(months.columns)} FROM calendar_readings WHERE coalesce(tmax_c, tmin_c) IS NOT NULL"

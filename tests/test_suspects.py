@@ -3,7 +3,8 @@
 import random
 
 from stationlake.plans import quality, spatial
-from tests.builders import day, reading, station_file, write_store, write_tables
+from stationlake.sources.tables import read_table
+from tests.builders import day, reading, station_file, summary, write_store, write_tables
 from tests.compare import assert_same_rows
 
 YEARS = range(2000, 2020)
@@ -68,3 +69,18 @@ def test_a_heatwave_is_believed_and_a_lone_spike_is_not(spark, tmp_path):
     readings = [reading(i, year, 7, tmax_c=tmax(i, year)) for i, *_ in locations for year in YEARS]
     flagged = spatial.check_against_neighbours(spark, write_store(tmp_path, readings, locations))
     assert_same_rows(flagged.select("location_id", "year", "n_witnesses"), [(0, 2010, 3)])
+
+
+def test_silent_stations_hide_no_witness_and_what_cannot_be_judged_is_reported(spark, tmp_path, output):
+    near = [(i, str(i), 50.0, i / 1000, 0.0) for i in range(12)]
+    far = [(i, str(i), 50.0 + i / 25, 0.0, 0.0) for i in (20, 21, 22, 23)]
+    locations = [*near, *far, (30, "Remote", 0.0, 0.0, 0.0)]
+    readings = [reading(i, year, 7, tmax_c=20.0) for i in range(1, 12) for year in range(1980, 2000)]
+    readings += [reading(i, year, 7, tmax_c=20.0) for i in (20, 21, 22, 23) for year in YEARS]
+    readings += [reading(i, year, 7, tmax_c=20.0 + 7 * (year == 2010)) for i in (0, 30, 99) for year in YEARS]
+    flagged = spatial.check_against_neighbours(spark, write_store(tmp_path, readings, locations), output=output)
+    # Station 23 is 102 km away, and station 99 is not in the table of locations.
+    assert_same_rows(flagged, [(0, 2010, 7, "tmax_c", 27.0, 7.0, 3, 7.0)])
+    unjudged = read_table(spark, output, "unjudged_values")
+    assert_same_rows(unjudged.select("location_id", "n_witnesses"), [(30, 0), (99, 0)])
+    assert summary(output) == {"n_unconfirmed_values": 1, "n_unjudged_values": 2}
