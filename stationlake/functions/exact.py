@@ -4,33 +4,48 @@ Adding doubles drifts: the mean of 97 copies of 0.7 is not 0.7, and a mean of ex
 rounded either way, depending on how the rows were partitioned. Casting every value to a decimal
 cures that but makes an aggregation about ten times slower.
 
-Here a value is split into three whole numbers: its tenths, the billionths beyond them (nanos) and
-the rest down to the eighteenth place (attos). Whole numbers add without error in a double, in any
-order, up to 2**53; beyond that a sum loses its last digits instead of failing the job. Values with
-one decimal place, which is nearly all of them, never touch a decimal type.
+Here a value is split into whole numbers: its tenths, the billionths beyond them (nanos), the next
+nine places (attos) and nine more (rontos). Whole numbers add without error in a double, in any order,
+up to 2**53; beyond that a sum loses its last digits instead of failing the job. Values with one
+decimal place, which is nearly all of them, never touch a decimal type. Values of 1e14 or more are
+summed apart, in floating point, so that they neither overflow nor wipe out the digits of the others.
 
-An *exact sum* is a struct of those three sums and ``n``, the number of values. The functions take
+An *exact sum* is a struct of those five sums and ``n``, the number of values. The functions take
 column names and expect finite values or nulls.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_PARTS = ("tenths", "nanos", "attos")
+_PARTS = ("huge", "tenths", "nanos", "attos", "rontos")
+# The unit in which huge values are summed. Dividing by a power of two loses nothing.
+_HUGE_UNIT = f"{2**64}D"
 
 
-def _split(value: str) -> tuple[str, str, str]:
-    has_more_places = f"rint({value} * 10) / 10 != {value} AND abs({value}) < 1e14"
+def _split(value: str) -> tuple[str, ...]:
+    is_huge = f"abs({value}) >= 1e14"
+    has_more_places = f"rint({value} * 10) / 10 != {value} AND NOT {is_huge}"
     printed = f"try_cast({value} AS decimal(33, 18))"
+    # Only a value below one can print with more than eighteen places.
+    beyond = f"try_cast({value} AS decimal(28, 27)) - try_cast({value} AS decimal(19, 18))"
     return (
-        f"if({has_more_places}, {printed} div 0.1BD, rint({value} * 10))",
+        f"if({is_huge}, {value} / {_HUGE_UNIT}, 0D)",
+        f"if({has_more_places}, {printed} div 0.1BD, if({is_huge}, 0D, rint({value} * 10)))",
         f"if({has_more_places}, {printed} % 0.1BD div 1e-9BD, 0D)",
         f"if({has_more_places}, {printed} % 1e-9BD div 1e-18BD, 0D)",
+        f"if({has_more_places} AND abs({value}) < 1, ({beyond}) div 1e-27BD, 0D)",
     )
 
 
-def _in_nanos(tenths: str, nanos: str, attos: str) -> str:
-    return f"(({tenths}) * 1e8 + ({nanos}) + ({attos}) / 1e9)"
+def _in_nanos(tenths: str, nanos: str, attos: str, rontos: str) -> str:
+    return f"(({tenths}) * 1e8 + ({nanos}) + ({attos}) / 1e9 + ({rontos}) / 1e18)"
+
+
+def _divided(parts: Iterable[str], divisor: str) -> Column:
+    huge, *ordinary = parts
+    return F.expr(f"({huge}) / {divisor} * {_HUGE_UNIT} + {_in_nanos(*ordinary)} / ({divisor} * 1e9)")
 
 
 def _parts_of(total: str) -> list[str]:
@@ -52,6 +67,12 @@ def sums_of(*values: str) -> list[Column]:
     return [sum_of(value) for value in values]
 
 
+def sum_of_array(values: str) -> Column:
+    """The exact sum of an array without nulls, which may be given as an SQL expression."""
+    sums = (F.expr(f"aggregate({values}, 0D, (so_far, item) -> so_far + {part})") for part in _split("item"))
+    return F.struct(F.expr(f"size({values}) AS n"), *(total.alias(name) for total, name in zip(sums, _PARTS)))
+
+
 def merged(total: str) -> Column:
     """Aggregate the exact sums of small groups to that of a larger one."""
     return F.struct(*(F.sum(f"{total}.{name}").alias(name) for name in ("n", *_PARTS))).alias(total)
@@ -59,28 +80,43 @@ def merged(total: str) -> Column:
 
 def mean(total: str) -> Column:
     """The unrounded mean. Means that are equal as decimals come out as the same double."""
-    return F.expr(f"{_in_nanos(*_parts_of(total))} / (nullif({total}.n, 0) * 1e9)")
+    return _divided(_parts_of(total), f"nullif({total}.n, 0)")
 
 
 def deviation(value: str, total: str) -> Column:
     """``value`` minus the mean of ``total``, with an exact sign: zero only for the mean itself."""
     gaps = (f"{part} * {total}.n - {summed}" for part, summed in zip(_split(value), _parts_of(total)))
-    return F.expr(f"{_in_nanos(*gaps)} / (nullif({total}.n, 0) * 1e9)")
+    return _divided(gaps, f"nullif({total}.n, 0)")
+
+
+def _quotient(total: str, divisor: str) -> Column:
+    """A long division: the whole tenths of the quotient, and the rest as a decimal."""
+    huge, tenths, *finer = _parts_of(total)
+    nanos, attos, rontos = (f"cast({part} AS decimal(18, 0))" for part in finer)
+    fine, tenth = f"({nanos} * {10**18}BD + {attos} * {10**9}BD + {rontos})", f"{10**26}BD"
+    carried = f"({huge} * {_HUGE_UNIT} * 10 + {tenths} + ({fine} - pmod({fine}, {tenth})) div {tenth})"
+    left_over = f"try_cast(pmod({carried}, {divisor}) AS decimal(10, 0)) * {tenth} + pmod({fine}, {tenth})"
+    divisible = f"nanvl({carried} - pmod({carried}, {divisor}), {carried})"
+    return F.expr(f"struct({divisible} / {divisor}, ({left_over}) / {divisor})")
 
 
 def sort_key(total: str) -> Column:
     """A struct that orders exact sums by size, down to their last decimal place."""
-    tenths, nanos, attos = _parts_of(total)
-    rest = f"pmod({attos}, 1e9)"
-    return F.expr(f"struct({_in_nanos(tenths, nanos, f'{attos} - {rest}')}, {rest})")
+    return _quotient(total, "1")
+
+
+def mean_sort_key(total: str) -> Column:
+    """A struct that orders exact sums by their mean, also where two means are the same double."""
+    return _quotient(total, f"nullif({total}.n, 0)")
 
 
 def _to_one_place(total: str, divisor: str) -> Column:
     # Floating point finds the nearest half of a tenth; whole numbers tell which side of it we are on.
-    tenths, nanos, attos = _parts_of(total)
+    huge, tenths, nanos, attos, rontos = _parts_of(total)
     half = f"(rint(({tenths} + {nanos} / 1e8 + {attos} / 1e17) / {divisor} - 0.5D) + 0.5D)"
-    side = _in_nanos(f"{tenths} - {half} * {divisor}", nanos, attos)
-    return F.expr(f"({half} + sign(2 * sign({side}) + sign({half})) / 2) / 10")
+    side = _in_nanos(f"{tenths} - {half} * {divisor}", nanos, attos, rontos)
+    rounded = F.expr(f"({half} + sign(2 * sign({side}) + sign({half})) / 2) / 10")
+    return F.when(F.col(huge) != 0, F.round(_divided(_parts_of(total), divisor), 1)).otherwise(rounded)
 
 
 def rounded_total(total: str) -> Column:

@@ -1,11 +1,14 @@
 """Each station's most extreme months, the records they broke, and values too extreme to believe."""
 
-import decimal
+import itertools
+from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions import exact
 from stationlake.operators.reports import EXTREME_MONTHS
 from stationlake.operators.shapes import aggregate_per_metric, by_station, calendar_months, rain_months
 from stationlake.schema import TEMPERATURES
@@ -15,6 +18,9 @@ RAIN_EXTREMES = 5
 MIN_YEARS_FOR_RECORD = 10
 CLIP_SIGMAS = 3
 
+# Below this, over the size of the group to the power of 1.5, no sum of squared tenths leaves 64 bits.
+_MAX_CLIPPED_VALUE = 4e7
+
 _HIGHEST, _LOWEST = -1, 1
 
 
@@ -90,25 +96,34 @@ def broken_records(readings: DataFrame) -> DataFrame:
     )
 
 
-def _clip(years: list[int], values: list[float]) -> list[dict]:
-    """Sigma-clip one group in exact decimals and describe what was removed."""
-    with decimal.localcontext(prec=decimal.MAX_PREC):
-        kept = {year: decimal.Decimal(repr(value)) for year, value in zip(years, values)}
-        removed = []
-        for step in range(1, len(values) + 1):
-            n, total = len(kept), sum(kept.values())
-            # Squared distances from the mean, all scaled by n squared so that nothing is divided.
-            squares = {year: (n * value - total) ** 2 for year, value in kept.items()}
-            limit = CLIP_SIGMAS**2 * sum(squares.values())
-            far = [year for year, square in squares.items() if square * (n - 1) > limit]
-            if not far:
-                break
-            removed += [{"year": year, "value": float(kept.pop(year)), "removed_in": step} for year in far]
-    return [{**outlier, "clean_mean": float(total) / n} for outlier in removed]
+def _clipping_passes(units: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sigma-clip consecutive groups of whole numbers all at once. Gives the pass that removes each, or zero."""
+    passes, firsts = np.zeros(len(units), np.int32), np.cumsum(sizes) - sizes
+
+    def group_sums(numbers: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.where(passes == 0, numbers, 0), firsts).repeat(sizes)
+
+    for step in itertools.count(1):
+        n = group_sums(np.ones_like(units))
+        # Squared distances from the mean, all scaled by n squared so that nothing is divided.
+        squares = (n * units - group_sums(units)) ** 2
+        is_far = (passes == 0) & (squares * (n - 1) > CLIP_SIGMAS**2 * group_sums(squares))
+        if not is_far.any():
+            return passes
+        passes[is_far] = step
 
 
-def _clip_groups(years: pd.Series, values: pd.Series) -> pd.Series:
-    return pd.Series([_clip(own_years.tolist(), own.tolist()) for own_years, own in zip(years, values)])
+def _clip_groups(groups: pd.Series) -> pd.Series:
+    """``_clipping_passes`` on tenths, and on exact fractions for the rare group that 64 bits of tenths cannot hold."""
+    values, sizes = np.concatenate(groups.tolist()), groups.map(len).to_numpy()
+    firsts = np.cumsum(sizes) - sizes
+    is_small = np.abs(values) < (_MAX_CLIPPED_VALUE / sizes**1.5).repeat(sizes)
+    tenths = np.rint(np.where(is_small, values, 0) * 10)
+    passes = np.split(_clipping_passes(tenths.astype(np.int64), sizes), firsts[1:])
+    for odd in np.flatnonzero(np.logical_or.reduceat(tenths / 10 != values, firsts)):
+        printed = np.array([Fraction(repr(value)) for value in groups.iloc[odd].tolist()])
+        passes[odd] = _clipping_passes(printed, sizes[[odd]])
+    return pd.Series(passes)
 
 
 def clipped_outliers(readings: DataFrame) -> DataFrame:
@@ -127,10 +142,21 @@ def clipped_outliers(readings: DataFrame) -> DataFrame:
             "is_suspect": F.expr(f"min({metric}) < max({metric}) AND ({limit} NOT BETWEEN {furthest} AND 1e300)"),
         }
 
-    clip = F.pandas_udf(_clip_groups, "array<struct<year: int, value: double, removed_in: int, clean_mean: double>>")
+    passes = F.pandas_udf(_clip_groups, "array<int>")("series.value")
+    clean = "filter(series, (entry, n) -> passes[n] = 0).value"
     return (
         aggregate_per_metric(by_station(calendar_months(readings)), ["location_id", "month"], aggregates, TEMPERATURES)
         .where("is_suspect")
-        .select("location_id", "month", "metric", F.inline(clip("series.year", "series.value")))
-        .select("location_id", "year", "month", "metric", "value", "removed_in", "clean_mean")
+        .withColumn("passes", passes)
+        .withColumn("clean_sum", exact.sum_of_array(clean))
+        .withColumn("removed", F.expr("explode(filter(arrays_zip(series, passes), entry -> entry.passes > 0))"))
+        .select(
+            "location_id",
+            "removed.series.year",
+            "month",
+            "metric",
+            "removed.series.value",
+            F.col("removed.passes").alias("removed_in"),
+            exact.mean("clean_sum").alias("clean_mean"),
+        )
     )

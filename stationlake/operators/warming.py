@@ -36,7 +36,7 @@ def first_to_last_decade(readings: DataFrame) -> DataFrame:
     )
     return (
         decades.where("total.n > 0")
-        .withColumn("mean", exact.mean("total"))
+        .withColumns({"mean": exact.mean("total"), "warmth": exact.mean_sort_key("total")})
         .groupBy("location_id", "metric")
         .agg(
             F.min("decade").alias("first_decade"),
@@ -44,8 +44,8 @@ def first_to_last_decade(readings: DataFrame) -> DataFrame:
             F.min_by("mean", "decade").alias("first_mean"),
             F.max_by("mean", "decade").alias("last_mean"),
             (F.max_by("mean", "decade") - F.min_by("mean", "decade")).alias("rise"),
-            F.min_by("decade", F.struct(-F.col("mean"), "decade")).alias("warmest_decade"),
-            F.min_by("decade", F.struct("mean", "decade")).alias("coolest_decade"),
+            F.max_by("decade", F.struct("warmth", -F.col("decade"))).alias("warmest_decade"),
+            F.min_by("decade", F.struct("warmth", "decade")).alias("coolest_decade"),
         )
         .where("first_decade < last_decade")
     )

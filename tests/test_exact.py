@@ -28,6 +28,12 @@ def groups():
         [0.25, 0.25 - 1e-15],
         [0.1, 0.2, 0.30000000000000004, 0.2],
         [1e12 + 0.1, -1e12, 0.2],
+        [1e17, 0.3, -1e17],
+        [0.0, 1e-20],
+        [0.0012345678901234567] * 97,
+        [10.0],
+        [10.0, 10.0, 10.0, 10.000000000000002],
+        [10.0, 10.0, 10.0, 10.0, 9.999999999999998],
     ]
     drawn = [
         [round(rng.uniform(-3, 3), places) for _ in range(rng.choice((1, 2, 4, 20)))]
@@ -67,14 +73,21 @@ def test_sums_sort_by_their_exact_size(values, groups):
     assert totals == sorted(totals)
 
 
+def test_means_sort_by_their_exact_size_and_equal_ones_tie(values, groups):
+    sums = values.groupBy("number").agg(exact.sum_of("value")).orderBy(exact.mean_sort_key("value"), "number")
+    means = [(sum(map(as_printed, groups[row.number])) / len(groups[row.number]), row.number) for row in sums.collect()]
+    assert means == sorted(means)
+
+
 def test_a_group_without_values_has_no_total_and_no_mean(values):
     nothing = values.where("value IS NULL").agg(exact.sum_of("value"))
     figures = nothing.select(exact.rounded_total("value"), exact.rounded_mean("value"), exact.mean("value"))
     assert tuple(figures.first()) == (None, None, None)
 
 
-def test_absurd_values_keep_their_size(spark):
-    sums = spark.createDataFrame([(1e30,), (3e30,)], "value double").agg(exact.sum_of("value"))
-    assert tuple(sums.select(exact.rounded_total("value"), exact.rounded_mean("value")).first()) == pytest.approx(
-        (4e30, 2e30)
-    )
+@pytest.mark.parametrize("size", [1e30, 1e300, 4e307])
+def test_absurd_values_keep_their_size(spark, size):
+    sums = spark.createDataFrame([(size,), (3 * size,)], "value double").agg(exact.sum_of("value"))
+    figures = sums.select(exact.rounded_total("value"), exact.rounded_mean("value"), exact.mean("value"))
+    assert tuple(figures.first()) == pytest.approx((4 * size, 2 * size, 2 * size))
+    assert sums.select(exact.mean_sort_key("value")).first()[0][0] > size
