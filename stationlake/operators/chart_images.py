@@ -20,8 +20,10 @@ from stationlake.operators.canvas import CHARACTER_WIDTH, Canvas
 WIDTH, HEIGHT = 900, 450
 _LEFT, _TOP, _RIGHT, _BOTTOM = 80, 105, 860, 410
 _MARGIN = 20
-# An axis ends here at the latest, and a value beyond it is drawn at its edge.
+# An axis ends here at the latest, and a value beyond it is drawn at its edge, with a notice.
 _LARGEST_VALUE = 1e9
+_OFF_SCALE = "Some values off scale"
+_MAX_BAR_WIDTH = 28
 # Painting is slow for the size of its input, so tasks are sized by stations: this many take about a minute.
 _STATIONS_PER_TASK = 5000
 
@@ -41,7 +43,7 @@ class _Plot(Canvas):
         self.title = f"{station}: {subject}"
         room = (WIDTH - 2 * _MARGIN) // CHARACTER_WIDTH
         size = min(max(room // max(len(station), 1), 1), 3)
-        for number, line in enumerate(textwrap.wrap(station, room, max_lines=3)):
+        for number, line in enumerate(textwrap.wrap(station, room, max_lines=3, placeholder=" (name cut)")):
             self.text(_MARGIN, _MARGIN + 9 * number, line, "title", size)
         self.text(_MARGIN, 54, subject)
         for number, (name, colour) in enumerate(legend.items()):
@@ -51,6 +53,9 @@ class _Plot(Canvas):
 
     def scale(self, x_range: tuple[float, float], values: Sequence[float], padding: float) -> None:
         """Fit the axes to the data and draw the grid."""
+        if np.abs(values).max() > _LARGEST_VALUE:
+            self.text(_RIGHT, 83, _OFF_SCALE, "title", align=1)
+            self.title += f". {_OFF_SCALE}"
         values = np.clip(values, -_LARGEST_VALUE, _LARGEST_VALUE)
         self.x_range, self.y_range = x_range, (min(values) - padding, max(values) + padding)
         for tick in _ticks(*self.y_range, 7, 0.1):
@@ -65,6 +70,16 @@ class _Plot(Canvas):
         """The pixel row of a value."""
         return np.interp(value, self.y_range, (_BOTTOM, _TOP))
 
+    def bar(self, position: float, room: float, value: float, colour: str, places: int) -> None:
+        """Draw a bar from zero within ``room`` units of the horizontal axis, under its value if that fits."""
+        middle, width = self.x(position), (_RIGHT - _LEFT) * room / (self.x_range[1] - self.x_range[0])
+        top, bottom = sorted(self.y([0, value]))
+        half = min(max(width - 3, 0), _MAX_BAR_WIDTH) / 2
+        self.box(middle - half, top, middle + half, bottom, colour)
+        figure = f"{value:.{places}f}"
+        if size := min(int(width / ((len(figure) + 0.5) * CHARACTER_WIDTH)), 2):
+            self.text(middle, top - 10, figure, size=size, align=0.5)
+
     def label(self, value: float, text: str) -> None:
         """Name a position below the plot."""
         self.text(self.x(value), _BOTTOM + 18, text, align=0.5)
@@ -75,10 +90,7 @@ def _paint_rainfall(plot: _Plot, points: list[dict]) -> None:
     for month, name in enumerate(MONTH_NAMES, start=1):
         plot.label(month, name)
     for point in points:
-        middle = plot.x(point["month"])
-        top, bottom = sorted(plot.y([0, point["avg_rain"]]))
-        plot.box(middle - 14, top, middle + 14, bottom, "blue")
-        plot.text(middle, top - 12, f"{point['avg_rain']:.0f}", align=0.5)
+        plot.bar(point["month"], 1, point["avg_rain"], "blue", places=0)
 
 
 def _paint_temperatures(plot: _Plot, points: list[dict]) -> None:
@@ -97,14 +109,11 @@ def _paint_temperatures(plot: _Plot, points: list[dict]) -> None:
 
 
 def _paint_decades(plot: _Plot, points: list[dict]) -> None:
-    plot.scale((points[0]["decade"] - 5, points[-1]["decade"] + 5), [point["avg_tmax"] for point in points], 1)
+    plot.scale((points[0]["decade"] - 5, points[-1]["decade"] + 5), [0, 1, *(point["avg_tmax"] for point in points)], 0)
     for decade in _ticks(*plot.x_range, 11, 10):
         plot.label(decade, f"{decade:.0f}s")
-    # The axis does not start at zero, so a decade is a level and not a bar, whose length would mislead.
     for point in points:
-        left, right = plot.x([point["decade"] - 4.5, point["decade"] + 4.5])
-        level = plot.y(point["avg_tmax"])
-        plot.box(left, level - 4, right, level + 4, "orange" if point["band"] == "warm" else "blue")
+        plot.bar(point["decade"], 10, point["avg_tmax"], "orange" if point["band"] == "warm" else "blue", places=1)
 
 
 _BANDS = {f"Below {chart_series.WARM_FROM_C}": "blue", f"{chart_series.WARM_FROM_C} or more": "orange"}
@@ -123,10 +132,10 @@ CHARTS = {
 _STYLES = {chart: style for chart, (_, *style) in CHARTS.items()}
 
 
-def draw(chart: str, station: str, points: list[dict]) -> bytes:
-    """One chart as a PNG file, from the rows of its series in ascending order."""
+def draw(chart: str, station: str, points: list[dict], years: str | None = None) -> bytes:
+    """One chart as a PNG file, from the rows of its series in ascending order and the ``years`` of the record."""
     paint, subject, legend = _STYLES[chart]
-    plot = _Plot(station, subject, legend if points else {})
+    plot = _Plot(station, f"{subject}, {years}" if years else subject, legend if points else {})
     if points:
         paint(plot, points)
     else:
@@ -136,17 +145,22 @@ def draw(chart: str, station: str, points: list[dict]) -> bytes:
 
 def _draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        names = batch["name"].to_pylist()
+        titles, spans = batch["title"].to_pylist(), batch["years"].to_pylist()
         for chart in _STYLES:
-            images = [draw(chart, name, points.as_py() or []) for name, points in zip(names, batch[chart])]
+            images = [draw(chart, titles[n], points.as_py() or [], spans[n]) for n, points in enumerate(batch[chart])]
             n_points = batch[chart].value_lengths().fill_null(0)
-            columns = {"chart": [chart] * len(names), "n_points": n_points, "png": images}
+            columns = {"chart": [chart] * len(titles), "n_points": n_points, "png": images}
             yield pa.record_batch({"location_id": batch["location_id"], "name": batch["name"], **columns})
 
 
 def images(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """location_id, name, chart, n_points and png for every station and chart, with or without data."""
-    stations = locations.select("location_id", "name")
+    """location_id, name, chart, n_points and png for each chart of every station that has a name or a reading.
+
+    A title begins with the id, which tells the station even where the font lacks letters of its name.
+    """
+    spans = readings.groupBy("location_id").agg(F.expr("min(year) || '-' || max(year)").alias("years"))
+    title = F.expr("concat_ws(' - ', 'Station ' || location_id, name)")
+    stations = locations.select("location_id", "name").join(spans, "location_id", "full").withColumn("title", title)
     for chart, (series_of, *_) in CHARTS.items():
         series = series_of(readings)
         points = F.sort_array(F.collect_list(F.struct(*series.drop("location_id").columns)))

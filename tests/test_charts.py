@@ -9,7 +9,7 @@ from stationlake.operators import chart_images
 from stationlake.operators.canvas import PALETTE
 from stationlake.plans import catalog, charts
 from tests import awkward
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 
 def decoded(png):
@@ -36,15 +36,18 @@ def test_every_station_gets_three_files(spark, awkward_dir, output):
     (release,) = Path(output).iterdir()
     rows = files.collect()
 
-    assert sorted((row.name, row.chart) for row in rows) == sorted(
-        (name, chart) for name in awkward.NAMES for chart in chart_images.CHARTS
-    )
+    stations = """SELECT location_id, name, min(year) || '-' || max(year)
+                  FROM locations FULL JOIN readings USING (location_id) GROUP BY 1, 2"""
+    years = {row[:2]: row[2] for row in rows_of(run_sql(awkward_dir, catalog.with_terms(stations)))}
+    assert {name for _, name in years} == {None, *awkward.NAMES}
+    assert_same_rows([row[:3] for row in rows], [(*key, chart) for key in years for chart in chart_images.CHARTS])
     assert {path for path in (release / "charts").rglob("*") if path.is_file()} == {release / row.file for row in rows}
     for row in rows:
         title, pixels = decoded((release / row.file).read_bytes())
-        assert title.startswith(f"{row.name}: ")
+        assert title.startswith(f"Station {row.location_id}" + (": " if row.name is None else f" - {row.name}: "))
+        assert (years[row[:2]] or "") in title
         assert np.isin(pixels, ["blue", "orange"]).any() == (row.n_points > 0)
-    complete_years = "SELECT location_id, count(*) FROM annual_values JOIN locations USING (location_id) GROUP BY 1"
+    complete_years = "SELECT location_id, count(*) FROM annual_values GROUP BY 1"
     assert_same_rows(
         files.where("chart = 'temperature_trend' AND n_points > 0").select("location_id", "n_points"),
         run_sql(awkward_dir, catalog.with_terms(complete_years)),
@@ -66,16 +69,18 @@ def test_maxima_lie_above_minima_and_missing_years_leave_a_gap():
     assert np.diff(np.unique(high_columns)).max() > chart_images.WIDTH / 2
 
 
-def test_decades_are_coloured_by_their_band():
+def test_decades_are_bars_coloured_by_their_band():
     points = [{"decade": 1990, "avg_tmax": 14.0, "band": "cool"}, {"decade": 2000, "avg_tmax": 15.0, "band": "warm"}]
     pixels = plot_area("decade_summary", points)
     (cool_rows, cool_columns), (warm_rows, warm_columns) = np.nonzero(pixels == "blue"), np.nonzero(pixels == "orange")
     assert cool_columns.max() < warm_columns.min()
-    assert warm_rows.min() < cool_rows.min()
+    assert warm_rows.max() == cool_rows.max()
+    assert np.ptp(warm_rows) / np.ptp(cool_rows) == pytest.approx(15 / 14, rel=0.01)
 
 
 @pytest.mark.parametrize("chart", chart_images.CHARTS)
 @pytest.mark.parametrize("value", [0.0, -99.9, 1e-300, 1e30, 1e308, float("inf")])
-def test_an_absurd_value_does_not_stop_the_drawing(chart, value):
+def test_an_absurd_value_is_marked_and_does_not_stop_the_drawing(chart, value):
     point = dict(month=1, year=0, decade=0, band="warm", avg_rain=value, avg_tmax=value, avg_tmin=-value)
-    assert decoded(chart_images.draw(chart, "\N{COMBINING ACUTE ACCENT}" * 999, [point]))
+    title, _ = decoded(chart_images.draw(chart, "\N{COMBINING ACUTE ACCENT}" * 999, [point]))
+    assert title.endswith("off scale") == (value > 1e9)
