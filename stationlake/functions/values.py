@@ -21,8 +21,11 @@ def as_number(text: Column, is_checked: Column) -> Column:
 
 
 def finite(name: str) -> Column:
-    """The column with NaN and infinities turned into null. Spark orders NaN above infinity."""
-    return F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)")
+    """The column with NaN and infinities turned into null. Spark orders NaN above infinity.
+
+    It is a product so that a filter for present values still reaches the scan as one for stored values.
+    """
+    return F.expr(f"{name} * if(abs({name}) < double('inf'), 1D, NULL)")
 
 
 def finite_columns(names: Iterable[str]) -> dict[str, Column]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.values import trimmed
-from stationlake.operators import hot_keys, places, reports
+from stationlake.operators import hot_keys, places, reports, shortlists
 from stationlake.schema import HEADLINE_METRICS
 from stationlake.sources.scratch import staged
 from stationlake.sources.store import Store
@@ -26,13 +26,14 @@ UNRECOGNISED = "unrecognised"
 _PLACE_REQUEST = "weather in "
 _YEAR_REQUEST = r"^rainfall trend (\d{4})"
 
-_POOLED_REPORTS = {
-    "avg_temp": reports.temperature_by_month,
-    "rainfall_by_season": reports.seasons_by_rain,
-    "hottest": reports.hottest,
-    "coldest": reports.coldest,
-    "sunny_vs_cloudy": reports.sunshine_classes,
-    "decade_trends": reports.decade_means,
+# The standing analysis that answers each request without an argument.
+_ANALYSIS_OF = {
+    "avg_temp": "temp_by_month",
+    "rainfall_by_season": "rain_by_season",
+    "hottest": "hottest",
+    "coldest": "coldest",
+    "sunny_vs_cloudy": "sunshine",
+    "decade_trends": "decades",
 }
 
 
@@ -81,31 +82,34 @@ def distinct_questions(requests: DataFrame) -> DataFrame:
     return requests.groupBy("report", "argument").agg(F.count("*").alias("n_commands"))
 
 
-def _weather_in(questions: DataFrame, readings: DataFrame, locations: DataFrame) -> DataFrame:
-    found = staged(places.matches(_place_requests(questions), locations).selectExpr("hint AS argument", "location_id"))
-    theirs = readings.join(found.select("location_id").distinct(), "location_id", "left_semi")
-    months = reports.latest_months_by_station(theirs, locations)
+def _weather_in(questions: DataFrame, store: Store) -> DataFrame:
+    matched = places.matches(_place_requests(questions), store.locations)
+    found = staged(matched.selectExpr("hint AS argument", "location_id"))
+    months = places.latest_months_of(store, found, reports.LATEST_MONTHS)
     return hot_keys.lookup(found, months, ["location_id"]).select("argument", *months.columns)
 
 
-def _rainfall_trend(questions: DataFrame, readings: DataFrame) -> DataFrame:
+def _rainfall_trend(questions: DataFrame, store: Store) -> DataFrame:
     # Four digits allow ten thousand different years at the most.
     years = questions.where("report = 'rainfall_trend'").selectExpr("argument", "try_cast(argument AS int) AS year")
-    return readings.join(F.broadcast(years), "year").select("argument", "location_id", "month", "rain_mm")
+    readings = shortlists.with_values(store.dated_observations().join(F.broadcast(years), "year"), store)
+    return readings.select("argument", "location_id", "month", "rain_mm")
 
 
-def answers(questions: DataFrame, readings: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
+def answers(questions: DataFrame, store: Store) -> dict[str, DataFrame]:
     """The rows of each report that was asked for; reports with an argument have it as a column.
 
     An unrecognised command is answered with the help text.
     """
     # There are ten kinds of report, however many questions there are.
     asked = {row.report for row in questions.select("report").distinct().collect()}
-    tables = {name: report(readings) for name, report in _POOLED_REPORTS.items() if name in asked}
+    pooled = {report: name for report, name in _ANALYSIS_OF.items() if report in asked}
+    analyses = reports.standing_analyses(questions.sparkSession, lambda from_store: from_store(store), pooled.values())
+    tables = {report: analyses[name] for report, name in pooled.items()}
     if "weather_in" in asked:
-        tables["weather_in"] = _weather_in(questions, readings, locations)
+        tables["weather_in"] = _weather_in(questions, store)
     if "rainfall_trend" in asked:
-        tables["rainfall_trend"] = _rainfall_trend(questions, readings)
+        tables["rainfall_trend"] = _rainfall_trend(questions, store)
     if asked & {"help", UNRECOGNISED}:
         usage = F.create_map(*(F.lit(text) for entry in USAGE.items() for text in entry))
         tables["help"] = questions.sparkSession.tvf.explode(usage).toDF("report", "command")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from stationlake.sources.scratch import checkpointed
 
 SALTS = 1024
-# Keys are broadcast as hashes of eight bytes, and never more of them than this.
-MAX_BROADCAST_KEYS = 2_000_000
+# The size of a Bloom filter in 64-bit words. Of other keys, 1 in 50 passes it with ten million keys in it.
+FILTER_WORDS = 2**21
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int = 1) -> DataFrame:
@@ -47,21 +47,31 @@ def repeated(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     return salted.join(slices, [*keys, "salt"]).drop("salt")
 
 
+def _bloom_filter(wanted: DataFrame) -> tuple[DataFrame, Column]:
+    """The words of a filter of the ``wanted`` keys that have a bit set, and the join condition for passing it."""
+    key_hash = f"xxhash64({', '.join(wanted.columns)})"
+    place = f"pmod({key_hash}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (40, 46, 52))
+    words = wanted.groupBy(F.expr(place).alias("filter_place")).agg(F.expr(f"bit_or({bits}) AS filter_word"))
+    return words, F.expr(f"{place} = filter_place AND (({bits}) & ~filter_word) = 0")
+
+
+def sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that may have a ``wanted`` key, found without a shuffle by a Bloom filter of bounded size."""
+    words, passes = _bloom_filter(wanted)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part the rows, without a shuffle, into those that may have a ``wanted`` key and those that do not.
+    """Part the rows into those that ``sifted`` gives and the others. Rows with one key stay together.
 
-    A shuffled join would gather a hot key in one task, where a following grouping would keep it. If
-    there are too many wanted keys to broadcast, every row counts as one that may have such a key.
+    A shuffled join would gather a hot key in one task, where a following grouping would keep it.
     """
-    key_hash = F.xxhash64(*wanted.columns)
-    hashes = checkpointed(wanted.select(key_hash.alias("wanted_hash")).distinct())
-    n_keys = hashes.count()
-    if n_keys == 0:
+    words, passes = _bloom_filter(wanted)
+    words = checkpointed(words)
+    if words.isEmpty():
         return rows.limit(0), rows
-    if n_keys > MAX_BROADCAST_KEYS:
-        return rows, rows.limit(0)
-    hashes, is_wanted = F.broadcast(hashes), key_hash == F.col("wanted_hash")
-    return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
+    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

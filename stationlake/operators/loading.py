@@ -112,7 +112,9 @@ def fresh_store(stations: DataFrame, months: DataFrame, register: DataFrame) ->
         .select(ids.serial(["name"]).alias("location_id"), "name", *STATION_FACTS)
     )
     date_id = month_code().cast("long").alias("date_id")
-    keyed = months.join(locations.select("location_id", F.col("name").alias("station")), "station")
+    numbered = locations.select("location_id", F.col("name").alias("station"))
+    # The calendar does not bound the lines of a station that is left out, so they are sifted off before the join.
+    keyed = hot_keys.sifted(months, numbered.select("station")).join(numbered, "station")
     keyed = keyed.withColumn("metric_id", F.col("location_id") * _MONTH_CODES + month_code())
     return Store(
         locations=locations,

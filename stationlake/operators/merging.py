@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import exact
-from stationlake.functions.periods import month_code, season
+from stationlake.functions.periods import decade, month_code, season
 from stationlake.operators import hot_keys, ids
 from stationlake.operators.loading import stored_values
 from stationlake.operators.shapes import row_per_metric
 from stationlake.schema import FLAG_OF, METRICS_AND_FLAGS, MONTH_KEY
 from stationlake.sources.scratch import checkpointed, staged
-from stationlake.sources.store import Store
+from stationlake.sources.store import Change, Store
 
 _ID_COLUMNS = ("location_id", "date_id", "metric_id", "observation_id")
 _STATION_DATE = ["location_id", "date_id"]
@@ -29,7 +29,7 @@ class Merge:
 
     ``store`` already has their stations and dates. ``months`` has a row per record with its
     ``action``: inserted, updated or unchanged. ``changes`` has the inserted and updated ones, with
-    the ids they will have and the ``old_metric_id`` they had.
+    their decade, the ids they will have and the ``old_metric_id`` they had.
     """
 
     store: Store
@@ -88,28 +88,26 @@ def plan_merge(store: Store, months: DataFrame) -> Merge:
         "metric_id": serial + bases["metric_id"],
     }
     changes = months.where("action != 'unchanged'").withColumnRenamed("metric_id", "old_metric_id")
-    return Merge(store, months, staged(changes.withColumns(new_ids).drop(*MONTH_KEY, "dropped_at")))
+    changes = changes.withColumns(new_ids).withColumn("decade", decade())
+    return Merge(store, months, staged(changes.drop(*MONTH_KEY, "dropped_at")))
 
 
-def merged_store(merge: Merge, deleted: DataFrame | None = None) -> Store:
-    """The store with the changes made and the ``deleted`` observations gone.
+def table_changes(merge: Merge, deleted: DataFrame | None = None) -> dict[str, Change]:
+    """What each large table loses and gains by the merge and by dropping the ``deleted`` observations.
 
     A metrics row goes with the last observation that used it. Rows that were unused before stay.
     """
-    store, written = merge.store, merge.changes
+    written = merge.changes
     outgoing = written.where("old_metric_id IS NOT NULL").selectExpr("observation_id", "old_metric_id AS metric_id")
     if deleted is not None:
         outgoing = outgoing.unionByName(deleted.select("observation_id", "metric_id"))
-    kept = store.observations.join(outgoing, "observation_id", "left_anti")
     released = outgoing.select("metric_id").distinct()
-    still_used, _ = hot_keys.sift(kept.select("metric_id"), released)
-    retired = released.join(still_used.distinct(), "metric_id", "left_anti")
-    kept_values = store.weather_metrics.join(retired, "metric_id", "left_anti")
-    return replace(
-        store,
-        observations=kept.unionByName(written.select(*kept.columns)),
-        weather_metrics=kept_values.unionByName(written.select("metric_id", *stored_values())),
-    )
+    still_used = hot_keys.sifted(merge.store.observations, released).join(outgoing, "observation_id", "left_anti")
+    retired = staged(released.join(still_used.select("metric_id").distinct(), "metric_id", "left_anti"))
+    return {
+        "observations": Change(outgoing.select("observation_id"), written),
+        "weather_metrics": Change(retired, written.select("metric_id", *stored_values(), "decade")),
+    }
 
 
 def months_with_actions(merge: Merge) -> DataFrame:

@@ -88,9 +88,18 @@ def line_month() -> Column:
     return _leading_integer(after_year, 2)
 
 
+def _dated(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"year": line_year(), "month": line_month()})
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Only the data lines, with their ``year`` and ``month``. Repeated rows stay repeated."""
-    return lines.where(is_data_line()).withColumns({"year": line_year(), "month": line_month()})
+    return _dated(lines.where(is_data_line()))
+
+
+def distinct_data_lines(lines: DataFrame) -> DataFrame:
+    """``data_lines`` with every line once. Notes and error pages are dropped before the shuffle."""
+    return _dated(distinct_lines(lines.where(is_data_line())))
 
 
 def words(text: Column) -> Column:
@@ -127,7 +136,7 @@ def with_values(rows: DataFrame) -> DataFrame:
 
 def records(lines: DataFrame) -> DataFrame:
     """One record per data line, however often the line was landed."""
-    parsed = with_values(data_lines(distinct_lines(lines)))
+    parsed = with_values(distinct_data_lines(lines))
     return parsed.select(*LINE_KEY, "year", "month", *METRICS_AND_FLAGS, "is_provisional")
 
 

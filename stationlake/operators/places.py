@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stationlake.operators import hot_keys
+from stationlake.operators import hot_keys, shortlists
 from stationlake.operators.reports import latest_months_by_station
 from stationlake.sources.store import Store
 
@@ -57,4 +57,4 @@ def latest_months_of(store: Store, stations: DataFrame, n: int) -> DataFrame:
     """The last ``n`` months of the given stations; other stations' values are never joined."""
     wanted = stations.select("location_id").distinct()
     theirs = replace(store, observations=store.observations.join(wanted, "location_id", "left_semi"))
-    return latest_months_by_station(theirs.readings(), store.locations, n)
+    return latest_months_by_station(shortlists.latest_by_station(theirs, n), store.locations, n)

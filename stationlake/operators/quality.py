@@ -1,6 +1,7 @@
 """Checks of the store and measures of how complete and how trustworthy its readings are."""
 
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,12 +30,18 @@ STORE_KEYS = (
     ("observations", ("observation_id",)),
     ("observations", ("location_id", "date_id")),
 )
+# The further columns that must be filled, though they may repeat.
+REQUIRED_COLUMNS = (("date_time", "season"), ("observations", "metric_id"))
 
 _COMPARED_FOR_COPIES = ("tmax_c", "tmin_c", "rain_mm")
 
 
 def key_violations(store: Store) -> DataFrame:
-    """For each of the ``STORE_KEYS``, how many rows lack a part of it and how many repeat another row's."""
+    """How many rows lack a part of each of the ``STORE_KEYS`` or repeat it, or lack one of the ``REQUIRED_COLUMNS``."""
+
+    def required(table: str, column: str) -> DataFrame:
+        n_empty = f"count_if({column} IS NULL)"
+        return store.tables()[table].selectExpr(f"'{table}'", f"'{column}'", "count(*)", n_empty, "0")
 
     def checked(table: str, key: tuple[str, ...]) -> DataFrame:
         is_filled = " AND ".join(f"{name} IS NOT NULL" for name in key)
@@ -47,7 +54,7 @@ def key_violations(store: Store) -> DataFrame:
             f"coalesce(sum(n - 1) FILTER (WHERE {is_filled}), 0) AS n_repeated",
         )
 
-    return reduce(DataFrame.unionByName, (checked(table, key) for table, key in STORE_KEYS))
+    return reduce(DataFrame.union, [*starmap(checked, STORE_KEYS), *starmap(required, REQUIRED_COLUMNS)])
 
 
 def broken_links(store: Store) -> DataFrame:

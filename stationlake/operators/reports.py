@@ -1,16 +1,19 @@
 """The standing reports. Unless a station is named, they pool all stations with equal weight per reading."""
 
-from functools import reduce
+from collections.abc import Collection
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationlake.functions import exact
 from stationlake.functions.periods import decade, month_code
 from stationlake.operators import shortlists
 from stationlake.operators.shapes import positioned, top
 from stationlake.schema import HEADLINE_METRICS, STATION_FACTS
-from stationlake.sources.store import Store
+from stationlake.sources.scratch import side_by_side, staged
+from stationlake.sources.store import ReadingsSource, Store
 from stationlake.sources.wide import in_year
 
 # The two classes of the sunshine report.
@@ -26,8 +29,13 @@ TEMPERATURE_MEANS = {"avg_tmax": "tmax_c", "avg_tmin": "tmin_c"}
 DECADE_MEANS = {**TEMPERATURE_MEANS, "avg_rain": "rain_mm"}
 
 
+def _summed(rows: DataFrame, metric: str) -> Column:
+    """The exact sum of a metric, over readings or over rows that hold exact sums already."""
+    return exact.merged(metric) if isinstance(rows.schema[metric].dataType, StructType) else exact.sum_of(metric)
+
+
 def _rounded_means(readings: DataFrame, keys: list[str], means: dict[str, str]) -> DataFrame:
-    sums = readings.groupBy(*keys).agg(*exact.sums_of(*means.values()))
+    sums = readings.groupBy(*keys).agg(*(_summed(readings, metric) for metric in means.values()))
     return sums.select(*keys, *(exact.rounded_mean(metric).alias(name) for name, metric in means.items()))
 
 
@@ -40,7 +48,7 @@ def rain_by_season(readings: DataFrame, *keys: str) -> DataFrame:
     """Total and mean monthly rainfall per season and any further keys."""
     return (
         readings.groupBy(*keys, "season")
-        .agg(exact.sum_of("rain_mm"))
+        .agg(_summed(readings, "rain_mm"))
         .select(
             *keys,
             "season",
@@ -84,7 +92,11 @@ def sunshine_classes(readings: DataFrame) -> DataFrame:
     Equal values are counted first. Both the means and the classes come from those counts, so the
     readings are scanned once.
     """
-    counts = readings.where("sun_hours IS NOT NULL").groupBy("month", "sun_hours").count()
+    return _sunshine_classes(readings.groupBy("month", "sun_hours").count())
+
+
+def _sunshine_classes(counts: DataFrame) -> DataFrame:
+    counts = counts.where("sun_hours IS NOT NULL")
     norms = counts.groupBy("month").agg(exact.sum_of("sun_hours", weight="count").alias("norm"))
     classification = F.when(exact.deviation("sun_hours", "norm") >= 0, SUNNIER).otherwise(CLOUDIER)
     # A month number has two digits, so there are at most a hundred norms.
@@ -133,14 +145,39 @@ _ANALYSES = {
     "rain_by_season": (seasons_by_rain, "season", {"total": "total_rain", "mean": "avg_rain_per_month"}),
     "hottest": (hottest, "position", {"tmax_c": "tmax_c"}),
     "coldest": (coldest, "position", {"air_frost_days": "air_frost_days"}),
-    "sunshine": (sunshine_classes, "classification", {"n_months": "n_months"}),
+    "sunshine": (_sunshine_classes, "classification", {"n_months": "n_months"}),
     "decades": (decade_means, "decade", {metric: name for name, metric in DECADE_MEANS.items()}),
 }
-
-
-def standing_analyses(readings: DataFrame) -> dict[str, DataFrame]:
-    """The six reports that need no argument, by name."""
-    return {name: report(readings) for name, (report, _, _) in _ANALYSES.items()}
+_RANKED_METRICS = {"hottest": "tmax_c", "coldest": "air_frost_days"}
+
+
+def _summary(source: ReadingsSource) -> DataFrame:
+    """From one pass: sums per month of a decade, whose first ``year`` they carry, and counts of sunshine values."""
+    readings = source(Store.readings).withColumn("year", decade())
+    period = ["year", "month", "season"]
+    groups = readings.groupingSets([period, ["month", "sun_hours"]], *period, "sun_hours")
+    return staged(groups.agg(F.count("*").alias("count"), *exact.sums_of(*DECADE_MEANS.values())))
+
+
+def standing_analyses(
+    spark: SparkSession, source: ReadingsSource, names: Collection[str] = tuple(_ANALYSES)
+) -> dict[str, DataFrame]:
+    """The six reports that need no argument, or those named. Rankings use shortlists, and the rest one summary."""
+    steps = {
+        name: partial(source, partial(shortlists.highest, metric=metric, n=EXTREME_MONTHS))
+        for name, metric in _RANKED_METRICS.items()
+        if name in names
+    }
+    if len(steps) < len(names):
+        steps["summary"] = partial(_summary, source)
+    inputs = side_by_side(spark, steps)
+
+    def input_of(name: str) -> DataFrame:
+        if name in _RANKED_METRICS:
+            return inputs[name]
+        return inputs["summary"].where(F.isnull("year") if name == "sunshine" else F.isnotnull("year"))
+
+    return {name: _ANALYSES[name][0](input_of(name)) for name in names}
 
 
 def as_measures(analyses: dict[str, DataFrame]) -> DataFrame:

@@ -1,14 +1,17 @@
 """The few readings that can lead a ranking, found without shuffling the store's two large tables.
 
 A ranking is decided by one of those tables alone, so only its leading rows are joined to the other.
-References are not enforced and some of these rows may find no partner. If too few do, all readings
-are returned instead, so the ranking is exact either way.
+References are not enforced and some of these rows may find no partner. If too few do, the search is
+widened, so the ranking is exact either way.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.periods import month_code
+from stationlake.operators import hot_keys
 from stationlake.sources.scratch import checkpointed, staged
 from stationlake.sources.store import Store
 
@@ -22,10 +25,11 @@ def _if_enough(shortlist: DataFrame, n: int, store: Store) -> DataFrame:
 
 def highest(store: Store, metric: str, n: int) -> DataFrame:
     """Readings that include the ``n`` with the highest value of the metric, and all that tie with them."""
-    values = store.values().select("metric_id", metric)
-    threshold = values.orderBy(F.desc(metric)).limit(n + SPARE_ROWS).agg(F.min(metric)).scalar()
+    greatest = store.values().select(metric).orderBy(F.desc(metric)).limit(n + SPARE_ROWS)
+    (threshold,) = greatest.agg(F.min(metric)).first()
+    high = replace(store, weather_metrics=store.weather_metrics.where(F.col(metric) >= threshold))
     # Ties make the number of these rows unknown; once they are staged, Spark can see it.
-    leading = staged(values.where(F.col(metric) >= threshold))
+    leading = staged(high.values().select("metric_id", metric).dropna())
     return _if_enough(store.dated_observations().join(leading, "metric_id"), n, store)
 
 
@@ -33,3 +37,27 @@ def latest(store: Store, n: int) -> DataFrame:
     """Readings that include the ``n`` most recent ones, of equally recent ones those with the smaller id."""
     leading = store.dated_observations().orderBy(-month_code(), "location_id").limit(n + SPARE_ROWS)
     return _if_enough(store.values().join(F.broadcast(leading), "metric_id"), n, store)
+
+
+def with_values(dated_observations: DataFrame, store: Store) -> DataFrame:
+    """The readings of a small share of the observations. Other values are dropped before any shuffle."""
+    values = hot_keys.sifted(store.values(), dated_observations.select("metric_id"))
+    return dated_observations.join(values.hint("merge"), "metric_id")
+
+
+def of_year(store: Store, year: int) -> DataFrame:
+    """The readings of one year."""
+    return with_values(store.dated_observations().where(F.col("year") == year), store)
+
+
+def latest_by_station(store: Store, n: int) -> DataFrame:
+    """Readings that include the ``n`` most recent ones of each station.
+
+    Only the stations of which a leading observation lacks its values have their whole record joined.
+    """
+    dated = store.dated_observations()
+    leading = checkpointed(hot_keys.first_rows(dated, ["location_id"], [-month_code()], n).drop("place"))
+    stored_ids = hot_keys.sifted(store.weather_metrics.select("metric_id"), leading.select("metric_id"))
+    short = staged(leading.join(stored_ids.hint("merge"), "metric_id", "left_anti").select("location_id"))
+    whole_records = dated.join(short, "location_id", "left_semi")
+    return with_values(leading.join(short, "location_id", "left_anti").unionByName(whole_records), store)

@@ -39,7 +39,7 @@ def current_versions(lines: DataFrame) -> DataFrame:
 def merged_months(lines: DataFrame) -> DataFrame:
     """The current versions, each with the number of data lines that its month has in all files."""
     latest = (
-        parsing.data_lines(parsing.distinct_lines(lines))
+        parsing.distinct_data_lines(lines)
         .groupBy(*MONTH_KEY)
         .agg(
             F.max_by("line_text", _version_order()).alias("line_text"),

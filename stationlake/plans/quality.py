@@ -52,7 +52,7 @@ def reconcile_files_with_store(
 
 
 def check_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that leave a key of the store empty or repeat it. All other jobs rely on there being none."""
+    """Count the rows that repeat a key, or leave it or a required column empty. Other jobs rely on none doing so."""
     return quality.key_violations(read_store(spark, data_dir))
 
 

@@ -1,6 +1,7 @@
 """The standing reports, one at a time, all at once, or as users ask for them.
 
-Estimated values count like measured ones unless a report is run with ``exclude_estimated``.
+A report pools all stations unless it is given one ``station`` by its full name. Estimated values count
+like measured ones unless a report is run with ``exclude_estimated``.
 """
 
 import logging
@@ -10,73 +11,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import commands, places, reports, shortlists
-from stationlake.schema import METRICS
 from stationlake.sources.releases import Release, publish, publishing
-from stationlake.sources.scratch import cached, checkpointed
-from stationlake.sources.store import Store, read_readings, read_store
+from stationlake.sources.scratch import checkpointed
+from stationlake.sources.store import Store, open_readings, read_readings, read_store
 from stationlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-_REPORTED_COLUMNS = ("location_id", "year", "month", "season", *METRICS)
 _NAMES_IN_MESSAGE = 50
 
 
-def avg_temp_by_month(spark: SparkSession, data_dir: str, *, exclude_estimated: bool = False) -> DataFrame:
+def avg_temp_by_month(
+    spark: SparkSession, data_dir: str, *, station: str | None = None, exclude_estimated: bool = False
+) -> DataFrame:
     """The seasonal temperature curve: mean maximum and minimum per month over all years."""
-    readings = read_readings(spark, data_dir, exclude_estimated=exclude_estimated)
+    readings = read_readings(spark, data_dir, station=station, exclude_estimated=exclude_estimated)
     return reports.temperature_by_month(readings).orderBy("month")
 
 
-def rainfall_by_season(spark: SparkSession, data_dir: str, *, exclude_estimated: bool = False) -> DataFrame:
+def rainfall_by_season(
+    spark: SparkSession, data_dir: str, *, station: str | None = None, exclude_estimated: bool = False
+) -> DataFrame:
     """Total and mean monthly rainfall per season, the wettest first."""
-    readings = read_readings(spark, data_dir, exclude_estimated=exclude_estimated)
+    readings = read_readings(spark, data_dir, station=station, exclude_estimated=exclude_estimated)
     return reports.seasons_by_rain(readings)
 
 
-def rainfall_trend_for_year(spark: SparkSession, data_dir: str, *, year: int = 2025) -> DataFrame:
+def rainfall_trend_for_year(
+    spark: SparkSession, data_dir: str, *, year: int = 2025, station: str | None = None
+) -> DataFrame:
     """Every station's rainfall in each month of one year. Warns if the year has no data."""
-    months = checkpointed(reports.rain_in_year(read_readings(spark, data_dir), year))
+    readings = read_readings(spark, data_dir, partial(shortlists.of_year, year=year), station=station)
+    months = checkpointed(reports.rain_in_year(readings, year))
     if months.isEmpty():
         log.warning("There are no readings for %d.", year)
     return months
 
 
 def hottest_months(
-    spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS, exclude_estimated: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = reports.EXTREME_MONTHS,
+    station: str | None = None,
+    exclude_estimated: bool = False,
 ) -> DataFrame:
     """The hottest months on record, by mean daily maximum.
 
     Ties go to the earlier month, then to the lower station id. Implausible values are not filtered out.
     """
     shortlist = partial(shortlists.highest, metric="tmax_c", n=n)
-    return reports.hottest(read_readings(spark, data_dir, shortlist, exclude_estimated=exclude_estimated), n)
+    readings = read_readings(spark, data_dir, shortlist, station=station, exclude_estimated=exclude_estimated)
+    return reports.hottest(readings, n)
 
 
 def coldest_months(
-    spark: SparkSession, data_dir: str, *, n: int = reports.EXTREME_MONTHS, exclude_estimated: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = reports.EXTREME_MONTHS,
+    station: str | None = None,
+    exclude_estimated: bool = False,
 ) -> DataFrame:
     """The coldest months on record, by days of air frost.
 
     Ties go to the earlier month, then to the lower station id. Implausible values are not filtered out.
     """
     shortlist = partial(shortlists.highest, metric="air_frost_days", n=n)
-    return reports.coldest(read_readings(spark, data_dir, shortlist, exclude_estimated=exclude_estimated), n)
+    readings = read_readings(spark, data_dir, shortlist, station=station, exclude_estimated=exclude_estimated)
+    return reports.coldest(readings, n)
 
 
-def sunny_vs_cloudy(spark: SparkSession, data_dir: str, *, exclude_estimated: bool = False) -> DataFrame:
+def sunny_vs_cloudy(
+    spark: SparkSession, data_dir: str, *, station: str | None = None, exclude_estimated: bool = False
+) -> DataFrame:
     """How many months were sunnier, and how many cloudier, than the mean of their calendar month.
 
     Monthly data has no sunny or cloudy days, so each month is judged against its season instead. A
     month exactly at the mean counts as sunnier.
     """
-    readings = read_readings(spark, data_dir, exclude_estimated=exclude_estimated)
+    readings = read_readings(spark, data_dir, station=station, exclude_estimated=exclude_estimated)
     return reports.sunshine_classes(readings)
 
 
-def decade_trends(spark: SparkSession, data_dir: str, *, exclude_estimated: bool = False) -> DataFrame:
+def decade_trends(
+    spark: SparkSession, data_dir: str, *, station: str | None = None, exclude_estimated: bool = False
+) -> DataFrame:
     """Mean maximum, minimum and monthly rainfall per decade: the long-term climate check."""
-    readings = read_readings(spark, data_dir, exclude_estimated=exclude_estimated)
+    readings = read_readings(spark, data_dir, station=station, exclude_estimated=exclude_estimated)
     return reports.decade_means(readings).orderBy("decade")
 
 
@@ -96,7 +118,8 @@ def weather_in_place(
     match = places.first_match(store.locations, hint)
     if match:
         station = store.locations.where(F.col("location_id") == match.location_id)
-        return reports.latest_months_by_station(store.readings_of(match.location_id), station, n).drop("location_id")
+        readings = store.of_station(match.location_id).readings()
+        return reports.latest_months_by_station(readings, station, n).drop("location_id")
     names = publish(store.locations.select("name"), output, "available_stations")
     shown = "; ".join(row.name for row in names.orderBy("name").take(_NAMES_IN_MESSAGE))
     log.warning("No station name contains %r. The available_stations table begins: %s", hint, shown)
@@ -106,7 +129,7 @@ def weather_in_place(
 def latest_readings_by_station(spark: SparkSession, data_dir: str, *, n: int = reports.LATEST_MONTHS) -> DataFrame:
     """The facts and last months of every station at once."""
     store = read_store(spark, data_dir)
-    return reports.latest_months_by_station(store.readings(), store.locations, n)
+    return reports.latest_months_by_station(shortlists.latest_by_station(store, n), store.locations, n)
 
 
 def lookup_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +147,8 @@ def run_analysis_script(spark: SparkSession, data_dir: str, *, output: str | Non
 
     They share one reading of the store, so they describe the same state of it.
     """
-    readings = read_readings(spark, data_dir).select(*_REPORTED_COLUMNS)
-    with cached(readings), publishing(spark, output) as release:
-        analyses = release.write(**reports.standing_analyses(readings))
+    with publishing(spark, output) as release:
+        analyses = release.write(**reports.standing_analyses(spark, open_readings(spark, data_dir)))
     return reports.as_measures(analyses)
 
 
@@ -137,8 +159,7 @@ def write_answers(requests: DataFrame, store: Store, release: Release) -> dict[s
     found, ``available_stations`` lists the names there are.
     """
     questions = checkpointed(commands.distinct_questions(requests))
-    with cached(store.readings().select(*_REPORTED_COLUMNS)) as readings:
-        tables = release.write(**commands.answers(questions, readings, store.locations))
+    tables = release.write(**commands.answers(questions, store))
     tables |= release.write(questions=commands.outcomes(questions, tables))
     if not tables["questions"].where("report = 'weather_in' AND n_rows = 0").isEmpty():
         tables |= release.write(available_stations=store.locations.select("name"))

@@ -16,5 +16,9 @@ WITH counts (table_name, key, n_rows, n_filled, n_different) AS (
     SELECT 'observations', 'location_id, date_id', count(*), count(location_id || date_id),
            count(DISTINCT location_id || ' ' || date_id)
     FROM observations
+    UNION ALL
+    SELECT 'date_time', 'season', count(*), count(season), count(season) FROM date_time
+    UNION ALL
+    SELECT 'observations', 'metric_id', count(*), count(metric_id), count(metric_id) FROM observations
 )
 SELECT table_name, key, n_rows, n_rows - n_filled AS n_incomplete, n_filled - n_different AS n_repeated FROM counts

@@ -2,8 +2,8 @@
 
 Each publishes all its tables in one release, so a reader sees the old store or the new one and
 never a mixture. ``store_dir`` names the store to update where it does not lie in the data folder.
-``buckets`` sets the number of buckets of the two large tables, which otherwise follows their size.
-With ``since``, such as ``"2026-07-01T00:00:00Z"``, a merge parses only the files dropped from then on.
+With ``buckets``, the two large tables are written in that many buckets; one per four million readings
+is a good choice. A merge that publishes into the store's own folder writes only the decades it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from stationlake.schema import SCHEMAS
 from stationlake.sources import tidy_csv
 from stationlake.sources.releases import Release, locate, publishing
 from stationlake.sources.scratch import cached, checkpointed, staged
-from stationlake.sources.store import Store, read_store, updating, write_store
+from stationlake.sources.store import Store, read_store, updating, write_changes, write_store
 from stationlake.sources.tables import (
     read_parsed_records,
     read_register,
@@ -38,7 +38,7 @@ def _load_figures(store: Store) -> dict:
 def _load_months(months: DataFrame, entries: DataFrame, buckets: int | None, release: Release) -> Store:
     """Write parsed records, one per station-month, as a fresh store."""
     with cached(months.select("station", *loading.TIDY_FIELDS)) as months:
-        store = write_store(loading.fresh_store(months, months, entries).laid_out(months.count(), buckets), release)
+        store = write_store(loading.fresh_store(months, months, entries).in_buckets(buckets), release)
     release.report(**_load_figures(store))
     return store
 
@@ -49,7 +49,7 @@ def _load_tidy_lines(lines: DataFrame, entries: DataFrame, buckets: int | None,
         failures = release.write(failed_stations=loading.failed_stations(body))["failed_stations"]
         failed = failures.select("station")
         stations = lines.select("station").distinct().join(failed, "station", "left_anti")
-        store = write_store(loading.fresh_store(stations, body, entries).laid_out(body.count(), buckets), release)
+        store = write_store(loading.fresh_store(stations, body, entries).in_buckets(buckets), release)
     release.report(**_load_figures(store), n_failed_stations=failed.distinct().count())
     return store
 
@@ -109,43 +109,33 @@ def verify_load(spark: SparkSession, data_dir: str, *, n: int = reports.VERIFIED
 
 
 def upsert_files_into_store(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    since: str | None = None,
-    store_dir: str | None = None,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Add new stations and months from the raw files, correct changed ones and keep the rest.
 
     Returns every month afterwards with its action: inserted, updated, unchanged or kept. Stations,
     dates and observations keep their ids, and the same files change nothing a second time.
     """
-    months = versions.current_versions(read_station_lines(spark, data_dir, since))
+    months = versions.current_versions(read_station_lines(spark, data_dir))
     with updating(spark, store_dir or data_dir, output) as release:
         merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
-        write_store(merging.merged_store(merge), release)
+        write_changes(merge.store, merging.table_changes(merge), release)
     return merging.months_with_actions(merge)
 
 
 def reload_from_newest_file(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    since: str | None = None,
-    store_dir: str | None = None,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Replace the stretch of months that each station's newest file covers, dropping months it lacks.
 
     Unlike an upsert, this lets a station withdraw a month. A file without data is passed over. Returns,
     per station, how many months were replaced, inserted and deleted.
     """
-    months = versions.newest_file_months(read_station_lines(spark, data_dir, since))
+    months = versions.newest_file_months(read_station_lines(spark, data_dir))
     with updating(spark, store_dir or data_dir, output) as release:
         merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
         deleted = staged(merging.withdrawn_observations(merge))
-        store = write_store(merging.merged_store(merge, deleted), release)
+        store = write_changes(merge.store, merging.table_changes(merge, deleted), release)
     return merging.reload_summaries(store, merge.months, deleted)
 
 
@@ -161,8 +151,9 @@ def upsert_station_register(
     store_dir = store_dir or data_dir
     with updating(spark, store_dir, output) as release:
         locations = read_table(spark, store_dir, "locations")
-        observations = locate(spark, store_dir, "observations.parquet").values()
-        users = [locations, *map(spark.read.schema(SCHEMAS["observations"]).parquet, observations)]
+        users = [locations]
+        if locate(spark, store_dir, "observations.parquet"):
+            users.append(read_table(spark, store_dir, "observations"))
         id_base = ids.free_id_bases(users, ["location_id"])["location_id"]
         merged = checkpointed(register.merged_locations(entries, locations, id_base))
         release.write(locations=merged.select(*locations.columns), rejected_entries=register.nameless_entries(entries))
@@ -172,7 +163,7 @@ def upsert_station_register(
 def compact_store(
     spark: SparkSession, data_dir: str, *, buckets: int | None = None, output: str | None = None
 ) -> DataFrame:
-    """Rewrite the store with one metrics row per reading, in the layout that its size now calls for.
+    """Rewrite the store with one metrics row per reading, in ``buckets`` or without any.
 
     No reading changes, and stations, dates and observations keep their ids. Rows that belong to no
     reading move to ``set_aside_observations`` and ``set_aside_weather_metrics``. Returns the number of
@@ -182,7 +173,7 @@ def compact_store(
         before = read_store(spark, data_dir)
         tidied, leftovers = compaction.compacted(before)
         side_tables = {f"set_aside_{table}": rows for table, rows in leftovers.items()}
-        after = write_store(tidied.laid_out(tidied.observations.count(), buckets), release, **side_tables)
+        after = write_store(tidied.in_buckets(buckets), release, **side_tables)
     set_aside = {table: release.read(f"set_aside_{table}", SCHEMAS[table]) for table in leftovers}
     return compaction.row_counts(n_before=before.tables(), n_after=after.tables(), n_set_aside=set_aside)
 

@@ -5,19 +5,19 @@ as long as it takes to write it or to plan a read. The entry is external, so dro
 files alone. They are ordinary Parquet to any other reader.
 """
 
-import math
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.sources import folders
 
-# A smaller table is shuffled in seconds, and buckets would only limit the number of tasks that read it.
-MIN_BUCKETED_ROWS = 100_000_000
-ROWS_PER_BUCKET = 4_000_000
+log = logging.getLogger(__name__)
 
 
 @contextmanager
@@ -36,14 +36,6 @@ class Buckets:
     key: str
     count: int
 
-    @classmethod
-    def fitting(cls, spark: SparkSession, key: str, n_rows: int) -> "Buckets | None":
-        """The layout for a table of that many rows, or none if it is too small to gain from one."""
-        if n_rows < MIN_BUCKETED_ROWS:
-            return None
-        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return cls(key, min(math.ceil(n_rows / ROWS_PER_BUCKET), most))
-
     @classmethod
     def of_table(cls, spark: SparkSession, path: str) -> "Buckets | None":
         """The layout in which a table was written, if any."""
@@ -61,11 +53,15 @@ class Buckets:
         folders.write_text(spark, f"{path}/_BUCKETS-{self.key}-{self.count}", "")
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        """Read a table that was written in this layout."""
-        with _catalogue_name(spark) as name:
-            spark.sql(
-                f"CREATE TABLE {name} ({schema}) USING parquet "
-                f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS LOCATION :path",
-                args={"path": folders.qualified(spark, path)},
-            )
-            return spark.table(name)
+        """Read a table that was written in this layout; as plain Parquet if the catalogue refuses the entry."""
+        try:
+            with _catalogue_name(spark) as name:
+                spark.sql(
+                    f"CREATE TABLE {name} ({schema}) USING parquet "
+                    f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS LOCATION :path",
+                    args={"path": folders.qualified(spark, path)},
+                )
+                return spark.table(name)
+        except (PySparkException, Py4JJavaError) as refusal:
+            log.warning("Reading %s without its buckets, as the catalogue refused them: %s", path, refusal)
+            return spark.read.schema(schema).parquet(path)

@@ -1,6 +1,8 @@
 """The few file-system calls that Spark's reader and writer do not offer."""
 
 import uuid
+from collections.abc import Iterator
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,16 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
+def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, datetime]]:
+    """The path within the folder, and the time of last change, of each file without a byte at any depth."""
+    file_system, location = _open(spark, folder)
+    files, root = file_system.listFiles(location, True), qualified(spark, folder)
+    while files.hasNext():
+        if (status := files.next()).getLen() == 0:
+            modified = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+            yield status.getPath().toString().removeprefix(root), modified
+
+
 def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder under a new random name. That folder, and nothing else, is removed when Spark exits."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -37,6 +49,16 @@ def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _open(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small new file, failing if it exists."""
     file_system, location = _open(spark, path)

@@ -10,18 +10,17 @@ import json
 import logging
 import uuid
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stationlake.errors import MissingInputError
 from stationlake.sources import folders
 from stationlake.sources.buckets import Buckets
-from stationlake.sources.scratch import new_output_folder
+from stationlake.sources.scratch import new_output_folder, side_by_side
 
 MARKER = "_PUBLISHED"
 SUMMARY = "summary.json"
@@ -49,10 +48,7 @@ class Release:
         return self.spark.read.schema(schema).parquet(self.table_path(table))
 
     def write(self, layouts: dict[str, Buckets | None] | None = None, /, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Write the tables, in buckets where ``layouts`` has any for them, and return them as written.
-
-        They are written side by side, so that small ones fill the gaps that large ones leave.
-        """
+        """Write the tables side by side, in buckets where ``layouts`` has any, and return them as written."""
 
         def write_table(table: str) -> DataFrame:
             rows, path = tables[table], self.table_path(table)
@@ -62,9 +58,7 @@ class Release:
             rows.write.parquet(path)
             return self.read(table, rows.schema)
 
-        with ThreadPoolExecutor() as pool:
-            writes = {name: pool.submit(inheritable_thread_target(self.spark)(write_table), name) for name in tables}
-        return {name: write.result() for name, write in writes.items()}
+        return side_by_side(self.spark, {name: partial(write_table, name) for name in tables})
 
     def report(self, **figures) -> None:
         """Log the figures of the run and keep them beside its tables."""

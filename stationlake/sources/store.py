@@ -6,34 +6,45 @@ thousand in practice. A station has at most one observation per date, so whateve
 station is bounded by the calendar too, however many stations there are.
 
 Joins between tables that grow with the readings carry a merge hint. Spark judges a table by its
-compressed size, and would otherwise broadcast millions of rows. A large store is written with those
+compressed size, and would otherwise broadcast millions of rows. A store can be written with those
 tables in the same buckets, so that joining them takes no shuffle.
 """
 
+import heapq
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.errors import ConcurrentUpdateError, MissingInputError
+from stationlake.functions.periods import decade
 from stationlake.functions.values import finite_columns
 from stationlake.schema import FLAG_OF, FLAGS, METRICS, SCHEMAS
+from stationlake.sources import decades, folders
 from stationlake.sources.buckets import Buckets
 from stationlake.sources.releases import Release, locate, publishing
+from stationlake.sources.scratch import side_by_side
 from stationlake.sources.tables import no_rows
 from stationlake.sources.wide import has_wide_table, read_wide_table
 
 LARGE_TABLES = ("weather_metrics", "observations")
 STORE_TABLES = ("locations", "date_time", *LARGE_TABLES)
 
+_MAX_ID_RANGES = 8
+_SORTED_BY = {"weather_metrics": "metric_id", "observations": "location_id"}
+
 
 @dataclass(frozen=True)
 class Store:
     """Stations, months, values, and the observations that tie one of each together.
 
     ``buckets`` is the layout of the two large tables. A store that is changed and written again keeps it.
+    ``paths`` says where the tables were read from.
     """
 
     locations: DataFrame
@@ -41,11 +52,11 @@ class Store:
     weather_metrics: DataFrame
     observations: DataFrame
     buckets: Buckets | None = None
+    paths: dict[str, str] = field(default_factory=dict)
 
-    def laid_out(self, n_readings: int, n_buckets: int | None = None) -> "Store":
-        """The store to be written in ``n_buckets`` or, without, in as many as its size calls for."""
-        fitting = Buckets.fitting(self.observations.sparkSession, "metric_id", n_readings)
-        return replace(self, buckets=Buckets("metric_id", n_buckets) if n_buckets else fitting)
+    def in_buckets(self, n_buckets: int | None) -> "Store":
+        """The store to be written in that many buckets, or in none."""
+        return replace(self, buckets=Buckets("metric_id", n_buckets) if n_buckets else None)
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables by name."""
@@ -68,10 +79,18 @@ class Store:
         """The readings of known stations, with the station's facts and its name as ``station``."""
         return self.readings().join(self.locations.withColumnRenamed("name", "station"), "location_id")
 
-    def readings_of(self, location_id: int) -> DataFrame:
-        """One station's readings. The calendar bounds them, so they are found without a shuffle."""
-        own = self.dated_observations().where(F.col("location_id") == location_id)
-        return self.values().join(F.broadcast(own), "metric_id")
+    def of_station(self, location_id: int) -> "Store":
+        """The part of the store that one station uses.
+
+        The calendar bounds its metric ids. They reach the scan as a few ranges, parted at their widest
+        gaps, so Parquet's statistics rule out most of the values.
+        """
+        own = self.observations.where(F.col("location_id") == location_id)
+        ids = sorted(own.select("metric_id").dropna().toArrow()["metric_id"].to_pylist())
+        gaps = heapq.nlargest(_MAX_ID_RANGES - 1, range(1, len(ids)), key=lambda n: ids[n] - ids[n - 1])
+        ranges = [f"metric_id BETWEEN {ids[a]}L AND {ids[b - 1]}L" for a, b in pairwise(sorted({0, *gaps, len(ids)}))]
+        values = self.weather_metrics.where(" OR ".join(ranges) or "false")
+        return replace(self, observations=own, weather_metrics=values.join(F.broadcast(own), "metric_id", "left_semi"))
 
     def create_views(self) -> None:
         """Make the four tables and ``readings`` known to ``spark.sql`` under those names."""
@@ -79,6 +98,22 @@ class Store:
             rows.createOrReplaceTempView(name)
 
 
+@dataclass(frozen=True)
+class Change:
+    """The rows that a large table loses, as a column of their ids, and those that it gains, with their ``decade``."""
+
+    removed: DataFrame
+    added: DataFrame
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """The rows after the change."""
+        kept = rows.join(self.removed, self.removed.columns, "left_anti")
+        return kept.select(*rows.columns).union(self.added.select(*rows.columns))
+
+
+ReadingsSource = Callable[[Callable[[Store], DataFrame]], DataFrame]
+
+
 def _table_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     paths = locate(spark, folder, *(f"{table}.parquet" for table in STORE_TABLES))
     return {name.removesuffix(".parquet"): path for name, path in paths.items()}
@@ -93,7 +128,7 @@ def read_store(spark: SparkSession, folder: str, *, needs_locations: bool = True
         if buckets := layouts.get(table):
             return buckets.read(spark, paths[table], SCHEMAS[table])
         if table in paths:
-            return spark.read.schema(SCHEMAS[table]).parquet(paths[table])
+            return spark.read.schema(SCHEMAS[table]).parquet(*decades.paths_of(spark, paths[table]))
         if table == "locations" and not needs_locations:
             return no_rows(spark, SCHEMAS[table])
         raise MissingInputError(
@@ -101,33 +136,48 @@ def read_store(spark: SparkSession, folder: str, *, needs_locations: bool = True
             "Build one with rebuild_from_raw_files or load_star_schema."
         )
 
-    return Store(*map(read, STORE_TABLES), layouts["observations"])
+    return Store(*map(read, STORE_TABLES), layouts["observations"], paths)
 
 
 def _without_estimates(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"if(int({flag}) = 1, NULL, {name})") for name, flag in FLAG_OF.items()})
 
 
-def read_readings(
-    spark: SparkSession,
-    folder: str,
-    from_store: Callable[[Store], DataFrame] = Store.readings,
-    *,
-    exclude_estimated: bool = False,
-) -> DataFrame:
-    """The readings of the folder's store or, where it holds only a wide export, of that.
+def _id_of(station: str, named_rows: DataFrame) -> int:
+    match = named_rows.where(F.col("name") == station).select("location_id").first()
+    if match is None:
+        raise MissingInputError(f"There is no station named {station!r}.")
+    return match.location_id
+
+
+def open_readings(
+    spark: SparkSession, folder: str, *, station: str | None = None, exclude_estimated: bool = False
+) -> ReadingsSource:
+    """The folder's store as it stands now or, where it holds only a wide export, that.
 
-    A report that needs few of the readings can pass a cheaper way to get them ``from_store``. With
-    ``exclude_estimated``, estimated values count as missing.
+    The result gives the readings when it is called with a way to get them from a store, such as
+    ``Store.readings``. They are those of all stations or of the one named. With ``exclude_estimated``,
+    estimated values count as missing.
     """
     counted = _without_estimates if exclude_estimated else lambda rows: rows
     try:
         store = read_store(spark, folder, needs_locations=False)
     except MissingInputError:
-        if has_wide_table(spark, folder):
-            return counted(read_wide_table(spark, folder))
-        raise
-    return from_store(replace(store, weather_metrics=counted(store.weather_metrics)))
+        if not has_wide_table(spark, folder):
+            raise
+        wide = counted(read_wide_table(spark, folder))
+        chosen = wide if station is None else wide.where(F.col("location_id") == _id_of(station, wide))
+        return lambda _: chosen
+    if station is not None:
+        store = store.of_station(_id_of(station, store.locations))
+    return lambda from_store: from_store(replace(store, weather_metrics=counted(store.weather_metrics)))
+
+
+def read_readings(
+    spark: SparkSession, folder: str, from_store: Callable[[Store], DataFrame] = Store.readings, **options
+) -> DataFrame:
+    """The readings that ``open_readings`` finds. A report that needs few can pass a cheaper way ``from_store``."""
+    return open_readings(spark, folder, **options)(from_store)
 
 
 def write_store(store: Store, release: Release, **side_tables: DataFrame) -> Store:
@@ -136,6 +186,49 @@ def write_store(store: Store, release: Release, **side_tables: DataFrame) -> Sto
     return replace(store, **{table: written[table] for table in STORE_TABLES})
 
 
+def _with_decades(store: Store, table: str) -> DataFrame:
+    """A large table with the decade in which each row is first used, or with 0 for a row that has no date."""
+    dates = F.broadcast(store.date_time.select("date_id", decade()))
+    rows = store.observations.join(dates, "date_id", "left")
+    if table == "weather_metrics":
+        first_uses = rows.groupBy("metric_id").agg(F.min("decade").alias("decade"))
+        rows = store.weather_metrics.join(first_uses.hint("merge"), "metric_id", "left")
+    return rows.select(*store.tables()[table].columns, F.coalesce("decade", F.lit(0)).alias("decade"))
+
+
+def _write_changed_decades(store: Store, table: str, change: Change, release: Release) -> DataFrame:
+    spark, schema, path = release.spark, SCHEMAS[table], release.table_path(table)
+    carried = decades.partitions_of(spark, store.paths[table])
+    if carried is None:
+        rows, carried = _with_decades(store, table), {}
+    else:
+        losing = decades.read(spark, list(carried.values()), schema).join(change.removed, change.removed.columns)
+        touched = losing.select("decade").union(change.added.select("decade")).distinct().collect()
+        rows = decades.read(spark, [carried.pop(row.decade) for row in touched if row.decade in carried], schema)
+    decades.write(change.applied_to(rows), path, [_SORTED_BY[table]], carried)
+    return spark.read.schema(schema).parquet(*decades.paths_of(spark, path))
+
+
+def write_changes(store: Store, changes: dict[str, Change], release: Release) -> Store:
+    """Write the store with changes to its large tables, and return it as written.
+
+    A release of the folder that the store lies in writes nothing if nothing changed, and otherwise only
+    the decades that did. The first such release partitions the tables and so writes them whole, as does
+    any release of another folder or of a store in buckets.
+    """
+    home = folders.qualified(release.spark, release.path).rpartition("/")[0]
+    lies_in = folders.qualified(release.spark, store.paths["observations"]).rpartition("/")[0]
+    in_place = re.fullmatch(f"{re.escape(home)}(/release-[^/]+)?", lies_in)
+    if in_place and changes["observations"].added.isEmpty() and changes["observations"].removed.isEmpty():
+        return store
+    if store.buckets or not in_place:
+        changed = {table: change.applied_to(store.tables()[table]) for table, change in changes.items()}
+        return write_store(replace(store, **changed), release)
+    steps = {table: partial(_write_changed_decades, store, table, change, release) for table, change in changes.items()}
+    small = release.write(locations=store.locations, date_time=store.date_time)
+    return replace(store, **small, **side_by_side(release.spark, steps))
+
+
 @contextmanager
 def updating(spark: SparkSession, store_dir: str, output: str | None) -> Iterator[Release]:
     """Like ``publishing``, for a block that reads the store in ``store_dir`` and writes a changed one.

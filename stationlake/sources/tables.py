@@ -10,11 +10,10 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationlake.errors import MissingInputError
 from stationlake.schema import SCHEMAS
-from stationlake.sources import text_files, tidy_csv
+from stationlake.sources import decades, text_files, tidy_csv
 from stationlake.sources.releases import locate, require
 
 STATION_FILES = "station_files"
@@ -32,7 +31,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The current state of an input table, or of a table that a job published to the folder."""
     reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
-    return reader.parquet(require(spark, folder, f"{table}.parquet"))
+    return reader.parquet(*decades.paths_of(spark, require(spark, folder, f"{table}.parquet")))
 
 
 def _read_forms(spark: SparkSession, folder: str, readers: dict[str, Callable[[str], DataFrame]]) -> DataFrame:
@@ -42,14 +41,13 @@ def _read_forms(spark: SparkSession, folder: str, readers: dict[str, Callable[[s
     return reduce(DataFrame.unionByName, (readers[name](paths[name]) for name in sorted(paths)))
 
 
-def read_station_lines(spark: SparkSession, folder: str, since: str | None = None) -> DataFrame:
-    """station, dropped_at, line_no and line_text of all raw files, or of those dropped ``since`` an instant."""
+def read_station_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """station, dropped_at, line_no and line_text of all raw files."""
     readers = {
         "station_lines.parquet": spark.read.schema(SCHEMAS["station_lines"]).parquet,
         STATION_FILES: lambda path: text_files.read_lines(spark, path, "txt"),
     }
-    lines = _read_forms(spark, folder, readers)
-    return lines.where(F.col("dropped_at") >= F.lit(since).cast("timestamp")) if since else lines
+    return _read_forms(spark, folder, readers)
 
 
 def read_tidy_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,18 +5,22 @@ modified. The name may state the time instead, as in ``Quillhaven@20260301T01490
 are searched too. Text is UTF-8; bad bytes become U+FFFD and carriage returns are kept.
 """
 
+import re
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stationlake.schema import LINE_KEY
+from stationlake.sources import folders
 
 # A station's whole record is about 120 kB, so only a runaway file is larger than this.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _FILE_NAME = r"(?s)^(.*?)(?:@(\d{8}T\d{6}(?:\.\d{6})?Z))?\.\w+\z"
+_HIDDEN = "/[._]"
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 
 
@@ -68,12 +72,24 @@ def _by_size(
     return _lines_of_whole_files(small), _with_origin(large)
 
 
+def _empty_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The files without a byte, which Spark's reader passes over, in the form in which it gives the others."""
+    empty = [
+        ((path, quote(path.rpartition("/")[2]), modified, 0), "")
+        for path, modified in folders.empty_files(spark, folder)
+        if path.endswith(f".{extension}") and not re.search(_HIDDEN, path)
+    ]
+    origin = "file_path: string, file_name: string, file_modification_time: timestamp, file_block_start: long"
+    return spark.createDataFrame(empty, f"_metadata struct<{origin}>, value string").limit(len(empty))
+
+
 def read_lines(
     spark: SparkSession, folder: str, extension: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """station, dropped_at, line_no and line_text of all files with the extension."""
+    """station, dropped_at, line_no and line_text of all files with the extension. An empty file has one blank line."""
     small, large = _by_size(lambda: spark.read, folder, extension, whole_file_bytes)
-    return small.unionByName(_numbered_across_splits(large))
+    empty = _lines_of_whole_files(_empty_files(spark, folder, extension))
+    return small.unionByName(empty).unionByName(_numbered_across_splits(large))
 
 
 def stream_lines(

@@ -66,13 +66,17 @@ class RecordAlerts(Follower):
         """Every alert so far, with its highest value and earliest file."""
         return self.running_table("alerts", _ALERT_SCHEMA, _one_per_key)
 
+    def unstored_lines(self, lines: DataFrame) -> DataFrame:
+        """The data lines of months beyond a station's stored ones, with the station's records.
+
+        Only a station's distinct months, which the calendar bounds, meet under its name alone.
+        """
+        data_lines = parsing.data_lines(lines)
+        months = data_lines.select(*MONTH_KEY).distinct().join(self._records, "station")
+        return data_lines.join(months.where(month_code() > F.col("stored_until")), list(MONTH_KEY))
+
     def write_batch(self, lines: DataFrame, release: Release) -> None:
-        new_months = (
-            parsing.data_lines(lines)
-            .join(self._records, "station")
-            .where(month_code() > F.col("stored_until"))
-            .withColumnRenamed("dropped_at", "first_dropped_at")
-        )
+        new_months = self.unstored_lines(lines).withColumnRenamed("dropped_at", "first_dropped_at")
         compared = row_per_metric(
             parsing.with_values(new_months),
             [*MONTH_KEY, "first_dropped_at"],
@@ -82,7 +86,7 @@ class RecordAlerts(Follower):
             },
             ALERT_METRICS,
         )
-        # Grouping straight after the join would keep Spark from splitting a busy station's share of it.
+        # Grouping straight after the join would keep Spark from splitting a busy month's share of it.
         raised = checkpointed(_one_per_key(compared.where("highest_value > stored_record").hint("rebalance")))
         new_alerts = raised.join(self.alerts.pieces(), _ALERT_KEY, "left_anti")
         release.write(**self.alerts.upsert(raised), new_alerts=new_alerts)

@@ -12,7 +12,7 @@ from stationlake.operators.versions import RECORD_COLUMNS, latest_lines
 from stationlake.schema import MONTH_KEY, metric_fields
 from stationlake.sources.releases import Release
 from stationlake.streaming.follower import Follower
-from stationlake.streaming.running_table import RunningTable
+from stationlake.streaming.running_table import DecadeTable, RunningTable
 
 _VERSION_FIELDS = "station string, year int, month int, dropped_at timestamp, line_no int"
 
@@ -68,18 +68,19 @@ class DecadeTrends(Follower):
     name = "decade_trends"
 
     @property
-    def versions(self) -> RunningTable:
+    def versions(self) -> DecadeTable:
         """The current data line of every station-month."""
-        return self.running_table("current_lines", f"{_VERSION_FIELDS}, line_text string", latest_lines)
+        schema = f"{_VERSION_FIELDS}, line_text string"
+        return DecadeTable(self.spark, self.folder, "current_lines", schema, latest_lines, self._compact_after)
 
     @property
     def counts(self) -> DataFrame:
         """How many current versions of a decade have each value of a metric, null included."""
         return self.latest("value_counts", "decade int, metric string, value double, n bigint")
 
-    def _signed_lines(self, arrived: DataFrame) -> DataFrame:
+    def _signed_lines(self, arrived: DataFrame, decades: list[int]) -> DataFrame:
         """The lines that become current with ``n`` = 1, and those that they replace with ``n`` = -1."""
-        stored = latest_lines(self.versions.pieces().join(arrived, list(MONTH_KEY), "left_semi"))
+        stored = latest_lines(self.versions.pieces(decades).join(arrived, list(MONTH_KEY), "left_semi"))
         stored = stored.selectExpr(*MONTH_KEY, "struct(dropped_at, line_no) AS stored", "line_text AS replaced_text")
         return (
             arrived.join(stored, list(MONTH_KEY), "left")
@@ -90,9 +91,9 @@ class DecadeTrends(Follower):
 
     def write_batch(self, lines: DataFrame, release: Release) -> None:
         # Once the batch is written its size is known, and a small one meets the stored lines without a shuffle.
-        written = release.write(**self.versions.upsert(latest_lines(parsing.data_lines(lines))))
+        arrived, decades = self.versions.write(latest_lines(parsing.data_lines(lines)), release)
         moves = row_per_metric(
-            parsing.with_values(self._signed_lines(written[self.versions.changes_name])),
+            parsing.with_values(self._signed_lines(arrived, decades)),
             ["decade", "n"],
             lambda metric: {"value": F.col(metric)},
             DECADE_MEANS.values(),

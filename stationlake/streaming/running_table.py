@@ -1,11 +1,14 @@
 """A keyed Parquet table that micro-batches upsert into without rewriting it."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.sources.releases import published
+from stationlake.functions.periods import decade
+from stationlake.sources import decades
+from stationlake.sources.releases import Release, published
 from stationlake.sources.tables import no_rows
 
 COMPACT_AFTER = 32
@@ -64,3 +67,36 @@ class RunningTable:
         paths = self._paths()
         whole_copy = {self._base_name: self.merge(self._read(paths))} if len(paths) >= self.compact_after else {}
         return {self.changes_name: rows, **whole_copy}
+
+
+class DecadeTable(RunningTable):
+    """A running table with a ``year``, partitioned so that a batch reads and compacts only the decades in use."""
+
+    def _partitions(self) -> dict[int, list[str]]:
+        found = defaultdict(list)
+        for path in self._paths():
+            for number, folder in decades.partitions_of(self.spark, path).items():
+                found[number].append(folder)
+        return found
+
+    def pieces(self, wanted: Collection[int] | None = None) -> DataFrame:
+        """The stored rows of the ``wanted`` decades, or of all, before merging."""
+        chosen = [folders for number, folders in self._partitions().items() if wanted is None or number in wanted]
+        return self._read([folder for folders in chosen for folder in folders])
+
+    def read(self) -> DataFrame:
+        return self.merge(self.pieces())
+
+    def write(self, rows: DataFrame, release: Release) -> tuple[DataFrame, list[int]]:
+        """Upsert rows that are already one per key. Returns them as written, and their decades."""
+
+        def write_table(name: str, table: DataFrame, carried: dict[int, str]) -> None:
+            decades.write(table.select("*", decade()), release.table_path(name), ["station"], carried)
+
+        if len(self._paths()) >= self.compact_after:
+            partitions = self._partitions()
+            whole = {number: folders[0] for number, folders in partitions.items() if len(folders) == 1}
+            write_table(self._base_name, self.merge(self.pieces(partitions.keys() - whole.keys())), whole)
+        write_table(self.changes_name, rows, {})
+        written = decades.partitions_of(self.spark, release.table_path(self.changes_name))
+        return self._read(list(written.values())), list(written)

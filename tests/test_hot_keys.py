@@ -28,8 +28,8 @@ def test_a_group_is_summarised_across_its_salts(spark):
 
 
 @pytest.mark.parametrize("job", ["provisional_effect_on_years", "provisional_revision_size", "reload_from_newest_file"])
-def test_keys_too_many_to_broadcast_change_no_result(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", 0)
+def test_keys_too_many_for_the_filter_change_no_result(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(hot_keys, "FILTER_WORDS", 1)
     assert_job_equals_sql(spark, awkward_dir, job)
 
 

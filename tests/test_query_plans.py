@@ -1,12 +1,14 @@
 """What makes the jobs scale has to be visible in their physical plans."""
 
+import re
 from dataclasses import replace
 
 import pytest
 
-from stationlake.operators import parsing, places, proximity, rainfall, reports, versions
+from stationlake.operators import chart_series, commands, parsing, places, proximity, rainfall, reports, versions
 from stationlake.plans import catalog
-from stationlake.sources.store import read_readings, read_store
+from stationlake.schema import SCHEMAS
+from stationlake.sources.store import open_readings, read_readings, read_store
 from stationlake.sources.tables import read_station_lines, read_table
 from tests.compare import plan_of
 
@@ -107,3 +109,27 @@ def test_names_and_positions_are_matched_by_equality_joins(spark, sample_dir):
         proximity.pairs_within(stations, stations, 25.0),
     ):
         assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange"} & set(steps_of(matched))
+
+
+def test_a_filter_for_present_values_reaches_the_scan(spark, sample_dir):
+    assert "IsNotNull(rain_mm)" in plan_of(chart_series.monthly_rainfall(read_readings(spark, sample_dir)))
+
+
+def test_one_stations_ids_reach_the_scan_of_the_values(spark, sample_dir):
+    store = read_store(spark, sample_dir)
+    plan = plan_of(store.of_station(store.observations.first().location_id).readings())
+    assert "GreaterThanOrEqual(metric_id" in plan and "EqualTo(location_id" in plan
+
+
+@pytest.mark.parametrize("request_text", ["weather in haven", "rainfall trend 2001"])
+def test_a_lone_request_sifts_the_values_before_any_shuffle(spark, sample_dir, request_text):
+    typed = spark.createDataFrame([(1, request_text)], SCHEMAS["report_commands"])
+    (answer,) = commands.answers(commands.routed(typed), read_store(spark, sample_dir)).values()
+    plan = plan_of(answer)
+    from_scan_to_shuffle = re.search(r"(?s)weather_metrics\.parquet.*?hashpartitioning\(metric_id", plan)[0]
+    assert "filter_word" in from_scan_to_shuffle and "InMemoryRelation" not in plan
+
+
+def test_the_standing_analyses_neither_cache_nor_join_the_store_again(spark, sample_dir):
+    for analysis in reports.standing_analyses(spark, open_readings(spark, sample_dir)).values():
+        assert not re.search("InMemoryRelation|weather_metrics", plan_of(analysis))

@@ -174,11 +174,32 @@ def test_changing_a_month_spares_those_that_shared_its_values(spark, tmp_path, o
     assert_same_rows(read_store(spark, output).readings().select("location_id", "month", "tmax_c"), expected)
 
 
-def test_an_upsert_can_skip_the_files_before_an_instant(spark, tmp_path):
-    lines = station_file("Station 1", 0, "2000 1 1 0 0 0 0") + station_file("Station 1", 1, "2000 2 2 0 0 0 0")
-    data_dir = write_tables(tmp_path, **store_tables([reading(1, 2000, 1, tmax_c=9.0)]), station_lines=lines)
-    merged = store.upsert_files_into_store(spark, data_dir, since=day(1).isoformat())
-    assert_same_rows(merged.select("month", "tmax_c", "action"), [(1, 9.0, "kept"), (2, 2.0, "inserted")])
+def test_a_late_file_with_an_old_stamp_is_merged(spark, tmp_path):
+    on_time, late = station_file("Station 1", 20, "2000 2 2 0 0 0 0"), station_file("Station 1", 0, "2000 1 1 0 0 0 0")
+    data_dir = write_tables(tmp_path, **store_tables([reading(1, 2000, 1, tmax_c=9.0)]), station_lines=on_time)
+    store.upsert_files_into_store(spark, data_dir, output=data_dir)
+    write_tables(tmp_path, station_lines=on_time + late)
+    merged = store.upsert_files_into_store(spark, data_dir, output=data_dir)
+    assert_same_rows(merged.select("month", "tmax_c", "action"), [(1, 1.0, "updated"), (2, 2.0, "unchanged")])
+
+
+def test_a_merge_in_place_writes_only_the_decades_that_change(spark, tmp_path):
+    def merge(job, *lines):
+        write_tables(tmp_path, station_lines=station_file("Station 1", 0, *lines))
+        job(spark, str(tmp_path), output=str(tmp_path))
+        release = max(tmp_path.glob("release-*"))
+        stored = {row.year: row.tmax_c for row in read_store(spark, str(tmp_path)).readings().collect()}
+        assert read_table(spark, str(tmp_path), "weather_metrics").count() == len(stored)
+        return {path.parent.name for path in release.glob("[ow]*.parquet/**/part-*")}, stored
+
+    write_tables(tmp_path, **store_tables([reading(1, year, 1, tmax_c=9.0) for year in (1985, 1995, 2005)]))
+    assert len(merge(store.upsert_files_into_store, "2015 1 1 0 0 0 0")[0]) == 4
+    corrected = {1985: 9.0, 1995: 2.0, 2005: 9.0, 2015: 1.0}
+    assert merge(store.upsert_files_into_store, "1995 1 2 0 0 0 0") == ({"decade=1990"}, corrected)
+    assert merge(store.upsert_files_into_store, "1995 1 2 0 0 0 0") == (set(), corrected)
+    del corrected[2005]
+    assert merge(store.reload_from_newest_file, "1995 1 2 0 0 0 0", "2015 1 1 0 0 0 0") == (set(), corrected)
+    assert merge(store.upsert_files_into_store, "2025 1 3 0 0 0 0") == ({"decade=2020"}, corrected | {2025: 3.0})
 
 
 def test_the_register_is_merged_by_its_latest_entries(spark, awkward_dir, output):

@@ -3,9 +3,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from stationlake.plans import catalog, quality, reports, store
-from stationlake.sources import buckets
 from stationlake.sources.buckets import Buckets
 from stationlake.sources.store import read_store
 from stationlake.sources.tables import read_table
@@ -56,10 +56,16 @@ def test_a_merge_keeps_the_buckets(spark, awkward_dir, compacted, output):
     assert written.named_readings().count() == merged.count()
 
 
-def test_a_load_uses_buckets_once_the_store_is_large(spark, awkward_dir, output, monkeypatch):
-    assert read_store(spark, awkward_dir).laid_out(n_readings=1000).buckets is None
-    monkeypatch.setattr(buckets, "MIN_BUCKETED_ROWS", 10)
-    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
-    loaded = store.load_star_schema(spark, awkward_dir, output=output)
-    assert_same_rows(loaded, run_sql(awkward_dir, catalog.sql_of("load_star_schema")))
-    assert read_store(spark, output).buckets
+def test_a_load_uses_buckets_only_when_asked_to(spark, awkward_dir, output):
+    for n_buckets, layout in ((3, Buckets("metric_id", 3)), (None, None)):
+        loaded = store.load_star_schema(spark, awkward_dir, buckets=n_buckets, output=output)
+        assert_same_rows(loaded, run_sql(awkward_dir, catalog.sql_of("load_star_schema")))
+        assert read_store(spark, output).buckets == layout
+
+
+def test_a_reader_needs_no_right_to_create_tables(spark, awkward_dir, compacted, monkeypatch):
+    def refuse(*arguments, **options):
+        raise AnalysisException("Permission denied")
+
+    monkeypatch.setattr(spark, "sql", refuse)
+    assert_same_rows(readings_of(spark, compacted), readings_of(spark, awkward_dir))

@@ -17,7 +17,7 @@ from stationlake.streaming.alerts import RecordAlerts
 from stationlake.streaming.monitoring import FeedHealth, SilentStations
 from stationlake.streaming.records import DecadeTrends, MonthlyRecords
 from tests import awkward
-from tests.builders import arrow_table, day, station_file
+from tests.builders import arrow_table, day, reading, station_file, write_store
 from tests.compare import assert_same_rows, run_sql
 
 FOLLOWERS = {
@@ -145,3 +145,28 @@ def test_a_file_too_large_for_one_task_is_streamed_in_splits(spark, settings, tm
     assert_same_rows(records.select("station", "tmax_c"), [("Long", 300.0), ("Short", 8.0)])
     notes = [(number, f"note {number}") for number in (1, *range(7, 301, 7))]
     assert_same_rows(follower.rejected.read().select("line_no", "line_text"), notes)
+
+
+def test_a_batch_reads_and_compacts_only_the_state_of_its_own_decades(spark, tmp_path):
+    def deliver(dropped_on, *lines):
+        trends.apply_batch(spark.createDataFrame(arrow_table("station_lines", station_file("Aby", dropped_on, *lines))))
+
+    trends = DecadeTrends(spark, str(tmp_path), compact_after=2)
+    deliver(0, "1995 1 1 0 0 0 0", "2005 1 2 0 0 0 0")
+    (other_decade,) = tmp_path.glob("*/*/current_lines_changes.parquet/decade=1990/part-*")
+    content = other_decade.read_bytes()
+    other_decade.write_bytes(b"unreadable on purpose")
+    for dropped_on in (1, 2, 3):
+        deliver(dropped_on, f"2005 1 {10 + dropped_on} 0 0 0 0")
+    assert_same_rows(trends.result().select("decade", "n_months", "avg_tmax"), [(1990, 1, 1.0), (2000, 1, 13.0)])
+    other_decade.write_bytes(content)
+    assert_same_rows(trends.versions.read().select("line_text"), [("1995 1 1 0 0 0 0",), ("2005 1 13 0 0 0 0",)])
+
+
+def test_a_station_with_most_of_the_lines_is_spread_over_the_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    alerts = RecordAlerts(spark, read_store(spark, write_store(tmp_path, [reading(1, 2000, 1, tmax_c=1.0)])))
+    lines = station_file("Station 1", 0, *(f"{2001 + n % 25} {1 + n % 12} {n} 0 0 0 0" for n in range(900)))
+    joined = alerts.unstored_lines(spark.createDataFrame(arrow_table("station_lines", lines)))
+    per_task = [n for _, n in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(per_task) == 900 and max(per_task) < 400
