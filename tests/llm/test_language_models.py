@@ -74,19 +74,27 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     assert [row[:3] for row in result.collect()] == [(3, False, "north"), (6, True, "north"), (None, False, "north")]
 
 
-def bigram_bits(training_texts, text, vocabulary):
-    def pairs(sample):
-        tokens = [word if word in vocabulary else "<?>" for word in words_of(lower(sample))]
-        return list(pairwise(["<s>", *tokens, "<s>"]))
+def word_pairs(texts, vocabulary):
+    tokens = ([word if word in vocabulary else "<?>" for word in words_of(lower(text))] for text in texts)
+    return Counter(pair for own in tokens for pair in pairwise(["<s>", *own, "<s>"]))
 
-    counts = Counter(pair for sample in training_texts for pair in pairs(sample))
-    totals, followers = Counter(first for first, _ in counts.elements()), Counter(first for first, _ in counts)
+
+def bigram_bits(counts, sample_size, text, vocabulary):
+    """The loss under the figures that a sample of so many of the counted pairs has on average."""
+    part, totals, followers, discounted = sample_size / counts.total(), Counter(), Counter(), Counter()
+    for pair, n in counts.items():
+        for drawn in range(1, n + 1):
+            chance = math.comb(n, drawn) * part**drawn * (1 - part) ** (n - drawn)
+            totals[pair[0]] += chance * drawn
+            followers[pair[0]] += chance
+            discounted[pair] += chance * (drawn - 1)
 
     def probability(before, word):
-        unigram = (totals[word] + 1) / (counts.total() + len(vocabulary) + 2)
-        return (max(counts[before, word] - 1, 0) + (followers[before] + 1) * unigram) / (totals[before] + 1)
+        unigram = (totals[word] + 1) / (sample_size + len(vocabulary) + 2)
+        return (discounted[before, word] + (followers[before] + 1) * unigram) / (totals[before] + 1)
 
-    return np.mean([-math.log2(probability(*pair)) for pair in pairs(text)])
+    assert sum(probability("<s>", word) for word in (*vocabulary, "<s>", "<?>")) == pytest.approx(1)
+    return np.mean([-math.log2(probability(*pair)) for pair in word_pairs([text], vocabulary).elements()])
 
 
 def test_losses_follow_the_formula_however_much_is_broadcast(spark):
@@ -94,8 +102,11 @@ def test_losses_follow_the_formula_however_much_is_broadcast(spark):
     corpus = [*target[:2], prose(7, 200), prose(8, 200, "east"), None, " \t", "One\x0bTH\x0cer\x1cx ", target[0]]
     docs = frame(spark, documents(corpus))
     models = cross_entropy.fit_models(frame(spark, documents(target)), docs)
-    vocabulary = {word for word, n in Counter(words_of(lower(" ".join(target)))).items() if n > 1}
-    expected = [(bigram_bits(target, text, vocabulary), bigram_bits(corpus, text, vocabulary)) for text in corpus]
+    sides = [Counter(word for text in texts for word in words_of(lower(text))) for texts in (target, corpus)]
+    vocabulary = {word for side in sides for word, n in side.items() if n > 1}
+    counted = word_pairs(target, vocabulary), word_pairs(corpus, vocabulary)
+    smaller = min(counts.total() for counts in counted)
+    expected = [[bigram_bits(counts, smaller, text, vocabulary) for counts in counted] for text in corpus]
     for share in (0, 0.002, 1):
         scored = cross_entropy.score(docs, models, share).orderBy("doc_id").collect()
         assert np.allclose([row[2:] for row in scored], [(*bits, bits[0] - bits[1]) for bits in expected], atol=1e-5)
