@@ -11,13 +11,22 @@ import pyarrow.compute as pc
 HASH_BASE = 0x9E3779B97F4A7C15
 
 
+def parts(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Consecutive items in groups whose sizes, beyond that of the first, add up to less than the limit."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit, prepend=-1))
+    return [slice(start, end) for start, end in pairwise([*cuts, len(sizes)])]
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + (ends - np.cumsum(lengths)).repeat(lengths)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``max_bytes`` in the column, beyond their first row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 1
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes, prepend=-1))
-        for start, end in pairwise([*cuts, len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from (batch[rows] for rows in parts(pc.binary_length(batch[column]).to_numpy(), max_bytes))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm import bloom
-from stationlake.llm.buffers import HASH_BASE, PrefixHashes, flattened, slices
+from stationlake.llm.buffers import HASH_BASE, PrefixHashes, flattened, ranges, slices
 from stationlake.llm.expressions import covered_length, let, text_bytes
 from stationlake.llm.frames import pack, schema_with, settled, unpack
 from stationlake.operators.hot_keys import lookup
@@ -67,8 +67,7 @@ class _Words:
     def spelled(self, firsts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
         """For each first word and exclusive end, the list of the words between."""
         offsets = np.cumsum([0, *(ends - firsts)])
-        numbers = np.arange(offsets[-1]) + np.repeat(firsts - offsets[:-1], ends - firsts)
-        needed, order = np.unique(numbers, return_inverse=True)
+        needed, order = np.unique(ranges(firsts, ends), return_inverse=True)
         words = [self._data[start:end].tobytes() for start, end in zip(self._starts[needed], self._ends[needed])]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(words, pa.binary()).take(order))
 

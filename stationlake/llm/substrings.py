@@ -42,7 +42,9 @@ def _minimisers(seeds: np.ndarray, width: int) -> np.ndarray:
     return (lowest & _LOW_HALF).view(np.int64)
 
 
-def _periodic_runs(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, ends: np.ndarray, min_length: int):
+def _periodic_runs(
+    data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, ends: np.ndarray, min_length: int
+) -> Iterator[tuple[int, int]]:
     """The first and last of each run of equal adjoining pieces, such as ``abababab...`` gives at every period."""
     contents, lengths = hashes.of(starts, ends), ends - starts
     adjoins = starts[1:] == ends[:-1] - min_length + 1
@@ -52,6 +54,20 @@ def _periodic_runs(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, e
             yield first, last
 
 
+def _sections(texts: DataFrame, min_length: int) -> DataFrame:
+    """The texts in overlapping sections of bounded size, each window in just one, with their ``origin``."""
+
+    def cut(text: Column) -> Column:
+        def section(origin: Column) -> Column:
+            data = F.substring(text, origin + 1, _SLICE_BYTES + min_length - 1)
+            return F.struct(origin.alias("origin"), data.alias("data"))
+
+        last_start = F.length(text) - min_length
+        return F.when(last_start >= 0, F.transform(F.sequence(F.lit(0), last_start, F.lit(_SLICE_BYTES)), section))
+
+    return texts.select("text_key", F.inline(let(F.col("data"), cut)))
+
+
 def _find_pieces(batches: Iterator[pa.RecordBatch], min_length: int, seed_length: int) -> Iterator[pa.RecordBatch]:
     """Each piece's ``seed``, ``start``, ``length`` and ``lead``, the bytes before the seed.
 
@@ -59,8 +75,6 @@ def _find_pieces(batches: Iterator[pa.RecordBatch], min_length: int, seed_length
     """
     for batch in slices(batches, "data", _SLICE_BYTES):
         data, offsets = flattened(batch["data"].to_pylist())
-        if len(data) < min_length:
-            continue
         hashes = PrefixHashes(data)
         seeds = hashes.of(slice(None, -seed_length), slice(seed_length, None))
         anchors = _minimisers(seeds, min_length - seed_length + 1)
@@ -74,7 +88,8 @@ def _find_pieces(batches: Iterator[pa.RecordBatch], min_length: int, seed_length
             run_lengths[first], represents[first + 1 : last + 1] = ends[last] - starts[first], False
         owners = np.searchsorted(offsets, starts, "right") - 1
         pieces = {"text_key": batch["text_key"].take(owners), "seed": seeds[anchors[starts]].view(np.int64)}
-        pieces |= {"start": starts - offsets[owners], "length": ends - starts, "lead": anchors[starts] - starts}
+        origins = batch["origin"].to_numpy() - offsets[:-1]
+        pieces |= {"start": starts + origins[owners], "length": ends - starts, "lead": anchors[starts] - starts}
         yield pa.record_batch(pieces | {"run_length": run_lengths}).filter(represents)
 
 
@@ -110,11 +125,9 @@ def _recurring_pieces(texts: DataFrame, outlines: DataFrame, max_bucket: int) ->
     wanted = (
         lookup(outlines, buckets, ["seed"])
         .groupBy("text_key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "length", "lead", "seed", "crowded"))).alias("wanted"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "length", "lead", "seed", "crowded"))).alias("wanted"))
     )
-    # Repeated rows share a key, and its list already has each piece once for each of them.
-    joined = texts.join(settled(wanted).hint("merge"), "text_key").dropDuplicates(["text_key"])
-    return settled(joined.select("text_key", F.inline(let(F.col("data"), cut))))
+    return settled(texts.join(settled(wanted), "text_key").select("text_key", F.inline(let(F.col("data"), cut))))
 
 
 def _repeated_spans(texts: DataFrame, min_length: int, seed_lengths: Sequence[int], max_bucket: int) -> DataFrame:
@@ -122,7 +135,7 @@ def _repeated_spans(texts: DataFrame, min_length: int, seed_lengths: Sequence[in
     schema = schema_with(texts, "text_key", "seed long, start long, length long, lead long, run_length long")
     find_pieces = partial(_find_pieces, min_length=min_length, seed_length=seed_lengths[0])
     find_repeats = partial(_find_repeats, min_length=min_length)
-    outlines = settled(texts.mapInArrow(find_pieces, schema))
+    outlines = settled(_sections(texts, min_length).mapInArrow(find_pieces, schema))
     pieces = _recurring_pieces(texts, outlines, max_bucket)
     spans = (
         pieces.where("NOT crowded")

@@ -20,7 +20,7 @@ def signed(value):
     return (value + 2**63) % 2**64 - 2**63
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 512), (4, 3), (1, 2), (7, 4)])
+@pytest.mark.parametrize(("distance", "block_size"), [(4, 8192), (4, 3), (1, 2), (7, 200)])
 def test_signatures_lose_no_link(spark, distance, block_size):
     draw, prints = random.Random(distance), {0, -1}
 
@@ -31,6 +31,7 @@ def test_signatures_lose_no_link(spark, distance, block_size):
         centre = signed(draw.getrandbits(64))
         prints |= {centre, flipped(centre, draw.sample(range(64), distance + draw.randint(0, 1)))}
     prints |= {flipped(-1, draw.sample(range(0, 64, 2), draw.randint(1, 8))) for _ in range(300)}
+    prints |= {flipped(0, draw.sample(range(42, 64), draw.randint(8, 14))) for _ in range(300)}
     rows = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
     groups = {value: {value} for value in prints}
     for one, other in simhash.spanning_links(rows, distance, block_size).collect():
@@ -94,6 +95,12 @@ def test_repeats_around_the_shortest_length_and_in_crowded_buckets(spark):
     assert_repeats_are_removed(spark, texts, 200, max_bucket=5)
 
 
+def test_a_repeat_across_the_sections_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_SLICE_BYTES", 150)
+    text = line(1, 900)
+    assert_repeats_are_removed(spark, [text, text[2040:2240], f"{line(2, 20)}{text[290:700]}", text[:199]], 200)
+
+
 def test_periodic_texts(spark):
     texts = ["a" * 500_000, "start " + "ab" * 5000 + " end", "<" + "ba" * 100 + ">", "xyz" * 67, "uvw" * 68]
     assert_repeats_are_removed(spark, [*texts, line(1, 30) * 9], 200)
