@@ -115,11 +115,12 @@ def fresh_store(stations: DataFrame, months: DataFrame, register: DataFrame) ->
     numbered = locations.select("location_id", F.col("name").alias("station"))
     # The calendar does not bound the lines of a station that is left out, so they are sifted off before the join.
     keyed = hot_keys.sifted(months, numbered.select("station")).join(numbered, "station")
-    keyed = keyed.withColumn("metric_id", F.col("location_id") * _MONTH_CODES + month_code())
+    metric_id = (F.col("location_id") * _MONTH_CODES + month_code()).alias("metric_id")
+    keyed = staged(keyed.select(metric_id, "location_id", "year", "month", *stored_values()))
     return Store(
         locations=locations,
         date_time=keyed.select("year", "month").distinct().select(date_id, "year", "month", season()),
-        weather_metrics=keyed.select("metric_id", *stored_values()),
+        weather_metrics=keyed.select("metric_id", *METRICS_AND_FLAGS),
         observations=keyed.select(F.col("metric_id").alias("observation_id"), "location_id", date_id, "metric_id"),
     )
 

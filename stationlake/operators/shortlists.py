@@ -25,8 +25,8 @@ def _if_enough(shortlist: DataFrame, n: int, store: Store) -> DataFrame:
 
 def highest(store: Store, metric: str, n: int) -> DataFrame:
     """Readings that include the ``n`` with the highest value of the metric, and all that tie with them."""
-    greatest = store.values().select(metric).orderBy(F.desc(metric)).limit(n + SPARE_ROWS)
-    (threshold,) = greatest.agg(F.min(metric)).first()
+    greatest = store.values().select(metric).where(F.isnotnull(metric)).orderBy(F.desc(metric)).take(n + SPARE_ROWS)
+    threshold = greatest[-1][metric] if greatest else None
     high = replace(store, weather_metrics=store.weather_metrics.where(F.col(metric) >= threshold))
     # Ties make the number of these rows unknown; once they are staged, Spark can see it.
     leading = staged(high.values().select("metric_id", metric).dropna())

@@ -1,5 +1,6 @@
 """Climate zones: stations grouped by their seasonal temperatures and rainfall."""
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans
@@ -24,6 +25,8 @@ _STATIONS_PER_TASK = 200_000
 _SEEDS = range(1, 6)
 _MAX_ITERATIONS = 300
 
+log = logging.getLogger(__name__)
+
 
 def profiles(readings: DataFrame) -> DataFrame:
     """The twelve seasonal means of each station that has all of them."""
@@ -68,6 +71,8 @@ def assign_zones(stations: DataFrame, k: int = ZONES) -> DataFrame:
         # An unlucky start can leave a zone without members.
         if sum(size > 0 for size in model.summary.clusterSizes) == min(k, n_stations):
             break
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("The zones had not settled after %d iterations.", _MAX_ITERATIONS)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) + 1 for centre in centres]
     zone = F.get(F.lit(numbers), F.col("prediction")).alias("zone")

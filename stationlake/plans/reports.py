@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import commands, places, reports, shortlists
 from stationlake.sources.releases import Release, publish, publishing
-from stationlake.sources.scratch import checkpointed
+from stationlake.sources.scratch import checkpointed, discarding_staged
 from stationlake.sources.store import Store, open_readings, read_readings, read_store
 from stationlake.sources.tables import read_table
 
@@ -142,6 +142,7 @@ def lookup_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return commands.places_looked_up(requests, read_store(spark, data_dir))
 
 
+@discarding_staged()
 def run_analysis_script(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the six standing analyses as a table each, and return all their figures in one.
 
@@ -166,6 +167,7 @@ def write_answers(requests: DataFrame, store: Store, release: Release) -> dict[s
     return tables
 
 
+@discarding_staged()
 def serve_report_commands(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Answer a batch of typed commands and return the report and argument found for each."""
     store = read_store(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import homogenise, neighbours, proximity, sites, suspects
 from stationlake.sources.releases import publish, publishing
-from stationlake.sources.scratch import cached, checkpointed
+from stationlake.sources.scratch import cached, checkpointed, discarding_staged
 from stationlake.sources.store import read_store
 from stationlake.sources.tables import read_table
 
@@ -38,6 +38,7 @@ def neighbour_correlation(spark: SparkSession, data_dir: str, *, km: float = nei
     return neighbours.correlations(store.readings(), store.locations, km)
 
 
+@discarding_staged()
 def check_against_neighbours(
     spark: SparkSession, data_dir: str, *, margin: float = suspects.USUAL_RANGE_C, output: str | None = None
 ) -> DataFrame:
@@ -57,6 +58,7 @@ def check_against_neighbours(
     return tables["unconfirmed_values"]
 
 
+@discarding_staged()
 def fill_missing_from_neighbours(
     spark: SparkSession, data_dir: str, *, km: float = neighbours.DONOR_KM, output: str | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from stationlake.operators import compaction, feed_audit, ids, loading, merging,
 from stationlake.schema import SCHEMAS
 from stationlake.sources import tidy_csv
 from stationlake.sources.releases import Release, locate, publishing
-from stationlake.sources.scratch import cached, checkpointed, staged
+from stationlake.sources.scratch import cached, checkpointed, discarding_staged, staged
 from stationlake.sources.store import Store, read_store, updating, write_changes, write_store
 from stationlake.sources.tables import (
     read_parsed_records,
@@ -54,6 +54,7 @@ def _load_tidy_lines(lines: DataFrame, entries: DataFrame, buckets: int | None,
     return store
 
 
+@discarding_staged()
 def load_star_schema(
     spark: SparkSession, data_dir: str, *, buckets: int | None = None, output: str | None = None
 ) -> DataFrame:
@@ -73,6 +74,7 @@ def load_star_schema(
     return loading.store_content(store)
 
 
+@discarding_staged()
 def rebuild_from_raw_files(
     spark: SparkSession,
     data_dir: str,
@@ -160,6 +162,7 @@ def upsert_station_register(
     return merged
 
 
+@discarding_staged()
 def compact_store(
     spark: SparkSession, data_dir: str, *, buckets: int | None = None, output: str | None = None
 ) -> DataFrame:

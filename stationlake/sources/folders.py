@@ -40,13 +40,19 @@ def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, datetim
             yield status.getPath().toString().removeprefix(root), modified
 
 
-def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder under a new random name. That folder, and nothing else, is removed when Spark exits."""
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _open(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class SessionFolder:
+    """A folder that is created here, under a new random name. It, and nothing else, is removed when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _open(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder before Spark exits."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _changing_settings = threading.Lock()
+_staged_in_block: ContextVar[list[folders.SessionFolder]] = ContextVar("staged_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,15 +53,37 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: readers prune its columns and joins know its size."""
     spark = rows.sparkSession
-    path = f"{folders.make_session_folder(spark, shared_folder(spark), 'staged')}/rows.parquet"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = folders.SessionFolder(spark, shared_folder(spark), "staged")
+    _staged_in_block.get([]).append(folder)
+    rows.write.parquet(f"{folder.path}/rows.parquet")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows.parquet")
+
+
+@contextmanager
+def discarding_staged(*, keep_last: bool = False) -> Iterator[None]:
+    """Remove the tables that a block or a decorated job stages when it ends, and not only when Spark exits.
+
+    Nothing that outlives the block may read them. With ``keep_last``, the last is left to the enclosing block.
+    """
+    made = []
+    outer = _staged_in_block.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(outer)
+        if keep_last and made:
+            _staged_in_block.get([]).append(made.pop())
+        for folder in made:
+            folder.remove()
 
 
 def side_by_side(spark: SparkSession, steps: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Run independent steps at once, so that small ones fill the gaps that large ones leave."""
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
+        }
     return {name: step.result() for name, step in running.items()}
 
 

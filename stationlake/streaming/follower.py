@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.sources.releases import Release, published, publishing
-from stationlake.sources.scratch import new_output_folder
+from stationlake.sources.scratch import discarding_staged, new_output_folder
 from stationlake.sources.tables import no_rows
 from stationlake.sources.text_files import numbered
 from stationlake.streaming.running_table import COMPACT_AFTER, RunningTable
@@ -41,7 +41,7 @@ class Follower(ABC):
 
     def apply_batch(self, lines: DataFrame) -> None:
         """Publish one batch wholly or not at all."""
-        with publishing(self.spark, self.folder) as release:
+        with discarding_staged(), publishing(self.spark, self.folder) as release:
             self.write_batch(lines, release)
 
     def follow(self, lines: DataFrame, every: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from stationlake.errors import MissingInputError, NoRecordsError, StationLakeError
 from stationlake.operators.reports import rain_in_year
 from stationlake.plans import raw_files, reports, store
-from stationlake.sources import scratch, text_files
+from stationlake.sources import folders, scratch, text_files
 from stationlake.sources.releases import publish, publishing
 from stationlake.sources.store import read_readings
 from stationlake.sources.tables import read_register, read_station_lines, read_table
@@ -140,3 +140,16 @@ class TestWideTable:
         assert "Join" not in plan_of(report)
         assert_same_rows(report, [(month, 2 + month / 10, None) for month in MONTHS])
         assert_same_rows(reports.hottest_months(spark, exported, n=1), [(1, 3, 1989, 12, 4.2)])
+
+
+def test_a_block_removes_the_tables_that_it_staged_and_no_others(spark):
+    def is_there(rows):
+        return folders.exists(spark, rows.inputFiles()[0])
+
+    before = scratch.staged(spark.range(1))
+    with scratch.discarding_staged():
+        with scratch.discarding_staged(keep_last=True):
+            step = scratch.side_by_side(spark, {"step": lambda: scratch.staged(before)})["step"]
+            result = scratch.staged(step)
+        assert is_there(result) and not is_there(step)
+    assert is_there(before) and not is_there(result)
