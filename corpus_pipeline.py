@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationlake.llm import decontamination, lines, mixing, quality, simhash
 from stationlake.llm.frames import settled
 from stationlake.llm.tables import read_benchmark, read_documents, trusted_documents
+from stationlake.sources.scratch import discarding_staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +47,16 @@ STAGES = [
 ]
 
 
+def _written_result(spark: SparkSession, stages: list, sf_dir: str) -> DataFrame:
+    """What the stages leave of the documents, read back from Parquet. All that was written on the way is removed."""
+    if not stages:
+        return read_documents(spark, sf_dir)
+    *earlier, (_, stage) = stages
+    with discarding_staged(keep_last=True):
+        return settled(stage(spark, _written_result(spark, earlier, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads its input as Parquet from the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for position, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, settled(docs) if position else docs, sf_dir)
-    return docs
+    *earlier, (_, stage) = STAGES
+    return stage(spark, _written_result(spark, earlier, sf_dir), sf_dir)
