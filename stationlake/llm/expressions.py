@@ -11,7 +11,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def text_bytes() -> Column:

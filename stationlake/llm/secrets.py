@@ -1,8 +1,10 @@
 """Finding credentials in text: by their well-known shapes, and by the randomness of their characters."""
 
 import math
+import operator
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -116,10 +118,8 @@ def _random(text: Column, characters: CharacterClass, allow_list: Sequence[str])
     members = "".join(letter if letter.isalnum() else f"\\{letter}" for letter in characters.alphabet)
 
     def is_secret(span: Column) -> Column:
-        verdict = peak_entropy(span["value"], characters.alphabet, characters.window) >= characters.min_bits
-        for allowed in allow_list:
-            verdict = ~span["value"].rlike(allowed) & verdict
-        return verdict
+        is_random = peak_entropy(span["value"], characters.alphabet, characters.window) >= characters.min_bits
+        return reduce(operator.and_, [*(~span["value"].rlike(allowed) for allowed in allow_list), is_random])
 
     return F.filter(_located(text, f"(?<![{members}])[{members}]{{{characters.window},}}"), is_secret)
 

@@ -74,7 +74,7 @@ GPL = """# This program is free software; you can redistribute it and/or modify
 # GNU General Public License as published by the Free Software Foundation; either version 2 of the
 # License, or (at your option) any later version."""
 
-VERDICTS = {
+LICENCE_OF = {
     BSD: ("BSD-2-Clause", "permissive"),
     BSD + NO_ENDORSEMENT: ("BSD-3-Clause", "permissive"),
     MIT_GRANT + MIT_NOTICE + 'THE SOFTWARE IS PROVIDED "AS IS".': ("MIT", "permissive"),
@@ -100,7 +100,7 @@ VERDICTS = {
 
 
 def test_licences_are_told_by_their_sentences_in_order(spark):
-    rows = licenses.scan_licenses(frame(spark, documents(VERDICTS))).orderBy("doc_id").collect()
-    assert [(row.license, row.category) for row in rows] == list(VERDICTS.values())
+    rows = licenses.scan_licenses(frame(spark, documents(LICENCE_OF))).orderBy("doc_id").collect()
+    assert [(row.license, row.category) for row in rows] == list(LICENCE_OF.values())
     assert rows[1].licenses == ["BSD-3-Clause", "All-Rights-Reserved"]
     assert rows[1].sentences == ["rights_reserved", "bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement"]
