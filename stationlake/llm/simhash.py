@@ -9,7 +9,7 @@ Exact copies enter the search as one fingerprint. Fingerprints with an equal seg
 in blocks of bounded size, and the links between two blocks are at once reduced to a spanning forest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice, pairwise, repeat
 
 import numpy as np
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.buffers import slices
+from stationlake.llm.buffers import parts, ranges, slices
 from stationlake.llm.expressions import text_bytes
 from stationlake.llm.frames import other_columns, pack, schema_with, settled, unpack
 from stationlake.operators.components import components
@@ -26,10 +26,11 @@ from stationlake.operators.hot_keys import first_rows, lookup
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-BLOCK_SIZE = 512
+BLOCK_SIZE = 8192
 
 _SEED = 42
 _SLICE_BYTES = 1 << 22
+_FEW_PAIRS = 1 << 14
 _MAX_PENDING_LINKS = 1 << 19
 
 
@@ -65,30 +66,54 @@ def _spanning_forest(ends: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_child], "other_node": nodes[roots[is_child]]})
 
 
+def _agreeing(one: np.ndarray, other: np.ndarray, bits: Iterable[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``other`` block sorted by some bits, and where in it those begin and end that agree with each of ``one``."""
+    stripe = np.uint64(sum(1 << bit for bit in bits)).view(np.int64)
+    ordered = other[np.argsort(other & stripe)]
+    return ordered, *(np.searchsorted(ordered & stripe, one & stripe, side) for side in ("left", "right"))
+
+
+def _candidates(one: np.ndarray, other: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Pairs from two blocks, as two rows and a bounded number at a time, that include all links between them.
+
+    In a very large corpus, blocks fill up by chance. If the bits are dealt into one stripe more than
+    may differ, linked fingerprints agree in a whole stripe, which spares nearly all those comparisons.
+    """
+    if len(one) * len(other) <= _FEW_PAIRS:
+        yield np.stack([one.repeat(len(other)), np.tile(other, len(one))])
+        return
+    searches = [_agreeing(one, other, range(first, 64, max_distance + 1)) for first in range(max_distance + 1)]
+    # Close copies agree in several stripes, and are better compared once.
+    if sum((ends - firsts).sum() for _, firsts, ends in searches) > len(one) * len(other):
+        searches = [_agreeing(one, other, ())]
+    for ordered, firsts, ends in searches:
+        for rows in parts(ends - firsts, _MAX_PENDING_LINKS):
+            yield np.stack([one[rows].repeat((ends - firsts)[rows]), ordered[ranges(firsts[rows], ends[rows])]])
+
+
 def _verified(block_pairs: DataFrame, max_distance: int) -> DataFrame:
+    def links(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for one, other in zip(batch["members"], batch["other_members"]):
+            for ends in _candidates(one.values.to_numpy(), other.values.to_numpy(), max_distance):
+                yield ends[:, np.bitwise_count((ends[0] ^ ends[1]).view(np.uint64)) <= max_distance]
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, n_pending = [], 0
         for batch in batches:
-            for block, other_block in zip(batch["members"], batch["other_members"]):
-                one, other = block.values.to_numpy(), other_block.values.to_numpy()
-                rows, columns = np.nonzero(np.bitwise_count((one[:, None] ^ other).view(np.uint64)) <= max_distance)
-                if len(rows):
-                    pending.append(np.stack([one[rows], other[columns]]))
-                    n_pending += len(rows) + 16
+            pending, n_pending = [], 0
+            for found in links(batch):
+                pending.append(found)
+                n_pending += found.shape[1]
                 if n_pending > _MAX_PENDING_LINKS:
                     yield _spanning_forest(np.hstack(pending))
                     pending, n_pending = [], 0
-        if pending:
-            yield _spanning_forest(np.hstack(pending))
+            if n_pending:
+                yield _spanning_forest(np.hstack(pending))
 
     return block_pairs.select("members", "other_members").mapInArrow(verify, "node long, other_node long")
 
 
-def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Edges (``node``, ``other_node``) that connect the distinct ``fingerprint`` values exactly as all links would."""
-    if not 0 <= max_distance < 64:
-        raise ValueError("The distance must be between 0 and 63 bits.")
-    n_segments = max(max_distance // 2 + 1, 2)
+def _segments(prints: DataFrame, n_segments: int) -> DataFrame:
+    """Each ``fingerprint`` with each of its segments: where the ``segment`` begins, its ``width`` and its ``bits``."""
     cuts = [
         F.struct(
             F.lit(low).alias("segment"),
@@ -97,34 +122,47 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_si
         )
         for low, high in pairwise(64 * n // n_segments for n in range(n_segments + 1))
     ]
-    segments = prints.select("fingerprint", F.inline(F.array(*cuts)))
+    return prints.select("fingerprint", F.inline(F.array(*cuts)))
+
+
+def _signatures(blocks: DataFrame) -> DataFrame:
+    """Each block under each ``wildcard``: the mask of one bit, which its ``bits`` then lack, or zero for none."""
+    return (
+        blocks.withColumn("position", F.explode(F.sequence(F.lit(0), "width")))
+        .withColumn("wildcard", F.expr("if(position < width, shiftleft(1L, position), 0)"))
+        .selectExpr("segment", "wildcard", "bits & ~wildcard AS bits", "bits & wildcard AS hidden", "block", "members")
+    )
+
+
+def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Edges (``node``, ``other_node``) that connect the distinct ``fingerprint`` values exactly as all links would."""
+    if not 0 <= max_distance < 64:
+        raise ValueError("The distance must be between 0 and 63 bits.")
+    segments = _segments(prints, max(max_distance // 2 + 1, 2))
     sizes = segments.groupBy("segment", "bits").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    crowded = settled(sizes.where("n_blocks > 1"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    crowded, n_blocks = settled(sizes.where("n_blocks > 1")), F.coalesce("n_blocks", F.lit(1))
     blocks = settled(
         segments.join(crowded, ["segment", "bits"], "left")
-        .groupBy("segment", "width", "bits", F.pmod(F.xxhash64("fingerprint"), n_blocks).alias("block"))
+        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), n_blocks))
+        .repartition("segment", "bits", "block")
+        .groupBy("segment", "width", "bits", "block")
         .agg(F.collect_list("fingerprint").alias("members"))
     )
-    # A wildcard is the mask of one bit, or zero for the segment itself. A signature has that bit cleared.
-    variants = blocks.withColumn("position", F.explode(F.sequence(F.lit(0), "width"))).withColumn(
-        "wildcard", F.expr("shiftleft(1L, position) >> 1")
-    )
-    covered_bit = F.col("bits").bitwiseAND(F.col("wildcard"))
-    over_zero = variants.where(covered_bit == 0).select("segment", "wildcard", "bits", "block", "members")
-    over_one = (
-        variants.where(covered_bit == F.col("wildcard"))
+    # Equal segments meet under no wildcard. Under the others, only those that hide different bits need to.
+    hiding_zero = _signatures(blocks).where("hidden = 0")
+    hiding_one = (
+        _signatures(blocks)
+        .where("hidden = wildcard")
         .withColumnsRenamed({"block": "other_block", "members": "other_members"})
-        .withColumn("bits", F.col("bits") - F.col("wildcard"))
         .join(crowded, ["segment", "bits"], "left")
         .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .where("wildcard != 0 OR block < other_block OR block = other_block AND size(other_members) > 1")
     )
     # Two lone fingerprints are verified within the join, so that chance matches never leave it.
-    block_pairs = over_zero.join(over_one, ["segment", "wildcard", "bits", "block"]).where(
+    block_pairs = hiding_zero.join(hiding_one.hint("merge"), ["segment", "wildcard", "bits", "block"]).where(
         f"size(members) + size(other_members) > 2 OR bit_count(members[0] ^ other_members[0]) <= {max_distance}"
     )
-    return _verified(block_pairs, max_distance)
+    return settled(_verified(block_pairs, max_distance))
 
 
 def _with_leaders(
