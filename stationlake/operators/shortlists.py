@@ -1,4 +1,4 @@
-"""The few readings that can lead a ranking, found without shuffling the store's two large tables.
+"""The few readings that a ranking or a year needs, found without shuffling the store's two large tables.
 
 A ranking is decided by one of those tables alone, so only its leading rows are joined to the other.
 References are not enforced and some of these rows may find no partner. If too few do, the search is

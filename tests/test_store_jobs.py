@@ -202,6 +202,17 @@ def test_a_merge_in_place_writes_only_the_decades_that_change(spark, tmp_path):
     assert merge(store.upsert_files_into_store, "2025 1 3 0 0 0 0") == ({"decade=2020"}, corrected | {2025: 3.0})
 
 
+def test_merges_in_place_give_the_tables_that_whole_copies_do(spark, tmp_path):
+    home = source = write_tables(tmp_path / "home", **awkward.tables())
+    for job in (store.upsert_files_into_store, store.reload_from_newest_file):
+        copy = str(tmp_path / job.__name__)
+        job(spark, home, store_dir=source, output=copy)
+        job(spark, home, output=home)
+        source = copy
+    for table, rows in read_store(spark, home).tables().items():
+        assert_same_rows(rows, read_table(spark, source, table))
+
+
 def test_the_register_is_merged_by_its_latest_entries(spark, awkward_dir, output):
     tables = awkward.tables()
 
