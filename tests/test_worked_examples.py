@@ -83,9 +83,9 @@ def test_sensors_are_compared_in_the_months_that_have_both(spark, tmp_path):
     cells = {"1999 1": "40", "2000 1": "60", "2000 2": "70", "2001 3": "90#", "2002 1": "75*#", "1990 13": "5#"}
     lines = station_file("A", 0, "1999 1 0 0 0 0 1#") + station_file("B", 0, "2000 1 0 0 0 0 1", "2000 2 0 0 0 0 ---#")
     lines += station_file("A", 1, *(f"{month} 0 0 0 0 {cell}" for month, cell in cells.items()))
-    lines += station_file("C", 0, "2000 1 0 0 0 0 0", "2001 1 0 0 0 0 5#")
+    lines += station_file("C", 0, "2000 1 0 0 0 0 0", "2001 1 0 0 0 0 5#", "2002 1 0 0 0 0 5#")
     changes = raw_files.sunshine_sensor_change(spark, write_tables(tmp_path, station_lines=lines))
-    assert_same_rows(changes, [("A", 2001, 3, 3, 2, 1.5), ("C", 2001, 1, 1, 1, None)])
+    assert_same_rows(changes, [("A", 2001, 3, 3, 2, 1.5), ("C", 2001, 1, 1, 2, None)])
 
 
 def test_a_copied_year_is_full_equal_and_the_same_year(spark, tmp_path):
