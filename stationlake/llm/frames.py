@@ -22,7 +22,9 @@ def pack(docs: DataFrame, *needed: str) -> DataFrame:
     names = [name.lower() for name in docs.columns]
     packed_names = [_packed_name(position, name) for position, name in enumerate(names)]
     copies = [F.col(packed_names[names.index(name)]).alias(name) for name in needed]
-    row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # This is the type that the key has after a stay in Parquet. A join would otherwise cast it and shuffle again.
+    key_type = f"struct<doc_id: {docs.dtypes[names.index('doc_id')][1]}, text_hash: long>"
+    row_key = F.struct("doc_id", F.xxhash64("text")).cast(key_type)
     return docs.toDF(*packed_names).select("*", *copies, row_key.alias("row_key"))
 
 

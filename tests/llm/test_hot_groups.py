@@ -40,3 +40,9 @@ def test_the_join_on_a_hot_key_is_split(spark, settings, monkeypatch, hot_key):
     text = "array_join(transform(sequence(1, 4), n -> sha2(n || '/' || original, 256)), ' ') AS text"
     watched(OPERATORS[hot_key](docs.selectExpr("doc_id", text, "string(original) AS source")))
     assert any("skew=true" in step for step in joins)
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = simhash.without_near_duplicates(spark.range(0, 9, 1, 3).selectExpr("id AS doc_id", "string(id) AS text"))
+    assert len(re.findall(r"Exchange\nInput .*text#", plan_of(kept))) == 1
