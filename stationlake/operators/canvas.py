@@ -3,6 +3,7 @@
 import struct
 import unicodedata
 import zlib
+from functools import lru_cache
 
 import numpy as np
 
@@ -61,6 +62,11 @@ def _glyph(character: str) -> np.ndarray:
     return _GLYPHS.get(character, _GLYPHS["?"])
 
 
+@lru_cache(maxsize=4096)
+def _ink(text: str, size: int) -> np.ndarray:
+    return np.hstack([_glyph(character) for character in text.upper()]).repeat(size, 0).repeat(size, 1)
+
+
 class Canvas:
     """An image in the colours of the ``PALETTE``. Positions are pixels from the top left corner."""
 
@@ -80,7 +86,7 @@ class Canvas:
 
     def text(self, x: float, y: float, text: str, colour: str = "label", size: int = 2, align: float = 0) -> None:
         """Write in capitals, centred on ``y``. ``align`` is 0, 0.5 or 1 for text from, around or up to ``x``."""
-        ink = np.hstack([_glyph(character) for character in text.upper()]).repeat(size, 0).repeat(size, 1)
+        ink = _ink(text, size)
         top, left = round(y - len(ink) / 2), max(round(x - align * ink.shape[1]), 0)
         area = self.pixels[top : top + len(ink), left : left + ink.shape[1]]
         area[ink[: len(area), : area.shape[1]]] = _INDEX_OF[colour]

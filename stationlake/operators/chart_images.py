@@ -120,21 +120,19 @@ _BANDS = {f"Below {chart_series.WARM_FROM_C}": "blue", f"{chart_series.WARM_FROM
 
 # Each chart's series, painter, subject and legend.
 CHARTS = {
-    "monthly_rainfall": (chart_series.monthly_rainfall, _paint_rainfall, "Mean rainfall by month (mm)", {}),
+    "monthly_rainfall": (_paint_rainfall, "Mean rainfall by month (mm)", {}),
     "temperature_trend": (
-        chart_series.annual_temperatures,
         _paint_temperatures,
         "Annual mean temperature, complete years (deg C)",
         {"Daily maximum": "orange", "Daily minimum": "blue"},
     ),
-    "decade_summary": (chart_series.decade_bands, _paint_decades, "Mean daily maximum by decade (deg C)", _BANDS),
+    "decade_summary": (_paint_decades, "Mean daily maximum by decade (deg C)", _BANDS),
 }
-_STYLES = {chart: style for chart, (_, *style) in CHARTS.items()}
 
 
 def draw(chart: str, station: str, points: list[dict], years: str | None = None) -> bytes:
     """One chart as a PNG file, from the rows of its series in ascending order and the ``years`` of the record."""
-    paint, subject, legend = _STYLES[chart]
+    paint, subject, legend = CHARTS[chart]
     plot = _Plot(station, f"{subject}, {years}" if years else subject, legend if points else {})
     if points:
         paint(plot, points)
@@ -146,7 +144,7 @@ def draw(chart: str, station: str, points: list[dict], years: str | None = None)
 def _draw_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         titles, spans = batch["title"].to_pylist(), batch["years"].to_pylist()
-        for chart in _STYLES:
+        for chart in CHARTS:
             images = [draw(chart, titles[n], points.as_py() or [], spans[n]) for n, points in enumerate(batch[chart])]
             n_points = batch[chart].value_lengths().fill_null(0)
             columns = {"chart": [chart] * len(titles), "n_points": n_points, "png": images}
@@ -158,13 +156,9 @@ def images(readings: DataFrame, locations: DataFrame) -> DataFrame:
 
     A title begins with the id, which tells the station even where the font lacks letters of its name.
     """
-    spans = readings.groupBy("location_id").agg(F.expr("min(year) || '-' || max(year)").alias("years"))
+    points = chart_series.points_by_station(readings)
     title = F.expr("concat_ws(' - ', 'Station ' || location_id, name)")
-    stations = locations.select("location_id", "name").join(spans, "location_id", "full").withColumn("title", title)
-    for chart, (series_of, *_) in CHARTS.items():
-        series = series_of(readings)
-        points = F.sort_array(F.collect_list(F.struct(*series.drop("location_id").columns)))
-        stations = stations.join(series.groupBy("location_id").agg(points.alias(chart)), "location_id", "left")
+    stations = locations.select("location_id", "name").join(points, "location_id", "full").withColumn("title", title)
     n_cores = stations.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_cores, locations.count() // _STATIONS_PER_TASK)
     return stations.repartition(n_tasks, F.xxhash64("location_id")).mapInArrow(

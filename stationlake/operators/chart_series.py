@@ -1,11 +1,11 @@
 """The numbers behind each station's three charts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import exact
-from stationlake.functions.periods import decade, decade_label, month_name
-from stationlake.operators.shapes import calendar_months, complete_years
+from stationlake.functions.periods import decade, decade_label, is_calendar_month, month_name
+from stationlake.operators.shapes import by_station, calendar_months, complete_years
 from stationlake.schema import TEMPERATURES
 
 # A decade whose mean maximum reaches this many degrees is drawn as warm.
@@ -28,9 +28,13 @@ def annual_temperatures(readings: DataFrame) -> DataFrame:
     return complete_years(readings, TEMPERATURES, F.avg("tmax_c").alias("avg_tmax"), F.avg("tmin_c").alias("avg_tmin"))
 
 
+def _band() -> Column:
+    """Whether the exact sum ``tmax_c`` has a mean below ``warm_from``."""
+    return F.when(exact.deviation("warm_from", "tmax_c") > 0, "cool").otherwise("warm").alias("band")
+
+
 def decade_bands(readings: DataFrame, warm_from: float = WARM_FROM_C) -> DataFrame:
     """Mean maximum per station and decade, banded as cool or warm."""
-    band = F.when(exact.deviation("warm_from", "tmax_c") > 0, "cool").otherwise("warm")
     return (
         readings.where("tmax_c IS NOT NULL")
         .groupBy("location_id", decade())
@@ -40,6 +44,47 @@ def decade_bands(readings: DataFrame, warm_from: float = WARM_FROM_C) -> DataFra
             "decade",
             decade_label().alias("label"),
             exact.mean("tmax_c").alias("avg_tmax"),
-            band.alias("band"),
+            _band(),
+        )
+    )
+
+
+def points_by_station(readings: DataFrame) -> DataFrame:
+    """A row per station with the span of its ``years`` and, as an array each, the points of the three series.
+
+    A reading is counted under its period of every chart after the one shuffle by station, so the readings
+    are neither read twice nor kept.
+    """
+    periods = {
+        "monthly_rainfall": F.when(is_calendar_month() & F.isnotnull("rain_mm"), F.col("month")),
+        "temperature_trend": F.when(is_calendar_month() & F.isnotnull("tmax_c") & F.isnotnull("tmin_c"), F.col("year")),
+        "decade_summary": F.when(F.isnotnull("tmax_c"), decade()),
+    }
+    in_charts = [F.struct(F.lit(chart).alias("chart"), period.alias("period")) for chart, period in periods.items()]
+    summaries = (
+        by_station(readings.select("location_id", "year", "month", *TEMPERATURES, "rain_mm"))
+        .select("*", F.inline(F.array(*in_charts)))
+        .groupBy("location_id", "chart", "period")
+        .agg(
+            F.count("*").alias("n_months"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.avg("rain_mm").alias("avg_rain"),
+            F.avg("tmin_c").alias("avg_tmin"),
+            exact.sum_of("tmax_c"),
+            F.lit(WARM_FROM_C).alias("warm_from"),
         )
+        .select("*", exact.mean("tmax_c").alias("avg_tmax"), _band())
+    )
+
+    def points(chart: str, axis: str, *values: str, min_months: int = 1) -> Column:
+        is_drawn = (F.col("chart") == chart) & F.isnotnull("period") & (F.col("n_months") >= min_months)
+        point = F.struct(F.col("period").alias(axis), *values)
+        return F.sort_array(F.collect_list(F.when(is_drawn, point))).alias(chart)
+
+    return summaries.groupBy("location_id").agg(
+        F.expr("min(first_year) || '-' || max(last_year)").alias("years"),
+        points("monthly_rainfall", "month", "avg_rain"),
+        points("temperature_trend", "year", "avg_tmax", "avg_tmin", min_months=12),
+        points("decade_summary", "decade", "avg_tmax", "band"),
     )

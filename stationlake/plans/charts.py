@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import chart_images, chart_series
-from stationlake.operators.shapes import by_station
 from stationlake.sources.binary_files import saving_files
 from stationlake.sources.releases import publish, publishing
-from stationlake.sources.scratch import cached
 from stationlake.sources.store import read_readings, read_store
 
 _STATIONS_PER_FOLDER = 1000
@@ -40,10 +38,9 @@ def render_station_charts(spark: SparkSession, data_dir: str, *, output: str | N
     The executors write the files into the release; ``file`` is a file's path within it.
     """
     store = read_store(spark, data_dir)
-    readings = by_station(store.readings().select("location_id", "year", "month", "tmax_c", "tmin_c", "rain_mm"))
     folder = F.expr(f"location_id div {_STATIONS_PER_FOLDER}")
-    with cached(readings), publishing(spark, output) as release:
-        images = chart_images.images(readings, store.locations).withColumns(
-            {"file": F.format_string("charts/%d/%d_%s.png", folder, "location_id", "chart"), "n_bytes": F.length("png")}
-        )
+    images = chart_images.images(store.readings(), store.locations).withColumns(
+        {"file": F.format_string("charts/%d/%d_%s.png", folder, "location_id", "chart"), "n_bytes": F.length("png")}
+    )
+    with publishing(spark, output) as release:
         return release.write(chart_files=saving_files(images, release.path, "file", "png"))["chart_files"]

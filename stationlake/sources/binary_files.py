@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 from urllib.parse import quote
 
@@ -12,19 +12,29 @@ from pyspark.sql import DataFrame
 
 from stationlake.sources import folders
 
+# These stores show an object only once it is complete. They have no folders, and a rename would copy it.
+_OBJECT_STORES = ("s3", "gcs")
+
+
+def save_whole(file_system: fs.FileSystem, files: Mapping[str, bytes]) -> None:
+    """Write files by their paths, so that a task that is lost or run twice leaves none half written."""
+    needs_draft = file_system.type_name not in _OBJECT_STORES
+    if needs_draft:
+        for folder in set(map(posixpath.dirname, files)):
+            file_system.create_dir(folder)
+    for path, data in files.items():
+        target = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}" if needs_draft else path
+        with file_system.open_output_stream(target, compression=None) as stream:
+            stream.write(data)
+        if needs_draft:
+            file_system.move(target, path)
+
 
 def _save_batches(batches: Iterator[pa.RecordBatch], uri: str, name: str, content: str) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
     for batch in batches:
         paths = [f"{root}/{relative}" for relative in batch[name].to_pylist()]
-        for folder in set(map(posixpath.dirname, paths)):
-            file_system.create_dir(folder)
-        for path, data in zip(paths, batch[content]):
-            # A task that is lost or run twice never leaves half a file under the final name.
-            draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(data.as_buffer())
-            file_system.move(draft, path)
+        save_whole(file_system, dict(zip(paths, batch[content].to_pylist())))
         yield batch.drop_columns(content)
 
 

@@ -1,13 +1,18 @@
 import struct
 import zlib
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyarrow import fs
+from pyspark.sql import functions as F
 
-from stationlake.operators import chart_images
+from stationlake.operators import chart_images, chart_series
 from stationlake.operators.canvas import PALETTE
 from stationlake.plans import catalog, charts
+from stationlake.sources.binary_files import save_whole
+from stationlake.sources.store import read_readings
 from tests import awkward
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -54,6 +59,29 @@ def test_every_station_gets_three_files(spark, awkward_dir, output):
     )
 
 
+@pytest.mark.parametrize(
+    "chart, series_of",
+    [
+        ("monthly_rainfall", chart_series.monthly_rainfall),
+        ("temperature_trend", chart_series.annual_temperatures),
+        ("decade_summary", chart_series.decade_bands),
+    ],
+)
+def test_the_points_drawn_are_those_of_the_published_series(spark, awkward_dir, chart, series_of):
+    readings = read_readings(spark, awkward_dir)
+    drawn = chart_series.points_by_station(readings).select("location_id", F.inline(chart))
+    assert_same_rows(drawn, series_of(readings).select(*drawn.columns))
+
+
+@pytest.mark.parametrize("kind, is_renamed", [("local", True), ("hdfs", True), ("s3", False), ("gcs", False)])
+def test_a_file_is_renamed_only_where_half_of_it_could_be_seen(tmp_path, kind, is_renamed):
+    file_system, path = Mock(wraps=fs.LocalFileSystem(), type_name=kind), tmp_path / "chart.png"
+    for attempt in (b"a first attempt", b"the second"):
+        save_whole(file_system, {str(path): attempt})
+    assert {file: file.read_bytes() for file in tmp_path.iterdir()} == {path: b"the second"}
+    assert file_system.move.called == is_renamed
+
+
 def test_bars_are_as_high_as_the_rainfall():
     pixels = plot_area("monthly_rainfall", [{"month": 1, "avg_rain": 25.0}, {"month": 12, "avg_rain": 100.0}])
     heights = (pixels == "blue").sum(axis=0)

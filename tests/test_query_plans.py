@@ -50,6 +50,11 @@ def test_work_within_a_station_takes_one_shuffle(spark, sample_dir, job):
     assert "BatchEvalPython" not in steps
 
 
+def test_all_charts_come_from_one_pass_over_the_readings(spark, sample_dir):
+    steps = steps_of(chart_series.points_by_station(read_readings(spark, sample_dir)))
+    assert steps.count("Scan") == steps.count("Exchange") == 3
+
+
 def test_a_report_reads_only_its_columns_and_years(spark, sample_dir):
     plan = plan_of(reports.rain_in_year(read_readings(spark, sample_dir), 2001))
     assert "ReadSchema: struct<metric_id:bigint,rain_mm:double>" in plan
