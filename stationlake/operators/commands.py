@@ -1,12 +1,14 @@
 """Typed report requests, answered as a batch: each distinct question is worked out once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.values import trimmed
 from stationlake.operators import hot_keys, places, reports, shortlists
 from stationlake.schema import HEADLINE_METRICS
-from stationlake.sources.scratch import staged
+from stationlake.sources.scratch import side_by_side, staged
 from stationlake.sources.store import Store
 
 # What a user can type for each report.
@@ -96,24 +98,36 @@ def _rainfall_trend(questions: DataFrame, store: Store) -> DataFrame:
     return readings.select("argument", "location_id", "month", "rain_mm")
 
 
-def answers(questions: DataFrame, store: Store) -> dict[str, DataFrame]:
+def _help(spark: SparkSession) -> DataFrame:
+    usage = F.create_map(*(F.lit(text) for entry in USAGE.items() for text in entry))
+    return spark.tvf.explode(usage).toDF("report", "command")
+
+
+def answers(
+    questions: DataFrame, store: Store, finish: Callable[..., dict[str, DataFrame]] = dict
+) -> dict[str, DataFrame]:
     """The rows of each report that was asked for; reports with an argument have it as a column.
 
-    An unrecognised command is answered with the help text.
+    An unrecognised command is answered with the help text. Reports that share no input are worked out side
+    by side, and each is passed by name to ``finish``, such as a writer, without waiting for the others.
     """
+    spark = questions.sparkSession
     # There are ten kinds of report, however many questions there are.
     asked = {row.report for row in questions.select("report").distinct().collect()}
     pooled = {report: name for report, name in _ANALYSIS_OF.items() if report in asked}
-    analyses = reports.standing_analyses(questions.sparkSession, lambda from_store: from_store(store), pooled.values())
-    tables = {report: analyses[name] for report, name in pooled.items()}
+
+    def pooled_reports() -> dict[str, DataFrame]:
+        analyses = reports.standing_analyses(spark, lambda from_store: from_store(store), pooled.values())
+        return finish(**{report: analyses[name] for report, name in pooled.items()})
+
+    steps = {"pooled": pooled_reports}
     if "weather_in" in asked:
-        tables["weather_in"] = _weather_in(questions, store)
+        steps["weather_in"] = lambda: finish(weather_in=_weather_in(questions, store))
     if "rainfall_trend" in asked:
-        tables["rainfall_trend"] = _rainfall_trend(questions, store)
+        steps["rainfall_trend"] = lambda: finish(rainfall_trend=_rainfall_trend(questions, store))
     if asked & {"help", UNRECOGNISED}:
-        usage = F.create_map(*(F.lit(text) for entry in USAGE.items() for text in entry))
-        tables["help"] = questions.sparkSession.tvf.explode(usage).toDF("report", "command")
-    return tables
+        steps["help"] = lambda: finish(help=_help(spark))
+    return {report: rows for tables in side_by_side(spark, steps).values() for report, rows in tables.items()}
 
 
 def outcomes(questions: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

@@ -160,7 +160,7 @@ def write_answers(requests: DataFrame, store: Store, release: Release) -> dict[s
     found, ``available_stations`` lists the names there are.
     """
     questions = checkpointed(commands.distinct_questions(requests))
-    tables = release.write(**commands.answers(questions, store))
+    tables = commands.answers(questions, store, release.write)
     tables |= release.write(questions=commands.outcomes(questions, tables))
     if not tables["questions"].where("report = 'weather_in' AND n_rows = 0").isEmpty():
         tables |= release.write(available_stations=store.locations.select("name"))

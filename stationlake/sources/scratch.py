@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Unless this is on while rows are marked for caching, they keep every shuffle partition, however small.
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+Result = TypeVar("Result")
+
 _changing_settings = threading.Lock()
 _staged_in_block: ContextVar[list[folders.SessionFolder]] = ContextVar("staged_in_block")
 
@@ -77,7 +80,7 @@ def discarding_staged(*, keep_last: bool = False) -> Iterator[None]:
             folder.remove()
 
 
-def side_by_side(spark: SparkSession, steps: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def side_by_side(spark: SparkSession, steps: dict[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run independent steps at once, so that small ones fill the gaps that large ones leave."""
     with ThreadPoolExecutor() as pool:
         running = {
