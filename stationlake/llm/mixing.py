@@ -2,7 +2,7 @@
 
 A source's repetition rate is the amount of text wanted from it over the amount that it has. Each of
 its documents is repeated a Poisson-distributed number of times with that mean. The draw comes from a
-hash of the seed, the id and the text, so a retried task or a second run gives the same rows.
+hash of the seed and the row, so a retried task or a second run gives the same rows.
 """
 
 from collections.abc import Mapping
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.expressions import let, running_totals, whole_text
-from stationlake.llm.frames import pack, settled, unpack
+from stationlake.llm.frames import other_columns, pack, settled, unpack
+from stationlake.operators.hot_keys import first_rows, sift
+from stationlake.operators.shapes import spread_over_tasks
 
 TEMPERATURE = 2.0
-# Where a rate is higher, a document's copies are written by several tasks, this many at a time.
+# Where a row has more copies, they are written by several tasks, this many at a time.
 COPIES_PER_BATCH = 256
 # The Poisson mass beyond this many standard deviations is below the resolution of a draw.
 _TAIL_DEVIATIONS = 9
@@ -67,16 +69,30 @@ def _distributions(rates: DataFrame) -> DataFrame:
     )
 
 
-def _copies(counted: DataFrame, spread: bool) -> DataFrame:
-    """``n_copies`` of each row, numbered by ``copy_no``."""
-    last = F.col("n_copies") - 1
+def _repeated(rows: DataFrame, times: str, number: str, spread: bool) -> DataFrame:
+    """Each row as often as its column ``times`` says, counted from 0 in the column ``number``."""
+    last = F.col(times) - 1
     firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_BATCH)))
-    batches = counted.withColumn("first_copy", F.explode(firsts))
+    batches = rows.withColumn("batch_start", F.explode(firsts))
     if spread:
-        n_tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        batches = batches.repartition(n_tasks, "row_key", "first_copy")
-    numbers = F.sequence("first_copy", F.least(F.col("first_copy") + COPIES_PER_BATCH - 1, last))
-    return batches.withColumn("copy_no", F.explode(numbers))
+        batches = spread_over_tasks(batches, "row_key", "batch_start")
+    numbers = F.sequence("batch_start", F.least(F.col("batch_start") + COPIES_PER_BATCH - 1, last))
+    return batches.withColumn(number, F.explode(numbers)).drop("batch_start")
+
+
+def _told_apart(packed: DataFrame) -> DataFrame:
+    """The same rows, no two of which agree in both ``row_key`` and ``twin_no``.
+
+    Nothing but their number tells equal rows apart. So they are counted, reduced to one before any shuffle
+    and written out again, which numbers them without gathering them in a task.
+    """
+    others_hash = F.xxhash64(*(F.xxhash64(F.col(name).cast("string")) for name in other_columns(packed)))
+    rows = packed.withColumn("row_key", F.col("row_key").withField("others_hash", others_hash))
+    counts = settled(rows.groupBy("row_key").agg(F.count("*").alias("n_twins")).where("n_twins > 1"))
+    suspects, single = sift(rows, counts.select("row_key"))
+    once = first_rows(suspects, ["row_key"], ["doc_id"]).join(counts, "row_key", "left").fillna({"n_twins": 1})
+    twins = _repeated(once, "n_twins", "twin_no", spread=True).select(*rows.columns, "twin_no")
+    return twins.unionByName(single.withColumn("twin_no", F.lit(0)))
 
 
 def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -84,19 +100,19 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     Each row has the document's columns, its ``n_copies``, its ``copy_no`` from 0 and the
     ``shuffle_key`` that orders the mix; these replace input columns of the same names. Documents that
-    draw zero or whose source has no rate are absent. Repeated rows draw alike and lie side by side.
+    draw zero or whose source has no rate are absent. Repeated rows each draw their own count and places.
     """
     # Written first: Spark broadcasts it if it is small, and can otherwise split a dominant source.
     distributions = settled(_distributions(rates))
     highest_rate = distributions.agg(F.max("rate")).first()[0] or 0
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key"), 11) / float(2**53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key", "twin_no"), 11) / float(2**53)
     n_copies = F.col("fewest") + let(draw, lambda drawn: F.size(F.filter("cumulative", lambda mass: mass <= drawn)))
     counted = (
-        pack(docs, "source")
+        _told_apart(pack(docs, "source"))
         .withColumn("source_key", F.struct("source"))
         .join(distributions, "source_key")
         .withColumn("n_copies", n_copies)
     )
-    copies = _copies(counted, spread=highest_rate > COPIES_PER_BATCH)
-    keyed = copies.withColumn("shuffle_key", F.xxhash64(F.lit(seed), "row_key", "copy_no"))
+    copies = _repeated(counted, "n_copies", "copy_no", spread=highest_rate > COPIES_PER_BATCH)
+    keyed = copies.withColumn("shuffle_key", F.xxhash64(F.lit(seed), "row_key", "twin_no", "copy_no"))
     return unpack(keyed, docs, "n_copies", "copy_no", "shuffle_key").orderBy("shuffle_key")

@@ -1,6 +1,7 @@
 """A line, a text or a source that a third of the documents share must not be left to one task."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -42,6 +43,19 @@ def test_the_join_on_a_hot_key_is_split(spark, settings, monkeypatch, hot_key):
     assert any("skew=true" in step for step in joins)
 
 
+def test_equal_rows_are_drawn_one_by_one_and_spread_over_the_whole_mix(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = spark.range(0, 9000, 1, 6).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "map('shelf', id % 2) AS tags")
+    docs = ids.selectExpr("*", "'text' AS text", "'web' AS source")
+    rates = mixing.repetition_rates(docs)
+    mixed = mixing.mix(docs, rates).selectExpr("*", "spark_partition_id() AS task").collect()
+    twins = [row for row in mixed if row.doc_id is None]
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
+    assert Counter(row.tags["shelf"] for row in twins) == pytest.approx({0: 1500, 1: 1500}, rel=0.1)
+    assert Counter(row.task for row in twins) == pytest.approx(dict.fromkeys(range(10), 300), rel=0.4)
+    assert mixing.mix(docs.repartition(7), rates).collect() == [row[:-1] for row in mixed]
+
+
 def test_dropping_near_duplicates_shuffles_the_texts_once(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     kept = simhash.without_near_duplicates(spark.range(0, 9, 1, 3).selectExpr("id AS doc_id", "string(id) AS text"))
