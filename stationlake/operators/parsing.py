@@ -88,18 +88,17 @@ def line_month() -> Column:
     return _leading_integer(after_year, 2)
 
 
-def _dated(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"year": line_year(), "month": line_month()})
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Only the data lines, with their ``year`` and ``month``. Repeated rows stay repeated."""
-    return _dated(lines.where(is_data_line()))
+    return lines.where(is_data_line()).withColumns({"year": line_year(), "month": line_month()})
 
 
 def distinct_data_lines(lines: DataFrame) -> DataFrame:
-    """``data_lines`` with every line once. Notes and error pages are dropped before the shuffle."""
-    return _dated(distinct_lines(lines.where(is_data_line())))
+    """``data_lines`` with every line once.
+
+    A glance at a line's start keeps notes and error pages out of the shuffle. Its cells are counted afterwards.
+    """
+    return data_lines(distinct_lines(lines.where(F.col("line_text").rlike(_YEAR_AND_MONTH))))
 
 
 def words(text: Column) -> Column:
