@@ -172,12 +172,13 @@ def standing_analyses(
         steps["summary"] = partial(_summary, source)
     inputs = side_by_side(spark, steps)
 
-    def input_of(name: str) -> DataFrame:
+    def analysis(name: str) -> DataFrame:
+        report, *_ = _ANALYSES[name]
         if name in _RANKED_METRICS:
-            return inputs[name]
-        return inputs["summary"].where(F.isnull("year") if name == "sunshine" else F.isnotnull("year"))
+            return report(inputs[name])
+        return report(inputs["summary"].where(F.isnull("year") if name == "sunshine" else F.isnotnull("year")))
 
-    return {name: _ANALYSES[name][0](input_of(name)) for name in names}
+    return side_by_side(spark, {name: partial(analysis, name) for name in names})
 
 
 def as_measures(analyses: dict[str, DataFrame]) -> DataFrame:
