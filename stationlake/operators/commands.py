@@ -1,13 +1,12 @@
 """Typed report requests, answered as a batch: each distinct question is worked out once."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.values import trimmed
 from stationlake.operators import hot_keys, places, reports, shortlists
 from stationlake.schema import HEADLINE_METRICS
+from stationlake.sources.releases import TableWriter
 from stationlake.sources.scratch import side_by_side, staged
 from stationlake.sources.store import Store
 
@@ -103,9 +102,7 @@ def _help(spark: SparkSession) -> DataFrame:
     return spark.tvf.explode(usage).toDF("report", "command")
 
 
-def answers(
-    questions: DataFrame, store: Store, finish: Callable[..., dict[str, DataFrame]] = dict
-) -> dict[str, DataFrame]:
+def answers(questions: DataFrame, store: Store, finish: TableWriter = dict) -> dict[str, DataFrame]:
     """The rows of each report that was asked for; reports with an argument have it as a column.
 
     An unrecognised command is answered with the help text. Reports that share no input are worked out side

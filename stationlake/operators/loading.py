@@ -14,7 +14,8 @@ from stationlake.functions.values import as_number, finite_columns, is_blank
 from stationlake.operators import hot_keys, ids
 from stationlake.operators.register import latest_entries
 from stationlake.schema import FLAGS, METRICS, METRICS_AND_FLAGS, MONTH_KEY, STATION_FACTS
-from stationlake.sources.scratch import checkpointed, staged
+from stationlake.sources.releases import TableWriter
+from stationlake.sources.scratch import checkpointed
 from stationlake.sources.store import Store
 
 TIDY_FIELDS = ("year", "month", *METRICS_AND_FLAGS)
@@ -99,30 +100,28 @@ def stored_values() -> list[Column]:
     return [F.col(name).cast("int") if name in FLAGS else F.col(name) for name in METRICS_AND_FLAGS]
 
 
-def fresh_store(stations: DataFrame, months: DataFrame, register: DataFrame) -> Store:
-    """Normalise the given stations' records, one per month, into the four tables.
+def fresh_store(stations: DataFrame, months: DataFrame, register: DataFrame, write: TableWriter) -> Store:
+    """Write the given stations' records, one per month, as the four tables, and return the store as written.
 
-    Only stations are numbered. A date's id is its ``yyyymm`` and an observation's is that behind
-    the station's id, so the two large tables are written independently and still fit together.
+    Only stations are numbered. A date's id is its ``yyyymm`` and an observation's is that behind the
+    station's id. So the records are keyed and written once, and the last two tables follow from their ids.
     """
-    locations = staged(
-        stations.select(F.col("station").alias("name"))
-        .distinct()
-        .join(latest_entries(register), "name", "left")
-        .select(ids.serial(["name"]).alias("location_id"), "name", *STATION_FACTS)
-    )
-    date_id = month_code().cast("long").alias("date_id")
-    numbered = locations.select("location_id", F.col("name").alias("station"))
+    known = stations.select(F.col("station").alias("name")).distinct().join(latest_entries(register), "name", "left")
+    tables = write(locations=known.select(ids.serial(["name"]).alias("location_id"), "name", *STATION_FACTS))
+    numbered = tables["locations"].select("location_id", F.col("name").alias("station"))
     # The calendar does not bound the lines of a station that is left out, so they are sifted off before the join.
     keyed = hot_keys.sifted(months, numbered.select("station")).join(numbered, "station")
     metric_id = (F.col("location_id") * _MONTH_CODES + month_code()).alias("metric_id")
-    keyed = staged(keyed.select(metric_id, "location_id", "year", "month", *stored_values()))
-    return Store(
-        locations=locations,
-        date_time=keyed.select("year", "month").distinct().select(date_id, "year", "month", season()),
-        weather_metrics=keyed.select("metric_id", *METRICS_AND_FLAGS),
-        observations=keyed.select(F.col("metric_id").alias("observation_id"), "location_id", date_id, "metric_id"),
+    tables |= write(weather_metrics=keyed.select(metric_id, *stored_values()))
+    observations = tables["weather_metrics"].selectExpr(
+        "metric_id AS observation_id",
+        f"metric_id div {_MONTH_CODES} AS location_id",
+        f"metric_id % {_MONTH_CODES} AS date_id",
+        "metric_id",
     )
+    date_ids = observations.select("date_id").distinct()
+    dates = date_ids.selectExpr("date_id", "int(date_id div 100) AS year", "int(date_id % 100) AS month")
+    return Store(**tables, **write(observations=observations, date_time=dates.select("*", season())))
 
 
 def store_content(store: Store) -> DataFrame:

@@ -14,7 +14,7 @@ from stationlake.schema import SCHEMAS
 from stationlake.sources import tidy_csv
 from stationlake.sources.releases import Release, locate, publishing
 from stationlake.sources.scratch import cached, checkpointed, discarding_staged, staged
-from stationlake.sources.store import Store, read_store, updating, write_changes, write_store
+from stationlake.sources.store import Store, read_store, store_writer, updating, write_changes, write_store
 from stationlake.sources.tables import (
     read_parsed_records,
     read_register,
@@ -38,7 +38,7 @@ def _load_figures(store: Store) -> dict:
 def _load_months(months: DataFrame, entries: DataFrame, buckets: int | None, release: Release) -> Store:
     """Write parsed records, one per station-month, as a fresh store."""
     with cached(months.select("station", *loading.TIDY_FIELDS)) as months:
-        store = write_store(loading.fresh_store(months, months, entries).in_buckets(buckets), release)
+        store = loading.fresh_store(months, months, entries, store_writer(release, buckets))
     release.report(**_load_figures(store))
     return store
 
@@ -49,12 +49,11 @@ def _load_tidy_lines(lines: DataFrame, entries: DataFrame, buckets: int | None,
         failures = release.write(failed_stations=loading.failed_stations(body))["failed_stations"]
         failed = failures.select("station")
         stations = lines.select("station").distinct().join(failed, "station", "left_anti")
-        store = write_store(loading.fresh_store(stations, body, entries).in_buckets(buckets), release)
+        store = loading.fresh_store(stations, body, entries, store_writer(release, buckets))
     release.report(**_load_figures(store), n_failed_stations=failed.distinct().count())
     return store
 
 
-@discarding_staged()
 def load_star_schema(
     spark: SparkSession, data_dir: str, *, buckets: int | None = None, output: str | None = None
 ) -> DataFrame:
@@ -74,7 +73,6 @@ def load_star_schema(
     return loading.store_content(store)
 
 
-@discarding_staged()
 def rebuild_from_raw_files(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,7 @@ is needed, which object stores lack. Earlier releases are never deleted.
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +25,9 @@ from stationlake.sources.scratch import new_output_folder, side_by_side
 MARKER = "_PUBLISHED"
 SUMMARY = "summary.json"
 
+# Takes tables by name and returns them as written.
+TableWriter = Callable[..., dict[str, DataFrame]]
+
 log = logging.getLogger(__name__)
 
 

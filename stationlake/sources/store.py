@@ -27,7 +27,7 @@ from stationlake.functions.values import finite_columns
 from stationlake.schema import FLAG_OF, FLAGS, METRICS, SCHEMAS
 from stationlake.sources import decades, folders
 from stationlake.sources.buckets import Buckets
-from stationlake.sources.releases import Release, locate, publishing
+from stationlake.sources.releases import Release, TableWriter, locate, publishing
 from stationlake.sources.scratch import side_by_side
 from stationlake.sources.tables import no_rows
 from stationlake.sources.wide import has_wide_table, read_wide_table
@@ -39,6 +39,10 @@ _MAX_ID_RANGES = 8
 _SORTED_BY = {"weather_metrics": "metric_id", "observations": "location_id"}
 
 
+def _layout(n_buckets: int | None) -> Buckets | None:
+    return Buckets("metric_id", n_buckets) if n_buckets else None
+
+
 @dataclass(frozen=True)
 class Store:
     """Stations, months, values, and the observations that tie one of each together.
@@ -56,7 +60,7 @@ class Store:
 
     def in_buckets(self, n_buckets: int | None) -> "Store":
         """The store to be written in that many buckets, or in none."""
-        return replace(self, buckets=Buckets("metric_id", n_buckets) if n_buckets else None)
+        return replace(self, buckets=_layout(n_buckets))
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables by name."""
@@ -180,6 +184,11 @@ def read_readings(
     return open_readings(spark, folder, **options)(from_store)
 
 
+def store_writer(release: Release, n_buckets: int | None) -> TableWriter:
+    """Writes tables of a store to the release, the large ones in that many buckets or in none."""
+    return partial(release.write, dict.fromkeys(LARGE_TABLES, _layout(n_buckets)))
+
+
 def write_store(store: Store, release: Release, **side_tables: DataFrame) -> Store:
     """Write the four tables, with any side tables, and return the store as written."""
     written = release.write(dict.fromkeys(LARGE_TABLES, store.buckets), **store.tables(), **side_tables)
