@@ -1,6 +1,7 @@
 """Language identification by compression: a text belongs to the language whose PPM model codes it shortest."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,13 +13,26 @@ from stationlake.llm import ppm
 from stationlake.llm.buffers import flattened, slices
 from stationlake.llm.expressions import text_bytes, whole_text
 from stationlake.llm.frames import schema_with, settled
-from stationlake.operators.hot_keys import lookup
+from stationlake.llm.ppm_joins import joined_code_lengths
 
 UNDETERMINED = "und"
 ORDER = 3
 MAX_GRAMS = 2_000_000
 
 _SLICE_BYTES = 1 << 21
+# Joined code lengths are summed as whole numbers of these units, so that the order of the rows cannot break a tie.
+_UNITS = 2**26
+
+
+class GramCounts(NamedTuple):
+    """Models of more than ``max_grams`` grams, left in a table of ``counts`` with ``lang``, ``gram`` and ``n``."""
+
+    counts: DataFrame
+    order: int
+    max_grams: int
+
+
+LanguageModels = dict[str, ppm.ContextTree] | GramCounts
 
 
 def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,14 +45,8 @@ def _grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(grams, padding.ravel()), offsets[:-1] - order * np.arange(len(texts))
 
 
-def fit_languages(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> dict[str, ppm.ContextTree]:
-    """A context tree for each ``lang``, from all bytes of its texts. Rows that lack either teach nothing.
-
-    The languages share ``max_grams`` equally: a gram too rare to earn one of its language's places is
-    coded through shorter contexts. That bounds what is collected and broadcast.
-    """
-    if not 0 <= order <= 6:
-        raise ValueError("The order must be between 0 and 6 bytes.")
+def _counted(texts: DataFrame, order: int) -> DataFrame:
+    """The number ``n`` of each ``gram`` in the ``data`` of each ``lang``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data", 2 * _SLICE_BYTES):
@@ -46,15 +54,24 @@ def fit_languages(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_
                 grams, counts = np.unique(_grams(texts.tolist(), order)[0], return_counts=True)
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
-    texts = labelled.select("lang", text_bytes()).where("lang IS NOT NULL")
     partial = texts.mapInArrow(count, "lang string, gram long, n long")
-    counts = settled(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("n_bytes"))
-    places = max_grams // max(sizes.count(), 1)
-    kept = lookup(counts, sizes, ["lang"]).where(F.col("n") / F.col("n_bytes") * places >= 1).drop("n_bytes")
+    return settled(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+
+
+def fit_languages(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModels:
+    """A model for each ``lang``, from every gram of its texts. Rows that lack either teach nothing.
+
+    ``max_grams`` bounds what is collected and broadcast, and affects only the plan. Models that have no
+    more grams between them become context trees; larger ones stay in a table, which ``identify`` joins.
+    """
+    if not 0 <= order <= 6:
+        raise ValueError("The order must be between 0 and 6 bytes.")
+    counts = _counted(labelled.select("lang", text_bytes()).where("lang IS NOT NULL"), order)
+    if counts.count() > max_grams:
+        return GramCounts(counts, order, max_grams)
     return {
         lang: ppm.context_tree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-        for lang, own in kept.toArrow().to_pandas().groupby("lang")
+        for lang, own in counts.toArrow().to_pandas().groupby("lang")
     }
 
 
@@ -65,12 +82,72 @@ def _text_bits(trees: list[ppm.ContextTree], texts: list[bytes]) -> np.ndarray:
     return np.stack([np.add.reduceat(ppm.code_lengths(tree, distinct)[numbers], firsts) for tree in trees], axis=1)
 
 
-def identify(docs: DataFrame, models: dict[str, ppm.ContextTree]) -> DataFrame:
+def _gram_prices(texts: DataFrame, models: GramCounts, names: list[str]) -> DataFrame:
+    """Each ``gram`` of the texts, its code lengths as ``units`` in the order of the names, and its number ``n``."""
+    grams = _counted(texts.select(F.lit(UNDETERMINED).alias("lang"), "data"), models.order).drop("lang")
+    wanted = grams.select("gram", F.explode(F.lit(names)).alias("lang"))
+    price = F.struct("lang", F.rint(F.col("bits") * _UNITS).cast("long").alias("units"))
+    by_gram = joined_code_lengths(models.counts, wanted, models.order).groupBy("gram")
+    return settled(by_gram.agg(F.sort_array(F.collect_list(price))["units"].alias("units")).join(grams, "gram"))
+
+
+def _joined_text_bits(texts: DataFrame, models: GramCounts, names: list[str]) -> DataFrame:
+    """``doc_id``, ``has_letter`` and the code ``lengths`` of each text, none of them empty, in the order of the names.
+
+    The prices of frequent grams, which would be hot keys, are broadcast; those of all others are joined.
+    """
+    prices, order, n_langs = _gram_prices(texts, models, names), models.order, len(names)
+    n_bytes = prices.agg(F.sum("n")).first()[0] or 1
+    is_frequent = F.col("n") / n_bytes * (models.max_grams // n_langs) >= 1
+    shared = texts.sparkSession.sparkContext.broadcast(prices.where(is_frequent).toArrow())
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What each text costs without its ``rare`` grams."""
+        index = pd.Index(shared.value["gram"].to_numpy())
+        units = shared.value["units"].combine_chunks().flatten().to_numpy().reshape(-1, n_langs)
+        by_lang = [np.append(own, 0) for own in units.T]
+        for batch in slices(batches, "data", _SLICE_BYTES):
+            grams, firsts = _grams(batch["data"].to_pylist(), order)
+            places = index.get_indexer(grams)
+            rare = np.flatnonzero(places < 0)
+            offsets = np.searchsorted(rare, [*firsts, len(grams)]).astype(np.int32)
+            sums = np.stack([np.add.reduceat(own[places], firsts) for own in by_lang], axis=1)
+            columns = {"units": list(sums), "rare": pa.ListArray.from_arrays(offsets, grams[rare])}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "has_letter": batch["has_letter"], **columns})
+
+    schema = schema_with(texts, "doc_id", "has_letter boolean, units array<long>, rare array<long>")
+    # The numbers are used only after they are written, so a retried task cannot mix them up.
+    priced = settled(texts.mapInArrow(price, schema).withColumn("row_no", F.monotonically_increasing_id()))
+    rests = (
+        priced.select("row_no", F.explode("rare").alias("gram"))
+        .join(prices.where(~is_frequent), "gram")
+        .groupBy("row_no")
+        .agg(F.array(*(F.sum(F.col("units")[n]) for n in range(n_langs))).alias("rest"))
+    )
+    lengths = F.transform("units", lambda units, n: (units + F.coalesce(F.col("rest")[n], F.lit(0))) / _UNITS)
+    return priced.join(rests, "row_no", "left").select("doc_id", "has_letter", lengths.alias("lengths"))
+
+
+def _identify_by_joins(texts: DataFrame, models: GramCounts) -> DataFrame:
+    names = sorted(row.lang for row in models.counts.select("lang").distinct().collect())
+    never_empty = texts.withColumn("data", F.when(F.col("has_letter"), F.col("data")).otherwise(F.lit(b" ")))
+    coded = _joined_text_bits(never_empty, models, names).withColumn("bits", F.array_min("lengths"))
+    best = F.lit(names)[F.array_position("lengths", F.col("bits")) - 1]
+    odds = F.aggregate("lengths", F.lit(0.0), lambda so_far, length: so_far + F.pow(2.0, F.col("bits") - length))
+    verdict = {"lang_pred": (best, UNDETERMINED), "score": (1 / odds, 0.0), "bits": (F.col("bits"), 0.0)}
+    columns = (F.when(F.col("has_letter"), own).otherwise(blank).alias(name) for name, (own, blank) in verdict.items())
+    return coded.select("doc_id", *columns)
+
+
+def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """``doc_id``, ``lang_pred``, its probability ``score`` among the models, and its code length in ``bits``.
 
     A tie goes to the language that sorts first. Where a text is null or has no letter, or there is no
-    model, the language is ``und`` and both figures are zero. Nothing is shuffled.
+    model, the language is ``und`` and both figures are zero. With context trees, nothing is shuffled.
     """
+    texts = docs.select("doc_id", text_bytes(), whole_text().rlike(r"\p{L}").alias("has_letter"))
+    if isinstance(models, GramCounts):
+        return _identify_by_joins(texts, models)
     names = np.array(sorted(models), dtype=object)
     trees = docs.sparkSession.sparkContext.broadcast([models[name] for name in names])
 
@@ -84,5 +161,4 @@ def identify(docs: DataFrame, models: dict[str, ppm.ContextTree]) -> DataFrame:
                 scores[lettered] = 1 / np.exp2(bits[lettered, None] - lengths).sum(axis=1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": langs, "score": scores, "bits": bits})
 
-    texts = docs.select("doc_id", text_bytes(), whole_text().rlike(r"\p{L}").alias("has_letter"))
     return texts.mapInArrow(predict, schema_with(texts, "doc_id", "lang_pred string, score double, bits double"))

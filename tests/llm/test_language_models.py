@@ -46,6 +46,23 @@ def test_code_lengths_are_exact(spark, order):
         assert row.score == pytest.approx(1 / sum(2 ** (row.bits - bits) for bits in lengths.values()))
 
 
+@pytest.mark.parametrize(
+    ("n_words", "order", "max_grams"), [(130_000, 3, language.MAX_GRAMS), (600, 3, 500), (600, 0, 0), (600, 6, 500)]
+)
+def test_rare_grams_count_however_large_the_models_are(spark, n_words, order, max_grams):
+    training = {lang: [prose(1, n_words, lang), f"Quixotic {lang} Жук"] for lang in SYLLABLES}
+    rows = [(1, text, lang, None, None) for lang, texts in training.items() for text in texts]
+    models = language.fit_languages(frame(spark, rows), order, max_grams)
+    texts = [f"{prose(9, 40, 'south')} Quixotic \x00", "Quixotic Жук", None, "", "12 ?!"]
+    found = language.identify(frame(spark, documents(texts)), models).orderBy("doc_id").collect()
+    for row in found[:2]:
+        lengths = {lang: ppm_bits(training[lang], texts[row.doc_id], order) for lang in sorted(training)}
+        assert row.lang_pred == min(lengths, key=lengths.get)
+        assert row.bits == pytest.approx(min(lengths.values()))
+        assert row.score == pytest.approx(1 / sum(2 ** (row.bits - bits) for bits in lengths.values()))
+    assert [row[1:] for row in found[2:]] == [("und", 0, 0)] * 3
+
+
 def test_each_context_shares_out_all_probability():
     draw = np.random.default_rng(1)
     grams, counts = np.unique(draw.integers(0, 6, (300, 3)) @ [65536, 256, 1], return_counts=True)
