@@ -130,6 +130,27 @@ def test_losses_follow_the_formula_however_much_is_broadcast(spark):
         assert [row.n_tokens for row in scored] == [len(words_of(text)) + 1 for text in corpus]
 
 
+@pytest.mark.parametrize("share", [0.002, 1])
+def test_other_texts_follow_the_formula_however_many_words_are_broadcast(spark, share):
+    sides = [prose(n, 300) for n in range(3)], [prose(1, 300), None, prose(7, 200), prose(8, 200, "east")]
+    texts = [prose(9, 200), "", f"novel {prose(8, 50, 'east')} novel", sides[1][0]]
+    models = cross_entropy.fit_models(*(frame(spark, documents(side)) for side in sides), share)
+    seen = [Counter(word for text in side for word in words_of(lower(text))) for side in sides]
+    vocabulary = {word for side in seen for word, n in side.items() if n > 1}
+    counted = [word_pairs(side, vocabulary) for side in sides]
+    smaller = min(counts.total() for counts in counted)
+    expected = [[bigram_bits(counts, smaller, text, vocabulary) for counts in counted] for text in texts]
+    scored = cross_entropy.score(frame(spark, documents(texts)), models, share).orderBy("doc_id").collect()
+    assert np.allclose([row[2:4] for row in scored], expected, atol=1e-5)
+
+
+def test_a_word_seen_twice_is_known_however_large_the_corpus_is(spark):
+    docs = frame(spark, documents(["common " * 250_000, "twice", "twice", "once"]))
+    texts = frame(spark, documents(["twice", "once", "never"]))
+    twice, once, never = cross_entropy.score(texts, cross_entropy.fit_models(docs, docs)).orderBy("doc_id").collect()
+    assert twice.background_bits < once.background_bits == never.background_bits
+
+
 def test_unseen_texts_like_the_target_score_lowest(spark):
     docs = frame(spark, documents([prose(n, 300, lang) for lang in SYLLABLES for n in range(20)]))
     target = frame(spark, documents([prose(n, 300) for n in range(100, 160)]))
