@@ -31,6 +31,14 @@ class CharacterClass(NamedTuple):
     min_bits: float
 
 
+def _calibrated(kind: str, alphabet: str, window: int) -> CharacterClass:
+    """A class whose bar lies 0.6 bits under the mean entropy of a random window, which over 99% of them reach."""
+    chance = 1 / len(alphabet)
+    odds = {n: math.comb(window, n) * chance**n * (1 - chance) ** (window - n) for n in range(1, window + 1)}
+    mean = len(alphabet) * sum(share * n / window * math.log2(window / n) for n, share in odds.items())
+    return CharacterClass(kind, alphabet, window, mean - 0.6)
+
+
 SHAPES = (
     Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Shape("access", "AKIA[A-Z0-9]{16,}"),
@@ -38,9 +46,14 @@ SHAPES = (
 )
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
-    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 20, 3.6),
+    _calibrated("entropy_base32", string.ascii_uppercase + "234567", 20),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
 )
+# Classes of whole runs of letters and digits that are too short or too plain for those above.
+BARE_CLASSES = (
+    _calibrated("entropy_base36", string.ascii_lowercase + string.digits, 16),
+    _calibrated("entropy_base62", string.ascii_letters + string.digits, 16),
+)
 # Strings that can look random but are no credentials.
 ALLOW_LIST = (
     r"^[0-9]+$",  # numbers
@@ -124,6 +137,42 @@ def _random(text: Column, characters: CharacterClass, allow_list: Sequence[str])
     return F.filter(_located(text, f"(?<![{members}])[{members}]{{{characters.window},}}"), is_secret)
 
 
+def _first_fitting(value: Column, classes: Sequence[CharacterClass]) -> Column:
+    """The kind of the first class that has all the characters of the value and finds it random, or null."""
+
+    def kind(characters: CharacterClass) -> Column:
+        is_random = peak_entropy(value, characters.alphabet, characters.window) >= characters.min_bits
+        return F.when((F.translate(value, characters.alphabet, "") == "") & is_random, characters.kind)
+
+    return F.coalesce(*map(kind, classes), F.lit(None).cast("string"))
+
+
+def _bare(
+    text: Column, classes: Sequence[CharacterClass], others: Sequence[CharacterClass], allow_list: Sequence[str]
+) -> Column:
+    """``kind``, ``start`` and ``end`` of the random runs of letters and digits.
+
+    A run is passed over if it, or the token that ``+/_-`` join it into, is allowed or found by one of the ``others``.
+    """
+    shortest = min(characters.window for characters in classes)
+
+    def undecided(within: Column, members: str) -> Column:
+        def is_undecided(span: Column) -> Column:
+            is_new = _first_fitting(span["value"], others).isNull()
+            return reduce(operator.and_, [*(~span["value"].rlike(allowed) for allowed in allow_list), is_new])
+
+        return F.filter(_located(within, f"(?<![{members}])[{members}]{{{shortest},}}"), is_undecided)
+
+    def runs(token: Column) -> Column:
+        def judged(run: Column) -> Column:
+            places = [(token["start"] + run[name]).alias(name) for name in ("start", "end")]
+            return F.struct(_first_fitting(run["value"], classes).alias("kind"), *places)
+
+        return F.transform(undecided(token["value"], "A-Za-z0-9"), judged)
+
+    return F.filter(F.flatten(F.transform(undecided(text, "A-Za-z0-9+/_-"), runs)), lambda run: run["kind"].isNotNull())
+
+
 def _fields(span: Column, *names: str) -> list[Column]:
     return [span[name].alias(name) for name in names]
 
@@ -133,12 +182,14 @@ def find_secrets(
     shapes: Sequence[Shape] = SHAPES,
     character_classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    bare_classes: Sequence[CharacterClass] = BARE_CLASSES,
 ) -> DataFrame:
     """``doc_id`` and its ``secrets``: structs of ``kind``, ``start`` and exclusive ``end``, in code points from 0.
 
     Each kind is searched on its own, so spans may overlap. They are ordered by start, and then as the
     kinds are listed. The ``allow_list`` holds patterns that clear a random-looking run; it never
-    clears a known shape. A null text has an empty array. Nothing is shuffled.
+    clears a known shape. The ``bare_classes`` come last, and report only runs of letters and digits
+    that no other class covers. A null text has an empty array. Nothing is shuffled.
     """
     text = whole_text()
     found = {shape.kind: _shaped(text, shape) for shape in shapes}
@@ -148,6 +199,12 @@ def find_secrets(
         labels = F.lit(rank).alias("rank"), F.lit(kind).alias("kind")
         return F.transform(found[kind], lambda span: F.struct(*_fields(span, "start"), *labels, *_fields(span, "end")))
 
-    ordered = F.sort_array(F.concat(*(sortable(rank, kind) for rank, kind in enumerate(found))))
+    def ranked_last(span: Column) -> Column:
+        return F.struct(*_fields(span, "start"), F.lit(len(found)).alias("rank"), *_fields(span, "kind", "end"))
+
+    spans = [sortable(rank, kind) for rank, kind in enumerate(found)]
+    if bare_classes:
+        spans.append(F.transform(_bare(text, bare_classes, character_classes, allow_list), ranked_last))
+    ordered = F.sort_array(F.concat(*spans))
     secrets = F.transform(ordered, lambda span: F.struct(*_fields(span, "kind", "start", "end")))
     return docs.select("doc_id", "text").select("doc_id", fields_of(F.struct(secrets.alias("secrets"))))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,24 @@ def test_random_strings_are_found_unless_allowed(spark):
     assert all(found_in(spark, [harmless[0], *harmless[3:5]], allow_list=()))
 
 
+def test_nearly_all_random_keys_are_found_whole(spark):
+    # The keys are made up for the test.
+    draw, n_keys = random.Random(1), 500
+    cases = [(letters + digits, n) for letters in (ascii_lowercase, ascii_letters) for n in (16, 20, 23, 24, 32, 40)]
+    cases.append((ascii_uppercase + "234567", 20))
+    keys = [(case, "".join(draw.choices(case[0], k=case[1]))) for case in cases for _ in range(n_keys)]
+    found = found_in(spark, [f"é use {key}." for _, key in keys])
+    hits = Counter(case for (case, key), spans in zip(keys, found) if key in dict(spans).values())
+    assert min(hits[case] for case in cases) >= 0.97 * n_keys
+
+
+def test_a_short_key_is_placed_within_its_token(spark):
+    # The keys are made up for the test.
+    lower, mixed = "k3x9q7w2m5z8r4t6", "q8Zr2LxW0vN5tYb7"
+    found = found_in(spark, [f"é sk_{lower} internationalisation {mixed}"])
+    assert found == [[("entropy_base36", lower), ("entropy_base62", mixed)]]
+
+
 def test_the_allow_list_never_clears_a_known_shape(spark):
     key = "AKIA" + "X" * 9 + "EXAMPLE"
     assert found_in(spark, [f"token: '{key}'", None]) == [[("assign", key), ("access", key)], []]
