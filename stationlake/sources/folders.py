@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _open(spark: SparkSession, path: str):
@@ -31,11 +32,22 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, datetime]]:
-    """The path within the folder, and the time of last change, of each file without a byte at any depth."""
-    file_system, location = _open(spark, folder)
-    files, root = file_system.listFiles(location, True), qualified(spark, folder)
-    while files.hasNext():
-        if (status := files.next()).getLen() == 0:
+    """The path within the folder, and the time of last change, of each visible file without a byte at any depth.
+
+    Spark lists these files but scans none of them, so only those that a scan leaves out are looked up one by one.
+    """
+    jvm, root = spark._jvm, qualified(spark, folder)
+    scanned = spark.read.format("binaryFile").load(folder, recursiveFileLookup="true")
+    # The listing stays in the JVM: Python would fetch it with a call for each file.
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    # The listing has "file:///" where a scan has "file:/".
+    in_listing, in_scan = (F.regexp_replace(name, ":/+", ":/") for name in ("value", "file_path"))
+    left_out = DataFrame(listed, spark).join(scanned.select("_metadata.file_path"), in_listing == in_scan, "left_anti")
+    file_system, _ = _open(spark, folder)
+    for row in left_out.collect():
+        status = file_system.getFileStatus(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row.value)))
+        if status.getLen() == 0:
             modified = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
             yield status.getPath().toString().removeprefix(root), modified
 

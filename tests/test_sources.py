@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from stationlake.errors import MissingInputError, NoRecordsError, StationLakeError
 from stationlake.operators.reports import rain_in_year
@@ -34,6 +35,23 @@ def test_text_files_become_numbered_lines(spark, settings, tmp_path, whole_file_
     assert_same_rows(lines, arrow_table("station_lines", expected + station_file("Île 5%+A", 2, *long_record)))
 
 
+def test_empty_files_are_found_without_a_call_for_every_other_file(spark, tmp_path, monkeypatch):
+    later, n_files = tmp_path / "later 5%+é", 1000
+    later.mkdir()
+    for number in range(n_files):
+        (later / f"Full {number}.txt").write_text("line")
+    (later / "Île 5%+A.txt").touch()
+    os.utime(later / "Île 5%+A.txt", (0, day(1).timestamp()))
+    client, commands = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **options: commands.append(text) or send(text, **options))
+
+    found = [(path, modified.timestamp()) for path, modified in folders.empty_files(spark, str(tmp_path))]
+
+    assert found == [("/later 5%+é/Île 5%+A.txt", day(1).timestamp())]
+    assert sum(command.startswith(CALL_COMMAND_NAME) for command in commands) < n_files
+
+
 def test_landed_lines_and_dropped_files_are_read_together(spark, tmp_path):
     write_tables(tmp_path, station_lines=station_file("Landed", 0, "one"))
     (tmp_path / "station_files").mkdir()
