@@ -67,7 +67,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     shapes = [shape.kind for shape in secrets.SHAPES]
-    return secrets.find_secrets(read_documents(spark, data_dir)).select(
+    return secrets.find_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
         F.sha2(listed(of_kinds(*shapes)), 256).alias("base_sha256"),

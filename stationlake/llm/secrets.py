@@ -67,20 +67,26 @@ ALLOW_LIST = (
 _UNITS_PER_BIT = 10**9
 
 
-def _located(text: Column, pattern: str, group: int = 0) -> Column:
+def _located(text: Column, pattern: str, group: int = 0, whole_match: bool = False) -> Column:
     """``value``, ``start`` and ``end`` of the closing group of every match.
 
+    With ``whole_match``, ``start`` is that of the match instead.
     Spark reports no positions, so they are summed up from the lengths of the matches and of the gaps.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        return F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
+    def span(match: Column, end: Column) -> Column:
+        covered = match["whole" if whole_match else "value"]
+        return F.struct(match["value"].alias("value"), (end - F.length(covered)).alias("start"), end.alias("end"))
+
+    def paired(whole: Column, value: Column) -> Column:
+        return F.struct(whole.alias("whole"), value.alias("value"))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = matches_of(text, pattern, group) if group else matches
-        return F.when(F.size(matches) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
+        spans = F.zip_with(F.zip_with(matches, values, paired), ends, span)
+        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(matches_of(text, pattern), locate)
 
@@ -122,8 +128,8 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return F.when(F.length(candidate) >= window, entropy)
 
 
-def _shaped(text: Column, shape: Shape) -> Column:
-    spans = _located(text, shape.pattern, shape.group)
+def _shaped(text: Column, shape: Shape, whole_match: bool) -> Column:
+    spans = _located(text, shape.pattern, shape.group, whole_match)
     return F.filter(spans, lambda span: F.length(span["value"]) >= shape.min_length)
 
 
@@ -183,16 +189,18 @@ def find_secrets(
     character_classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
     bare_classes: Sequence[CharacterClass] = BARE_CLASSES,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """``doc_id`` and its ``secrets``: structs of ``kind``, ``start`` and exclusive ``end``, in code points from 0.
 
     Each kind is searched on its own, so spans may overlap. They are ordered by start, and then as the
     kinds are listed. The ``allow_list`` holds patterns that clear a random-looking run; it never
     clears a known shape. The ``bare_classes`` come last, and report only runs of letters and digits
-    that no other class covers. A null text has an empty array. Nothing is shuffled.
+    that no other class covers. A shape's span is its secret value or, with ``whole_matches``, its whole
+    match, such as an assignment from its keyword on. A null text has an empty array. Nothing is shuffled.
     """
     text = whole_text()
-    found = {shape.kind: _shaped(text, shape) for shape in shapes}
+    found = {shape.kind: _shaped(text, shape, whole_matches) for shape in shapes}
     found |= {characters.kind: _random(text, characters, allow_list) for characters in character_classes}
 
     def sortable(rank: int, kind: str) -> Column:

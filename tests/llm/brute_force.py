@@ -102,7 +102,7 @@ def shaped_secrets(docs):
     }
     for doc_id, text in docs:
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in shapes.items()
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least

@@ -8,8 +8,9 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 import pytest
 from pyspark.sql import functions as F
 
-from stationlake.llm import licenses, secrets
-from tests.llm.corpora import documents, frame, prose
+from stationlake.llm import licenses, queries, secrets
+from tests.llm.brute_force import sha256
+from tests.llm.corpora import documents, frame, prose, write_corpus
 
 
 def found_in(spark, texts, **options):
@@ -71,6 +72,14 @@ def test_the_allow_list_never_clears_a_known_shape(spark):
     assert found_in(spark, [f"token: '{key}'", None]) == [[("assign", key), ("access", key)], []]
 
 
+def test_the_scan_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # The credentials are made up for the test. The last value is too short, however long its match is.
+    text = f"é😀 Token = '{'a' * 24}' password=12345"
+    listed = "assign:3:36,hex:12:36"
+    found = queries.secret_scan(spark, write_corpus(tmp_path, documents([text])))
+    assert found.collect() == [(0, 1, 0, 1, sha256(listed), listed)]
+
+
 def test_positions_hold_in_texts_full_of_secrets(spark):
     values = [f"{n:06d}" for n in range(20_000)]
     blob = "".join(random.Random(1).choices("GHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz0189+/", k=100_000))
