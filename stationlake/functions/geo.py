@@ -4,6 +4,7 @@ A station is held as ``x``, ``y`` and ``z``, in kilometres from the centre of th
 cubes over those axes has no seam at longitude 180 and does not narrow towards the poles.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +36,10 @@ def arc_km(*offsets: str) -> Column:
 def distance_km(one: str = "", other: str = "other_") -> Column:
     """The great-circle distance between the positions whose columns start with the two prefixes."""
     return arc_km(*(f"{one}{axis} - {other}{axis}" for axis in AXES))
+
+
+def distances_km(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``distance_km`` inside a task, from each of some positions to each of the others. Both have a row per axis."""
+    chords = np.sqrt(sum(np.subtract.outer(one, other) ** 2 for one, other in zip(ones, others)))
+    diameter = 2 * EARTH_RADIUS_KM
+    return diameter * np.arcsin(np.minimum(chords / diameter, 1))

@@ -8,21 +8,22 @@ witnesses is left as it is.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stationlake.functions.periods import month_index, year_and_month
-from stationlake.operators import proximity
+from stationlake.operators import proximity, yearly_neighbours
 from stationlake.operators.shapes import (
     aggregate_per_metric,
     by_station,
     calendar_months,
     monthly_arrays,
-    row_per_metric,
+    spread_over_tasks,
 )
 from stationlake.schema import TEMPERATURES
-from stationlake.sources.scratch import checkpointed
+from stationlake.sources.scratch import staged
 
 # In each year, a station is compared with the nearest that can speak for it; they share its weather best.
 WITNESSES = 10
@@ -42,7 +43,9 @@ _MIN_NOISE_C = 0.05
 # The median absolute difference of two independent normal values, in standard deviations.
 _MEDIAN_DIFFERENCE = 0.954
 
-_TESTIMONY = "since int, until int, cuts array<struct<month_index: int, shift: double>>"
+_CUT = pa.struct({"month_index": pa.int32(), "shift": pa.float64()})
+_TESTIMONY = pa.struct({"since": pa.int32(), "until": pa.int32(), "cuts": pa.list_(_CUT)})
+_HEARD = pa.schema({"location_id": pa.int64(), "metric": pa.string(), "testimonies": pa.list_(_TESTIMONY)})
 
 
 def _split_points(differences: np.ndarray, noise: float, start: int = 0) -> list[int]:
@@ -76,49 +79,40 @@ def _testimony(first: int, differences: np.ndarray) -> tuple:
     return months[MIN_SEGMENT_MONTHS], months[-MIN_SEGMENT_MONTHS], steps
 
 
-def _testify(first: pd.Series, own: pd.Series, other: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(map(_testimony, first, own - other), columns=["since", "until", "cuts"])
+def _testify(summoned: pa.Table, records: pa.Table) -> pa.Table:
+    """The testimonies for the stations of one block, each from the years that both records span."""
+    places = {location_id: place for place, location_id in enumerate(records["location_id"].to_pylist())}
+    firsts, lasts = records["first"].to_pylist(), records["last"].to_pylist()
+    series = {metric: records[metric].to_numpy() for metric in TEMPERATURES}
+
+    def testimony(metric: str, *pair: int) -> tuple:
+        first, last = max(firsts[place] for place in pair), min(lasts[place] for place in pair)
+        own, other = (series[metric][place][first - firsts[place] : last - firsts[place] + 1] for place in pair)
+        return _testimony(first, own - other)
+
+    rows = summoned.to_pylist()
+    for row in rows:
+        row["testimonies"] = [testimony(row["metric"], places[row["location_id"]], places[i]) for i in row["witnesses"]]
+    return pa.Table.from_pylist(rows, _HEARD)
 
 
 def _witnesses(months: DataFrame, locations: DataFrame, k: int, km: float) -> DataFrame:
-    """Each station's witnesses, with the ``metrics`` for which they are among its ``k`` nearest in some year.
+    """Per station and metric, the ids of the ``witnesses`` that are among its ``k`` nearest in some year.
 
     A station takes part in a year only if it reports in it and has a whole segment on either side of its
     start. Young, closed and silent stations therefore never take the place of one that could see a step.
     """
     record = Window.partitionBy("location_id", "metric")
     before = F.sum("n").over(record.orderBy("year")) - F.col("n")
-    able = checkpointed(
+    able = staged(
         aggregate_per_metric(months, ["location_id", "year"], lambda metric: {"n": F.count(metric)}, TEMPERATURES)
         .withColumns({"before": before, "after": F.sum("n").over(record) - before})
         .where(f"n > 0 AND before >= {MIN_SEGMENT_MONTHS} AND after >= {MIN_SEGMENT_MONTHS}")
         .select("location_id", "metric", "year")
         .join(proximity.placed(locations), "location_id")
     )
-    nearest = proximity.nearest(able, k, km, on=["metric", "year"])
-    return nearest.groupBy("location_id", "neighbour_id").agg(F.collect_set("metric").alias("metrics"))
-
-
-def _testimonies(records: DataFrame, witnesses: DataFrame) -> DataFrame:
-    """One testimony per station, witness and temperature, from the years that both records span."""
-
-    def shared_years(side: str, metric: str) -> Column:
-        return F.expr(f"slice({side}.{metric}, first - {side}.first + 1, last - first + 1)")
-
-    theirs = records.select(F.col("location_id").alias("neighbour_id"), F.struct("*").alias("other"))
-    pairs = (
-        by_station(witnesses.join(theirs, "neighbour_id"))
-        .join(records.select("location_id", F.struct("*").alias("own")), "location_id")
-        .withColumns({"first": F.greatest("own.first", "other.first"), "last": F.least("own.last", "other.last")})
-        .where("first < last")
-    )
-    compared = row_per_metric(
-        pairs,
-        ["location_id", "first", "metrics"],
-        lambda metric: {side: shared_years(side, metric) for side in ("own", "other")},
-        TEMPERATURES,
-    ).where("array_contains(metrics, metric)")
-    return compared.withColumn("testimony", F.pandas_udf(_testify, _TESTIMONY)("first", "own", "other"))
+    nearest = yearly_neighbours.nearest_in_any_year(able, k, km, on=["metric"])
+    return nearest.withColumnRenamed("neighbour_ids", "witnesses")
 
 
 def temperature_months(readings: DataFrame) -> DataFrame:
@@ -128,10 +122,21 @@ def temperature_months(readings: DataFrame) -> DataFrame:
 
 
 def hear_witnesses(months: DataFrame, locations: DataFrame, k: int = WITNESSES, km: float = WITNESS_KM) -> DataFrame:
-    """Per station and metric of ``temperature_months``, the ``testimonies`` of all its witnesses."""
+    """Per station and metric of ``temperature_months``, the ``testimonies`` of all its witnesses.
+
+    Nearby stations share most of their witnesses, so a record travels once to each block that needs it.
+    """
     compact = months.withColumns({metric: F.col(metric).cast("float") for metric in TEMPERATURES})
-    testified = _testimonies(checkpointed(monthly_arrays(compact, TEMPERATURES)), _witnesses(months, locations, k, km))
-    return testified.groupBy("location_id", "metric").agg(F.collect_list("testimony").alias("testimonies"))
+    blocks = proximity.compact_blocks(proximity.placed(locations).dropDuplicates(["location_id"]))
+    summoned = staged(_witnesses(months, locations, k, km).join(blocks, "location_id"))
+    needed = summoned.selectExpr("block AS bound_for", "explode(array_append(witnesses, location_id)) AS location_id")
+    records = needed.distinct().join(monthly_arrays(compact, TEMPERATURES).hint("merge"), "location_id")
+    return (
+        spread_over_tasks(summoned, "block")
+        .groupBy("block")
+        .cogroup(spread_over_tasks(records, "bound_for").groupBy("bound_for"))
+        .applyInArrow(_testify, from_arrow_schema(_HEARD))
+    )
 
 
 def _n_witnesses(testimonies: str, month: Column) -> Column:
@@ -145,7 +150,7 @@ def find_steps(heard: DataFrame) -> DataFrame:
     rivals = same_direction.rangeBetween(-2 * _DATING_MONTHS, 2 * _DATING_MONTHS)
     support = F.struct("n_agreeing", "month_index")
     return (
-        heard.select("*", F.inline(F.flatten("testimonies.cuts")))
+        heard.select("location_id", "metric", F.inline(F.flatten("testimonies.cuts")))
         .withColumns(
             {
                 "n_agreeing": F.count("*").over(agreeing),
@@ -153,9 +158,11 @@ def find_steps(heard: DataFrame) -> DataFrame:
                 "size": F.round(F.percentile("shift", 0.5).over(agreeing), 2),
             }
         )
-        .withColumn("n_witnesses", _n_witnesses("testimonies", F.col("dated")))
         .withColumn("is_best", support == F.max(support).over(rivals))
-        .where(f"is_best AND n_agreeing >= 2 AND 2 * n_agreeing > n_witnesses AND abs(size) >= {MIN_STEP_C}")
+        .where(f"is_best AND n_agreeing >= 2 AND abs(size) >= {MIN_STEP_C}")
+        .join(heard.hint("merge"), ["location_id", "metric"])
+        .withColumn("n_witnesses", _n_witnesses("testimonies", F.col("dated")))
+        .where("2 * n_agreeing > n_witnesses")
         .select(
             "location_id",
             "metric",

@@ -23,6 +23,8 @@ BLOCK_SIZE = 128
 # Absorbs floating-point error when deciding which cells a search touches.
 _SLACK_KM = 1e-9
 _METRE_KM = 0.001
+# Three axes of this many bits fill a long, and place a station to within about six metres.
+_CURVE_BITS = 21
 
 
 def placed(locations: DataFrame) -> DataFrame:
@@ -118,6 +120,19 @@ def each_pair_once(records: DataFrame, km: float, block_size: int = BLOCK_SIZE)
     )
 
 
+def compact_blocks(stations: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each location_id with its ``block``: a run of at most ``block_size`` stations along a Z-order curve."""
+    steps = [f"floor(({axis} / {geo.EARTH_RADIUS_KM}D + 1) / 2 * {2**_CURVE_BITS - 1}) AS {axis}" for axis in AXES]
+    bits = (f"(({axis} & {2**bit}L) << {2 * bit + n})" for bit in range(_CURVE_BITS) for n, axis in enumerate(AXES))
+    return staged(
+        stations.selectExpr("location_id", *steps)
+        .selectExpr("location_id", f"{' | '.join(bits)} AS curve")
+        .repartitionByRange("curve", "location_id")
+        .sortWithinPartitions("curve", "location_id")
+        .selectExpr("location_id", f"monotonically_increasing_id() div {block_size} AS block")
+    )
+
+
 def _side(km: float) -> Column:
     """The side of a cube at grid ``level``: twice the search limit, halved with every level."""
     return F.lit(2 * km) / F.expr("shiftleft(1L, level)")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import homogenise, neighbours, proximity, sites, suspects
 from stationlake.sources.releases import publish, publishing
-from stationlake.sources.scratch import cached, checkpointed, discarding_staged
+from stationlake.sources.scratch import cached, checkpointed, discarding_staged, staged
 from stationlake.sources.store import read_store
 from stationlake.sources.tables import read_table
 
@@ -95,6 +95,7 @@ def detect_step_change(spark: SparkSession, data_dir: str, *, km: float = neighb
     return neighbours.clearest_steps(store.readings(), store.locations, km)
 
 
+@discarding_staged()
 def homogenise_station_records(
     spark: SparkSession,
     data_dir: str,
@@ -112,7 +113,7 @@ def homogenise_station_records(
     """
     store = read_store(spark, data_dir)
     with cached(homogenise.temperature_months(store.readings())) as months, publishing(spark, output) as release:
-        heard = checkpointed(homogenise.hear_witnesses(months, store.locations, k, km))
+        heard = staged(homogenise.hear_witnesses(months, store.locations, k, km))
         steps = release.write(steps=homogenise.find_steps(heard))["steps"]
         adjusted = homogenise.mark_tested(homogenise.remove_steps(months, steps), heard)
         return release.write(homogenised=adjusted)["homogenised"]

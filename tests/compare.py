@@ -29,6 +29,18 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+def shuffled_by(spark, run):
+    """The numbers of rows and of bytes that the jobs of a call write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    run()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in known]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | None)]
     return exact, [repr(round(value, 6) + 0.0) if isinstance(value, float) else "" for value in row]

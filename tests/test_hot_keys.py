@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from stationlake.operators import hot_keys, network_series, proximity, versions
+from stationlake.operators import hot_keys, network_series, proximity, versions, yearly_neighbours
 from stationlake.operators.components import components
 from stationlake.plans import catalog, spatial
 from stationlake.sources.tables import read_station_lines, read_table
@@ -104,6 +104,21 @@ def test_cutting_crowded_cells_into_blocks_loses_no_pair(spark, crowded_dir):
     assert_same_rows(pairs.select("location_id", "other_location_id", "distance_km"), run_sql(crowded_dir, expected))
 
 
+def test_one_search_for_all_years_finds_what_a_search_per_year_finds(spark, crowded_dir):
+    stations = (
+        proximity.placed(read_table(spark, crowded_dir, "locations"))
+        .selectExpr("*", "explode(map(0, 200, 1919, 40, 1920, 9, 1950, 2, 1983, 1)) AS (year, one_in)")
+        .selectExpr("*", "explode(array('a', 'b')) AS metric")
+        .where("pmod(xxhash64(location_id, year, metric), one_in) = 0")
+    )
+    found = yearly_neighbours.nearest_in_any_year(stations, 3, 100.0, on=["metric"], block_size=50)
+    expected = proximity.nearest(stations, 3, 100.0, on=["metric", "year"])
+    assert_same_rows(
+        found.selectExpr("location_id", "metric", "explode(neighbour_ids)"),
+        expected.select("location_id", "metric", "neighbour_id").distinct(),
+    )
+
+
 def test_a_neighbour_is_found_behind_any_number_of_unsuitable_ones(spark, tmp_path):
     rng = random.Random(9)
     # Three old stations; one has 30 and one has 300 recent stations closer to it than the other old ones.

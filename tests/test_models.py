@@ -10,7 +10,7 @@ from stationlake.plans import catalog, models, spatial
 from stationlake.sources.store import read_readings
 from stationlake.sources.tables import read_table
 from tests.builders import MONTHS, reading, summary, write_store
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql, shuffled_by
 
 MONTH = ["location_id", "year", "month"]
 
@@ -218,6 +218,19 @@ class TestHomogenising:
         months = spatial.homogenise_station_records(spark, data_dir)
         assert months.where("tmax_homogenised != 10 + month + if(location_id = 0, 3, 0)").isEmpty()
 
+    def test_a_station_is_not_shuffled_once_per_year_or_per_witness(self, spark, tmp_path):
+        rng = random.Random(2)
+        locations = [(i, str(i), 50 + rng.random() / 2, rng.random() / 2, 0.0) for i in range(40)]
+        readings = [
+            reading(i, year, month, tmax_c=rng.randrange(300) / 10, tmin_c=rng.randrange(100) / 10)
+            for i, *_ in locations
+            for year in range(1950, 2000)
+            for month in MONTHS
+        ]
+        data_dir = write_store(tmp_path, readings, locations)
+        _, n_bytes = shuffled_by(spark, lambda: spatial.homogenise_station_records(spark, data_dir))
+        assert 0 < n_bytes < 120 * len(readings)
+
     def test_awkward_records_keep_all_their_months(self, spark, awkward_dir):
         months = spatial.homogenise_station_records(spark, awkward_dir).select(*MONTH, "tmax_c", "tmin_c")
         stored = f"SELECT {', '.join(months.columns)} FROM calendar_readings WHERE coalesce(tmax_c, tmin_c) IS NOT NULL"
