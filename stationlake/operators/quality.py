@@ -1,8 +1,10 @@
 """Checks of the store and measures of how complete and how trustworthy its readings are."""
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import starmap
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from stationlake.operators.shapes import (
     row_per_metric,
 )
 from stationlake.schema import FLAG_OF, METRICS
-from stationlake.sources.scratch import checkpointed
+from stationlake.sources.scratch import checkpointed, staged
 from stationlake.sources.store import Store
 
 # The columns of each table that must be filled and, taken together, unique.
@@ -32,6 +34,8 @@ STORE_KEYS = (
 )
 # The further columns that must be filled, though they may repeat.
 REQUIRED_COLUMNS = (("date_time", "season"), ("observations", "metric_id"))
+# How many ids one task counts when references are checked, however large the store is.
+IDS_PER_TASK = 1_000_000
 
 _COMPARED_FOR_COPIES = ("tmax_c", "tmin_c", "rain_mm")
 
@@ -57,21 +61,48 @@ def key_violations(store: Store) -> DataFrame:
     return reduce(DataFrame.union, [*starmap(checked, STORE_KEYS), *starmap(required, REQUIRED_COLUMNS)])
 
 
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch(batch["metric_id"].value_counts().flatten(), ["metric_id", "n_uses"])
+
+
+def metric_uses(store: Store, ids_per_task: int = IDS_PER_TASK) -> DataFrame:
+    """Each ``metric_id`` of either large table, with its ``n_uses`` by observations and its ``n_rows`` of values.
+
+    Nearly all ids differ, so a scan that grouped them would hold them all; it counts batch by batch, which is
+    enough to thin out a hot id. Ids compress too well to size tasks by bytes, so the number of rows decides.
+    """
+    uses = store.observations.select("metric_id").mapInArrow(_count_ids, "metric_id long, n_uses long")
+    both = uses.withColumn("n_rows", F.lit(0)).union(store.weather_metrics.selectExpr("metric_id", "0", "1"))
+    n_tasks = (store.observations.count() + store.weather_metrics.count()) // ids_per_task + 1
+    return (
+        both.repartition(max(n_tasks, both.sparkSession.sparkContext.defaultParallelism), "metric_id")
+        .groupBy("metric_id")
+        .agg(F.sum("n_uses").alias("n_uses"), F.sum("n_rows").alias("n_rows"))
+    )
+
+
 def broken_links(store: Store) -> DataFrame:
-    """rule and row_id of every observation that points nowhere and every row pointed to wrongly."""
+    """rule and row_id of every observation that points nowhere and every row pointed to wrongly.
+
+    The faulty ids are found first and staged, so observations are not shuffled while those are few.
+    """
     observations = store.observations
-    uses = observations.groupBy("metric_id").count()
-    observed = observations.select("location_id").distinct()
+    faulty = staged(metric_uses(store).where("n_uses != 1 OR n_rows = 0 OR metric_id IS NULL"))
+    unused = faulty.where("n_uses = 0 OR metric_id IS NULL")
+    observed = staged(observations.select("location_id").distinct())
 
-    def dangling(table: DataFrame, key: str) -> DataFrame:
-        return observations.join(table, key, "left_anti").select("observation_id")
+    def pointing_to(unknown: DataFrame, key: str) -> DataFrame:
+        unknown = staged(unknown.select(F.col(key).alias("unknown")))
+        return observations.join(unknown, F.col(key).eqNullSafe(F.col("unknown")), "left_semi").select("observation_id")
 
+    undated = observations.join(F.broadcast(store.date_time), "date_id", "left_anti")
     findings = {
-        "missing_location": dangling(store.locations, "location_id"),
-        "missing_date": dangling(F.broadcast(store.date_time), "date_id"),
-        "missing_metrics": dangling(store.weather_metrics.hint("merge"), "metric_id"),
-        "shared_metrics": uses.where("count > 1").select("metric_id"),
-        "unused_metrics": store.weather_metrics.join(uses.hint("merge"), "metric_id", "left_anti").select("metric_id"),
+        "missing_location": pointing_to(observed.join(store.locations, "location_id", "left_anti"), "location_id"),
+        "missing_date": undated.select("observation_id"),
+        "missing_metrics": pointing_to(faulty.where("n_rows = 0 OR metric_id IS NULL"), "metric_id"),
+        "shared_metrics": faulty.where("n_uses > 1 AND n_rows > 0 AND metric_id IS NOT NULL").select("metric_id"),
+        "unused_metrics": unused.selectExpr("explode(array_repeat(metric_id, int(n_rows)))"),
         "empty_station": store.locations.join(observed, "location_id", "left_anti").select("location_id"),
     }
     labelled = (ids.toDF("row_id").select(F.lit(rule).alias("rule"), "row_id") for rule, ids in findings.items())

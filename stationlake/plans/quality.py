@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.errors import ConstraintError
 from stationlake.operators import extremes, loading, merging, quality, register, spelling, suspects, versions
 from stationlake.sources.releases import publish
-from stationlake.sources.scratch import staged
+from stationlake.sources.scratch import discarding_staged, staged
 from stationlake.sources.store import read_readings, read_store
 from stationlake.sources.tables import read_register, read_station_lines, read_table, read_tidy_lines
 
@@ -56,6 +56,7 @@ def check_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_violations(read_store(spark, data_dir))
 
 
+@discarding_staged()
 def check_store_references(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the observations that point nowhere, and the rows that none or several point to.
 
