@@ -29,12 +29,14 @@ class Merge:
 
     ``store`` already has their stations and dates. ``months`` has a row per record with its
     ``action``: inserted, updated or unchanged. ``changes`` has the inserted and updated ones, with
-    their decade, the ids they will have and the ``old_metric_id`` they had.
+    their decade, the ids they will have and the ``old_metric_id`` they had. ``kept`` has the stored
+    months for which there is no record.
     """
 
     store: Store
     months: DataFrame
     changes: DataFrame
+    kept: DataFrame
 
 
 def _with_stations_and_dates(store: Store, months: DataFrame, bases: dict[str, int]) -> Store:
@@ -58,38 +60,53 @@ def _with_stations_and_dates(store: Store, months: DataFrame, bases: dict[str, i
 
 
 def _with_actions(store: Store, months: DataFrame) -> DataFrame:
-    stored = store.values().select(F.col("metric_id").alias("stored_id"), F.struct(*METRICS_AND_FLAGS).alias("stored"))
+    """Every month of either side with its action and its values afterwards; a record has its observation's ids.
+
+    The narrow observations go to the records, which stay where they are if they were just grouped by month.
+    The values of either side are then shuffled once.
+    """
+    named = store.dated_observations().join(store.locations.selectExpr("location_id", "name AS station"), "location_id")
+    stored = store.values().select(*(F.col(name).alias(f"stored_{name}") for name in ("metric_id", *METRICS_AND_FLAGS)))
+    is_record, is_stored = F.isnotnull("is_record"), F.isnotnull("stored_metric_id")
     # A month without an observation has no metric id; a stand-in keeps these rows from piling up.
-    sought = F.coalesce("metric_id", F.xxhash64(*_STATION_DATE))
+    sought = F.coalesce("metric_id", F.xxhash64(*MONTH_KEY))
     action = (
-        F.when(F.isnull("metric_id") | F.isnull("stored"), "inserted")
-        .when(F.struct(*METRICS_AND_FLAGS).eqNullSafe(F.col("stored")), "unchanged")
+        F.when(F.isnull("metric_id") | ~is_stored, F.when(is_record, "inserted"))
+        .when(~is_record, "kept")
+        .when(F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in METRICS_AND_FLAGS)), "unchanged")
         .otherwise("updated")
     )
+    values = (F.expr(f"if(is_record, {name}, stored_{name}) AS {name}") for name in METRICS_AND_FLAGS)
     return (
-        months.join(store.locations.select("location_id", F.col("name").alias("station")), "station")
-        .join(F.broadcast(store.date_time.drop("season")), ["year", "month"])
-        .join(store.observations.hint("merge"), _STATION_DATE, "left")
-        .join(stored.hint("merge"), sought == F.col("stored_id"), "left")
-        .withColumn("action", action)
-        .drop("stored_id", "stored")
+        months.select(*MONTH_KEY, "dropped_at", *METRICS_AND_FLAGS, F.lit(True).alias("is_record"))
+        .join(named.select(*MONTH_KEY, *_ID_COLUMNS).hint("merge"), list(MONTH_KEY), "full")
+        .withColumns({name: F.when(is_record, F.col(name)) for name in (*_STATION_DATE, "observation_id")})
+        .join(stored.hint("merge"), sought == F.col("stored_metric_id"), "left")
+        .select(*MONTH_KEY, "dropped_at", *_ID_COLUMNS, *values, action.alias("action"))
+        .where("action IS NOT NULL")
     )
 
 
 def plan_merge(store: Store, months: DataFrame) -> Merge:
     """Line up one record per station-month against what the store has for that month."""
-    months = staged(months.select(*MONTH_KEY, "dropped_at", *METRICS_AND_FLAGS))
-    bases = ids.free_id_bases(list(store.tables().values()), _ID_COLUMNS)
-    store = _with_stations_and_dates(store, months, bases)
     months = staged(_with_actions(store, months))
+    changed = months.where("action IN ('inserted', 'updated')").drop(*_STATION_DATE)
+    bases = ids.free_id_bases(list(store.tables().values()), _ID_COLUMNS)
+    store = _with_stations_and_dates(store, changed, bases)
     serial = ids.serial(_STATION_DATE)
     new_ids = {
         "observation_id": F.coalesce("observation_id", serial + bases["observation_id"]),
         "metric_id": serial + bases["metric_id"],
     }
-    changes = months.where("action != 'unchanged'").withColumnRenamed("metric_id", "old_metric_id")
-    changes = changes.withColumns(new_ids).withColumn("decade", decade())
-    return Merge(store, months, staged(changes.drop(*MONTH_KEY, "dropped_at")))
+    changes = staged(
+        changed.join(store.locations.selectExpr("location_id", "name AS station"), "station")
+        .join(F.broadcast(store.date_time.drop("season")), ["year", "month"])
+        .withColumnRenamed("metric_id", "old_metric_id")
+        .withColumns({**new_ids, "decade": decade()})
+    )
+    columns = (*MONTH_KEY, *_STATION_DATE, "dropped_at", *METRICS_AND_FLAGS, "action")
+    records = months.where("action = 'unchanged'").select(*columns).union(changes.select(*columns))
+    return Merge(store, records, changes, months.where("action = 'kept'"))
 
 
 def table_changes(merge: Merge, deleted: DataFrame | None = None) -> dict[str, Change]:
@@ -101,6 +118,8 @@ def table_changes(merge: Merge, deleted: DataFrame | None = None) -> dict[str, C
     outgoing = written.where("old_metric_id IS NOT NULL").selectExpr("observation_id", "old_metric_id AS metric_id")
     if deleted is not None:
         outgoing = outgoing.unionByName(deleted.select("observation_id", "metric_id"))
+    # With their size known, a few outgoing rows are broadcast and the observations need no shuffle.
+    outgoing = staged(outgoing)
     released = outgoing.select("metric_id").distinct()
     still_used = hot_keys.sifted(merge.store.observations, released).join(outgoing, "observation_id", "left_anti")
     retired = staged(released.join(still_used.select("metric_id").distinct(), "metric_id", "left_anti"))
@@ -112,10 +131,8 @@ def table_changes(merge: Merge, deleted: DataFrame | None = None) -> dict[str, C
 
 def months_with_actions(merge: Merge) -> DataFrame:
     """Every month of the merged store with what the merge did to it."""
-    untouched = merge.store.observations.join(merge.months.hint("merge"), _STATION_DATE, "left_anti")
-    kept = replace(merge.store, observations=untouched).named_readings().withColumn("action", F.lit("kept"))
     columns = (*MONTH_KEY, *stored_values(), "action")
-    return merge.months.select(*columns).unionByName(kept.select(*columns))
+    return merge.months.select(*columns).unionByName(merge.kept.select(*columns))
 
 
 def differences(store: Store, months: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from stationlake.sources.store import read_store, updating
 from stationlake.sources.tables import read_table
 from tests import awkward
 from tests.builders import TIDY_HEADER, day, reading, station_file, store_tables, summary, tidy_file, write_tables
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, shuffled_by
 
 
 def tidy_line(year, month, tmax="1.0"):
@@ -266,3 +266,12 @@ def test_new_ids_meet_no_used_one(spark, used):
     base = ids.free_id_bases([spark.createDataFrame([(i,) for i in used], "id bigint")], ["id"])["id"]
     assert base + 2**50 < 2**63
     assert not any(base < i <= base + 2**50 for i in used)
+
+
+def test_an_upsert_joins_the_stored_months_only_once(spark, tmp_path):
+    readings = [reading(i, 1900 + n // 12, n % 12 + 1, tmax_c=1.0) for i in range(10) for n in range(1000)]
+    lines = station_file("Station 1", 0, "1900 1 2 0 0 0 0", "2020 1 2 0 0 0 0")
+    data_dir = write_tables(tmp_path, **store_tables(readings), station_lines=lines)
+    n_rows, _ = shuffled_by(spark, lambda: store.upsert_files_into_store(spark, data_dir).collect())
+    # An observation travels to its month and then to its values, which travel once.
+    assert 0 < n_rows < 3.1 * len(readings)
