@@ -29,6 +29,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> It
         yield from (batch[rows] for rows in parts(pc.binary_length(batch[column]).to_numpy(), max_bytes))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of which all but the last have at least ``min_rows``."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= min_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by the column, in batches that never part a group of equal values."""
     waiting = []

@@ -16,7 +16,7 @@ from stationlake.llm import (
     substrings,
 )
 from stationlake.llm.expressions import total, whole_text
-from stationlake.llm.tables import read_benchmark, read_documents, trusted_documents
+from stationlake.llm.tables import read_benchmark, read_documents, trusted_documents, trusted_ids
 
 FOLDS = 5
 
@@ -40,9 +40,9 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's loss under a model of the trusted documents and one of the corpus; low scores are good."""
+    """Each document's loss under a model of all trusted documents and one of the corpus; low scores are good."""
     docs = read_documents(spark, data_dir)
-    return cross_entropy.score(docs, cross_entropy.fit_models(trusted_documents(spark, data_dir), docs))
+    return cross_entropy.score(docs, cross_entropy.fit_models(trusted_ids(spark, data_dir), docs))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

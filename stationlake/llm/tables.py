@@ -16,18 +16,21 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
-def trusted_documents(spark: SparkSession, data_dir: str, max_documents: int = MAX_TRUSTED_DOCUMENTS) -> DataFrame:
-    """The documents that ``labels`` calls good, and nowhere poor or toxic, as a target to fit models to.
-
-    At most ``max_documents`` ids are taken, those with the lowest hashes. That bounds their broadcast.
-    """
-    trusted_ids = (
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ``doc_id`` that ``labels`` calls good, and nowhere poor or toxic."""
+    return (
         spark.read.parquet(f"{data_dir}/labels.parquet")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
         .where("quality = 1 AND toxic IS DISTINCT FROM 1")
         .select("doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_documents)
     )
-    return read_documents(spark, data_dir).join(F.broadcast(trusted_ids), "doc_id", "left_semi")
+
+
+def trusted_documents(spark: SparkSession, data_dir: str, max_documents: int = MAX_TRUSTED_DOCUMENTS) -> DataFrame:
+    """The documents that ``labels`` calls good, and nowhere poor or toxic, as a target to fit models to.
+
+    At most ``max_documents`` ids are taken, those with the lowest hashes. That bounds their broadcast.
+    """
+    taken = trusted_ids(spark, data_dir).orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    return read_documents(spark, data_dir).join(F.broadcast(taken), "doc_id", "left_semi")

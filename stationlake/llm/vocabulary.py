@@ -57,8 +57,11 @@ def number_words(words: DataFrame) -> Vocabulary:
     return Vocabulary(words.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks()), rare, starts[-1])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, a unique ``row_no``, and the columns ``tokens`` and ``found`` that ``word_numbers`` reads."""
+def encode(docs: DataFrame, vocabulary: Vocabulary, marked: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, a unique ``row_no``, and the columns ``tokens`` and ``found`` that ``word_numbers`` reads.
+
+    With ``marked``, a table of ids, ``is_marked`` is true for those documents and null for the others.
+    """
     frequent = vocabulary.frequent
 
     def number_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,13 +83,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     with discarding_staged(keep_last=True):
         # The numbers are used only after they are written, so a retried task cannot mix them up.
         rough = settled(rough.withColumn("row_no", F.monotonically_increasing_id()))
-        found = (
+        found = settled(
             rough.select("row_no", F.posexplode("rare").alias("place", "word"))
             .join(vocabulary.rare.hint("merge"), "word")
             .groupBy("row_no")
             .agg(F.expr(f"collect_list(shiftleft(bigint(place), {WORD_BITS}) | number) AS found"))
         )
-        return settled(rough.drop("rare").join(found.hint("merge"), "row_no", "left"))
+        encoded = rough.drop("rare").join(found.hint("merge"), "row_no", "left")
+        if marked is not None:
+            marks = rough.join(marked, "doc_id", "left_semi").selectExpr("row_no", "true AS is_marked")
+            encoded = encoded.join(marks.hint("merge"), "row_no", "left")
+        return settled(encoded)
 
 
 def word_numbers(encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from stationlake.llm import cross_entropy, language, ppm, queries
+from stationlake.llm import cross_entropy, language, parcels, ppm, queries
 from tests.llm.brute_force import lower, words_of
 from tests.llm.corpora import SYLLABLES, documents, frame, prose, read_rows, write_corpus
 
@@ -157,3 +157,25 @@ def test_unseen_texts_like_the_target_score_lowest(spark):
     ranked = cross_entropy.score(docs, cross_entropy.fit_models(target, docs)).orderBy("score")
     assert {row.doc_id for row in ranked.take(20)} == set(range(20))
     assert cross_entropy.score(docs, cross_entropy.fit_models(target.limit(0), docs)).dropna().count() == 60
+
+
+def test_every_trusted_document_counts_however_many_there_are(spark, tmp_path):
+    # Each text has a word of its own, so only a text that the target lacks can score unlike the others.
+    texts = [f"word{n} word{n} word{n}" for n in range(20_500)]
+    labels = [(n, int(n > 0), 0) for n in range(len(texts))]
+    scored = queries.lm_scoring(spark, write_corpus(tmp_path, documents(texts), labels=labels))
+    poor, *trusted = (row.target_bits for row in scored.orderBy("doc_id").collect())
+    assert len(trusted) == len(texts) - 1 and min(trusted) == max(trusted) < poor
+
+
+def test_a_target_named_by_ids_follows_the_formula_in_many_small_buckets(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "ENTRIES_PER_BUCKET", 4)
+    corpus = [prose(1, 300), prose(2, 300), None, prose(1, 300), prose(8, 200, "east"), "ha " * 50]
+    docs = frame(spark, documents(corpus))
+    models = cross_entropy.fit_models(spark.createDataFrame([(0,), (1,), (1,), (2,), (99,)], "doc_id long"), docs)
+    seen = Counter(word for text in corpus for word in words_of(lower(text)))
+    vocabulary = {word for word, n in seen.items() if n > 1}
+    counted = word_pairs(corpus[:3], vocabulary), word_pairs(corpus, vocabulary)
+    expected = [[bigram_bits(counts, counted[0].total(), text, vocabulary) for counts in counted] for text in corpus]
+    scored = cross_entropy.score(docs, models, 0.01).orderBy("doc_id").collect()
+    assert np.allclose([row[2:4] for row in scored], expected, atol=1e-5)
