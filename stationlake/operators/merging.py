reload_from_newest_file: line up only the covered months

Symptom: A reload read 85 million rows for 13 million rows of input, and its scratch space grew to over four times the input.
Evidence: All 4.18 million months were lined up and that copy was scanned seven times, though the files covered 0.87 million. Both large tables were then joined again to find 1,828 withdrawn months.
Fix: Keep only observations within each station's stretch before they are shuffled, take the withdrawn months from that line-up, and count each station's records once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2081 -> 1471 s, shuffle 8.40 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 3.65 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10005 -> 6425 s, shuffle 52.25 -> 29.10 GB, spill 1.27 -> 0.00 GB, read 33.86 -> 23.39 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 504 -> 570 MB; with hot keys, at 1 GB of input CPU 2237 -> 1776 s, shuffle 8.52 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 4.03 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -7,7 +7,7 @@ one may also serve another observation.
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import exact
@@ -21,6 +21,7 @@ from stationlake.sources.store import Change, Store
 
 _ID_COLUMNS = ("location_id", "date_id", "metric_id", "observation_id")
 _STATION_DATE = ["location_id", "date_id"]
+_RECORD = (*MONTH_KEY, "dropped_at", *METRICS_AND_FLAGS)
 
 
 @dataclass(frozen=True)
@@ -30,13 +31,14 @@ class Merge:
     ``store`` already has their stations and dates. ``months`` has a row per record with its
     ``action``: inserted, updated or unchanged. ``changes`` has the inserted and updated ones, with
     their decade, the ids they will have and the ``old_metric_id`` they had. ``kept`` has the stored
-    months for which there is no record.
+    months for which there is no record; if the merge is ``replacing``, only those within the records' stretches.
     """
 
     store: Store
     months: DataFrame
     changes: DataFrame
     kept: DataFrame
+    replacing: bool
 
 
 def _with_stations_and_dates(store: Store, months: DataFrame, bases: dict[str, int]) -> Store:
@@ -59,15 +61,42 @@ def _with_stations_and_dates(store: Store, months: DataFrame, bases: dict[str, i
     )
 
 
-def _with_actions(store: Store, months: DataFrame) -> DataFrame:
-    """Every month of either side with its action and its values afterwards; a record has its observation's ids.
+def _with_stretches(stations: DataFrame, months: DataFrame) -> DataFrame:
+    """The stations that have records, with the ``earliest`` and ``latest`` of their months.
+
+    Nothing enforces that an id is listed once. Its rows share one stretch, and only the first ``may_withdraw`` months.
+    """
+    stretches = months.groupBy("station").agg(F.min(month_code()).alias("first"), F.max(month_code()).alias("last"))
+    same_id = Window.partitionBy("location_id")
+    return (
+        stations.join(stretches, "station", "left")
+        .select(
+            *stations.columns,
+            F.min("first").over(same_id).alias("earliest"),
+            F.max("last").over(same_id).alias("latest"),
+            (F.row_number().over(same_id.orderBy("station")) == 1).alias("may_withdraw"),
+        )
+        .where("earliest IS NOT NULL")
+    )
+
+
+def _with_actions(store: Store, months: DataFrame, replacing: bool) -> DataFrame:
+    """Every month of either side with its action and its values afterwards.
 
     The narrow observations go to the records, which stay where they are if they were just grouped by month.
-    The values of either side are then shuffled once.
+    The values of either side are then shuffled once. Only records and months that may be withdrawn take
+    their observation's ids along.
     """
-    named = store.dated_observations().join(store.locations.selectExpr("location_id", "name AS station"), "location_id")
+    stations = store.locations.selectExpr("location_id", "name AS station")
     stored = store.values().select(*(F.col(name).alias(f"stored_{name}") for name in ("metric_id", *METRICS_AND_FLAGS)))
     is_record, is_stored = F.isnotnull("is_record"), F.isnotnull("stored_metric_id")
+    if replacing:
+        months = staged(months.select(*_RECORD))
+        named = store.dated_observations().join(staged(_with_stretches(stations, months)), "location_id")
+        named = named.where(month_code().between(F.col("earliest"), F.col("latest")))
+        needs_ids = is_record | F.col("may_withdraw")
+    else:
+        named, needs_ids = store.dated_observations().join(stations, "location_id"), is_record
     # A month without an observation has no metric id; a stand-in keeps these rows from piling up.
     sought = F.coalesce("metric_id", F.xxhash64(*MONTH_KEY))
     action = (
@@ -78,18 +107,22 @@ def _with_actions(store: Store, months: DataFrame) -> DataFrame:
     )
     values = (F.expr(f"if(is_record, {name}, stored_{name}) AS {name}") for name in METRICS_AND_FLAGS)
     return (
-        months.select(*MONTH_KEY, "dropped_at", *METRICS_AND_FLAGS, F.lit(True).alias("is_record"))
-        .join(named.select(*MONTH_KEY, *_ID_COLUMNS).hint("merge"), list(MONTH_KEY), "full")
-        .withColumns({name: F.when(is_record, F.col(name)) for name in (*_STATION_DATE, "observation_id")})
+        months.select(*_RECORD, F.lit(True).alias("is_record"))
+        .join(named.hint("merge"), list(MONTH_KEY), "full")
+        .withColumns({name: F.when(needs_ids, F.col(name)) for name in (*_STATION_DATE, "observation_id")})
         .join(stored.hint("merge"), sought == F.col("stored_metric_id"), "left")
         .select(*MONTH_KEY, "dropped_at", *_ID_COLUMNS, *values, action.alias("action"))
         .where("action IS NOT NULL")
     )
 
 
-def plan_merge(store: Store, months: DataFrame) -> Merge:
-    """Line up one record per station-month against what the store has for that month."""
-    months = staged(_with_actions(store, months))
+def plan_merge(store: Store, months: DataFrame, *, replacing: bool = False) -> Merge:
+    """Line up one record per station-month against what the store has for that month.
+
+    With ``replacing``, a station's records stand for the whole stretch from their earliest to their latest
+    month, and stored months outside these stretches are passed over.
+    """
+    months = staged(_with_actions(store, months, replacing))
     changed = months.where("action IN ('inserted', 'updated')").drop(*_STATION_DATE)
     bases = ids.free_id_bases(list(store.tables().values()), _ID_COLUMNS)
     store = _with_stations_and_dates(store, changed, bases)
@@ -106,7 +139,7 @@ def plan_merge(store: Store, months: DataFrame) -> Merge:
     )
     columns = (*MONTH_KEY, *_STATION_DATE, "dropped_at", *METRICS_AND_FLAGS, "action")
     records = months.where("action = 'unchanged'").select(*columns).union(changes.select(*columns))
-    return Merge(store, records, changes, months.where("action = 'kept'"))
+    return Merge(store, records, changes, months.where("action = 'kept'"), replacing)
 
 
 def table_changes(merge: Merge, deleted: DataFrame | None = None) -> dict[str, Change]:
@@ -154,27 +187,30 @@ def differences(store: Store, months: DataFrame) -> DataFrame:
 
 def withdrawn_observations(merge: Merge) -> DataFrame:
     """Stored months that lie within the stretch of a station's incoming records but are not among them."""
-    stretches = merge.months.groupBy("location_id").agg(
-        F.min(month_code()).alias("earliest"), F.max(month_code()).alias("latest")
-    )
+    if not merge.replacing:
+        raise ValueError("Only a merge that was planned with replacing=True withdraws months.")
+    recorded = merge.months.select(*_STATION_DATE, month_code().alias("recorded"))
+    stored = merge.kept.where("location_id IS NOT NULL").select(*_ID_COLUMNS, month_code().alias("stored"))
+    station, date = Window.partitionBy("location_id"), Window.partitionBy(*_STATION_DATE)
+    in_stretch = F.col("stored").between(F.min("recorded").over(station), F.max("recorded").over(station))
     return (
-        merge.store.dated_observations()
-        .join(stretches, "location_id")
-        .where(month_code().between(F.col("earliest"), F.col("latest")))
-        .join(merge.months.hint("merge"), _STATION_DATE, "left_anti")
-        .join(merge.store.weather_metrics.hint("merge"), "metric_id")
+        stored.unionByName(recorded, allowMissingColumns=True)
+        .withColumn("is_withdrawn", in_stretch & (F.count("recorded").over(date) == 0))
+        .where("is_withdrawn")
         .select("location_id", "observation_id", "metric_id")
     )
 
 
 def reload_summaries(store: Store, months: DataFrame, deleted: DataFrame) -> DataFrame:
     """What a reload did to each station, and what the refreshed store now holds for it."""
-    loaded = months.groupBy("location_id", "station", "dropped_at").agg(
-        F.count_if(F.col("action") != "inserted").alias("n_replaced"),
-        F.count_if(F.col("action") == "inserted").alias("n_inserted"),
+    loaded = staged(
+        months.groupBy("location_id", "station", "dropped_at").agg(
+            F.count_if(F.col("action") != "inserted").alias("n_replaced"),
+            F.count_if(F.col("action") == "inserted").alias("n_inserted"),
+        )
     )
     removed = deleted.groupBy("location_id").agg(F.count("*").alias("n_deleted"))
-    touched = replace(store, observations=store.observations.join(loaded, "location_id", "left_semi"))
+    touched = replace(store, observations=hot_keys.sifted(store.observations, loaded.select("location_id")))
     after = touched.readings().groupBy("location_id").agg(F.count("*").alias("n_after"), exact.sum_of("rain_mm"))
     return (
         loaded.join(after, "location_id")

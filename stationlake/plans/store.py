@@ -133,7 +133,7 @@ def reload_from_newest_file(
     """
     months = versions.newest_file_months(read_station_lines(spark, data_dir))
     with updating(spark, store_dir or data_dir, output) as release:
-        merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months)
+        merge = merging.plan_merge(read_store(spark, store_dir or data_dir), months, replacing=True)
         deleted = staged(merging.withdrawn_observations(merge))
         store = write_changes(merge.store, merging.table_changes(merge, deleted), release)
     return merging.reload_summaries(store, merge.months, deleted)

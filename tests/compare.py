@@ -29,15 +29,24 @@ def plan_of(rows):
     return printed.getvalue()
 
 
-def shuffled_by(spark, run):
-    """The numbers of rows and of bytes that the jobs of a call write to shuffles."""
+def _stages_of(spark, run):
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().numTotalJobs()
     run()
     context.listenerBus().waitUntilEmpty()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
     known = filter(spark.sparkContext.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in known]
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def rows_read_by(spark, run):
+    """The number of rows that the jobs of a call read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, run))
+
+
+def shuffled_by(spark, run):
+    """The numbers of rows and of bytes that the jobs of a call write to shuffles."""
+    stages = _stages_of(spark, run)
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
 
 
