@@ -28,16 +28,17 @@ _RECORD = (*MONTH_KEY, "dropped_at", *METRICS_AND_FLAGS)
 class Merge:
     """Incoming records lined up against a store.
 
-    ``store`` already has their stations and dates. ``months`` has a row per record with its
-    ``action``: inserted, updated or unchanged. ``changes`` has the inserted and updated ones, with
-    their decade, the ids they will have and the ``old_metric_id`` they had. ``kept`` has the stored
-    months for which there is no record; if the merge is ``replacing``, only those within the records' stretches.
+    ``store`` already has their stations and dates. ``months`` has a row per month with its ``action``:
+    inserted, updated or unchanged for a record, and kept for a stored month without one. ``changes`` has
+    the inserted and updated ones, with their decade, the ids they will have and the ``old_metric_id`` they had.
+
+    If the merge is ``replacing``, ``months`` has only the months within the records' stretches, and also
+    gives their ids and ``dropped_at``.
     """
 
     store: Store
     months: DataFrame
     changes: DataFrame
-    kept: DataFrame
     replacing: bool
 
 
@@ -122,8 +123,11 @@ def plan_merge(store: Store, months: DataFrame, *, replacing: bool = False) -> M
     With ``replacing``, a station's records stand for the whole stretch from their earliest to their latest
     month, and stored months outside these stretches are passed over.
     """
-    months = staged(_with_actions(store, months, replacing))
-    changed = months.where("action IN ('inserted', 'updated')").drop(*_STATION_DATE)
+    unneeded = () if replacing else ("dropped_at", *_STATION_DATE)
+    months = staged(_with_actions(store, months, replacing).drop(*unneeded))
+    is_changed = F.col("action").isin("inserted", "updated")
+    # New stations, dates and ids all follow from these months, which are usually a small part.
+    changed = staged(months.where(is_changed).drop(*_STATION_DATE))
     bases = ids.free_id_bases(list(store.tables().values()), _ID_COLUMNS)
     store = _with_stations_and_dates(store, changed, bases)
     serial = ids.serial(_STATION_DATE)
@@ -137,9 +141,7 @@ def plan_merge(store: Store, months: DataFrame, *, replacing: bool = False) -> M
         .withColumnRenamed("metric_id", "old_metric_id")
         .withColumns({**new_ids, "decade": decade()})
     )
-    columns = (*MONTH_KEY, *_STATION_DATE, "dropped_at", *METRICS_AND_FLAGS, "action")
-    records = months.where("action = 'unchanged'").select(*columns).union(changes.select(*columns))
-    return Merge(store, records, changes, months.where("action = 'kept'"), replacing)
+    return Merge(store, months.where(~is_changed).union(changes.select(*months.columns)), changes, replacing)
 
 
 def table_changes(merge: Merge, deleted: DataFrame | None = None) -> dict[str, Change]:
@@ -153,9 +155,9 @@ def table_changes(merge: Merge, deleted: DataFrame | None = None) -> dict[str, C
         outgoing = outgoing.unionByName(deleted.select("observation_id", "metric_id"))
     # With their size known, a few outgoing rows are broadcast and the observations need no shuffle.
     outgoing = staged(outgoing)
-    released = outgoing.select("metric_id").distinct()
+    released = outgoing.select("metric_id")
     still_used = hot_keys.sifted(merge.store.observations, released).join(outgoing, "observation_id", "left_anti")
-    retired = staged(released.join(still_used.select("metric_id").distinct(), "metric_id", "left_anti"))
+    retired = staged(released.distinct().join(still_used.select("metric_id").distinct(), "metric_id", "left_anti"))
     return {
         "observations": Change(outgoing.select("observation_id"), written),
         "weather_metrics": Change(retired, written.select("metric_id", *stored_values(), "decade")),
@@ -164,8 +166,7 @@ def table_changes(merge: Merge, deleted: DataFrame | None = None) -> dict[str, C
 
 def months_with_actions(merge: Merge) -> DataFrame:
     """Every month of the merged store with what the merge did to it."""
-    columns = (*MONTH_KEY, *stored_values(), "action")
-    return merge.months.select(*columns).unionByName(merge.kept.select(*columns))
+    return merge.months.select(*MONTH_KEY, *stored_values(), "action")
 
 
 def differences(store: Store, months: DataFrame) -> DataFrame:
@@ -189,12 +190,11 @@ def withdrawn_observations(merge: Merge) -> DataFrame:
     """Stored months that lie within the stretch of a station's incoming records but are not among them."""
     if not merge.replacing:
         raise ValueError("Only a merge that was planned with replacing=True withdraws months.")
-    recorded = merge.months.select(*_STATION_DATE, month_code().alias("recorded"))
-    stored = merge.kept.where("location_id IS NOT NULL").select(*_ID_COLUMNS, month_code().alias("stored"))
     station, date = Window.partitionBy("location_id"), Window.partitionBy(*_STATION_DATE)
-    in_stretch = F.col("stored").between(F.min("recorded").over(station), F.max("recorded").over(station))
+    in_stretch = month_code().between(F.min("recorded").over(station), F.max("recorded").over(station))
     return (
-        stored.unionByName(recorded, allowMissingColumns=True)
+        merge.months.where("location_id IS NOT NULL")
+        .withColumn("recorded", F.when(F.col("action") != "kept", month_code()))
         .withColumn("is_withdrawn", in_stretch & (F.count("recorded").over(date) == 0))
         .where("is_withdrawn")
         .select("location_id", "observation_id", "metric_id")
@@ -204,7 +204,9 @@ def withdrawn_observations(merge: Merge) -> DataFrame:
 def reload_summaries(store: Store, months: DataFrame, deleted: DataFrame) -> DataFrame:
     """What a reload did to each station, and what the refreshed store now holds for it."""
     loaded = staged(
-        months.groupBy("location_id", "station", "dropped_at").agg(
+        months.where("action != 'kept'")
+        .groupBy("location_id", "station", "dropped_at")
+        .agg(
             F.count_if(F.col("action") != "inserted").alias("n_replaced"),
             F.count_if(F.col("action") == "inserted").alias("n_inserted"),
         )

@@ -62,6 +62,32 @@ def test_a_reload_of_tables_with_null_and_repeated_keys(spark, broken_dir, outpu
     assert_same_rows(still_with_march.select("location_id"), [(3,), (7,)])
 
 
+def test_an_upsert_reads_the_lined_up_months_only_twice(spark, large_dir):
+    months = versions.current_versions(read_station_lines(spark, large_dir))
+    stored = read_store(spark, large_dir)
+    n_rows = rows_read_by(spark, lambda: merging.months_with_actions(merging.plan_merge(stored, months)).collect())
+    # Both large tables are lined up and searched for free ids. The months are read for the changes and the result.
+    assert 0 < n_rows < 6.5 * N_READINGS
+
+
+def test_an_upsert_of_tables_with_null_and_repeated_keys(spark, broken_dir):
+    months = store.upsert_files_into_store(spark, broken_dir)
+    counts = months.groupBy("station").pivot("action", ["kept", "unchanged", "updated", "inserted"]).count()
+    expected = [
+        ("Station 1", 4, 1, 1, 0),
+        ("Station 2", 4, 1, 1, 0),
+        ("Station 3", 2, 1, 1, 0),
+        ("Station 4", 6, 2, 4, 0),
+        ("Station 5", 3, 1, 1, 0),
+        ("Second name", 5, 0, 0, 1),
+        ("Station 6", 3, 1, 2, 0),
+        (None, 5, 0, 0, 0),
+        ("Undated", 0, 0, 0, 1),
+        ("Unnumbered", 0, 0, 0, 1),
+    ]
+    assert_same_rows(counts.fillna(0), expected)
+
+
 def test_only_a_replacing_merge_withdraws_months(spark, empty_dir):
     months = versions.current_versions(read_station_lines(spark, empty_dir))
     merge = merging.plan_merge(read_store(spark, empty_dir), months)
