@@ -32,16 +32,31 @@ def _free_range(ids: DataFrame, column: str) -> int:
     raise ConstraintError(f"The values of {column} leave no free range for new rows.")
 
 
+def _ids_in(tables: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+    return reduce(
+        lambda one, other: one.unionByName(other, allowMissingColumns=True),
+        (table.select(*(name for name in columns if name in table.columns)) for table in tables),
+    )
+
+
+def _highest(ids: DataFrame, so_far: dict[str, int]) -> dict[str, int]:
+    # The filter reaches the scan, where Parquet's statistics rule out the row groups that hold no higher id.
+    higher = ids.where(" OR ".join(f"{name} > {so_far[name]}" for name in ids.columns))
+    found = higher.agg(*(F.greatest(F.max(name), F.lit(so_far[name])).alias(name) for name in ids.columns))
+    return so_far | found.first().asDict()
+
+
 def free_id_bases(tables: Sequence[DataFrame], columns: Sequence[str]) -> dict[str, int]:
     """For each id column, a number to which any ``serial`` can be added without meeting a used id.
 
     An id counts as used in whichever of the tables it stands, so a new row never takes over an id
-    that a dangling observation still points to.
+    that a dangling observation still points to. The table that refers to the others should come last:
+    it is read whole, and they are searched only for higher ids.
     """
-    ids = reduce(
-        lambda one, other: one.unionByName(other, allowMissingColumns=True),
-        (table.select(*(name for name in columns if name in table.columns)) for table in tables),
-    )
-    highest = ids.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in columns)).first()
+    *others, last = tables
+    highest = _highest(_ids_in([last], columns), dict.fromkeys(columns, 0))
+    if others:
+        highest = _highest(_ids_in(others, columns), highest)
+    ids = _ids_in(tables, columns)
     has_room = {name: highest[name] < 2**63 - 2**_RANGE_BITS for name in columns}
     return {name: highest[name] if has_room[name] else _free_range(ids, name) for name in columns}

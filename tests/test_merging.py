@@ -2,7 +2,7 @@
 
 import pytest
 
-from stationlake.operators import merging, versions
+from stationlake.operators import ids, merging, versions
 from stationlake.plans import store
 from stationlake.sources.store import read_store
 from stationlake.sources.tables import read_station_lines
@@ -88,6 +88,19 @@ def test_an_upsert_of_tables_with_null_and_repeated_keys(spark, broken_dir):
     assert_same_rows(counts.fillna(0), expected)
 
 
+def test_free_ids_are_found_without_reading_the_values(spark, large_dir):
+    tables = list(read_store(spark, large_dir).tables().values())
+    assert rows_read_by(spark, lambda: ids.free_id_bases(tables, ["location_id", "date_id", "metric_id"])) == N_READINGS
+
+
+@pytest.mark.parametrize(
+    ("listed", "referred_to", "base"), [([5, 9], [5], 9), ([5], [9, 9, None], 9), ([None, 7], [], 7), ([-3], [None], 0)]
+)
+def test_free_ids_lie_above_unused_and_dangling_ones(spark, listed, referred_to, base):
+    tables = [spark.createDataFrame([(i,) for i in used], "id bigint") for used in (listed, referred_to)]
+    assert ids.free_id_bases(tables, ["id"]) == {"id": base}
+
+
 def test_only_a_replacing_merge_withdraws_months(spark, empty_dir):
     months = versions.current_versions(read_station_lines(spark, empty_dir))
     merge = merging.plan_merge(read_store(spark, empty_dir), months)
